@@ -1,0 +1,58 @@
+"""A folder into which rows are delivered, and from which they are read as a stream."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from skygap.storage.folders import SharedPath
+
+# The event time of the closing signal, in epoch seconds; it lies after any real one.
+_END_OF_TIME_S = 2**42
+
+
+class Inbox:
+    """Parquet files under ``rows/``, and under ``closed/`` the signal that no more will come."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.schema = schema
+        self._root = SharedPath(spark, path)
+        self._rows, self._closed = self._root / "rows", self._root / "closed"
+        self._rows.make_folder()
+        self._closed.make_folder()
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Write rows beside the inbox and then move them in, so that no stream sees half a delivery."""
+        staged = self._root / f"staged-{uuid.uuid4().hex}"
+        rows.write.parquet(str(staged))
+        self.take_in(staged)
+
+    def take_in(self, folder: SharedPath) -> None:
+        """Move a finished folder of Parquet files into the inbox."""
+        folder.rename(self._rows / uuid.uuid4().hex)
+
+    def close(self) -> None:
+        """Signal the end of the stream, upon which the jobs write out whatever they still hold open."""
+        (self._closed / f"{uuid.uuid4().hex}.txt").write_text("closed\n")
+
+    def rows(self) -> DataFrame:
+        """The delivered rows as a stream."""
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(str(self._rows))
+
+    def watermarked(self, events: DataFrame, event_time: str, delay_s: int) -> DataFrame:
+        """Give events from this inbox a watermark that passes all of them once the inbox is closed.
+
+        A watermark moves only when later data comes, so the last windows of a stream would otherwise
+        stay open for ever. The closing signal moves it and is dropped right after.
+        """
+        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
+        # Columns without nulls must stay so, or the closing batch would not fit the saved state.
+        fillers = [F.lit(0).cast(column.dataType).alias(column.name) for column in events.schema if not column.nullable]
+        signal = self.spark.readStream.text(str(self._closed)).select(end_of_time.alias(event_time), *fillers)
+        return (
+            events.unionByName(signal, allowMissingColumns=True)
+            .withWatermark(event_time, f"{delay_s} seconds")
+            .where(F.col(event_time) < end_of_time)
+        )
