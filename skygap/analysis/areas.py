@@ -127,7 +127,7 @@ def _cells_in_view(views: DataFrame, pieces: DataFrame) -> DataFrame:
     cells = pieces.groupBy(*_CELL).agg(F.count_if("is_first_piece").alias("pairs"), F.min("distance").alias("distance"))
     for axis in _AXES:
         views = views.selectExpr("*", f"explode(sequence({_cell(_low(axis))}, {_cell(_high(axis))})) AS cell_{axis}")
-    is_inner = " AND ".join(f"cell_{axis} > {_cell(_low(axis))} AND cell_{axis} < {_cell(_high(axis))}" for axis in _AXES)
+    is_inner = " AND ".join(f"cell_{axis} NOT IN ({_cell(_low(axis))}, {_cell(_high(axis))})" for axis in _AXES)
     per_view = f"OVER (PARTITION BY {', '.join(_VIEW)})"
     return lookup_join(views, cells, _CELL).selectExpr(
         *_VIEW,

@@ -22,7 +22,8 @@ def find_episodes(log: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
         F.struct(F.min("distance").alias("distance"), "pos_time").alias("closest"),
         F.min("alt_diff").alias("min_alt_diff"),
     )
-    return sessions(seconds, UNORDERED_PAIR, gap_s, {"seconds": F.sum, "closest": F.min, "min_alt_diff": F.min}).selectExpr(
+    merges = {"seconds": F.sum, "closest": F.min, "min_alt_diff": F.min}
+    return sessions(seconds, UNORDERED_PAIR, gap_s, merges).selectExpr(
         *EPISODE_KEY,
         "end_time",
         "seconds",

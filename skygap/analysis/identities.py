@@ -52,10 +52,9 @@ def _merge_unchanged(periods: DataFrame) -> DataFrame:
     """Within each address and ``_block``, end each open period at the next, merging the two if nothing changed."""
     in_order = Window.partitionBy("icao", "_block").orderBy("valid_from")
     continues = (F.lag("identity").over(in_order) == F.col("identity")) & F.lag("valid_to").over(in_order).isNull()
+    until = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
     return (
-        periods.withColumns(
-            {"_opens": F.when(continues, 0).otherwise(1), "_until": F.coalesce("valid_to", F.lead("valid_from").over(in_order))}
-        )
+        periods.withColumns({"_opens": F.when(continues, 0).otherwise(1), "_until": until})
         .withColumn("_period", F.sum("_opens").over(in_order))
         .groupBy("icao", "_block", "_period", "identity")
         .agg(

@@ -57,10 +57,10 @@ def hotspots(log: DataFrame, cells_per_degree: int = 8, min_pairs: int = 3) -> D
         """The number of a cell's neighbour; numbers rise by row and then by column."""
         return f"bigint(cell_y + {north}) * {columns} + pmod(cell_x + {half + east}, {columns})"
 
-    cell = [F.expr(f"int(floor({axis} * {cells_per_degree})) AS cell_{name}") for name, axis in (("y", "lat"), ("x", "lon"))]
+    cell_y, cell_x = (F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("lat", "lon"))
     dense = materialize(
         log.where(on_globe() & (F.col("lon") < 180))
-        .groupBy(*cell)
+        .groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"))
         .agg(F.count_distinct(*unordered_pair()).alias("pairs"))
         .where(F.col("pairs") >= min_pairs)
         .selectExpr("*", f"{number(0, 0)} AS node"),

@@ -45,8 +45,13 @@ def summarize_pairs(log: DataFrame) -> DataFrame:
 
 
 def closest_pairs(log: DataFrame, limit: int = VIEW_PAIRS) -> DataFrame:
-    """The summaries of the ``limit`` closest pairs, closest first."""
-    return summarize_pairs(log).orderBy("distance", *PAIR).limit(limit)
+    """The summaries of the ``limit`` closest pairs, closest first.
+
+    The pairs are chosen from three columns, so only their own rows are shuffled at full width.
+    """
+    order = ["distance", *PAIR]
+    chosen = log.groupBy(*PAIR).agg(F.min("distance").alias("distance")).orderBy(*order).limit(limit)
+    return summarize_pairs(log.join(chosen, list(PAIR), "left_semi")).orderBy(*order).limit(limit)
 
 
 def in_view(log: DataFrame, lat: float, lon: float, day: date | str) -> DataFrame:

@@ -30,7 +30,11 @@ def minute_coverage(files: DataFrame) -> DataFrame:
     delivered = (
         judge_files(files)
         .groupBy("snapshot_ts")
-        .agg(F.count("*").alias("files"), F.count(ok_feed).alias("ok_files"), F.count_distinct(ok_feed).alias("ok_feeds"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count(ok_feed).alias("ok_files"),
+            F.count_distinct(ok_feed).alias("ok_feeds"),
+        )
     )
     return (
         expected.join(delivered, "snapshot_ts", "left")
@@ -43,7 +47,8 @@ def field_profile(files: DataFrame) -> DataFrame:
     """For each field of the good files' records: how often it has which JSON kind, and how many files lack it."""
     names = "map_keys(fields)"
     # Of a field that an object states twice, the last value counts.
-    last_only = f"filter(map_entries(fields), (field, i) -> NOT array_contains(slice({names}, i + 2, size(fields)), field.key))"
+    comes_again = f"array_contains(slice({names}, i + 2, size(fields)), field.key)"
+    last_only = f"filter(map_entries(fields), (field, i) -> NOT {comes_again})"
     entries = f"if(size(array_distinct({names})) = size(fields), map_entries(fields), {last_only})"
     per_file = materialize(
         files.select("file_id", F.explode(F.when(is_readable(), record_texts())).alias("record"))

@@ -52,7 +52,11 @@ def rank_aircraft(log: DataFrame) -> DataFrame:
         sides.groupBy("address", "pos_time")
         .agg(F.min("own_reg").alias("reg"), F.min("distance").alias("distance"))
         .groupBy("address")
-        .agg(F.max_by("reg", "pos_time").alias("reg"), F.count("*").alias("seconds"), F.min("distance").alias("min_distance"))
+        .agg(
+            F.max_by("reg", "pos_time").alias("reg"),
+            F.count("*").alias("seconds"),
+            F.min("distance").alias("min_distance"),
+        )
     )
     return seconds.join(rank_by_count(partners, "partners", "place"), "address").selectExpr(
         "address AS icao", "reg", "partners", "seconds", "min_distance", "place"

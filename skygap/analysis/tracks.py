@@ -27,8 +27,8 @@ def find_jumps(fixes: DataFrame, max_km_per_s: float = 1.0, max_ft_per_s: int =
     seconds = F.expr("double(pos_time) - prev_time + 1")
     return (
         with_previous(fixes, ["icao"], ["lat", "lon", "alt"])
-        .withColumn("jump_km", step_km())
-        .selectExpr("icao", "pos_time", "previous.pos_time AS prev_time", "jump_km", "abs(alt - previous.alt) AS jump_ft")
+        .withColumns({"jump_km": step_km(), "jump_ft": F.expr("abs(alt - previous.alt)")})
+        .selectExpr("icao", "pos_time", "previous.pos_time AS prev_time", "jump_km", "jump_ft")
         .where((F.col("jump_km") > seconds * max_km_per_s) | (F.col("jump_ft") > seconds * max_ft_per_s))
     )
 
@@ -83,7 +83,7 @@ def title_encounters(encounters: DataFrame, positions: DataFrame, max_age_s: int
     )
     heard = positions.where("callsign != ''").selectExpr("icao AS address", "pos_time", "callsign")
     titled = as_of_join(sides, heard, ["address"], max_age_s).selectExpr(
-        *ENCOUNTER_KEY, "is_other", "coalesce(latest.callsign, own_reg) AS title", "pos_time - latest.pos_time AS title_age"
+        "*", "coalesce(latest.callsign, own_reg) AS title", "pos_time - latest.pos_time AS title_age"
     )
     return titled.groupBy(*ENCOUNTER_KEY).agg(
         *(

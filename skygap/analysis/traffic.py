@@ -17,7 +17,11 @@ def encounter_rates(fixes: DataFrame, encounters: DataFrame) -> DataFrame:
     return (
         mark_involved(fixes, encounters)
         .groupBy(*degree_cell(), F.expr(f"{IS_HIGH} AS high"))
-        .agg(F.count("*").alias("positions"), F.count_distinct("icao").alias("aircraft"), F.count_if("involved").alias("involved"))
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_distinct("icao").alias("aircraft"),
+            F.count_if("involved").alias("involved"),
+        )
         .selectExpr("*", "involved / positions AS rate")
     )
 

@@ -1,9 +1,8 @@
 """Shape encounters and pair summaries for display: map markers, the report and map tiles."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygap.analysis.pairs import VIEW_PAIRS
 from skygap.functions.display import position_text, time_text, title
 from skygap.functions.geo import mercator_tile
 from skygap.functions.numbers import whole_metres
@@ -44,24 +43,24 @@ def _marker(own: str, other: str, color: str, distance_m: Column, time: Column)
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def report(pairs: DataFrame, zone: str = "UTC", profile_url: str = PROFILE_URL, limit: int = VIEW_PAIRS) -> DataFrame:
-    """The table under the map: the closest ``limit`` pair summaries in display form, closest first.
+def report(rows: DataFrame, zone: str = "UTC", profile_url: str = PROFILE_URL) -> DataFrame:
+    """The table under the map: pair summaries or encounters in display form, in the order given.
 
     As the map shows it, the first aircraft's link is made from its registration and the second's
     from its address. ``pairs_found`` is the number of rows of the report.
     """
-    shown = pairs.orderBy("distance", *PAIR).limit(limit)
-    return shown.select(
+    points = F.col("num_points") if "num_points" in rows.columns else F.lit(None).cast("bigint")
+    return rows.select(
         *PAIR,
         *("callsign", "reg", "alt", "ac_type", "callsign2", "reg2", "alt2", "ac_type2"),
         position_text().alias("position_text"),
         whole_metres("distance").alias("distance_m"),
         "alt_diff",
         time_text(zone=zone).alias("time_text"),
-        "num_points",
+        points.alias("num_points"),
         F.concat(F.lit(profile_url), "reg").alias("link"),
         F.concat(F.lit(profile_url), "icao2").alias("link2"),
-        F.count("*").over(Window.partitionBy()).alias("pairs_found"),
+        rows.agg(F.count("*")).scalar().alias("pairs_found"),
     )
 
 

@@ -20,7 +20,8 @@ def away_from_airports(pairs: DataFrame, airports: DataFrame, rules: Rules = STA
     """Drop the pairs whose first aircraft is in some airport's zone."""
     # Spark would push an anti join below the pairing. It would then test every position instead
     # of the few pairs, and the two sides of the pairing could no longer share one shuffle.
-    return pairs.join(_zones(airports, rules), _in_zone(rules, *map(F.col, _PLACE)), "left").where("zone_y IS NULL").drop(*_ZONE)
+    matches = pairs.join(_zones(airports, rules), _in_zone(rules, *map(F.col, _PLACE)), "left")
+    return matches.where("zone_y IS NULL").drop(*_ZONE)
 
 
 def at_airports(pairs: DataFrame, airports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -29,11 +30,14 @@ def at_airports(pairs: DataFrame, airports: DataFrame, rules: Rules = STANDARD)
     return matches.selectExpr("*", "try_subtract(alt, elevation) AS height").drop(*_ZONE)
 
 
-def mark_at_airport(rows: DataFrame, airports: DataFrame, name: str, suffix: str = "", rules: Rules = STANDARD) -> DataFrame:
+def mark_at_airport(
+    rows: DataFrame, airports: DataFrame, name: str, suffix: str = "", rules: Rules = STANDARD
+) -> DataFrame:
     """Add the column ``name``: whether the aircraft whose columns end in ``suffix`` is in some airport's zone."""
     # In the subquery a plain lat or lon would mean the airport's own, so the aircraft's get other names.
     tested = {f"tested_{column}": F.col(column + suffix) for column in _PLACE}
-    in_some_zone = _zones(airports, rules).where(_in_zone(rules, *(F.col(column).outer() for column in tested))).exists()
+    aircraft = [F.col(column).outer() for column in tested]
+    in_some_zone = _zones(airports, rules).where(_in_zone(rules, *aircraft)).exists()
     return rows.withColumns(tested).withColumn(name, in_some_zone).drop(*tested)
 
 

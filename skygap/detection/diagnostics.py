@@ -116,7 +116,8 @@ def sweep_limits(
 
     by_tightest = (
         encounters_by_distance(fixes, airports, widest)
-        .groupBy(*unordered_pair(), F.expr(f"CASE {tightest_m} END AS least_m"), F.expr(f"CASE {tightest_ft} END AS least_ft"))
+        .selectExpr("icao", "icao2", f"CASE {tightest_m} END AS least_m", f"CASE {tightest_ft} END AS least_ft")
+        .groupBy(*unordered_pair(), "least_m", "least_ft")
         .count()
     )
     per_aircraft = (

@@ -36,7 +36,8 @@ def box_pairs(positions: DataFrame, scope: Sequence[str] = (), rules: Rules = ST
 
 def near_pairs(positions: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD) -> DataFrame:
     """The box pairs that are also within the horizontal limit."""
-    return _pairs(positions, scope, rules, in_box(rules) & at_same_level(rules) & (haversine_km() < rules.horizontal_km))
+    near = in_box(rules) & at_same_level(rules) & (haversine_km() < rules.horizontal_km)
+    return _pairs(positions, scope, rules, near)
 
 
 def _pairs(positions: DataFrame, scope: Sequence[str], rules: Rules, near: Column) -> DataFrame:

@@ -35,15 +35,19 @@ def assign_tracks(records: DataFrame, addresses: DataFrame) -> DataFrame:
     marked = lookup_join(records.where(IS_COMPLETE_RECORD), shared, ["icao"], "left").withColumn("node", F.expr(_NODE))
     ambiguous = marked.where("is_shared")
 
-    km_per_s = f"nanvl(spd, NULL) * {KM_PER_NAUTICAL_MILE / HOUR_S}D"
+    km_per_s, has_velocity = f"spd * {KM_PER_NAUTICAL_MILE / HOUR_S}D", "abs(spd + trak) < double('inf')"
     sightings = (
         ambiguous.where(on_globe())
         .groupBy("node", *_SIGHTING)
-        .agg(*(F.expr(f"min({km_per_s} * {part}(radians(trak))) AS {name}") for name, part in (("vx", "sin"), ("vy", "cos"))))
+        .agg(
+            F.expr(f"min({km_per_s} * sin(radians(trak))) FILTER (WHERE {has_velocity}) AS vx"),
+            F.expr(f"min({km_per_s} * cos(radians(trak))) FILTER (WHERE {has_velocity}) AS vy"),
+        )
     )
     tracks = sized_components(materialize(_best_links(sightings), "track-links")).select("node", "least_node")
-    tracked = lookup_join(ambiguous, tracks, ["node"], "left").selectExpr(*records.columns, "coalesce(least_node, node) AS track_id")
-    return tracked.unionByName(marked.where("is_shared IS NULL").selectExpr(*records.columns, "bigint(NULL) AS track_id"))
+    tracked = lookup_join(ambiguous, tracks, ["node"], "left").withColumn("track_id", F.coalesce("least_node", "node"))
+    everyone = tracked.unionByName(marked.where("is_shared IS NULL"), allowMissingColumns=True)
+    return everyone.select(*records.columns, "track_id")
 
 
 def _best_links(sightings: DataFrame) -> DataFrame:

@@ -76,9 +76,8 @@ def nearest_neighbours(fixes: DataFrame, radii_m: Sequence[int] = (20_000,)) ->
     return (
         days.groupBy(*key)
         .agg(F.sum("positions").alias("positions"), F.min("nearest").alias("nearest"))
-        .selectExpr(
-            *key, "positions", "nearest.icao2 AS other_icao", "nearest.pos_time", "nearest.distance_m", "nearest.alt_diff"
-        )
+        .select(*key, "positions", "nearest.*")
+        .selectExpr(*key, "positions", "icao2 AS other_icao", "pos_time", "distance_m", "alt_diff")
     )
 
 

@@ -25,7 +25,9 @@ from skygap.storage.warehouse import Warehouse, by_day
 _LATEST_FILE_FIRST = ("arrived_at DESC NULLS LAST", "file_id DESC NULLS LAST")
 
 
-def replace_day(records: DataFrame, airports: DataFrame, day: date | str, warehouse: Warehouse, rules: Rules = STANDARD) -> None:
+def replace_day(
+    records: DataFrame, airports: DataFrame, day: date | str, warehouse: Warehouse, rules: Rules = STANDARD
+) -> None:
     """Detect the encounters of a day's seconds anew and put them in place of that day in ``encounters``.
 
     Trails cross midnight, so ``records`` should include those of the neighbouring days.

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skygap.detection.encounters import detect
 from skygap.functions.numbers import total
 from skygap.functions.times import parse_day, utc_day, utc_hour
 from skygap.jobs.intake import deliveries_per_day, opened_days
 from skygap.rules import STANDARD, Rules
+from skygap.schemas import DAY, ENCOUNTER, struct_of
 from skygap.sources.snapshots import file_records, last_deliveries
 from skygap.storage.table import Marks
 from skygap.storage.warehouse import Warehouse
@@ -67,6 +69,7 @@ def backfill(
         raise ValueError(f"the first day, {first}, lies after the last, {last}")
     deliveries = deliveries_per_day(files, first, last)
     lake, detected = warehouse.table("records"), warehouse.table("encounters_by_run")
+    detected.create_if_absent(StructType([*struct_of(run_day=DAY), *ENCOUNTER]))
 
     def unfinished(days: Sequence[date], marks: Marks) -> list[date]:
         return [day for day in days if marks.get(str(day)) != deliveries[day]]

@@ -33,7 +33,9 @@ def compact(log: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table("compacted_encounters").replace(by_day(without_repeats(log), "copies"), check=accounts_for_all)
 
 
-def purge_airport_traffic(log: DataFrame, airports: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD) -> DataFrame:
+def purge_airport_traffic(
+    log: DataFrame, airports: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD
+) -> DataFrame:
     """Make the log without its airport traffic the new ``encounters``, and add the rest to ``airport_traffic``.
 
     Returns:
@@ -100,7 +102,8 @@ def merge_airport_lines(lines: DataFrame, airports: DataFrame, warehouse: Wareho
     Invalid lines become the content of ``invalid_airport_lines``, each with its reason.
     """
     parsed = parse_airport_lines(lines)
-    warehouse.table("invalid_airport_lines").replace(parsed.where("reason IS NOT NULL").select("line_no", "line_text", "reason"))
+    invalid = parsed.where("reason IS NOT NULL").select("line_no", "line_text", "reason")
+    warehouse.table("invalid_airport_lines").replace(invalid)
 
     details = ("airport_name", "lat", "lon", "elevation")
     winners = first_per_group(parsed.where("reason IS NULL"), ["code"], ["line_no DESC"])

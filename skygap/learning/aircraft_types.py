@@ -32,10 +32,11 @@ def describe_aircraft(records: DataFrame) -> DataFrame:
     last_point = f"int(size(trail) DIV {POINT_SIZE} - 1) * {POINT_SIZE}"
     ends = [f"get(trail, {index})" for index in (2, 3, f"{last_point} + 2", f"{last_point} + 3")]
     first_ms, first_ft, last_ms, last_ft = ends
-    climb = f"if({' AND '.join(map(is_reading, ends))}, try_divide({last_ft} - {first_ft}, {last_ms} - {first_ms}) * 1000, NULL)"
+    feet_per_s = f"try_divide({last_ft} - {first_ft}, {last_ms} - {first_ms}) * 1000"
+    climb = F.expr(f"if({' AND '.join(map(is_reading, ends))}, {feet_per_s}, NULL)")
     return (
         records.where(F.col("icao") != SHARED_ADDRESS)
-        .select("icao", "ac_type", "alt", finite("spd").alias("spd"), finite("trak").alias("trak"), F.expr(f"{climb} AS climb"))
+        .withColumns({"spd": finite("spd"), "trak": finite("trak"), "climb": climb})
         .groupBy("icao")
         .agg(
             F.expr("if(min(ac_type) = max(ac_type), min(ac_type), NULL) AS known_type"),

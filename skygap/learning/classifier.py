@@ -36,7 +36,7 @@ class Classifier:
             return
         # Keeping room for an unseen label gives the forest two classes even if the examples have one.
         indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="onethird", seed=1)
+        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=1)
         model = Pipeline(stages=[indexer, forest]).fit(self._vectors(examples))
         versions = SharedPath(warehouse.spark, warehouse.model_path(self.name))
         number = len(versions.names()) + 1

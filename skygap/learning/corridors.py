@@ -83,7 +83,8 @@ def _usage(moves: DataFrame) -> DataFrame:
             F.count("*").alias("positions"),
             F.count_if("involved").alias("involved"),
             F.sum("lat").alias("lat_sum"),
-            *(F.expr(f"sum({part}(radians({angle}))) AS {angle}_{part}") for angle in ("lon", "course") for part in ("sin", "cos")),
+            *(F.expr(f"sum(sin(radians({angle}))) AS {angle}_sin") for angle in ("lon", "course")),
+            *(F.expr(f"sum(cos(radians({angle}))) AS {angle}_cos") for angle in ("lon", "course")),
             F.min(F.struct("alt", "lat", "lon")).alias("lowest"),
             F.max("alt").alias("max_alt"),
         )

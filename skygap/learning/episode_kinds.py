@@ -14,11 +14,11 @@ FEATURES = ("ln(1 + duration)", "min_distance", "double(min_alt_diff)")
 
 def cluster(episodes: DataFrame, kinds: int = 4, seed: int = 1) -> DataFrame:
     """Divide episodes into ``kinds`` by k-means on their standardised ``FEATURES``, numbered in ``cluster_no``."""
-    described = materialize(
-        episodes.selectExpr(*EPISODE_KEY, "end_time - start_time AS duration", "min_distance", "min_alt_diff"), "episodes"
-    )
+    lasting = episodes.selectExpr(*EPISODE_KEY, "end_time - start_time AS duration", "min_distance", "min_alt_diff")
+    described = materialize(lasting, "episodes")
     values = [finite(feature) for feature in FEATURES]
-    count, *moments = described.agg(F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    summaries = [F.struct(F.avg(value), F.stddev_pop(value)) for value in values]
+    count, *moments = described.agg(F.count("*"), *summaries).first()
     if not count:
         return described.withColumn("cluster_no", F.lit(0))
 

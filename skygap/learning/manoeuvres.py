@@ -39,9 +39,10 @@ def motion_rates(fixes: DataFrame) -> DataFrame:
 
 def learn_norms(rates: DataFrame) -> DataFrame:
     """The normal ``turn`` and ``climb`` per type and area, per type, and of all traffic, where enough aircraft flew."""
-    level = F.expr("CASE WHEN area_lat IS NOT NULL THEN 'area_and_type' WHEN ac_type IS NOT NULL THEN 'type' ELSE 'all' END")
+    level = F.expr("if(area_lat IS NOT NULL, 'area_and_type', if(ac_type IS NOT NULL, 'type', 'all'))")
     norms = [
-        F.greatest(F.percentile_approx(rate, NORMAL_SHARE, 1000), F.lit(floor)).alias(rate) for rate, floor in NOISE_FLOOR.items()
+        F.greatest(F.percentile_approx(rate, NORMAL_SHARE, 1000), F.lit(floor)).alias(rate)
+        for rate, floor in NOISE_FLOOR.items()
     ]
     return (
         rates.groupingSets(list(_LEVELS.values()), *_GROUP)
@@ -75,7 +76,8 @@ def score_encounters(fixes: DataFrame, encounters: DataFrame, margin_s: int = 60
         "climb AS max_climb_ft_per_s",
         *(f"{rate} / {norm}.{rate} AS {rate}_score" for rate in NOISE_FLOOR),
     )
-    merges = {"steps": F.sum} | dict.fromkeys(["max_turn_deg_per_s", "max_climb_ft_per_s", "turn_score", "climb_score"], F.max)
+    peaks = ("max_turn_deg_per_s", "max_climb_ft_per_s", "turn_score", "climb_score")
+    merges = {"steps": F.sum} | dict.fromkeys(peaks, F.max)
     unusual = ", ".join(f"if({rate}_score >= {UNUSUAL_SCORE}, '{rate}', NULL)" for rate in NOISE_FLOOR)
     return sessions(scored, [*UNORDERED_PAIR, "icao"], LEG_GAP_S, merges).selectExpr(
         "*",

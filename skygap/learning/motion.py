@@ -18,21 +18,23 @@ def steps(fixes: DataFrame) -> DataFrame:
 
     ``climb`` is in feet per second, ``step_s`` is the step's duration and ``course`` is null for a short step.
     """
+    course = bearing("previous.lat", "previous.lon", "lat", "lon")
     return (
         with_recent(fixes, ["icao"], ["lat", "lon", "alt"], MAX_STEP_S)
         .withColumns({"step_km": step_km(), "step_s": F.expr("pos_time - previous.pos_time")})
-        .where(f"step_km <= {MAX_KM_PER_S}D * (step_s + 1) AND abs(alt - previous.alt) <= {MAX_FT_PER_S} * (step_s + 1)")
+        .where(f"step_km <= {MAX_KM_PER_S}D * (step_s + 1)")
+        .where(f"abs(alt - previous.alt) <= {MAX_FT_PER_S} * (step_s + 1)")
         .select(
             *fixes.columns,
             "step_s",
-            F.when(F.col("step_km") >= MIN_COURSE_KM, bearing("previous.lat", "previous.lon", "lat", "lon")).alias("course"),
+            F.when(F.col("step_km") >= MIN_COURSE_KM, course).alias("course"),
             F.expr("(alt - previous.alt) / step_s AS climb"),
         )
     )
 
 
 def with_turn_rate(moves: DataFrame) -> DataFrame:
-    """Add ``turn`` to steps: the change of course from the step before, in degrees per second, positive to the right."""
+    """Add ``turn`` to steps: the change of course from the step before, in degrees per second to the right."""
     between_midpoints = F.expr("pos_time - previous.pos_time + (previous.step_s - step_s) / 2")
     return with_recent(moves, ["icao"], ["course", "step_s"], MAX_STEP_S).select(
         *moves.columns, (signed_turn("previous.course", "course") / between_midpoints).alias("turn")

@@ -50,9 +50,11 @@ def label_meetings(log: DataFrame, reviews: DataFrame, warehouse: Warehouse) ->
     """
     verdicts = reviews.where("verdict IS NOT NULL").select(*unordered_pair(), "utc_day", "review_id", "verdict")
     held_out = verdicts.groupBy(*MEETING).agg(F.expr(f"bool_or(review_id % {HOLD_OUT_EVERY} = 0) AS held_out"))
-    meetings = materialize(describe_meetings(log).join(held_out, MEETING, "left").fillna({"held_out": False}), "meetings")
+    meetings = describe_meetings(log).join(held_out, MEETING, "left").fillna({"held_out": False})
+    meetings = materialize(meetings, "meetings")
 
-    MODEL.train(materialize(lookup_join(verdicts, meetings.where("NOT held_out"), MEETING), "examples"), "verdict", warehouse)
+    examples = materialize(lookup_join(verdicts, meetings.where("NOT held_out"), MEETING), "examples")
+    MODEL.train(examples, "verdict", warehouse)
     labelled = MODEL.predict(meetings, warehouse).select(*MEETING, "held_out", "predicted", "confidence")
     MODEL.score(lookup_join(verdicts, labelled.where("held_out"), MEETING), "verdict", warehouse)
     return labelled

@@ -52,8 +52,13 @@ def _candidates(patches: DataFrame, sites: DataFrame, margin_km: float) -> DataF
     indexed = _in_cubes(sites, "site_lat", "site_lon")
 
     # Any one site of each cube around a centre bounds the distance to its nearest.
-    examples = indexed.groupBy(*_CUBE).agg(F.min(F.struct("site_lat", "site_lon")).alias("site")).select(*_CUBE, "site.*")
-    bounded = _in_cubes(patches, *_PATCH).join(examples, _CUBE).groupBy(*_PATCH).agg((F.min(km) + margin_km).alias("bound"))
+    examples = indexed.groupBy(*_CUBE).agg(F.min(F.struct("site_lat", "site_lon")).alias("site"))
+    bounded = (
+        _in_cubes(patches, *_PATCH)
+        .join(examples.select(*_CUBE, "site.*"), _CUBE)
+        .groupBy(*_PATCH)
+        .agg((F.min(km) + margin_km).alias("bound"))
+    )
 
     narrowest = " ".join(f"WHEN bound <= {width} THEN {width}" for width in _CUBE_WIDTHS_KM)
     searches = bounded.selectExpr("*", f"CASE {narrowest} ELSE {_CUBE_WIDTHS_KM[-1]} END AS width")

@@ -26,7 +26,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     ``columns``. The result has only ``keys``, ``pos_time``, ``columns`` and ``previous``, and lacks each
     key's first row.
     """
-    blocked = rows.select(*keys, floor_div("pos_time", block_s).alias("_block"), F.struct("pos_time", *columns).alias("row"))
+    row = F.struct("pos_time", *columns).alias("row")
+    blocked = rows.select(*keys, floor_div("pos_time", block_s).alias("_block"), row)
     in_block = Window.partitionBy(*keys, "_block").orderBy("row.pos_time")
     steps = blocked.withColumns(
         {"previous": F.lag("row").over(in_block), "_is_last": F.lead("_block").over(in_block).isNull()}
@@ -67,8 +68,8 @@ def as_of_join(
     An event in the probe's own second counts. ``events`` has one row per key and second. Both inputs
     are merged in time order, so the work grows with their sum and not with their product.
     """
-    described = [name for name in events.columns if name not in keys]
-    known = _in_overlapping_blocks(events.select(*keys, "pos_time", F.struct(*described).alias("_event")), within_s, block_s)
+    event = F.struct(*(name for name in events.columns if name not in keys)).alias("_event")
+    known = _in_overlapping_blocks(events.select(*keys, "pos_time", event), within_s, block_s)
     asked = probes.withColumn("_block", floor_div("pos_time", block_s))
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -95,9 +96,8 @@ def sessions(
     seconds = rows.selectExpr(*keys, "pos_time AS start_time", "pos_time AS end_time", *merges)
     pieces = _merge_touching(seconds.withColumn("_block", floor_div("start_time", block_s)), keys, gap_s, merges)
     is_inside = f"pmod(start_time, {block_s}) >= {gap_s} AND pmod(end_time, {block_s}) < {block_s - gap_s}"
-    return _merge_touching(pieces.withColumn("_block", F.expr(f"if({is_inside}, _block, NULL)")), keys, gap_s, merges).drop(
-        "_block"
-    )
+    edges_together = pieces.withColumn("_block", F.expr(f"if({is_inside}, _block, NULL)"))
+    return _merge_touching(edges_together, keys, gap_s, merges).drop("_block")
 
 
 def _merge_touching(spans: DataFrame, keys: Sequence[str], gap_s: int, merges: Mapping[str, Merge]) -> DataFrame:

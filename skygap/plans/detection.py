@@ -12,12 +12,12 @@ from skygap.sources.tables import Inputs
 
 def unpack_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack each complete record's flat trail into one row per point."""
-    return trail_points(Inputs(spark, data_dir).aircraft_reports(), keep=["snapshot_ts"])
+    return trail_points(Inputs(spark, data_dir).reports_to_unpack(), keep=["snapshot_ts"])
 
 
 def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all trails to one airborne position per address and second."""
-    return airborne_positions(Inputs(spark, data_dir).aircraft_reports())
+    return airborne_positions(Inputs(spark, data_dir).reports_to_unpack())
 
 
 def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,24 +34,25 @@ def pairs_at_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every second in which two aircraft were within 1 km and 1,000 feet, away from airports."""
     inputs = Inputs(spark, data_dir)
-    return encounters.detect(inputs.aircraft_reports(), inputs.airports())
+    return encounters.detect(inputs.reports_to_unpack(), inputs.airports())
 
 
 def detection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that are left after each stage of detection."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.stage_counts(inputs.aircraft_reports(), inputs.airports())
+    return diagnostics.stage_counts(inputs.reports_to_unpack(), inputs.airports())
 
 
 def snapshot_overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per pair, detection within single snapshots with detection across all of them."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.overlap_inflation(inputs.aircraft_reports(), inputs.airports())
+    return diagnostics.overlap_inflation(inputs.reports_to_unpack(), inputs.airports())
 
 
 def true_radius_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect by distance alone, marking the encounters that the degree box misses."""
-    found = encounters.encounters_by_distance(fixes_of(clean_positions(spark, data_dir)), Inputs(spark, data_dir).airports())
+    fixes = fixes_of(clean_positions(spark, data_dir))
+    found = encounters.encounters_by_distance(fixes, Inputs(spark, data_dir).airports())
     return found.select(*ENCOUNTER_KEY, "lat", "lon", "lat2", "lon2", "alt_diff", "distance", "missed")
 
 
@@ -79,7 +80,8 @@ def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the positions of aircraft that share an address a ``track_id`` per physical flight."""
     records = Inputs(spark, data_dir).aircraft_reports()
-    return shared.track_positions(shared.assign_tracks(records, clashing_addresses(records)).where("track_id IS NOT NULL"))
+    tracked = shared.assign_tracks(records, clashing_addresses(records))
+    return shared.track_positions(tracked.where("track_id IS NOT NULL"))
 
 
 def shared_address_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def pairs_near_point(
     return pairs.pairs_around(Inputs(spark, data_dir).encounter_log(), lat, lon, day)
 
 
-def pairs_near_point_all_days(spark: SparkSession, data_dir: str, lat: float = MAP_LAT, lon: float = MAP_LON) -> DataFrame:
+def pairs_near_point_all_days(
+    spark: SparkSession, data_dir: str, lat: float = MAP_LAT, lon: float = MAP_LON
+) -> DataFrame:
     """List the closest pairs around a point over all days."""
     return pairs_near_point(spark, data_dir, lat, lon, pairs.ALL_DAYS)
 

@@ -23,7 +23,8 @@ def stream_minute_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process minute files as they land, storing each file's encounters exactly once."""
     inputs = Inputs(spark, data_dir)
     job = partial(detection.encounters_per_file, airports=inputs.airports())
-    return _replayed(job, inputs.snapshot_files(), _ARRIVAL, "encounters_by_file").selectExpr("file_id", *ENCOUNTER.names)
+    stored = _replayed(job, inputs.snapshot_files(), _ARRIVAL, "encounters_by_file")
+    return stored.selectExpr("file_id", *ENCOUNTER.names)
 
 
 def stream_cross_snapshot_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,18 @@ from skygap.storage.warehouse import Warehouse
 
 
 def _positions_and_encounters(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    positions = airborne_positions(inputs.aircraft_reports())
+    positions = airborne_positions(inputs.reports_to_unpack())
     return positions, encounters_among(positions, inputs.airports())
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the steps in tracks that no aircraft could have flown."""
-    return tracks.find_jumps(fixes_of(airborne_positions(Inputs(spark, data_dir).aircraft_reports())))
+    return tracks.find_jumps(fixes_of(airborne_positions(Inputs(spark, data_dir).reports_to_unpack())))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out tracks for drawing, within 0.001 degrees and 100 feet."""
-    return simplify.thin_tracks(fixes_of(airborne_positions(Inputs(spark, data_dir).aircraft_reports())))
+    return simplify.thin_tracks(fixes_of(airborne_positions(Inputs(spark, data_dir).reports_to_unpack())))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,7 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, WHOLE, REAL, INSTANT = StringType(), LongType(), DoubleType(), TimestampType()
+TEXT = StringType()
+SMALL, WHOLE, REAL = IntegerType(), LongType(), DoubleType()
+DAY, INSTANT = DateType(), TimestampType()
 
 
 def struct_of(**fields: DataType) -> StructType:
@@ -86,7 +89,7 @@ MAP_REQUEST = struct_of(
     term=TEXT,
 )
 
-PAIR_REVIEW = struct_of(review_id=WHOLE, icao=TEXT, icao2=TEXT, utc_day=DateType(), verdict=TEXT)
+PAIR_REVIEW = struct_of(review_id=WHOLE, icao=TEXT, icao2=TEXT, utc_day=DAY, verdict=TEXT)
 
 # A directed pair has the southern aircraft first; an unordered pair has the lesser address first.
 PAIR = ("icao", "icao2")

@@ -11,12 +11,13 @@ AIRPORT_OBJECT = "code variant, name string, lat double, lon double, elevation b
 
 def read_airport_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one airport file, numbered from 1. All the world's airports take a few megabytes."""
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(F.rtrim("value", F.lit("\r\n")), r"\r?\n")))
+    each_line = F.posexplode(F.split(F.rtrim("value", F.lit("\r\n")), r"\r?\n"))
+    lines = spark.read.text(path, wholetext=True).select(each_line)
     return lines.selectExpr("bigint(pos) + 1 AS line_no", "col AS line_text")
 
 
 def parse_airport_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``code``, ``airport_name``, ``lat``, ``lon`` and ``elevation``, and a ``reason`` if it is invalid."""
+    """Add the columns of the airport that each line describes, and a ``reason`` if the line is invalid."""
     reason = (
         F.when(~is_one_object("line_text"), "not_an_object")
         .when(F.expr("(code != '') IS NOT TRUE"), "bad_code")

@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from skygap.storage.folders import materialize
+from skygap.storage.folders import is_local, materialize
 
 SETTING_PREFIX = "spark.skygap.database."
 DEFAULT_TABLE = "encounters"
@@ -52,12 +53,13 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database for trials. Only this process sees it, so the session must be local."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"executors cannot reach an in-process database; set {SETTING_PREFIX}url")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         # Derby cannot compare its long text type, so Spark has to do the filtering.
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", properties={"pushDownPredicate": "false"})
+        properties = {"pushDownPredicate": "false"}
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", properties=properties)
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows exactly once, or none, creating the table if it is absent.
@@ -80,12 +82,12 @@ class Database:
 
     def read(self) -> DataFrame:
         """The table's rows, read in parallel by ranges of ``pos_time``."""
+        read_table = partial(self.spark.read.jdbc, self.url, self.table, properties=dict(self.properties))
+        undivided = read_table()
         with self._connection() as connection:
             time = _quoted(connection, "pos_time")
             first, last = _numbers(connection, f"SELECT MIN({time}), MAX({time}) FROM {self.table}")
-        return self.spark.read.jdbc(
-            self.url, self.table, "pos_time", first, last, self.connections, properties=dict(self.properties)
-        )
+        return read_table("pos_time", first, last, self.connections) if first < last else undivided
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         options = {"batchsize": "5000", "numPartitions": str(self.connections), **self.properties}

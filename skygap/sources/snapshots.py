@@ -4,7 +4,7 @@ A minute file is one JSON object whose array ``acList`` holds a record per aircr
 rows of ``schemas.SNAPSHOT_FILE``, whether they come from a table or from a folder of raw files.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from skygap.functions.json_text import is_one_object, parse_json
 from skygap.functions.numbers import finite
 from skygap.functions.times import HOUR_S, MINUTE_S, day_from_text, midnight
 from skygap.schemas import REAL, RECORD, TEXT, struct_of
-from skygap.storage.folders import materialize
+from skygap.storage.folders import SharedPath, materialize
 
 OK, BAD_NAME, MALFORMED, NO_LIST = "ok", "bad_name", "malformed", "no_list"
 
@@ -42,14 +42,17 @@ _ADDRESS_ONLY = struct_of(Icao=TEXT)
 _FILE_NAME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})/\1-([01][0-9]|2[0-3])([0-5][0-9])Z\.json\z"
 
 
-def read_minute_files(spark: SparkSession, folder: str, days: Iterable[date] = (), feed_id: int = 0) -> DataFrame:
+def read_minute_files(spark: SparkSession, folder: str, days: Sequence[date] = (), feed_id: int = 0) -> DataFrame:
     """Read one feed's raw files from ``folder/<day>/`` as deliveries; all days if none is named.
 
     A file's modification time is its arrival, and its id is a hash of feed, name and that time, so
     a file that is uploaded again is a new delivery.
     """
-    paths = [f"{folder}/{day}" for day in days] or [folder]
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    root = SharedPath(spark, folder)
+    paths = [path for path in [root / str(day) for day in set(days)] or [root] if path.exists()]
+    if not paths:
+        raise FileNotFoundError(f"{folder} has no files for {', '.join(map(str, days)) or 'any day'}")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, paths)))
     file_path = F.substring_index("path", "/", -2)
     return raw.select(
         F.xxhash64(F.lit(feed_id), file_path, "modificationTime").alias("file_id"),
@@ -109,6 +112,11 @@ def is_readable() -> Column:
     return named_day().isNotNull() & is_one_object("body")
 
 
+def is_good_file() -> Column:
+    """Whether a delivery's status is ``ok``. As a filter this parses less than a test of the status would."""
+    return is_readable() & _record_list(_ADDRESS_ONLY).isNotNull()
+
+
 def open_files(files: DataFrame, record: StructType = FEED_RECORD) -> DataFrame:
     """Judge and parse deliveries, adding ``snapshot_ts``, ``status`` and the array ``aircraft``.
 

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from skygap import schemas
 
-_MIN_TASK_BYTES = 256 * 1024
-_MAX_TASK_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES = 1024**2
+_MAX_TASK_BYTES = 128 * 1024**2
 
 
 def scan_bytes(scan: DataFrame) -> int:
@@ -24,7 +24,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(scan)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
+    tasks = min(cores, size // _MIN_TASK_BYTES + 1)
     if size > cores * _MAX_TASK_BYTES or len(scan.inputFiles()) >= tasks:
         return scan
     return scan.repartition(tasks)
@@ -43,7 +43,11 @@ class Inputs:
 
     def aircraft_reports(self) -> DataFrame:
         """Landed records, one per aircraft and minute."""
-        return spread(self._read("aircraft_reports", schemas.REPORT))
+        return self._read("aircraft_reports", schemas.REPORT)
+
+    def reports_to_unpack(self) -> DataFrame:
+        """The landed records, spread over the cores for work on their trails."""
+        return spread(self.aircraft_reports())
 
     def encounter_log(self) -> DataFrame:
         """The encounters that earlier runs appended."""

@@ -62,6 +62,11 @@ class SharedPath:
             raise OSError(f"could not rename {self} to {target}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -71,15 +76,15 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="skygap-")).as_uri())
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/skygap/{purpose}-{uuid.uuid4().hex}"
+    """A new path under the shared folder. Those of one application lie together, to be expired together."""
+    return f"{shared_root(spark)}/skygap/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

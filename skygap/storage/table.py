@@ -26,6 +26,8 @@ from skygap.storage.folders import SharedPath
 
 # Facts that a writer publishes together with its rows, such as the last batch that it applied.
 Marks = Mapping[str, int | str]
+# Looks at rows as they were written, and raises to keep them from being published.
+Check = Callable[[DataFrame], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,6 +75,11 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._read_folders(folders, StructType.fromJson(version.schema))
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Publish an empty table, so that it can be read even if no rows ever come."""
+        if not self.exists():
+            self._publish(Version(1, schema.jsonValue()))
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, leaving the stored ones alone."""
         self._change(rows, marks, dropped=set())
@@ -81,8 +88,8 @@ class Table:
         """Replace the given values of the first partition column; one without rows ends empty."""
         self._change(rows, marks, dropped=self._partition_names(partitions), confined=True)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace all rows. ``check`` sees them as written and may raise to keep them from being published."""
+    def replace(self, rows: DataFrame, marks: Marks | None = None, check: Check | None = None) -> None:
+        """Replace all rows, provided that they pass the ``check``."""
         self._change(rows, marks, dropped=None, check=check)
 
     def unused_folders(self) -> list[str]:
@@ -97,7 +104,7 @@ class Table:
         marks: Marks | None,
         dropped: set[str] | None,
         confined: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Write rows and publish them in place of the ``dropped`` partitions, None meaning all."""
         current = self.version()
@@ -111,7 +118,8 @@ class Table:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         if check:
             check(self._read_folders(written, schema))
-        self._publish(Version(current.number + 1, schema.jsonValue(), kept + written, {**current.marks, **(marks or {})}))
+        all_marks = {**current.marks, **(marks or {})}
+        self._publish(Version(current.number + 1, schema.jsonValue(), kept + written, all_marks))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"
@@ -133,7 +141,8 @@ class Table:
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*nulls)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 

@@ -33,7 +33,9 @@ def encounters_per_file(inbox: Inbox, warehouse: Warehouse, airports: DataFrame,
     return each_batch(stream, inbox.rows(), write)
 
 
-def encounters_across_snapshots(inbox: Inbox, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD) -> Writers:
+def encounters_across_snapshots(
+    inbox: Inbox, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD
+) -> Writers:
     """Append each pair and second once to ``encounters``, from records that come in order of arrival.
 
     The state holds the best point so far of each address and open second. When no timely point can
@@ -58,4 +60,7 @@ def encounters_across_snapshots(inbox: Inbox, warehouse: Warehouse, airports: Da
             write_once(warehouse.table("encounters"), stream, by_day(encounters), batch_id)
 
     untimely = points.where(f"{is_timely} IS NOT TRUE")
-    return each_batch(stream, settled, write) | into_table("untimely-points", untimely, warehouse.table("untimely_points"))
+    return {
+        **each_batch(stream, settled, write),
+        **into_table("untimely-points", untimely, warehouse.table("untimely_points")),
+    }

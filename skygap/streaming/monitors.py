@@ -1,6 +1,7 @@
 """Watch the feeds themselves: traffic density, last known positions and outages."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,7 +13,7 @@ from skygap.functions.numbers import is_finite
 from skygap.functions.ordering import ordered_struct
 from skygap.functions.times import MINUTE_S, delivery_delay_s
 from skygap.rules import LATE_AFTER_S, SETTLED_AFTER_S
-from skygap.sources.snapshots import OK, judge_files
+from skygap.sources.snapshots import is_good_file, named_minute
 from skygap.storage.warehouse import Warehouse
 from skygap.streaming.inbox import Inbox
 from skygap.streaming.sinks import Writers, into_table
@@ -22,14 +23,17 @@ def _is_punctual() -> Column:
     return F.abs(delivery_delay_s()) <= LATE_AFTER_S
 
 
-def traffic_windows(inbox: Inbox, warehouse: Warehouse, length: str = "10 minutes", slide: str = "5 minutes") -> Writers:
+def traffic_windows(
+    inbox: Inbox, warehouse: Warehouse, length: str = "10 minutes", slide: str = "5 minutes"
+) -> Writers:
     """Append to ``traffic_windows`` the exact number of aircraft per sliding window and one-degree cell.
 
     Records must come in order of arrival; those that are not punctual go to ``late_records``. A finished
     window is written once and forgotten. State is kept per aircraft, so a busy cell is spread over all tasks.
     """
     records, cell = inbox.rows(), ("cell_lat", "cell_lon")
-    counted = records.where(_is_punctual() & F.col("icao").isNotNull() & on_globe()).select("icao", "snapshot_ts", *degree_cell())
+    counts = _is_punctual() & F.col("icao").isNotNull() & on_globe()
+    counted = records.where(counts).select("icao", "snapshot_ts", *degree_cell())
     windows = (
         inbox.watermarked(counted, "snapshot_ts", SETTLED_AFTER_S)
         .groupBy(F.window("snapshot_ts", length, slide), *cell, "icao")
@@ -65,7 +69,8 @@ def feed_outages(inbox: Inbox, warehouse: Warehouse) -> Writers:
     Files must come in order of arrival. An outage is written when no punctual file can shorten it any
     more. The state of a feed is its last settled minute and the few covered ones after it.
     """
-    covering = judge_files(inbox.rows()).where(_is_punctual() & (F.col("status") == OK)).select("feed_id", "snapshot_ts")
+    files = inbox.rows().withColumn("snapshot_ts", named_minute())
+    covering = files.where(_is_punctual() & is_good_file()).select("feed_id", "snapshot_ts")
     outages = (
         inbox.watermarked(covering, "snapshot_ts", SETTLED_AFTER_S)
         .dropDuplicates()
@@ -101,6 +106,6 @@ def _settle_minutes(feed: tuple, chunks: Iterator[pd.DataFrame], state: GroupSta
     state.update((settled[-1:] + waiting,))
     if waiting:
         state.setTimeoutTimestamp(waiting[0] * 1000)
-    gaps = [(*feed, before + MINUTE_S, after) for before, after in zip(settled, settled[1:]) if after - before > MINUTE_S]
+    gaps = [(*feed, before + MINUTE_S, after) for before, after in pairwise(settled) if after - before > MINUTE_S]
     if gaps:
         yield pd.DataFrame(gaps, columns=["feed_id", "first_lost", "next_covered"])

@@ -22,7 +22,7 @@ _STATE_PARTITION_BYTES = 1024**2
 
 
 def start(writers: Writers, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
-    """Start a job's streams from their saved progress, with a batch ``every`` interval or else until nothing is left."""
+    """Start a job's streams from their saved progress, to run ``every`` interval or else until nothing is left."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return [
         writer.option("checkpointLocation", warehouse.stream_path(name)).trigger(**trigger).start()
@@ -41,7 +41,9 @@ def catch_up(writers: Writers, warehouse: Warehouse) -> None:
             query.stop()
 
 
-def replay(job: Job, rows: DataFrame, warehouse: Warehouse, order_by: str | None = None, batches: int | None = None) -> None:
+def replay(
+    job: Job, rows: DataFrame, warehouse: Warehouse, order_by: str | None = None, batches: int | None = None
+) -> None:
     """Run a job over a stored table as if its rows arrived in several deliveries, and then close the stream.
 
     The job is stopped after each delivery and restarted from its saved progress for the next.
@@ -53,7 +55,8 @@ def replay(job: Job, rows: DataFrame, warehouse: Warehouse, order_by: str | None
     spark, size = rows.sparkSession, scan_bytes(rows)
     batches = batches or max(MIN_REPLAY_BATCHES, math.ceil(size / _REPLAY_BATCH_BYTES))
     staged = SharedPath(spark, work_folder(spark, "replay"))
-    rows.withColumn("delivery", _delivery_number(rows, order_by, batches)).write.partitionBy("delivery").parquet(str(staged))
+    numbered = rows.withColumn("delivery", _delivery_number(rows, order_by, batches))
+    numbered.write.partitionBy("delivery").parquet(str(staged))
 
     inbox = Inbox(spark, work_folder(spark, "inbox"), rows.schema)
     writers = job(inbox, warehouse)
@@ -61,6 +64,8 @@ def replay(job: Job, rows: DataFrame, warehouse: Warehouse, order_by: str | None
         is_last = number == batches - 1
         if (delivery := staged / f"delivery={number}").exists():
             inbox.take_in(delivery)
+        else:
+            inbox.deliver(rows.limit(0))
         if is_last:
             inbox.close()
         settings = {
