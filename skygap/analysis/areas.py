@@ -3,10 +3,11 @@
 Requests and encounters crowd into the same airspace, so joining them row by row would grow with
 their product. A view instead descends only as far as it must, through three levels of summary:
 
-* *cells* of a quarter degree. If those well inside a view already hold as many pairs as a view can
-  list, nothing is left to count, and only cells that could hold its closest pair are looked into;
-* *pieces*, one per cell and pair, with the box around the pair's rows there;
-* *rows*, only for pieces that the view's edge cuts and that could change the answer.
+* *Cells* of a quarter degree. Those well inside a view give their closest row and the number of pairs
+  that occur nowhere else. If they already hold as many pairs as a view can list, nothing is left to count.
+* *Pieces*, one per cell and pair, with the box around the pair's rows there. A cell keeps its pieces on
+  *shelves* by distance, so a view that only seeks a closer row at its edge opens the low shelves alone.
+* *Rows*, only for pieces that the view's edge cuts and that could change the answer.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from skygap.analysis.pairs import ALL_DAYS, VIEW_PAIRS, VIEW_REACH_DEG
 from skygap.analysis.requests import requests_of_kind
-from skygap.functions.numbers import floor_div, is_finite
+from skygap.functions.numbers import floor_div, is_finite, total
 from skygap.functions.times import DAY_S, day_from_text, up_to_now
 from skygap.operators.lookup import lookup_join
 from skygap.schemas import PAIR
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 _CELLS_PER_DEGREE = 4
 # A period is the number of a UTC day, or this value, which no day has, for all days.
@@ -26,7 +27,10 @@ _EVERY_DAY = 2**62
 
 _VIEW = ("period", "view_lat", "view_lon")
 _CELL = ("period", "cell_lat", "cell_lon")
+_SHELF = ("is_lone", "band")
 _AXES = ("lat", "lon")
+# What a view's inner cells assure: at least this many pairs, and a row as close as this.
+_BOUNDS = ("sure_pairs", "sure_distance")
 
 
 def answer_areas(requests: DataFrame, log: DataFrame, limit: int = VIEW_PAIRS) -> DataFrame:
@@ -40,7 +44,8 @@ def answer_areas(requests: DataFrame, log: DataFrame, limit: int = VIEW_PAIRS) -
         F.col("lon").alias("view_lon"),
     )
     views = asked.where("period IS NOT NULL").select(*_VIEW).distinct()
-    return lookup_join(asked, _answer_views(views, log, limit), _VIEW, "left").selectExpr(
+    answers = _answers(_findings(views, _rows_by_cell(log), limit), limit)
+    return lookup_join(asked, answers, _VIEW, "left").selectExpr(
         "request_id",
         "period IS NOT NULL AS is_valid",
         "if(period IS NOT NULL, coalesce(pairs_found, 0), NULL) AS pairs_found",
@@ -50,52 +55,53 @@ def answer_areas(requests: DataFrame, log: DataFrame, limit: int = VIEW_PAIRS) -
     )
 
 
-def _answer_views(views: DataFrame, log: DataFrame, limit: int) -> DataFrame:
-    rows = _rows_by_cell(log)
-    pieces = materialize(_pieces(rows), "view-pieces")
-    could_matter = f"sure_pairs < {limit} OR distance <= sure_distance"
-    overlaps = " AND ".join(f"max_{axis} >= {_low(axis)} AND min_{axis} <= {_high(axis)}" for axis in _AXES)
-    cuts = " + ".join(f"int(min_{axis} < {_low(axis)} OR max_{axis} > {_high(axis)})" for axis in _AXES)
-    touched = (
-        lookup_join(_cells_in_view(views, pieces).where(could_matter).drop("distance"), pieces, _CELL)
-        .where(f"({could_matter}) AND {overlaps}")
-        .selectExpr("*", f"{cuts} AS cuts")
+def _findings(views: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
+    """What each view sees at each level: a pair with a ``distance``, and a number of ``lone_pairs``.
+
+    That number is null for a pair which the view may see again, and which must be told apart by name.
+    """
+    pieces = checkpoint(_pieces(rows))
+    cells = checkpoint(_cells_in_view(views, pieces))
+    finding = [*_VIEW, *_BOUNDS, *PAIR, "distance"]
+    from_cells = cells.where("is_inner").selectExpr(*finding, "lone_pairs")
+
+    to_count = f"sure_pairs < {limit} AND NOT (is_inner AND is_lone)"
+    may_be_closest = "NOT is_inner AND distance <= sure_distance"
+    shelves = (
+        cells.selectExpr("*", "inline(shelves)")
+        .where(f"({to_count}) OR ({may_be_closest} AND band <= {_band('sure_distance')})")
+        .select(*_VIEW, *_BOUNDS, "cell_lat", "cell_lon", "is_inner", *_SHELF)
     )
+    overlaps = " AND ".join(f"max_{axis} >= {_low(axis)} AND min_{axis} <= {_high(axis)}" for axis in _AXES)
+    touched = lookup_join(shelves, pieces, [*_CELL, *_SHELF]).where(f"({to_count} OR {may_be_closest}) AND {overlaps}")
 
     # A piece that one edge cuts has a row on either side of it, so its pair is certainly seen.
-    is_settled = "cuts = 0 OR (cuts = 1 AND (distance > sure_distance) IS TRUE)"
-    row_is_seen = " AND ".join(f"{axis} BETWEEN {_low(axis)} AND {_high(axis)}" for axis in _AXES)
-    seen = [*_VIEW, "sure_pairs", *PAIR, "distance"]
-    settled = touched.where(is_settled).selectExpr(*seen, "is_only_piece AS seen_once")
-    opened = (
-        lookup_join(touched.where(f"NOT ({is_settled})").drop("distance"), rows, [*_CELL, *PAIR])
-        .where(row_is_seen)
-        .selectExpr(*seen, "false AS seen_once")
-    )
-    # Pairs that a view can see only once are simply counted; just the others are shuffled to be told apart.
-    pairs = "count_if(seen_once) + count(DISTINCT if(seen_once, NULL, icao), if(seen_once, NULL, icao2))"
+    cuts = " + ".join(f"int(min_{axis} < {_low(axis)} OR max_{axis} > {_high(axis)})" for axis in _AXES)
+    is_settled = f"is_inner OR {cuts} <= if(distance <= sure_distance, 0, 1)"
+    from_pieces = touched.where(is_settled).selectExpr(*finding, "if(is_lone, 1, NULL) AS lone_pairs")
+
+    cut = touched.where(f"NOT ({is_settled})").drop("distance")
+    is_seen = " AND ".join(f"{axis} BETWEEN {_low(axis)} AND {_high(axis)}" for axis in _AXES)
+    from_rows = lookup_join(cut, rows, [*_CELL, *PAIR]).where(is_seen).selectExpr(*finding, "NULL AS lone_pairs")
+    return from_cells.unionByName(from_pieces).unionByName(from_rows)
+
+
+def _answers(findings: DataFrame, limit: int) -> DataFrame:
+    """Each view's ``pairs_found`` and ``closest`` row."""
+    # Most findings only add to a count. Without their names they are summed up before the shuffle.
+    needs_name = "lone_pairs IS NULL OR distance <= sure_distance"
+    pairs = total("lone_pairs") + F.expr("int(bool_or(lone_pairs IS NULL))")
     return (
-        settled.unionByName(opened)
+        findings.groupBy(*_VIEW, "sure_pairs", *(F.expr(f"if({needs_name}, {name}, NULL) AS {name}") for name in PAIR))
+        .agg(pairs.alias("pairs"), F.min("distance").alias("distance"))
         .groupBy(*_VIEW)
         .agg(
-            F.expr(f"least({limit}, greatest(max(sure_pairs), {pairs})) AS pairs_found"),
-            F.min(F.struct("distance", *PAIR)).alias("closest"),
+            F.expr(f"least({limit}, greatest(max(sure_pairs), sum(pairs))) AS pairs_found"),
+            F.expr("min(struct(distance, icao, icao2)) FILTER (WHERE icao IS NOT NULL) AS closest"),
         )
     )
 
 
-def _low(axis: str) -> str:
-    return f"view_{axis} - {VIEW_REACH_DEG}"
-
-
-def _high(axis: str) -> str:
-    return f"view_{axis} + {VIEW_REACH_DEG}"
-
-
-def _cell(degrees: str) -> str:
-    return f"floor(({degrees}) * {_CELLS_PER_DEGREE})"
-
-
 def _rows_by_cell(log: DataFrame) -> DataFrame:
     """Each log row once under its own day, and once more under all days."""
     periods = F.array(floor_div("pos_time", DAY_S), F.when(up_to_now(), _EVERY_DAY))
@@ -108,32 +114,53 @@ def _rows_by_cell(log: DataFrame) -> DataFrame:
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
+    """One row per cell and pair. Of a pair's pieces one ``is_first``, and it ``is_lone`` if there is no other."""
     boxes = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
     pair_cells = Window.partitionBy("period", *PAIR).orderBy("cell_lat", "cell_lon")
     is_first, is_last = F.lag("period").over(pair_cells).isNull(), F.lead("period").over(pair_cells).isNull()
     return (
         rows.groupBy(*_CELL, *PAIR)
         .agg(F.min("distance").alias("distance"), *boxes)
-        .withColumns({"is_first_piece": is_first, "is_only_piece": is_first & is_last})
+        .withColumns({"is_first": is_first, "is_lone": is_first & is_last, "band": F.expr(_band("distance"))})
     )
 
 
 def _cells_in_view(views: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each view's occupied cells with their least ``distance``, and what the view's inner cells assure.
-
-    The view holds at least ``sure_pairs`` pairs, as a pair is counted in its first cell only, and a row
-    as close as ``sure_distance``.
-    """
-    cells = pieces.groupBy(*_CELL).agg(F.count_if("is_first_piece").alias("pairs"), F.min("distance").alias("distance"))
+    """The summaries of each view's occupied cells, with the ``_BOUNDS`` of the view."""
+    cells = pieces.groupBy(*_CELL).agg(
+        F.count_if("is_first").alias("first_pieces"),
+        F.count_if("is_lone").alias("lone_pairs"),
+        F.min(F.struct("distance", *PAIR)).alias("closest"),
+        F.collect_set(F.struct(*_SHELF)).alias("shelves"),
+    )
     for axis in _AXES:
         views = views.selectExpr("*", f"explode(sequence({_cell(_low(axis))}, {_cell(_high(axis))})) AS cell_{axis}")
     is_inner = " AND ".join(f"cell_{axis} NOT IN ({_cell(_low(axis))}, {_cell(_high(axis))})" for axis in _AXES)
     per_view = f"OVER (PARTITION BY {', '.join(_VIEW)})"
-    return lookup_join(views, cells, _CELL).selectExpr(
-        *_VIEW,
-        "cell_lat",
-        "cell_lon",
-        "distance",
-        f"sum(if({is_inner}, pairs, 0)) {per_view} AS sure_pairs",
-        f"min(if({is_inner}, distance, NULL)) {per_view} AS sure_distance",
+    return (
+        lookup_join(views, cells, _CELL)
+        .selectExpr("* EXCEPT (closest)", "closest.*", f"{is_inner} AS is_inner")
+        .selectExpr(
+            "*",
+            f"sum(if(is_inner, first_pieces, 0)) {per_view} AS sure_pairs",
+            # Spark sorts NaN above every number, so a view without inner cells rules nothing out.
+            f"min(if(is_inner, distance, double('nan'))) {per_view} AS sure_distance",
+        )
     )
+
+
+def _low(axis: str) -> str:
+    return f"view_{axis} - {VIEW_REACH_DEG}"
+
+
+def _high(axis: str) -> str:
+    return f"view_{axis} + {VIEW_REACH_DEG}"
+
+
+def _cell(degrees: str) -> str:
+    return f"floor(({degrees}) * {_CELLS_PER_DEGREE})"
+
+
+def _band(km: str) -> str:
+    """SQL for one of 21 bands of distance, each twice as far as the one before."""
+    return f"floor(log2(least(greatest({km}, 1e-6), 1)))"

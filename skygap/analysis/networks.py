@@ -7,7 +7,7 @@ from skygap.functions.geo import on_globe
 from skygap.functions.ordering import unordered_pair
 from skygap.operators.components import connected_components, sized_components
 from skygap.rules import SHARED_ADDRESS
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 
 def _links(log: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def linked_aircraft(log: DataFrame) -> DataFrame:
 def crowded_seconds(log: DataFrame, min_aircraft: int = 3) -> DataFrame:
     """One row per second and group of at least ``min_aircraft`` that encounters of that second link."""
     links = _links(log).groupBy("pos_time", "src", "dst").agg(F.min("distance").alias("distance"))
-    links = materialize(links, "links")
+    links = checkpoint(links)
     # Counting each link at its lesser end gives one row per member, whatever the number of links.
     own_links = links.groupBy("pos_time", F.col("src").alias("node")).agg(
         F.count("*").alias("links"), F.min("distance").alias("distance")
@@ -58,13 +58,12 @@ def hotspots(log: DataFrame, cells_per_degree: int = 8, min_pairs: int = 3) -> D
         return f"bigint(cell_y + {north}) * {columns} + pmod(cell_x + {half + east}, {columns})"
 
     cell_y, cell_x = (F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("lat", "lon"))
-    dense = materialize(
+    dense = checkpoint(
         log.where(on_globe() & (F.col("lon") < 180))
         .groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"))
         .agg(F.count_distinct(*unordered_pair()).alias("pairs"))
         .where(F.col("pairs") >= min_pairs)
-        .selectExpr("*", f"{number(0, 0)} AS node"),
-        "dense-cells",
+        .selectExpr("*", f"{number(0, 0)} AS node")
     )
     # The cell itself and half of its neighbours; the other half link back to it.
     touching = ", ".join(number(north, east) for north, east in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1)))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.positions import POINT_NUMBERS, POINT_SIZE, is_reading
+from skygap.detection.positions import POINT_NUMBERS, POINT_SIZE, is_reading, trail_number
 from skygap.functions.json_text import json_kind, parse_json
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import DAY_S, HOUR_S, MINUTE_S, midnight
 from skygap.sources.snapshots import OK, is_readable, judge_files, minute_path, named_day, record_texts
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 _COUNT_OF_KIND = {"null": "null_values", "number": "numbers", "text": "texts", "other": "other_values"}
 
@@ -50,14 +50,13 @@ def field_profile(files: DataFrame) -> DataFrame:
     comes_again = f"array_contains(slice({names}, i + 2, size(fields)), field.key)"
     last_only = f"filter(map_entries(fields), (field, i) -> NOT {comes_again})"
     entries = f"if(size(array_distinct({names})) = size(fields), map_entries(fields), {last_only})"
-    per_file = materialize(
+    per_file = checkpoint(
         files.select("file_id", F.explode(F.when(is_readable(), record_texts())).alias("record"))
         .select("file_id", parse_json("record", "map<string, variant>").alias("fields"))
         .selectExpr("file_id", f"inline_outer({entries}) AS (field_name, value)")
         .withColumn("kind", json_kind("value"))
         .groupBy("file_id", "field_name")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNT_OF_KIND.items())),
-        "fields-per-file",
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNT_OF_KIND.items()))
     )
     files_with_records = per_file.agg(F.count_distinct("file_id")).scalar()
     counts = list(_COUNT_OF_KIND.values())
@@ -80,7 +79,7 @@ def trail_faults(records: DataFrame, max_age_s: int = 300) -> DataFrame:
     A whole point is *lost* if one of its numbers is no reading, and otherwise *untimely* if it is dated
     after its snapshot or more than ``max_age_s`` before it.
     """
-    numbers = [f"get(trail, point_no * {POINT_SIZE} + {offset}) AS {name}" for offset, name in enumerate(POINT_NUMBERS)]
+    numbers = [f"{trail_number(name)} AS {name}" for name in POINT_NUMBERS]
     is_usable = f"({' AND '.join(map(is_reading, POINT_NUMBERS))}) IS TRUE"
     is_timely = f"millis BETWEEN snapshot_ms - {max_age_s * 1000} AND snapshot_ms"
     once_per_record = "coalesce(point_no, 0) = 0"

@@ -4,13 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import DAY_S
 from skygap.rules import LEG_GAP_S
-from skygap.schemas import FIX
+from skygap.schemas import FIX, POSITION_KEY
 
 # How many lines one step of the search tests; it bounds the memory of a task.
 _LINES_PER_STEP = 200_000
@@ -21,65 +21,88 @@ def thin_tracks(
 ) -> DataFrame:
     """Keep the fewest fixes from which the others follow, within the tolerances, by interpolating in time.
 
-    Spark groups the fixes by address and UTC day, which makes at most 86,400 to a group however busy
+    Spark divides the fixes by address and UTC day, which makes at most 86,400 to a track however busy
     the address. The first and last fix of every leg are kept, and so are those next to midnight.
     """
     # Stay a hair inside the limits, so that any way of evaluating the lines keeps to them.
     tolerances = np.array([tolerance_deg, tolerance_deg, tolerance_ft]) * (1 - 1e-9)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = batch["track"].flatten()
-            owner = batch["track"].value_parent_indices().to_numpy()
-            times, *values = (points.field(name).to_numpy() for name in FIX[1:])
-            ends_leg = np.append((np.diff(owner) != 0) | (np.diff(times) > gap_s), True)
-            kept = fewest_points(times, np.column_stack(values) / tolerances, ends_leg)
-            yield pa.record_batch([batch["icao"].take(owner[kept]), *points.take(kept).flatten()], names=list(FIX))
-
-    tracks = fixes.groupBy("icao", floor_div("pos_time", DAY_S)).agg(
-        F.sort_array(F.collect_list(F.struct(*FIX[1:]))).alias("track")
-    )
-    return tracks.select("icao", "track").mapInArrow(thin, fixes.select(*FIX).schema)
+        for legs, ends_leg in _whole_legs(batches, gap_s):
+            values = np.column_stack([legs[name].to_numpy() for name in ("lat", "lon", "alt")]) / tolerances
+            yield legs.take(fewest_points(legs["pos_time"].to_numpy(), values, ends_leg))
+
+    tracks = fixes.select(*FIX).repartition("icao", floor_div("pos_time", DAY_S))
+    return tracks.sortWithinPartitions(*POSITION_KEY).mapInArrow(thin, tracks.schema)
+
+
+def _whole_legs(batches: Iterator[pa.RecordBatch], gap_s: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup sorted fixes so that no leg is split between batches, and tell which fixes end a leg."""
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        address, times = rows["icao"], rows["pos_time"].to_numpy()
+        ends_leg = pc.not_equal(address[:-1], address[1:]).to_numpy(zero_copy_only=False)
+        ends_leg |= (np.diff(times // DAY_S) != 0) | (np.diff(times) > gap_s)
+        finished = np.flatnonzero(ends_leg)[-1] + 1 if ends_leg.any() else 0
+        if finished:
+            yield rows[:finished], ends_leg[:finished]
+        unfinished = rows[finished:]
+    if unfinished is not None:
+        yield unfinished, np.arange(len(unfinished)) == len(unfinished) - 1
 
 
 def fewest_points(times: np.ndarray, values: np.ndarray, ends_leg: np.ndarray) -> np.ndarray:
     """The indices of a shortest chain of lines through each leg that misses no value by more than 1.
 
-    This is a breadth-first search over the admissible lines (Imai and Iri), run for all legs at once.
+    This is a breadth-first search over the admissible lines (Imai and Iri). It runs between each two
+    points that every chain must have, for all such sections at once.
     """
-    lasts = np.flatnonzero(ends_leg)
-    leg_last = lasts[np.searchsorted(lasts, np.arange(len(times)))]
-    frontier = np.append(0, lasts[:-1] + 1)
+    is_fixed = ends_leg | np.append(True, ends_leg[:-1]) | _is_corner(times, values)
+    fixed = np.flatnonzero(is_fixed)
+    goal = np.append(fixed, fixed[-1])[np.cumsum(is_fixed)]
     came_from = np.full(len(times), -1)
-    came_from[frontier] = frontier
-    while len(frontier := frontier[came_from[leg_last[frontier]] < 0]):
+    frontier = fixed[~ends_leg[fixed]]
+    while len(frontier):
         reached = []
-        for starts, ends in _admissible_lines(times, values, frontier, leg_last):
+        for starts, ends in _admissible_lines(times, values, frontier, goal):
             is_new = came_from[ends] < 0
             came_from[ends[is_new]] = starts[is_new]
             reached.append(np.unique(ends[is_new]))
-        frontier = np.unique(np.concatenate(reached))
+        frontier = np.concatenate(reached)
+        frontier = frontier[~is_fixed[frontier] & (came_from[goal[frontier]] < 0)]
+
+    is_kept = is_fixed.copy()
+    back = came_from[fixed][came_from[fixed] >= 0]
+    while len(back := back[~is_kept[back]]):
+        is_kept[back] = True
+        back = came_from[back]
+    return np.flatnonzero(is_kept)
+
 
-    kept = [lasts]
-    while len(kept[-1]):
-        kept.append(came_from[kept[-1][came_from[kept[-1]] != kept[-1]]])
-    return np.sort(np.concatenate(kept))
+def _is_corner(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Points more than 2 off the line between their neighbours; no line passes within 1 of all three."""
+    is_corner = np.zeros(len(times), dtype=bool)
+    share = (times[1:-1] - times[:-2]) / np.maximum(times[2:] - times[:-2], 1)
+    on_line = values[:-2] + (values[2:] - values[:-2]) * share[:, None]
+    is_corner[1:-1] = (np.abs(values[1:-1] - on_line) > 2).any(axis=1)
+    return is_corner
 
 
 def _admissible_lines(
-    times: np.ndarray, values: np.ndarray, starts: np.ndarray, leg_last: np.ndarray
+    times: np.ndarray, values: np.ndarray, starts: np.ndarray, goal: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the starts and ends of all lines from ``starts`` that pass within 1 of the points between.
 
     Each point passed narrows the range of slopes that a longer line may have, and a start is given
-    up when no slope is left.
+    up when no slope is left or its ``goal`` is reached.
     """
     lowest = np.full((len(starts), 1, values.shape[1]), -np.inf)
     highest = -lowest
     passed = 0
     while len(starts):
         stride = max(1, min(passed + 4, _LINES_PER_STEP // len(starts)))
-        start, last = starts[:, None], leg_last[starts, None]
+        start, last = starts[:, None], goal[starts, None]
         ends = np.minimum(start + passed + np.arange(1, stride + 1), last)
         seconds = (times[ends] - times[start])[..., None]
         rise = values[ends] - values[start]

@@ -11,6 +11,7 @@ from skygap.functions.times import utc_day
 from skygap.operators.ranking import rank_by_count, top_per_group
 from skygap.rules import IS_HIGH
 from skygap.schemas import ENCOUNTER_KEY, PAIR, UNORDERED_PAIR
+from skygap.storage.folders import checkpoint
 
 # Quantiles are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 10_000
@@ -58,7 +59,7 @@ def rank_aircraft(log: DataFrame) -> DataFrame:
             F.min("distance").alias("min_distance"),
         )
     )
-    return seconds.join(rank_by_count(partners, "partners", "place"), "address").selectExpr(
+    return rank_by_count(checkpoint(seconds.join(partners, "address")), "partners", "place").selectExpr(
         "address AS icao", "reg", "partners", "seconds", "min_distance", "place"
     )
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import mark_involved
+from skygap.detection.encounters import tally_involved
 from skygap.functions.geo import haversine_km
 from skygap.functions.numbers import floor_div
 from skygap.functions.ordering import unordered_pair
 from skygap.operators.lookup import lookup_join
-from skygap.operators.timeline import as_of_join, sessions, with_previous, with_recent
+from skygap.operators.timeline import as_of_join, sessions, steps_where, with_recent
 from skygap.rules import LEG_GAP_S
 from skygap.schemas import ENCOUNTER_KEY, UNORDERED_PAIR
 
@@ -24,24 +24,19 @@ def step_km() -> Column:
 def find_jumps(fixes: DataFrame, max_km_per_s: float = 1.0, max_ft_per_s: int = 300) -> DataFrame:
     """The positions that no aircraft could have reached from its address's position before."""
     # Times are cut to whole seconds, so up to one more may have passed.
-    seconds = F.expr("double(pos_time) - prev_time + 1")
-    return (
-        with_previous(fixes, ["icao"], ["lat", "lon", "alt"])
-        .withColumns({"jump_km": step_km(), "jump_ft": F.expr("abs(alt - previous.alt)")})
-        .selectExpr("icao", "pos_time", "previous.pos_time AS prev_time", "jump_km", "jump_ft")
-        .where((F.col("jump_km") > seconds * max_km_per_s) | (F.col("jump_ft") > seconds * max_ft_per_s))
+    seconds = F.expr("double(pos_time) - previous.pos_time + 1")
+    km, feet = step_km(), F.expr("abs(alt - previous.alt)")
+    is_jump = (km > seconds * max_km_per_s) | (feet > seconds * max_ft_per_s)
+    return steps_where(fixes, ["icao"], ["lat", "lon", "alt"], is_jump).select(
+        "icao", "pos_time", F.expr("previous.pos_time AS prev_time"), km.alias("jump_km"), feet.alias("jump_ft")
     )
 
 
 def find_legs(fixes: DataFrame, encounters: DataFrame, gap_s: int = LEG_GAP_S) -> DataFrame:
     """Cut each address's positions into flights, with their length and their seconds in encounters."""
-    steps = with_recent(mark_involved(fixes, encounters), ["icao"], ["lat", "lon"], gap_s).withColumns(
-        {
-            "positions": F.lit(1),
-            "max_alt": F.col("alt"),
-            "path_km": F.coalesce(step_km(), F.lit(0.0)),
-            "encounter_seconds": F.col("involved").cast("int"),
-        }
+    # A fix in an encounter comes twice, which adds nothing to the path.
+    steps = with_recent(tally_involved(fixes, encounters), ["icao"], ["lat", "lon"], gap_s).withColumns(
+        {"max_alt": F.col("alt"), "path_km": F.coalesce(step_km(), F.lit(0.0)), "encounter_seconds": F.col("involved")}
     )
     merges = {"positions": F.sum, "max_alt": F.max, "path_km": F.sum, "encounter_seconds": F.sum}
     return sessions(steps, ["icao"], gap_s, merges)
@@ -66,8 +61,10 @@ def around_encounters(positions: DataFrame, encounters: DataFrame, margin_s: int
         .withColumn("icao", F.explode(F.array(*UNORDERED_PAIR)))
     )
     second = f"int(pmod(pos_time, {_SLOT_S}))"
+    # A key that Spark thinks can be null would get a filter, and the positions a second shuffle for its sake.
+    own_slot = F.coalesce(floor_div("pos_time", _SLOT_S), F.lit(0))
     return (
-        lookup_join(positions.withColumn("slot", floor_div("pos_time", _SLOT_S)), wanted, ["icao", "slot"])
+        lookup_join(positions.withColumn("slot", own_slot), wanted, ["icao", "slot"])
         .where(f"getbit(near_bits, {second}) = 1")
         .selectExpr(*UNORDERED_PAIR, *positions.columns, f"getbit(met_bits, {second}) = 1 AS in_encounter")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import mark_involved
+from skygap.detection.encounters import tally_involved
 from skygap.functions.geo import degree_cell, on_globe
 from skygap.functions.times import utc_day
 from skygap.rules import IS_HIGH
@@ -15,12 +15,12 @@ SKETCH_BITS = 14
 def encounter_rates(fixes: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per one-degree cell and altitude class, the share of all positions that were in an encounter."""
     return (
-        mark_involved(fixes, encounters)
+        tally_involved(fixes, encounters)
         .groupBy(*degree_cell(), F.expr(f"{IS_HIGH} AS high"))
         .agg(
-            F.count("*").alias("positions"),
+            F.sum("positions").alias("positions"),
             F.count_distinct("icao").alias("aircraft"),
-            F.count_if("involved").alias("involved"),
+            F.sum("involved").alias("involved"),
         )
         .selectExpr("*", "involved / positions AS rate")
     )

@@ -43,11 +43,11 @@ def _marker(own: str, other: str, color: str, distance_m: Column, time: Column)
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def report(rows: DataFrame, zone: str = "UTC", profile_url: str = PROFILE_URL) -> DataFrame:
+def report(rows: DataFrame, zone: str = "UTC", profile_url: str = PROFILE_URL, link_by: str = "reg") -> DataFrame:
     """The table under the map: pair summaries or encounters in display form, in the order given.
 
-    As the map shows it, the first aircraft's link is made from its registration and the second's
-    from its address. ``pairs_found`` is the number of rows of the report.
+    As the map shows it, the first aircraft's link is made from its registration and the second's from
+    its address; ``link_by="icao"`` makes both from addresses. ``pairs_found`` is the report's number of rows.
     """
     points = F.col("num_points") if "num_points" in rows.columns else F.lit(None).cast("bigint")
     return rows.select(
@@ -58,7 +58,7 @@ def report(rows: DataFrame, zone: str = "UTC", profile_url: str = PROFILE_URL) -
         "alt_diff",
         time_text(zone=zone).alias("time_text"),
         points.alias("num_points"),
-        F.concat(F.lit(profile_url), "reg").alias("link"),
+        F.concat(F.lit(profile_url), link_by).alias("link"),
         F.concat(F.lit(profile_url), "icao2").alias("link2"),
         rows.agg(F.count("*")).scalar().alias("pairs_found"),
     )

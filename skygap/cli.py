@@ -4,24 +4,27 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skygap import schemas
 from skygap.analysis import pairs, views
 from skygap.functions.times import parse_day
 from skygap.jobs import corrections, daily, lake, maintenance
 from skygap.plans.catalog import PLANS
-from skygap.session import build_session
+from skygap.rules import Rules
+from skygap.session import build_session, overridden
 from skygap.sources.airports import read_airport_file, read_airport_lines
 from skygap.sources.database import Database
 from skygap.sources.snapshots import delivered_for, file_records, open_files, read_minute_files
-from skygap.storage.warehouse import KEYS, PARTITIONS, Warehouse
+from skygap.storage.warehouse import TABLE_NAMES, Warehouse
 from skygap.streaming import detection, meetings, monitors, runner
-from skygap.streaming.inbox import Inbox
+from skygap.streaming.sources import Inbox, MinuteFileFolder, Source
 
-# Each streaming job with the schema of its inbox, and whether it needs the airport list.
+# Each streaming job with the schema of its inbox, and whether it detects encounters.
 STREAMS = {
     "minute-files": (detection.encounters_per_file, schemas.SNAPSHOT_FILE, True),
     "cross-snapshot": (detection.encounters_across_snapshots, schemas.REPORT, True),
@@ -59,6 +62,18 @@ class Run:
             return self.spark.read.schema(schemas.AIRPORT).parquet(self.args.airports)
         return read_airport_file(self.spark, self.args.airports)
 
+    def rules(self) -> Rules:
+        """The limits of an encounter: the standard ones but for those given as options."""
+        return Rules(**{limit.name: getattr(self.args, limit.name) for limit in fields(Rules)})
+
+    def source(self, schema: StructType) -> Source:
+        """The stream at ``--inbox``, or that of the raw files at ``--snapshots``."""
+        if self.args.inbox:
+            return Inbox(self.spark, self.args.inbox, schema)
+        if schema != schemas.SNAPSHOT_FILE:
+            raise ValueError(f"{self.args.job} does not read minute files; give it an --inbox")
+        return MinuteFileFolder(self.spark, self.args.snapshots)
+
     def log(self) -> DataFrame:
         """The encounter log in the database, in Parquet files or in the warehouse."""
         if self.args.database:
@@ -84,15 +99,15 @@ def _daily(run: Run) -> None:
     """Append the encounters in each of a day's minute files."""
     inputs = run.files(run.args.day), run.airports(), run.args.day, run.warehouse()
     if run.args.database:
-        daily.run_day_into_database(*inputs, Database.from_settings(run.spark))
+        daily.run_day_into_database(*inputs, Database.from_settings(run.spark), run.rules())
     else:
-        daily.run_day(*inputs)
+        daily.run_day(*inputs, run.rules())
 
 
 def _resume(run: Run) -> None:
     """Process those of a day's files that no earlier start has finished."""
     day = run.args.day
-    daily.resume_day(run.files(day), run.airports(), day, run.warehouse(), hours_per_step=run.args.hours_per_step)
+    daily.resume_day(run.files(day), run.airports(), day, run.warehouse(), run.rules(), run.args.hours_per_step)
 
 
 def _land(run: Run) -> None:
@@ -102,19 +117,19 @@ def _land(run: Run) -> None:
 
 def _backfill(run: Run) -> None:
     """Land every unfinished day and detect its encounters across all its files."""
-    lake.backfill(run.files(), run.airports(), run.warehouse(), run.args.first_day, run.args.last_day)
+    lake.backfill(run.files(), run.airports(), run.warehouse(), run.args.first_day, run.args.last_day, run.rules())
 
 
 def _replace_day(run: Run) -> None:
     """Detect a day anew from its own and its neighbours' files, and replace it in the log."""
     days = [run.args.day + timedelta(offset) for offset in (-1, 0, 1)]
     records = file_records(open_files(delivered_for(run.files(*days), *days)))
-    corrections.replace_day(records, run.airports(), run.args.day, run.warehouse())
+    corrections.replace_day(records, run.airports(), run.args.day, run.warehouse(), run.rules())
 
 
 def _merge(run: Run) -> None:
     """Upsert daily runs into the table that holds each pair and second once."""
-    corrections.merge_days(run.files(*run.args.days), run.airports(), run.args.days, run.warehouse())
+    corrections.merge_days(run.files(*run.args.days), run.airports(), run.args.days, run.warehouse(), run.rules())
 
 
 def _compact(run: Run) -> None:
@@ -124,7 +139,8 @@ def _compact(run: Run) -> None:
 
 def _purge(run: Run) -> None:
     """Move airport traffic out of the log."""
-    run.emit(maintenance.purge_airport_traffic(run.warehouse().read("encounters"), run.airports(), run.warehouse()))
+    warehouse = run.warehouse()
+    run.emit(maintenance.purge_airport_traffic(warehouse.read("encounters"), run.airports(), warehouse, run.rules()))
 
 
 def _refresh_airports(run: Run) -> None:
@@ -159,14 +175,15 @@ def _lookup(run: Run) -> None:
 
 def _stream(run: Run) -> None:
     """Run a streaming job on an inbox, until it has caught up or for good."""
-    job, schema, needs_airports = STREAMS[run.args.job]
-    extra = [run.airports()] if needs_airports else []
-    writers = job(Inbox(run.spark, run.args.inbox, schema), run.warehouse(), *extra)
-    if run.args.every:
-        runner.start(writers, run.warehouse(), run.args.every)
-        run.spark.streams.awaitAnyTermination()
-    else:
-        runner.catch_up(writers, run.warehouse())
+    job, schema, detects = STREAMS[run.args.job]
+    extra = [run.airports(), run.rules()] if detects else []
+    writers = job(run.source(schema), run.warehouse(), *extra)
+    with overridden(run.spark, runner.STATE_ON_DISK):
+        if run.args.every:
+            runner.start(writers, run.warehouse(), run.args.every)
+            run.spark.streams.awaitAnyTermination()
+        else:
+            runner.catch_up(writers, run.warehouse())
 
 
 def _table(run: Run) -> None:
@@ -174,6 +191,12 @@ def _table(run: Run) -> None:
     run.emit(run.warehouse().read(run.args.name))
 
 
+def _unused_folders(run: Run) -> None:
+    """List the folders of replaced or failed writes, which may be deleted while no job runs."""
+    for folder in run.warehouse().unused_folders():
+        print(folder)
+
+
 def _plan(run: Run) -> None:
     """Run a ready-made plan on a folder of Parquet tables."""
     run.emit(PLANS[run.args.name](run.spark, run.args.data_dir))
@@ -196,10 +219,13 @@ def _view_day(text: str) -> date | str:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands; each one's function is the ``handler`` of its arguments."""
-    warehouse, snapshots, airports, day, output, question = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, snapshots, airports, limits, day, output, question = (ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     snapshots.add_argument("--snapshots", required=True, help="folder of raw day folders, or a .parquet table")
     airports.add_argument("--airports", help="JSON-lines file or .parquet table; by default the warehouse's list")
+    for limit in fields(Rules):
+        option = f"--{limit.name.replace('_', '-')}"
+        limits.add_argument(option, type=limit.type, default=limit.default, metavar="N", help="default: %(default)s")
     day.add_argument("day", type=_day, help="UTC day as YYYY-MM-DD")
     output.add_argument("--out", help="new folder for the whole result")
     output.add_argument("--format", default="parquet", choices=("parquet", "json"))
@@ -220,7 +246,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    job = snapshots, airports, warehouse
+    job = snapshots, airports, warehouse, limits
     command(_daily, day, *job).add_argument("--database", action="store_true", help="append to the database instead")
     command(_resume, day, *job).add_argument("--hours-per-step", type=int, default=3, choices=range(1, 25), metavar="H")
     command(_land, day, snapshots, warehouse)
@@ -230,7 +256,7 @@ def build_parser() -> ArgumentParser:
     command(_replace_day, day, *job)
     command(_merge, *job).add_argument("days", type=_day, nargs="+")
     command(_compact, warehouse)
-    command(_purge, airports, warehouse, output)
+    command(_purge, airports, warehouse, limits, output)
     command(_refresh_airports, airports, warehouse).add_argument("changes", help="JSON-lines file")
 
     near = command(_near, question, output)
@@ -247,11 +273,14 @@ def build_parser() -> ArgumentParser:
     lookup.add_argument("term")
     lookup.add_argument("--forgiving", action="store_true", help="disregard case and surrounding spaces")
 
-    stream = command(_stream, airports, warehouse)
+    stream = command(_stream, airports, warehouse, limits)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder that receives Parquet files under rows/")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--inbox", help="folder that receives Parquet files under rows/")
+    source.add_argument("--snapshots", help="folder that receives raw minute files in day folders")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-    command(_table, warehouse, output).add_argument("name", choices=[*PARTITIONS, *KEYS])
+    command(_table, warehouse, output).add_argument("name", choices=TABLE_NAMES)
+    command(_unused_folders, warehouse)
     plan = command(_plan, output)
     plan.add_argument("name", choices=PLANS, metavar="name", help=", ".join(PLANS))
     plan.add_argument("data_dir")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.functions.numbers import is_finite
-from skygap.operators.grid import cells_within
+from skygap.operators.grid import SLACK
 from skygap.rules import STANDARD, Rules
 
 _PLACE = ("lat", "lon", "alt")
@@ -52,11 +52,17 @@ def _zones(airports: DataFrame, rules: Rules, *extra: str) -> DataFrame:
         airports.where(is_finite("lat", "lon"))
         .where("elevation IS NOT NULL")
         .selectExpr("lat AS zone_lat", "lon AS zone_lon", "elevation", *extra)
-        .selectExpr("*", f"explode({cells_within('zone_lat', rules.airport_deg, _cell_deg(rules))}) AS zone_y")
-        .selectExpr("*", f"explode({cells_within('zone_lon', rules.airport_deg, _cell_deg(rules))}) AS zone_x")
+        .selectExpr("*", f"explode({_cells_touched('zone_lat', rules)}) AS zone_y")
+        .selectExpr("*", f"explode({_cells_touched('zone_lon', rules)}) AS zone_x")
     )
 
 
+def _cells_touched(centre: str, rules: Rules) -> str:
+    """SQL for the array of the cells that a zone touches along one axis."""
+    reach, width = rules.airport_deg * SLACK, _cell_deg(rules)
+    return f"sequence(floor(({centre} - {reach}D) / {width}D), floor(({centre} + {reach}D) / {width}D))"
+
+
 def _in_zone(rules: Rules, lat: Column, lon: Column, alt: Column) -> Column:
     """The join condition between an aircraft and the zones."""
     zone_y, zone_x, zone_lat, zone_lon, elevation = map(F.col, _ZONE)

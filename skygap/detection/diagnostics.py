@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygap.detection.airports import mark_at_airport
-from skygap.detection.encounters import box_pairs, detect, encounters_by_distance
+from skygap.detection.encounters import box_pairs, encounters_among, encounters_by_distance
 from skygap.detection.positions import (
     IS_COMPLETE_POINT,
     IS_COMPLETE_RECORD,
     POINT_COUNT,
     airborne,
+    airborne_positions,
     distinct_points,
     trail_points,
 )
 from skygap.functions.numbers import total
 from skygap.functions.ordering import unordered_pair
 from skygap.rules import STANDARD, Rules
-from skygap.schemas import ENCOUNTER_KEY, PAIR, UNORDERED_PAIR
+from skygap.schemas import ENCOUNTER_KEY, FIX, PAIR, UNORDERED_PAIR
 
 STAGES = (
     "records",
@@ -39,7 +40,7 @@ def stage_counts(records: DataFrame, airports: DataFrame, rules: Rules = STANDAR
     """The number of rows that survive each of the ``STAGES`` of detection."""
     points = trail_points(records)
     # Pairing needs only timed points. Counting the others apart lets counts and pairs share a shuffle.
-    timed = distinct_points(points.where("pos_time IS NOT NULL"))
+    timed = distinct_points(points.where("pos_time IS NOT NULL"), columns=FIX)
     untimed = points.where("pos_time IS NULL").select("icao").distinct()
     pairs = mark_at_airport(box_pairs(airborne(timed, rules), rules=rules), airports, "at_airport", rules=rules)
     is_near = f"distance < {rules.horizontal_km}D"
@@ -78,8 +79,12 @@ def overlap_inflation(records: DataFrame, airports: DataFrame, rules: Rules = ST
     ``snapshot_points`` above ``snapshot_seconds`` is the inflation by overlapping trails, and
     ``missed_seconds`` are encounters whose two positions never came in one snapshot.
     """
-    alone = detect(records, airports, ["snapshot_ts"], rules).selectExpr(*ENCOUNTER_KEY, "1 AS alone", "0 AS joint")
-    joint = detect(records, airports, rules=rules).selectExpr(*ENCOUNTER_KEY, "0 AS alone", "1 AS joint")
+
+    def detected(*scope: str) -> DataFrame:
+        return encounters_among(airborne_positions(records, scope, rules, FIX), airports, scope, rules)
+
+    alone = detected("snapshot_ts").selectExpr(*ENCOUNTER_KEY, "1 AS alone", "0 AS joint")
+    joint = detected().selectExpr(*ENCOUNTER_KEY, "0 AS alone", "1 AS joint")
     return (
         alone.unionByName(joint)
         .groupBy(*ENCOUNTER_KEY)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.detection.airports import away_from_airports
-from skygap.detection.positions import airborne_positions
-from skygap.functions.geo import haversine_km
+from skygap.detection.positions import airborne, airborne_positions, distinct_points
+from skygap.functions.geo import haversine_km, on_globe
 from skygap.operators.grid import Axis, globe_axes, grid_join
 from skygap.rules import STANDARD, Rules
-from skygap.schemas import ENCOUNTER
+from skygap.schemas import FIX, second
 
 ALT_DIFF = "abs(alt - alt2)"
 
@@ -25,11 +25,18 @@ def at_same_level(rules: Rules = STANDARD) -> Column:
     return F.expr(f"{ALT_DIFF} < {rules.vertical_ft}")
 
 
+def within_radius(rules: Rules = STANDARD) -> Column:
+    """Whether the two are within both limits, the first being further south or else having the lesser address."""
+    in_order = F.expr("lat < lat2 OR (lat = lat2 AND icao < icao2)")
+    return in_order & at_same_level(rules) & (haversine_km() < rules.horizontal_km)
+
+
 def box_pairs(positions: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD) -> DataFrame:
     """Pairs within the degree box and the vertical limit, southern aircraft first.
 
     ``positions`` holds each address and second once per value of ``scope``, so two rows of one
-    second are two aircraft. The result has the ``scope`` columns and those of an encounter.
+    second are two aircraft. The result has the ``scope`` columns, the other columns of both
+    positions, ``alt_diff`` and ``distance``.
     """
     return _pairs(positions, scope, rules, in_box(rules) & at_same_level(rules))
 
@@ -42,10 +49,11 @@ def near_pairs(positions: DataFrame, scope: Sequence[str] = (), rules: Rules = S
 
 def _pairs(positions: DataFrame, scope: Sequence[str], rules: Rules, near: Column) -> DataFrame:
     axes = [Axis("lat", rules.box_deg), Axis("lon", rules.box_deg)]
+    own = [name for name in positions.columns if name not in scope]
     return (
         grid_join(positions, positions, [*scope, "pos_time"], axes, near)
         .withColumns({"pos_time2": F.col("pos_time"), "alt_diff": F.expr(ALT_DIFF), "distance": haversine_km()})
-        .selectExpr(*scope, *ENCOUNTER.names)
+        .selectExpr(*scope, *own, *map(second, own), "alt_diff", "distance")
     )
 
 
@@ -56,6 +64,11 @@ def encounters_among(
     return away_from_airports(near_pairs(positions, scope, rules), airports, rules)
 
 
+def encounters_in_points(points: DataFrame, airports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The encounters among trail points, which must include all points of their seconds."""
+    return encounters_among(airborne(distinct_points(points), rules), airports, rules=rules)
+
+
 def detect(records: DataFrame, airports: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD) -> DataFrame:
     """The encounters in the records' trails.
 
@@ -71,15 +84,22 @@ def encounters_by_distance(fixes: DataFrame, airports: DataFrame, rules: Rules =
     The first aircraft is the southern one, or at equal latitudes the one with the lesser address.
     ``missed`` marks the encounters that the degree box overlooks.
     """
-    in_order = F.expr("lat < lat2 OR (lat = lat2 AND icao < icao2)")
-    near = in_order & at_same_level(rules) & (haversine_km() < rules.horizontal_km)
-    pairs = grid_join(fixes, fixes, ["pos_time"], globe_axes(rules.horizontal_km), near)
+    pairs = grid_join(fixes, fixes, ["pos_time"], globe_axes(rules.horizontal_km), within_radius(rules))
     return away_from_airports(pairs, airports, rules).withColumns(
         {"alt_diff": F.expr(ALT_DIFF), "distance": haversine_km(), "missed": ~in_box(rules)}
     )
 
 
-def mark_involved(positions: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add ``involved``: whether the position is on either side of at least one encounter."""
-    sides = encounters.selectExpr("explode(array(icao, icao2)) AS icao", "pos_time", "true AS involved").distinct()
-    return positions.join(sides, ["icao", "pos_time"], "left").fillna({"involved": False})
+def involved_fixes(encounters: DataFrame) -> DataFrame:
+    """The fixes on the globe that are on either side of at least one encounter, each once."""
+    both_sides = f"stack(2, {', '.join([*FIX, *map(second, FIX)])}) AS ({', '.join(FIX)})"
+    return encounters.selectExpr(both_sides).where(on_globe()).distinct()
+
+
+def tally_involved(fixes: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each fix with ``positions`` 1, and each that is in an encounter once more with ``involved`` 1.
+
+    Summing these columns relates encounters to traffic without joining the two.
+    """
+    involved = involved_fixes(encounters).selectExpr("*", "0 AS positions", "1 AS involved")
+    return fixes.selectExpr(*FIX, "1 AS positions", "0 AS involved").unionByName(involved)

@@ -1,49 +1,119 @@
-"""Catch near aircraft that never reported in the same second, by filling short gaps in their tracks."""
+"""Catch near aircraft that never reported in the same second, by filling short gaps in their tracks.
+
+Filling every gap first would multiply the rows about tenfold before they are paired. Tracks are instead
+cut into short *stretches*, stretches that may come near each other are paired, and only the seconds
+that two such stretches share are filled in.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import encounters_by_distance
-from skygap.functions.numbers import whole_metres
+from skygap.detection.airports import away_from_airports
+from skygap.detection.encounters import within_radius
+from skygap.functions.geo import KM_PER_DEGREE, cartesian_km, haversine_km
+from skygap.functions.numbers import floor_div, whole_metres
 from skygap.functions.ordering import unordered_pair
+from skygap.operators.columns import computed_once
+from skygap.operators.grid import SLACK, Axis, grid_join
 from skygap.operators.timeline import with_recent
 from skygap.rules import STANDARD, Rules
+from skygap.schemas import second
 
+# A gap is filled if the fixes at its ends are at most this far apart in time, and in latitude and longitude.
+MAX_GAP_S, MAX_GAP_DEG = 30, 1
+# A stretch lies within one slot of time and is at most this long.
+_SLOT_S, _STRETCH_KM = 60, 3.0
 
-def fill_gaps(fixes: DataFrame, max_gap_s: int = 30, max_step_deg: float = 1.0) -> DataFrame:
-    """Add a fix, marked ``added``, for each second between consecutive fixes that are close in time and place."""
-    bridged = f"abs(lat - previous.lat) <= {max_step_deg}D AND abs(lon - previous.lon) <= {max_step_deg}D"
-    seconds = f"sequence(if({bridged}, previous.pos_time + 1, pos_time), pos_time)"
+_LINE = ("icao", "time0", "lat0", "lon0", "alt0", "time1", "lat1", "lon1", "alt1")
+_SIDE = ("icao", "lat", "lon", "alt", "added")
 
-    def between(name: str) -> str:
-        start = f"double(previous.{name})"
-        return f"{start} + ({name} - {start}) * (filled_time - previous.pos_time) / (pos_time - previous.pos_time)"
 
-    return (
-        with_recent(fixes, ["icao"], ["lat", "lon", "alt"], max_gap_s)
-        .selectExpr("*", f"explode({seconds}) AS filled_time")
-        .selectExpr("*", "filled_time != pos_time AS added")
-        .selectExpr(
-            "icao",
-            "filled_time AS pos_time",
-            f"if(added, {between('lat')}, lat) AS lat",
-            f"if(added, {between('lon')}, lon) AS lon",
-            f"if(added, floor({between('alt')}), alt) AS alt",
-            "added",
-        )
-    )
+def encounters_with_filled_gaps(fixes: DataFrame, airports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Encounters by distance among reported and filled-in fixes; ``added`` and ``added2`` mark the latter."""
+    shared_seconds = F.expr("sequence(greatest(first_time, first_time2), least(last_time, last_time2))")
+    seconds = _near_stretches(_stretches(_lines(fixes)), rules).withColumn("pos_time", F.explode(shared_seconds))
+    filled = seconds.selectExpr("pos_time", *_fix_on_line(""), *_fix_on_line("2"))
+    own, other = ", ".join(_SIDE), ", ".join(map(second, _SIDE))
+    both_orders = filled.selectExpr("pos_time", f"stack(2, {own}, {other}, {other}, {own}) AS ({own}, {other})")
+    return away_from_airports(both_orders.where(within_radius(rules)), airports, rules)
 
 
 def meetings_with_filled_gaps(fixes: DataFrame, airports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per two aircraft that meet once gaps are filled; ``reported_seconds`` needed no filling."""
     return (
-        encounters_by_distance(fill_gaps(fixes), airports, rules)
+        encounters_with_filled_gaps(fixes, airports, rules)
         .groupBy(*unordered_pair())
         .agg(
             F.count("*").alias("seconds"),
             F.expr("count_if(NOT added AND NOT added2) AS reported_seconds"),
             F.min("pos_time").alias("first_time"),
             F.max("pos_time").alias("last_time"),
-            whole_metres(F.min("distance")).alias("min_distance_m"),
+            whole_metres(F.min(haversine_km())).alias("min_distance_m"),
         )
     )
+
+
+def _lines(fixes: DataFrame) -> DataFrame:
+    """For each fix, the line that covers the seconds after ``time0`` up to its own, ``time1``.
+
+    A fix whose gap is not filled gets a line that rests in its place for just its own second.
+    """
+    is_filled = f"greatest(abs(lat - previous.lat), abs(lon - previous.lon)) <= {MAX_GAP_DEG}"
+    return (
+        with_recent(fixes, ["icao"], ["lat", "lon", "alt"], MAX_GAP_S)
+        .selectExpr("*", f"if({is_filled}, previous, struct(pos_time - 1 AS pos_time, lat, lon, alt)) AS start")
+        .select("icao", "start.*", "pos_time", "lat", "lon", "alt")
+        .toDF(*_LINE)
+    )
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Cut lines into stretches from ``first_time`` to ``last_time``, each with its ``slot`` and its middle."""
+    # Degrees of longitude are taken at their longest along the line, so this never underestimates.
+    east_deg = f"(lon1 - lon0) * cos(radians(greatest(abs(lat1) - {MAX_GAP_DEG}, 0)))"
+    km_per_s = f"sqrt(pow(lat1 - lat0, 2) + pow({east_deg}, 2)) * {KM_PER_DEGREE}D / (time1 - time0)"
+    stretch_s = f"1 + floor({_STRETCH_KM}D / greatest({km_per_s}, {_STRETCH_KM / MAX_GAP_S}D))"
+    slots = F.sequence(floor_div("time0 + 1", _SLOT_S), floor_div("time1", _SLOT_S))
+    slot_first, slot_last = f"greatest(time0 + 1, slot * {_SLOT_S})", f"least(time1, (slot + 1) * {_SLOT_S} - 1)"
+    stretches = (
+        lines.withColumn("stretch_s", F.expr(stretch_s))
+        .withColumn("slot", F.explode(slots))
+        .selectExpr("*", f"explode(sequence({slot_first}, {slot_last}, stretch_s)) AS first_time")
+    )
+    share = "(first_time - time0 + (last_time - first_time) / 2) / (time1 - time0)"
+    return computed_once(stretches, last_time=f"least(first_time + stretch_s - 1, {slot_last})").selectExpr(
+        *_LINE,
+        "slot",
+        "first_time",
+        "last_time",
+        *(f"{axis}0 + ({axis}1 - {axis}0) * {share} AS mid_{axis}" for axis in ("lat", "lon")),
+    )
+
+
+def _near_stretches(stretches: DataFrame, rules: Rules) -> DataFrame:
+    """Each two stretches of different aircraft that share a second in which they could be near."""
+    reach_km = rules.horizontal_km + _STRETCH_KM
+    may_meet = F.expr(f"""
+        first_time <= last_time2 AND first_time2 <= last_time AND icao < icao2
+        AND least(alt0, alt1) - greatest(alt02, alt12) <= {rules.vertical_ft}
+        AND least(alt02, alt12) - greatest(alt0, alt1) <= {rules.vertical_ft}""")
+    middles_km = haversine_km("mid_lat", "mid_lon", "mid_lat2", "mid_lon2")
+    axes = [Axis(value, reach_km, cell_reaches=8) for value in cartesian_km("mid_lat", "mid_lon")]
+    return grid_join(stretches, stretches, ["slot"], axes, may_meet & (middles_km <= reach_km * SLACK))
+
+
+def _fix_on_line(suffix: str) -> list[str]:
+    """SQL for the fix at ``pos_time`` on the line whose columns end in ``suffix``."""
+    is_added = f"pos_time != time1{suffix}"
+
+    def between(name: str) -> str:
+        start, end = f"double({name}0{suffix})", f"{name}1{suffix}"
+        return f"{start} + ({end} - {start}) * (pos_time - time0{suffix}) / (time1{suffix} - time0{suffix})"
+
+    return [
+        f"icao{suffix}",
+        f"if({is_added}, {between('lat')}, lat1{suffix}) AS lat{suffix}",
+        f"if({is_added}, {between('lon')}, lon1{suffix}) AS lon{suffix}",
+        f"if({is_added}, floor({between('alt')}), alt1{suffix}) AS alt{suffix}",
+        f"{is_added} AS added{suffix}",
+    ]

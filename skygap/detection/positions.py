@@ -1,5 +1,6 @@
 """Turn aircraft records into one usable position per aircraft and second."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from skygap.functions.geo import on_globe
 from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
-from skygap.schemas import FIX, POSITION
+from skygap.schemas import FIX, POSITION, POSITION_KEY
 
 # The fields that a record must have, each with the test for its presence.
 REQUIRED_FIELDS = {
@@ -27,13 +28,20 @@ IS_COMPLETE_POINT = "alt IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND
 POINT_NUMBERS = ("lat", "lon", "millis", "feet")
 POINT_SIZE = len(POINT_NUMBERS)
 # An incomplete last point counts, and an empty trail has one point.
-POINT_COUNT = f"int(greatest(ceil(size(trail) / {POINT_SIZE}), 1))"
+POINT_COUNT = f"greatest(ceil(size(trail) / {POINT_SIZE}), 1)"
 
 # What decides, least first and nulls last, between the points of one address and second.
-POINT_PREFERENCE = ("point_no", *(name for name in POSITION.names if name not in ("icao", "pos_time")))
+POINT_PREFERENCE = ("point_no", *(name for name in POSITION.names if name not in POSITION_KEY))
 
+# The columns that every point takes from its record.
 _DESCRIPTION = [name for name in POSITION.names if name not in ("alt", "lat", "lon", "pos_time")]
 
+# The trail, lengthened so that an incomplete last point borrows what it lacks from the point before it.
+_COMPLETED_TRAIL = """CASE
+    WHEN size(trail) < 4 THEN concat(trail, array_repeat(NULL, 4))
+    WHEN size(trail) % 4 > 0 THEN concat(trail, slice(trail, -4, 3))
+    ELSE trail END"""
+
 
 def lacking_fields() -> Column:
     """The required fields that a record lacks, joined by commas; empty for a complete record."""
@@ -41,61 +49,79 @@ def lacking_fields() -> Column:
     return F.expr(f"concat_ws(',', {names})")
 
 
-def is_reading(number: str) -> str:
-    """SQL for whether a trail number is a measurement. Feeds write zero where they have none."""
-    return f"({number} != 0 AND abs({number}) < double('inf'))"
+def trail_number(name: str, point_no: str = "point_no") -> str:
+    """SQL for one of the ``POINT_NUMBERS`` of a point of ``trail``; null beyond the trail's ends."""
+    return f"get(trail, ({point_no}) * {POINT_SIZE} + {POINT_NUMBERS.index(name)})"
+
+
+def is_reading(number: str, limit: float = math.inf) -> str:
+    """SQL for whether a trail number is a measurement below the limit. Feeds write zero where they have none."""
+    return f"({number} != 0 AND abs({number}) < double('{limit}'))"
 
 
 def trail_points(records: DataFrame, keep: Sequence[str] = (), whole_only: bool = False) -> DataFrame:
     """One row per trail point of each complete record: ``keep``, ``point_no`` and the position columns.
 
-    A point replaces the record's own position. Numbers that are no readings become null. An
+    A point replaces the record's own position, and numbers that are no readings become null. An
     incomplete last point borrows what it lacks from the point before it, or takes 0 if it is the
     only one; ``whole_only`` leaves such points out instead.
     """
-    points = records.where(IS_COMPLETE_RECORD).selectExpr("*", f"explode(sequence(0, {POINT_COUNT} - 1)) AS point_no")
-    if whole_only:
-        points = points.where(f"(point_no + 1) * {POINT_SIZE} <= size(trail)")
-    numbers = [f"{_point_number(offset)} AS {name}" for offset, name in enumerate(POINT_NUMBERS)]
-    whole = {"pos_time": _truncated("millis / 1000"), "alt": _truncated("feet")}
-    return points.selectExpr(*keep, "point_no", *_DESCRIPTION, *numbers).selectExpr(
-        *keep, "point_no", *(f"{whole[name]} AS {name}" if name in whole else name for name in POSITION.names)
+    # The trail is completed once per record. That keeps the code that runs once per point small enough for
+    # the JVM to compile, even after Spark has copied these expressions into the filters that it pushes down.
+    trail = "trail" if whole_only else _COMPLETED_TRAIL
+    measurements = {
+        "lat": _measurement("lat"),
+        "lon": _measurement("lon"),
+        "pos_time": _measurement("millis", whole_units_of=1000),
+        "alt": _measurement("feet", whole_units_of=1),
+    }
+    return (
+        records.where(IS_COMPLETE_RECORD)
+        .selectExpr(*keep, *_DESCRIPTION, "size(trail) AS numbers", f"{trail} AS trail")
+        .selectExpr("*", f"posexplode(array_repeat(true, int(size(trail) DIV {POINT_SIZE}))) AS (point_no, _)")
+        .selectExpr("*", *(f"{trail_number(name)} AS {name}" for name in POINT_NUMBERS))
+        .selectExpr(*keep, "point_no", *(f"{measurements.get(name, name)} AS {name}" for name in POSITION.names))
     )
 
 
-def _point_number(offset: int) -> str:
-    index = f"point_no * {POINT_SIZE} + {offset}"
-    number = f"get(trail, if({index} < size(trail), {index}, {index} - {POINT_SIZE}))"
-    return f"CASE WHEN size(trail) <= {offset} THEN 0D WHEN {is_reading(number)} THEN {number} END"
-
+def _measurement(number: str, whole_units_of: int | None = None) -> str:
+    """SQL for one of a point's numbers, optionally cut to whole units, which must then fit 64 bits."""
+    if whole_units_of:
+        is_usable, value = is_reading(number, 2.0**63 * whole_units_of), f"bigint({number} / {whole_units_of})"
+    else:
+        is_usable, value = is_reading(number), number
+    return f"CASE WHEN {is_usable} THEN {value} WHEN numbers <= {POINT_NUMBERS.index(number)} THEN 0 END"
 
-def _truncated(number: str) -> str:
-    return f"if(abs({number}) < {2.0**63}D, bigint({number}), NULL)"
 
+def distinct_points(points: DataFrame, scope: Sequence[str] = (), columns: Sequence[str] = POSITION.names) -> DataFrame:
+    """The ``columns`` of the preferred point of each address and second, separately for each value of ``scope``.
 
-def distinct_points(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Keep one whole point per address and second, separately for each value of ``scope``."""
-    return first_per_group(points, [*scope, "icao", "pos_time"], [f"{name} NULLS LAST" for name in POINT_PREFERENCE])
+    Preferences after the last wanted column cannot change the result, so they are neither read nor shuffled.
+    """
+    last = max(POINT_PREFERENCE.index(name) for name in columns if name not in POSITION_KEY)
+    order = [f"{name} NULLS LAST" for name in POINT_PREFERENCE[: last + 1]]
+    return first_per_group(points, [*scope, *POSITION_KEY], order).selectExpr(*scope, *columns)
 
 
 def airborne(points: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The complete points above the altitude floor, as positions."""
-    return points.where(f"{IS_COMPLETE_POINT} AND alt > {rules.floor_ft}").drop("point_no")
+    """The complete points above the altitude floor."""
+    return points.where(f"{IS_COMPLETE_POINT} AND alt > {rules.floor_ft}")
 
 
-def positions_from_points(points: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD) -> DataFrame:
-    """One airborne position per address and second within each value of ``scope``.
+def airborne_positions(
+    records: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD, columns: Sequence[str] = POSITION.names
+) -> DataFrame:
+    """One airborne position per address and second of the records' trails.
 
     The point is chosen first and judged afterwards, so an unusable point can displace a usable twin.
-    """
-    return airborne(distinct_points(points, scope), rules)
 
-
-def airborne_positions(records: DataFrame, scope: Sequence[str] = (), rules: Rules = STANDARD) -> DataFrame:
-    """The positions in the records' trails; ``scope`` names columns whose values are kept apart."""
-    return positions_from_points(trail_points(records, scope), scope, rules)
+    Args:
+        scope: Columns of the records whose values are kept apart.
+        columns: The wanted columns of a position, at least those of ``schemas.FIX``.
+    """
+    return airborne(distinct_points(trail_points(records, scope), scope, columns), rules)
 
 
-def fixes_of(positions: DataFrame, *extra: str) -> DataFrame:
+def airborne_fixes(records: DataFrame, *extra: str, rules: Rules = STANDARD) -> DataFrame:
     """Address, time, place, altitude and ``extra`` columns of the positions that lie on the globe."""
-    return positions.where(on_globe()).selectExpr(*FIX, *extra)
+    return airborne_positions(records, rules=rules, columns=[*FIX, *extra]).where(on_globe())

@@ -1,7 +1,7 @@
 """Separate aircraft that share one address into physical tracks, and find the encounters that sharing hides.
 
 Each record's trail belongs to one aircraft, so the task is to chain records. A record is linked to
-the earlier record of its address from which it follows best by dead reckoning, provided that an
+the record of its address from which it follows best by dead reckoning, provided that an
 aircraft could have flown that way and that their registrations do not disagree. Each connected set
 of records is a track.
 """
@@ -13,11 +13,12 @@ from skygap.detection.encounters import encounters_among
 from skygap.detection.positions import IS_COMPLETE_RECORD, airborne_positions
 from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, on_globe, signed_turn
 from skygap.functions.times import HOUR_S
+from skygap.operators.columns import computed_once
 from skygap.operators.components import sized_components
 from skygap.operators.grid import Axis, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import MAX_KM_PER_S, STANDARD, Rules
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint, measured
 
 # Records further apart than this are not linked; it bridges two missing minutes.
 MAX_LINK_S = 200
@@ -31,45 +32,57 @@ _NODE = f"xxhash64({', '.join(_SIGHTING)})"
 
 def assign_tracks(records: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add ``track_id`` to the complete records; it is null unless their ``icao`` is among ``addresses``."""
-    shared = materialize(addresses.selectExpr("icao", "true AS is_shared").distinct(), "shared-addresses")
+    shared = measured(addresses.selectExpr("icao", "true AS is_shared").distinct(), "shared-addresses")
     marked = lookup_join(records.where(IS_COMPLETE_RECORD), shared, ["icao"], "left").withColumn("node", F.expr(_NODE))
     ambiguous = marked.where("is_shared")
 
     km_per_s, has_velocity = f"spd * {KM_PER_NAUTICAL_MILE / HOUR_S}D", "abs(spd + trak) < double('inf')"
-    sightings = (
+    sightings = checkpoint(
         ambiguous.where(on_globe())
         .groupBy("node", *_SIGHTING)
         .agg(
             F.expr(f"min({km_per_s} * sin(radians(trak))) FILTER (WHERE {has_velocity}) AS vx"),
             F.expr(f"min({km_per_s} * cos(radians(trak))) FILTER (WHERE {has_velocity}) AS vy"),
         )
+        .selectExpr("*", "pos_time_ms / 1000 AS at_s")
     )
-    tracks = sized_components(materialize(_best_links(sightings), "track-links")).select("node", "least_node")
+    tracks = sized_components(checkpoint(_best_links(sightings))).select("node", "least_node")
     tracked = lookup_join(ambiguous, tracks, ["node"], "left").withColumn("track_id", F.coalesce("least_node", "node"))
     everyone = tracked.unionByName(marked.where("is_shared IS NULL"), allowMissingColumns=True)
     return everyone.select(*records.columns, "track_id")
 
 
 def _best_links(sightings: DataFrame) -> DataFrame:
-    """An edge from each sighting to the earlier one that explains it best."""
-    timed = sightings.selectExpr("*", "pos_time_ms / 1000 AS at_s")
-    axes = [Axis("at_s", MAX_LINK_S, cell_reaches=4), *globe_axes(MAX_LINK_S * MAX_KM_PER_S + POSITION_ERROR_KM)]
-    may_follow = F.expr(
-        f"(at_s2, node2) < (at_s, node) AND at_s - at_s2 <= {MAX_LINK_S} AND (reg = reg2 OR reg = '' OR reg2 = '')"
-    )
-    east = signed_turn("lon2", "lon") * F.expr("cos(radians((lat + lat2) / 2))") * KM_PER_DEGREE
+    """An edge from each sighting to the one that explains it best, preferring its own registration."""
     flown_x, flown_y = (f"coalesce(({v} + {v}2) / 2, {v}, {v}2) * (at_s - at_s2)" for v in ("vx", "vy"))
+    offsets = computed_once(
+        _candidate_links(sightings),
+        x=signed_turn("lon2", "lon") * F.expr("cos(radians((lat + lat2) / 2))") * KM_PER_DEGREE,
+        y=F.expr("lat - lat2") * KM_PER_DEGREE,
+        flown_x=flown_x,
+        flown_y=flown_y,
+    )
     return (
-        grid_join(timed, timed, ["icao"], axes, may_follow)
-        .withColumns({"x": east, "y": F.expr("lat - lat2") * KM_PER_DEGREE})
-        .selectExpr("*", f"hypot(x - {flown_x}, y - {flown_y}) AS miss_km", f"hypot({flown_x}, {flown_y}) AS flown_km")
-        .where(f"hypot(x, y) <= {POSITION_ERROR_KM}D + {MAX_KM_PER_S}D * (at_s - at_s2)")
-        .where(f"(miss_km > {POSITION_ERROR_KM}D + {COURSE_ERROR}D * flown_km) IS NOT TRUE")
+        offsets.where(f"hypot(x, y) <= {POSITION_ERROR_KM}D + {MAX_KM_PER_S}D * abs(at_s - at_s2)")
+        .selectExpr("*", "hypot(x - flown_x, y - flown_y) AS miss_km")
+        .where(f"(miss_km > {POSITION_ERROR_KM}D + {COURSE_ERROR}D * hypot(flown_x, flown_y)) IS NOT TRUE")
         .groupBy(F.col("node").alias("src"))
         .agg(F.expr("min(struct(reg != reg2, coalesce(miss_km, hypot(x, y)), node2)).node2 AS dst"))
     )
 
 
+def _candidate_links(sightings: DataFrame) -> DataFrame:
+    """Nearby sightings of one address: earlier ones with the same registration, and for one without, any with.
+
+    The registration is part of the join key, so the many aircraft of a factory address are not compared.
+    """
+    axes = [Axis("at_s", MAX_LINK_S, cell_reaches=4), *globe_axes(MAX_LINK_S * MAX_KM_PER_S + POSITION_ERROR_KM)]
+    in_time = F.expr(f"abs(at_s - at_s2) <= {MAX_LINK_S}")
+    alike = grid_join(sightings, sightings, ["icao", "reg"], axes, in_time & F.expr("(at_s2, node2) < (at_s, node)"))
+    adopted = grid_join(sightings.where("reg = ''"), sightings.where("reg != ''"), ["icao"], axes, in_time)
+    return alike.withColumn("reg2", F.col("reg")).unionByName(adopted)
+
+
 def track_positions(tracked: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One airborne position per physical aircraft and second, from records with a ``track_id``."""
     return airborne_positions(tracked, ["track_id"], rules)

@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.detection.encounters import ALT_DIFF, at_same_level
-from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, haversine_km, relative_velocity, signed_turn
+from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, haversine_km, on_globe, signed_turn
 from skygap.functions.numbers import is_finite, whole_metres
 from skygap.functions.times import HOUR_S, utc_day
+from skygap.operators.columns import computed_once
 from skygap.operators.grid import SLACK, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import STANDARD, Rules
+from skygap.schemas import FIX
+from skygap.storage.folders import checkpoint
 
 # Scale of the flat map on which courses are projected.
 PLANE_KM_PER_DEGREE = 111.2
+NEIGHBOUR_RADIUS_M = 20_000
+# A search is cheap while a typical aircraft shares a square of its radius with no more than this many in a minute.
+_FEW_AIRCRAFT = 50
+_AIRCRAFT_DAY = ("icao", "utc_day")
 
 
 def converging_pairs(
@@ -25,59 +32,75 @@ def converging_pairs(
     ``fixes`` must carry ``trak`` and ``spd``. Each row has the present ``gap_km``, and the time to the
     least separation and its size as ``seconds_to_go`` and ``miss_km``.
     """
-    moving = fixes.where(is_finite("trak", "spd"))
-    north = F.expr("lat2 - lat") * PLANE_KM_PER_DEGREE
-    east = signed_turn("lon", "lon2") * PLANE_KM_PER_DEGREE * F.expr("cos(radians((lat + lat2) / 2))")
-    east_speed, north_speed = (knots * KM_PER_NAUTICAL_MILE / HOUR_S for knots in relative_velocity())
-
+    km_per_s = f"spd * {KM_PER_NAUTICAL_MILE}D / {HOUR_S}"
+    moving = fixes.where(is_finite("trak", "spd")).selectExpr(
+        *FIX, f"{km_per_s} * sin(radians(trak)) AS east_speed", f"{km_per_s} * cos(radians(trak)) AS north_speed"
+    )
     # At equal scale the straight line through the globe is never longer than the gap on the flat map.
     reach_km = max_gap_km * KM_PER_DEGREE / PLANE_KM_PER_DEGREE
-    near = F.expr("icao < icao2") & at_same_level(rules) & _latitudes_within(reach_km)
+    near = at_same_level(rules) & _latitudes_within(reach_km) & F.expr("icao < icao2")
+    relative = computed_once(
+        grid_join(moving, moving, ["pos_time"], globe_axes(reach_km), near),
+        x=signed_turn("lon", "lon2") * PLANE_KM_PER_DEGREE * F.expr("cos(radians((lat + lat2) / 2))"),
+        y=F.expr("lat2 - lat") * PLANE_KM_PER_DEGREE,
+        vx="east_speed2 - east_speed",
+        vy="north_speed2 - north_speed",
+    )
+    closest = computed_once(
+        relative, gap_km="sqrt(x * x + y * y)", seconds_to_go="try_divide(-(x * vx + y * vy), vx * vx + vy * vy)"
+    )
     return (
-        grid_join(moving, moving, ["pos_time"], globe_axes(reach_km), near)
-        .withColumns({"x": east, "y": north, "vx": east_speed, "vy": north_speed})
-        .selectExpr("*", "sqrt(x * x + y * y) AS gap_km", "try_divide(-(x * vx + y * vy), vx * vx + vy * vy) AS t")
-        .selectExpr(
-            "icao AS icao_a",
-            "icao2 AS icao_b",
-            "pos_time",
-            "gap_km",
-            "t AS seconds_to_go",
-            "hypot(x + vx * t, y + vy * t) AS miss_km",
-        )
+        closest.withColumn("miss_km", F.expr("hypot(x + vx * seconds_to_go, y + vy * seconds_to_go)"))
         .where(F.col("gap_km").between(rules.horizontal_km, max_gap_km))
         .where(f"seconds_to_go > 0 AND seconds_to_go <= {horizon_s} AND miss_km < {rules.horizontal_km}D")
+        .selectExpr("icao AS icao_a", "icao2 AS icao_b", "pos_time", "gap_km", "seconds_to_go", "miss_km")
     )
 
 
-def nearest_neighbours(fixes: DataFrame, radii_m: Sequence[int] = (20_000,)) -> DataFrame:
+def search_radii(records: DataFrame, widest_m: int = NEIGHBOUR_RADIUS_M) -> list[int]:
+    """Radii for ``nearest_neighbours`` that suit the density of the traffic: only the widest where it is sparse."""
+    square = [F.floor(F.col(axis) * KM_PER_DEGREE * 1000 / widest_m) for axis in ("lat", "lon")]
+    cells = records.where(on_globe()).groupBy("snapshot_ts", *square)
+    crowds = cells.agg(F.count_distinct("icao").cast("double").alias("aircraft"))
+    company = crowds.agg(F.expr("try_divide(sum(aircraft * aircraft), sum(aircraft))")).first()[0] or 0
+    radii = [widest_m]
+    while company * (radii[0] / widest_m) ** 2 > _FEW_AIRCRAFT:
+        radii.insert(0, radii[0] // 4)
+    return radii
+
+
+def nearest_neighbours(fixes: DataFrame, radii_m: Sequence[int] = (NEIGHBOUR_RADIUS_M,)) -> DataFrame:
     """For each aircraft and UTC day, its number of ``positions`` and the nearest that another one came.
 
     The last of the rising ``radii_m`` limits the search. The others do not change the result: an
     aircraft with a neighbour inside a small radius is left out of the wider searches, which keeps
     dense traffic from being compared over long distances.
     """
-    key = ["icao", "utc_day"]
-    found = [fixes.select("icao", utc_day(), F.lit(1).alias("positions"))]
+    days = fixes.groupBy("icao", utc_day()).agg(F.count("*").alias("positions"))
     searching = fixes
-    for radius_m in radii_m:
-        reach_km = (radius_m + 0.5) / 1000
-        near = F.expr("icao != icao2") & _latitudes_within(reach_km) & (whole_metres(haversine_km()) <= radius_m)
-        neighbour = F.struct(
-            whole_metres(haversine_km()).alias("distance_m"), "pos_time", "icao2", F.expr(f"{ALT_DIFF} AS alt_diff")
-        )
-        pairs = grid_join(searching, fixes, ["pos_time"], globe_axes(reach_km), near)
-        found.append(pairs.groupBy("icao", utc_day()).agg(F.min(neighbour).alias("nearest")))
-        searching = lookup_join(searching.select("*", utc_day()), found[-1], key, "left_anti").drop("utc_day")
-
-    days = found[0].groupBy(*key).agg(F.sum("positions").alias("positions"))
-    for nearest in found[1:]:
-        days = days.unionByName(nearest, allowMissingColumns=True)
+    for radius_m in radii_m[:-1]:
+        settled = checkpoint(_nearest_within(searching, fixes, radius_m))
+        searching = lookup_join(searching.select("*", utc_day()), settled, _AIRCRAFT_DAY, "left_anti").drop("utc_day")
+        days = days.unionByName(settled, allowMissingColumns=True)
     return (
-        days.groupBy(*key)
+        days.unionByName(_nearest_within(searching, fixes, radii_m[-1]), allowMissingColumns=True)
+        .groupBy(*_AIRCRAFT_DAY)
         .agg(F.sum("positions").alias("positions"), F.min("nearest").alias("nearest"))
-        .select(*key, "positions", "nearest.*")
-        .selectExpr(*key, "positions", "icao2 AS other_icao", "pos_time", "distance_m", "alt_diff")
+        .select(*_AIRCRAFT_DAY, "positions", "nearest.*")
+        .selectExpr(*_AIRCRAFT_DAY, "positions", "icao2 AS other_icao", "pos_time", "distance_m", "alt_diff")
+    )
+
+
+def _nearest_within(searching: DataFrame, fixes: DataFrame, radius_m: int) -> DataFrame:
+    """The ``nearest`` neighbour of each searching aircraft and day that has one inside the radius."""
+    reach_km = (radius_m + 0.5) / 1000
+    near = _latitudes_within(reach_km) & F.expr("icao != icao2")
+    pairs = grid_join(searching, fixes, ["pos_time"], globe_axes(reach_km), near)
+    return (
+        computed_once(pairs, distance_m=whole_metres(haversine_km()))
+        .where(F.col("distance_m") <= radius_m)
+        .groupBy("icao", utc_day())
+        .agg(F.expr(f"min(struct(distance_m, pos_time, icao2, {ALT_DIFF} AS alt_diff)) AS nearest"))
     )
 
 

@@ -29,4 +29,6 @@ def json_kind(variant: str) -> Column:
     """``null``, ``number``, ``text`` or ``other`` (boolean, array, object) for a variant."""
     kinds = "map('VOID', 'null', 'STRING', 'text', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
     type_name = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '(', 1)"
-    return F.expr(f"coalesce(try_element_at({kinds}, {type_name}), 'other')")
+    # Naming an array's type would mean going through its elements.
+    has_elements = f"try_variant_get({variant}, '$[0]') IS NOT NULL"
+    return F.expr(f"if({has_elements}, 'other', coalesce(try_element_at({kinds}, {type_name}), 'other'))")

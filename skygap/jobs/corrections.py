@@ -9,16 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import detect, encounters_among
-from skygap.detection.positions import positions_from_points, trail_points
+from skygap.detection.encounters import detect, encounters_in_points
+from skygap.detection.positions import trail_points
 from skygap.functions.times import day_bounds, parse_day
-from skygap.jobs.intake import opened_days
+from skygap.jobs.intake import open_days
 from skygap.operators.lookup import lookup_join
 from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY
 from skygap.sources.snapshots import file_records, named_day
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint, measured
 from skygap.storage.warehouse import Warehouse, by_day
 
 # Among rows of one pair and second the latest file wins, and any file beats a row without one.
@@ -34,7 +34,7 @@ def replace_day(
     """
     day = parse_day(day)
     points = trail_points(records).where(F.col("pos_time").between(*day_bounds(day)))
-    warehouse.table("encounters").replace_partitions(by_day(_encounters_of(points, airports, rules)), [day])
+    warehouse.table("encounters").replace_partitions(by_day(encounters_in_points(points, airports, rules)), [day])
 
 
 def start_merged_table(encounters: DataFrame, warehouse: Warehouse) -> None:
@@ -54,9 +54,8 @@ def merge_days(
     if not days:
         return
     origin = ["file_id", "arrived_at", "run_day"]
-    with opened_days(files, warehouse, *days) as opened:
-        records = file_records(opened.withColumn("run_day", named_day()), "arrived_at", "run_day")
-        runs = materialize(by_day(detect(records, airports, origin, rules), *origin), "daily-runs")
+    opened = open_days(files, warehouse, *days).withColumn("run_day", named_day())
+    runs = checkpoint(by_day(detect(file_records(opened, "arrived_at", "run_day"), airports, origin, rules), *origin))
     touched_by = dict(runs.groupBy("run_day").agg(F.collect_set(F.struct("utc_day"))["utc_day"]).collect())
 
     table = warehouse.table("merged_encounters")
@@ -78,12 +77,12 @@ def apply_late_records(
         One row per pair and second that was ``added``, ``removed`` or ``changed``, with both distances.
     """
     table = warehouse.table("encounters")
-    seconds = materialize(trail_points(late).select("pos_time").distinct(), "late-seconds")
+    seconds = measured(trail_points(late).select("pos_time").distinct(), "late-seconds")
     points = lookup_join(trail_points(known.unionByName(late)), seconds, ["pos_time"], "left_semi")
     row = f"struct({', '.join(ENCOUNTER.names)})"
     before = lookup_join(table.read(), seconds, ["pos_time"], "left_semi").selectExpr(*ENCOUNTER_KEY, f"{row} AS old")
-    after = _encounters_of(points, airports, rules).selectExpr(*ENCOUNTER_KEY, f"{row} AS new")
-    changes = materialize(before.join(after, list(ENCOUNTER_KEY), "full").where("old IS DISTINCT FROM new"), "changes")
+    after = encounters_in_points(points, airports, rules).selectExpr(*ENCOUNTER_KEY, f"{row} AS new")
+    changes = checkpoint(before.join(after, list(ENCOUNTER_KEY), "full").where("old IS DISTINCT FROM new"))
 
     changed = by_day(changes.selectExpr("inline(array(coalesce(new, old)))"))
     days = [day for (day,) in changed.select("utc_day").distinct().collect()]
@@ -95,7 +94,3 @@ def apply_late_records(
         "old.distance AS old_distance",
         "new.distance AS new_distance",
     )
-
-
-def _encounters_of(points: DataFrame, airports: DataFrame, rules: Rules) -> DataFrame:
-    return encounters_among(positions_from_points(points, rules=rules), airports, rules=rules)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from skygap.detection.encounters import detect
 from skygap.functions.numbers import total
 from skygap.functions.times import parse_day, utc_day, utc_hour
-from skygap.jobs.intake import deliveries_per_day, opened_days
+from skygap.jobs.intake import deliveries_per_day, open_days
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import DAY, ENCOUNTER, struct_of
 from skygap.sources.snapshots import file_records, last_deliveries
@@ -31,9 +31,9 @@ def land_day(files: DataFrame, day: date | str, warehouse: Warehouse) -> None:
 
 def _land(files: DataFrame, days: Sequence[date], warehouse: Warehouse, marks: Marks | None = None) -> None:
     minute = "unix_seconds(snapshot_ts)"
-    with opened_days(files, warehouse, *days) as opened:
-        records = file_records(last_deliveries(opened), "feed_id", "arrived_at", utc_day(minute), utc_hour(minute))
-        warehouse.table("records").replace_partitions(records, days, marks)
+    latest = last_deliveries(open_days(files, warehouse, *days))
+    records = file_records(latest, "feed_id", "arrived_at", utc_day(minute), utc_hour(minute))
+    warehouse.table("records").replace_partitions(records, days, marks)
 
 
 def hourly_totals(records: DataFrame) -> DataFrame:

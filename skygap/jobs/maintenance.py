@@ -43,9 +43,12 @@ def purge_airport_traffic(
         second aircraft is at an airport, which the airport rule does not test.
     """
     judged = mark_at_airport(by_day(log), airports, "removed", rules=rules)
-    # The side table comes first: a failure in between then loses no row.
-    warehouse.table("airport_traffic").append(judged.where("removed").drop("removed"))
-    warehouse.table("encounters").replace(judged.where("NOT removed").drop("removed"))
+    remaining = warehouse.table("encounters")
+    # The side table comes first, so a failure in between loses no row; the repeat then replaces its own output.
+    purge_no = remaining.marks().get("purges", 0) + 1
+    removed = judged.where("removed").drop("removed").withColumn("purge_no", F.lit(purge_no))
+    warehouse.table("airport_traffic").replace_partitions(removed, [purge_no])
+    remaining.replace(judged.where("NOT removed").drop("removed"), {"purges": purge_no})
     return (
         mark_at_airport(judged, airports, "other_at_airport", "2", rules)
         .groupBy("utc_day")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.positions import POINT_SIZE, is_reading
+from skygap.detection.positions import POINT_SIZE, is_reading, trail_number
 from skygap.functions.numbers import finite
 from skygap.learning.classifier import Classifier
 from skygap.rules import SHARED_ADDRESS
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 from skygap.storage.warehouse import Warehouse
 
 # Addresses that end in one of these are held out of training.
@@ -29,8 +29,8 @@ MODEL = Classifier("aircraft_types", tuple(FEATURES), depth=8)
 
 def describe_aircraft(records: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each address but the shared one, and its ``known_type`` if its records agree on one."""
-    last_point = f"int(size(trail) DIV {POINT_SIZE} - 1) * {POINT_SIZE}"
-    ends = [f"get(trail, {index})" for index in (2, 3, f"{last_point} + 2", f"{last_point} + 3")]
+    last_point = f"int(size(trail) DIV {POINT_SIZE}) - 1"
+    ends = [trail_number(name, point_no) for point_no in ("0", last_point) for name in ("millis", "feet")]
     first_ms, first_ft, last_ms, last_ft = ends
     feet_per_s = f"try_divide({last_ft} - {first_ft}, {last_ms} - {first_ms}) * 1000"
     climb = F.expr(f"if({' AND '.join(map(is_reading, ends))}, {feet_per_s}, NULL)")
@@ -51,7 +51,7 @@ def infer_types(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     The accuracy on the held-out addresses is logged and appended to ``model_scores``.
     """
     is_held_out = F.right("icao", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    aircraft = materialize(describe_aircraft(records).withColumn("held_out", is_held_out), "aircraft")
+    aircraft = checkpoint(describe_aircraft(records).withColumn("held_out", is_held_out))
     MODEL.train(aircraft.where("known_type IS NOT NULL AND NOT held_out"), "known_type", warehouse)
     typed = MODEL.predict(aircraft, warehouse)
     MODEL.score(typed.where("known_type IS NOT NULL AND held_out"), "known_type", warehouse)

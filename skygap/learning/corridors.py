@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygap.analysis.pairs import with_nearest_airport
-from skygap.detection.encounters import mark_involved
+from skygap.detection.encounters import involved_fixes
 from skygap.learning.motion import steps
 from skygap.operators.components import sized_components
 from skygap.operators.lookup import lookup_join
-from skygap.storage.folders import materialize
+from skygap.schemas import POSITION_KEY
+from skygap.storage.folders import checkpoint
 
 CELLS_PER_DEGREE = 16
 # Below this altitude, a steady descent is an approach and a steady climb a departure.
@@ -34,8 +35,9 @@ def find_corridors(fixes: DataFrame, encounters: DataFrame, airports: DataFrame,
         Its ``kind`` (one of ``PHASES``), size, centre, mean ``course`` and altitudes; its positions and how
         many of them were in an encounter; and the airport nearest to its lowest position.
     """
-    usage = materialize(_usage(mark_involved(steps(fixes), encounters)), "flow-usage")
-    busy = materialize(usage.groupBy("node", *_FLOW).count().where(F.col("count") >= min_aircraft), "busy-flows")
+    involved = involved_fixes(encounters).selectExpr(*POSITION_KEY, "true AS involved")
+    usage = checkpoint(_usage(steps(fixes).join(involved, list(POSITION_KEY), "left")))
+    busy = checkpoint(usage.groupBy("node", *_FLOW).count().where(F.col("count") >= min_aircraft))
     corridors = (
         lookup_join(usage, sized_components(_links(busy)), ["node"])
         .groupBy(F.col("least_node").alias("corridor_id"), F.get(F.lit(list(PHASES)), "phase").alias("kind"))
@@ -54,7 +56,7 @@ def find_corridors(fixes: DataFrame, encounters: DataFrame, airports: DataFrame,
             F.expr("min(lowest).lon AS lon"),
         )
     )
-    return with_nearest_airport(materialize(corridors, "corridors"), airports).drop("lat", "lon", "elevation")
+    return with_nearest_airport(checkpoint(corridors), airports).drop("lat", "lon", "elevation")
 
 
 def _flow_number(north: str = "0", east: str = "0", turn: str = "0") -> str:

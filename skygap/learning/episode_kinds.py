@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skygap.analysis.episodes import EPISODE_KEY
 from skygap.functions.numbers import finite
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 FEATURES = ("ln(1 + duration)", "min_distance", "double(min_alt_diff)")
 
@@ -15,7 +15,7 @@ FEATURES = ("ln(1 + duration)", "min_distance", "double(min_alt_diff)")
 def cluster(episodes: DataFrame, kinds: int = 4, seed: int = 1) -> DataFrame:
     """Divide episodes into ``kinds`` by k-means on their standardised ``FEATURES``, numbered in ``cluster_no``."""
     lasting = episodes.selectExpr(*EPISODE_KEY, "end_time - start_time AS duration", "min_distance", "min_alt_diff")
-    described = materialize(lasting, "episodes")
+    described = checkpoint(lasting)
     values = [finite(feature) for feature in FEATURES]
     summaries = [F.struct(F.avg(value), F.stddev_pop(value)) for value in values]
     count, *moments = described.agg(F.count("*"), *summaries).first()

@@ -4,31 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygap.analysis.tracks import around_encounters
-from skygap.learning.motion import steps, with_turn_rate
+from skygap.learning.motion import steps
 from skygap.operators.lookup import lookup_join
 from skygap.operators.timeline import sessions
 from skygap.rules import LEG_GAP_S
 from skygap.schemas import UNORDERED_PAIR
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 AREA_DEG = 5
-# The norm is the rate that this share of the steps stays below.
-NORMAL_SHARE = 0.9
-# A norm needs the steps of this many aircraft, so that no aircraft is mostly measured against itself.
+# The norm is the rate that this share of the aircraft never exceeds.
+NORMAL_SHARE = 0.75
+# A norm needs this many aircraft, so that none is mostly measured against itself.
 MIN_AIRCRAFT = 10
 # No norm is below these rates, which coarse altitudes and noisy positions produce on their own.
 NOISE_FLOOR = {"turn": 0.5, "climb": 10.0}
 # A rate of this many times the norm counts as a manoeuvre.
-UNUSUAL_SCORE = 3.0
+UNUSUAL_SCORE = 2.0
 
-# The groups for which norms are learned, from the most specific to all traffic.
-_LEVELS = {"area_and_type": ["ac_type", "area_lat", "area_lon"], "type": ["ac_type"], "all": []}
-_GROUP = _LEVELS["area_and_type"]
+_GROUP = ["ac_type", "area_lat", "area_lon"]
 
 
 def motion_rates(fixes: DataFrame) -> DataFrame:
     """Per step of fixes that carry ``ac_type``: its area and the size of its ``turn`` and ``climb`` rates."""
-    return with_turn_rate(steps(fixes)).selectExpr(
+    return steps(fixes).selectExpr(
         "icao",
         "pos_time",
         "coalesce(ac_type, '') AS ac_type",
@@ -38,17 +36,27 @@ def motion_rates(fixes: DataFrame) -> DataFrame:
 
 
 def learn_norms(rates: DataFrame) -> DataFrame:
-    """The normal ``turn`` and ``climb`` per type and area, per type, and of all traffic, where enough aircraft flew."""
-    level = F.expr("if(area_lat IS NOT NULL, 'area_and_type', if(ac_type IS NOT NULL, 'type', 'all'))")
-    norms = [
-        F.greatest(F.percentile_approx(rate, NORMAL_SHARE, 1000), F.lit(floor)).alias(rate)
+    """``normal_turn`` and ``normal_climb`` for every type and area that occurs.
+
+    Each aircraft counts once per area, with its sharpest rates there. Where too few flew, the norm is
+    that of the type everywhere, or else that of all traffic; ``learned_from`` tells which.
+    """
+    peaks = checkpoint(rates.groupBy(*_GROUP, "icao").agg(*(F.max(rate).alias(rate) for rate in NOISE_FLOOR)))
+    usual = ", ".join(
+        f"greatest(percentile_approx({rate}, {NORMAL_SHARE}, 1000), {floor}D) AS normal_{rate}"
         for rate, floor in NOISE_FLOOR.items()
-    ]
+    )
+
+    def norm(level: str, at_least: int = MIN_AIRCRAFT) -> str:
+        return f"if(count(*) >= {at_least}, struct('{level}' AS learned_from, {usual}), NULL)"
+
+    in_area = peaks.groupBy(*_GROUP).agg(F.expr(f"{norm('area_and_type')} AS in_area"))
+    of_type = peaks.groupBy("ac_type").agg(F.expr(f"{norm('type')} AS of_type"))
+    overall = peaks.agg(F.expr(norm("all", at_least=0))).scalar()
     return (
-        rates.groupingSets(list(_LEVELS.values()), *_GROUP)
-        .agg(F.approx_count_distinct("icao", 0.1).alias("aircraft"), *norms)
-        .withColumn("level", level)
-        .where(f"aircraft >= {MIN_AIRCRAFT} OR level = 'all'")
+        in_area.join(of_type, "ac_type")
+        .withColumn("norm", F.coalesce("in_area", "of_type", overall))
+        .select(*_GROUP, "norm.*")
     )
 
 
@@ -57,24 +65,19 @@ def score_encounters(fixes: DataFrame, encounters: DataFrame, margin_s: int = 60
 
     Returns:
         One row per pair, aircraft and stretch of track, with its sharpest turn and climb, each of them
-        as a multiple of the most specific norm there is, the greater multiple as ``score``, and the
-        ``manoeuvre``: ``turn``, ``climb``, ``turn_and_climb`` or ``none``. A descent counts as a climb.
+        as a multiple of its norm, the greater multiple as ``score``, and the ``manoeuvre``: ``turn``,
+        ``climb``, ``turn_and_climb`` or ``none``. A descent counts as a climb.
     """
-    rates = materialize(motion_rates(fixes), "motion-rates")
-    norms = materialize(learn_norms(rates), "motion-norms")
-    near = around_encounters(rates, encounters, margin_s)
-    for level, keys in _LEVELS.items():
-        at_level = norms.selectExpr("level", *keys, f"struct(turn, climb) AS norm_{level}")
-        near = lookup_join(near.withColumn("level", F.lit(level)), at_level, ["level", *keys], "left")
-    norm = f"coalesce({', '.join(f'norm_{level}' for level in _LEVELS)})"
-    scored = near.selectExpr(
+    rates = checkpoint(motion_rates(fixes))
+    norms = checkpoint(learn_norms(rates))
+    scored = lookup_join(around_encounters(rates, encounters, margin_s), norms, _GROUP).selectExpr(
         *UNORDERED_PAIR,
         "icao",
         "pos_time",
         "1 AS steps",
         "turn AS max_turn_deg_per_s",
         "climb AS max_climb_ft_per_s",
-        *(f"{rate} / {norm}.{rate} AS {rate}_score" for rate in NOISE_FLOOR),
+        *(f"{rate} / normal_{rate} AS {rate}_score" for rate in NOISE_FLOOR),
     )
     peaks = ("max_turn_deg_per_s", "max_climb_ft_per_s", "turn_score", "climb_score")
     merges = {"steps": F.sum} | dict.fromkeys(peaks, F.max)

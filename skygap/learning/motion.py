@@ -1,11 +1,12 @@
 """How aircraft move from one position to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygap.analysis.tracks import step_km
 from skygap.functions.geo import bearing, signed_turn
-from skygap.operators.timeline import with_recent
+from skygap.operators.columns import computed_once
+from skygap.operators.timeline import BLOCK, in_overlapping_blocks, is_in_own_block
 from skygap.rules import MAX_FT_PER_S, MAX_KM_PER_S
 
 MAX_STEP_S = 60
@@ -14,28 +15,30 @@ MIN_COURSE_KM = 0.05
 
 
 def steps(fixes: DataFrame) -> DataFrame:
-    """The fixes that plausibly continue their address's fix before, with the step's ``course`` and ``climb``.
+    """The fixes that plausibly continue their address's fix before, with that step's motion.
 
-    ``climb`` is in feet per second, ``step_s`` is the step's duration and ``course`` is null for a short step.
+    ``course`` is null for a short step, ``climb`` is in feet per second, and ``turn`` is the change of
+    course from the step just before, in degrees per second to the right.
     """
+    in_block = Window.partitionBy("icao", BLOCK).orderBy("pos_time")
+    paired = in_overlapping_blocks(fixes, 2 * MAX_STEP_S).withColumn(
+        "previous", F.lag(F.struct("pos_time", "lat", "lon", "alt")).over(in_block)
+    )
     course = bearing("previous.lat", "previous.lon", "lat", "lon")
+    plausible = (
+        computed_once(paired, step_km=step_km(), step_ft="alt - previous.alt", step_s="pos_time - previous.pos_time")
+        .where(f"step_s <= {MAX_STEP_S}")
+        .where(f"step_km <= {MAX_KM_PER_S}D * (step_s + 1) AND abs(step_ft) <= {MAX_FT_PER_S} * (step_s + 1)")
+        .withColumn("course", F.when(F.col("step_km") >= MIN_COURSE_KM, course))
+    )
+    turn = signed_turn("before.course", "course") / F.expr("(before.step_s + step_s) / 2")
     return (
-        with_recent(fixes, ["icao"], ["lat", "lon", "alt"], MAX_STEP_S)
-        .withColumns({"step_km": step_km(), "step_s": F.expr("pos_time - previous.pos_time")})
-        .where(f"step_km <= {MAX_KM_PER_S}D * (step_s + 1)")
-        .where(f"abs(alt - previous.alt) <= {MAX_FT_PER_S} * (step_s + 1)")
+        plausible.withColumn("before", F.lag(F.struct("pos_time", "course", "step_s")).over(in_block))
+        .where(is_in_own_block())
         .select(
             *fixes.columns,
-            "step_s",
-            F.when(F.col("step_km") >= MIN_COURSE_KM, course).alias("course"),
-            F.expr("(alt - previous.alt) / step_s AS climb"),
+            "course",
+            F.expr("step_ft / step_s AS climb"),
+            F.when(F.expr("before.pos_time = pos_time - step_s"), turn).alias("turn"),
         )
     )
-
-
-def with_turn_rate(moves: DataFrame) -> DataFrame:
-    """Add ``turn`` to steps: the change of course from the step before, in degrees per second to the right."""
-    between_midpoints = F.expr("pos_time - previous.pos_time + (previous.step_s - step_s) / 2")
-    return with_recent(moves, ["icao"], ["course", "step_s"], MAX_STEP_S).select(
-        *moves.columns, (signed_turn("previous.course", "course") / between_midpoints).alias("turn")
-    )

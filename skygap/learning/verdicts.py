@@ -9,7 +9,7 @@ from skygap.functions.times import utc_day
 from skygap.learning.classifier import Classifier
 from skygap.operators.lookup import lookup_join
 from skygap.schemas import UNORDERED_PAIR
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 from skygap.storage.warehouse import Warehouse
 
 MEETING = [*UNORDERED_PAIR, "utc_day"]
@@ -51,9 +51,9 @@ def label_meetings(log: DataFrame, reviews: DataFrame, warehouse: Warehouse) ->
     verdicts = reviews.where("verdict IS NOT NULL").select(*unordered_pair(), "utc_day", "review_id", "verdict")
     held_out = verdicts.groupBy(*MEETING).agg(F.expr(f"bool_or(review_id % {HOLD_OUT_EVERY} = 0) AS held_out"))
     meetings = describe_meetings(log).join(held_out, MEETING, "left").fillna({"held_out": False})
-    meetings = materialize(meetings, "meetings")
+    meetings = checkpoint(meetings)
 
-    examples = materialize(lookup_join(verdicts, meetings.where("NOT held_out"), MEETING), "examples")
+    examples = checkpoint(lookup_join(verdicts, meetings.where("NOT held_out"), MEETING))
     MODEL.train(examples, "verdict", warehouse)
     labelled = MODEL.predict(meetings, warehouse).select(*MEETING, "held_out", "predicted", "confidence")
     MODEL.score(lookup_join(verdicts, labelled.where("held_out"), MEETING), "verdict", warehouse)

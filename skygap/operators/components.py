@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skygap.functions.numbers import total
 from skygap.operators.lookup import lookup_join
-from skygap.storage.folders import materialize
+from skygap.storage.folders import checkpoint
 
 TASK_EDGES = 500_000
 
@@ -34,9 +34,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = (), task_edges
     """
     passes = []
     while True:
-        leaders = materialize(_leaders(edges, scope, seed=len(passes)), "leaders")
+        leaders = checkpoint(_leaders(edges, scope, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_contracted(edges, leaders, scope), "edges")
+        edges = checkpoint(_contracted(edges, leaders, scope))
         remaining, largest = edges.groupBy(*scope).count().agg(total("count"), F.max("count")).first()
         if not remaining or largest <= task_edges:
             break

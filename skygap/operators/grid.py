@@ -36,49 +36,50 @@ class Axis:
 def globe_axes(reach_km: float) -> list[Axis]:
     """Axes that bring together places (``lat``, ``lon``) within a great-circle distance, anywhere.
 
-    Cells are about 16 km wide, which few aircraft share in one second, and wider only where the
-    reach demands it.
+    Cells are about 16 km wide, which few aircraft share in one second, unless the reach is far from that.
     """
-    cell_reaches = max(4, int(16 / reach_km))
+    cell_reaches = min(max(4, int(16 / reach_km)), 16)
     return [Axis(value, reach_km, cell_reaches) for value in cartesian_km()]
 
 
-def cells_within(value: str, distance: float, width: float) -> str:
-    """SQL for the array of the cells of a one-dimensional grid that lie within a distance of a value."""
-    distance *= SLACK
-    return f"sequence(floor(({value} - {distance}D) / {width}D), floor(({value} + {distance}D) / {width}D))"
-
-
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], axes: Sequence[Axis], where: Column) -> DataFrame:
     """Pair the rows that are equal in ``on``, within reach on every axis, and satisfy ``where``.
 
-    Each row is entered in the cells that lie within half a reach of it. Two rows within reach then
-    share a cell, and are paired only in the first that they share, so no pair comes twice. The grid
-    merely finds candidates; ``where`` states the exact condition. Columns of ``right`` other than
-    ``on`` end in 2, in ``where`` as in the result.
+    A row is entered in its own cell and in the next one up if that lies within its reach. Two rows
+    within reach then share a cell, and are paired only in the first that they share, so no pair comes
+    twice. The grid merely finds candidates; ``where`` states the exact condition. Columns of ``right``
+    other than ``on`` end in 2, in ``where`` as in the result.
 
-    Both sides are prepared alike, so a self-join is shuffled once and reads that shuffle twice. A
-    crowded value of ``on`` is divided by the cells, and a crowded cell by Spark's skew join.
+    A crowded value of ``on`` is divided by the cells, and a crowded cell by Spark's skew join.
     """
-    keys = ["_cell", *on]
     first = _in_cells(left, on, axes)
     other = first if right is left else _in_cells(right, on, axes)
-    other = other.toDF(*(name if name in keys else second(name) for name in other.columns))
+    in_first_shared_cell = [*(f"a.{key} = b.{key}" for key in ("_cell", *on)), "a._spilled & b._spilled = 0"]
     # Spark's size estimates ignore explodes, so without the hint it might broadcast a large side.
-    return (
-        first.join(other.hint("merge"), keys)
-        .where(F.expr("_spilled & _spilled2 = 0") & where)
-        .drop("_cell", "_spilled", "_spilled2")
-    )
+    candidates = first.alias("a").join(other.alias("b").hint("merge"), F.expr(" AND ".join(in_first_shared_cell)))
+    # Renaming only after the join leaves both sides of a self-join alike, so they share one shuffle.
+    return candidates.selectExpr(
+        *(f"a.{name}" for name in left.columns),
+        *(f"b.{name} AS {second(name)}" for name in right.columns if name not in on),
+    ).where(where)
 
 
 def _in_cells(rows: DataFrame, on: Sequence[str], axes: Sequence[Axis]) -> DataFrame:
-    """One copy of a row per ``_cell``; bit n of ``_spilled`` marks a copy in its second cell on axis n."""
-    columns, numbers = rows.columns, range(len(axes))
-    rows = rows.selectExpr("*", *(f"{axis.value} AS _at{n}" for n, axis in enumerate(axes)))
+    """One copy of a row per ``_cell``; bit n of ``_spilled`` marks a copy in the next cell of axis n."""
+    places, reaches_next, cells = [], [], []
     for n, axis in enumerate(axes):
-        cells = cells_within(f"_at{n}", axis.reach / 2, axis.reach * axis.cell_reaches)
-        rows = rows.selectExpr("*", f"posexplode({cells}) AS (_step{n}, _cell{n})")
-    cell = ", ".join([*on, *(f"_cell{n}" for n in numbers)])
-    spilled = " + ".join(f"shiftleft(_step{n}, {n})" for n in numbers)
-    return rows.selectExpr(*columns, f"xxhash64({cell}) AS _cell", f"{spilled} AS _spilled")
+        places.append(f"({axis.value}) * {1 / (axis.reach * axis.cell_reaches)}D AS _at{n}")
+        reaches_next.append(f"if(floor(_at{n} + {SLACK / axis.cell_reaches}D) > floor(_at{n}), {1 << n}, 0)")
+        cells.append(f"floor(_at{n}) + getbit(_spilled, {n})")
+    return (
+        rows.selectExpr("*", *places)
+        .selectExpr("*", f"explode({_subsets(' | '.join(reaches_next), len(axes))}) AS _spilled")
+        .selectExpr(*rows.columns, f"xxhash64({', '.join([*on, *cells])}) AS _cell", "_spilled")
+    )
+
+
+def _subsets(mask: str, bits: int) -> str:
+    """SQL for the array of all masks that have no bits but those of ``mask``, looked up in a constant table."""
+    masks = range(1 << bits)
+    table = (f"array({', '.join(str(part) for part in masks if part & whole == part)})" for whole in masks)
+    return f"get(array({', '.join(table)}), {mask})"

@@ -13,34 +13,45 @@ from pyspark.sql import functions as F
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import HOUR_S
 
-BLOCK_S = 4 * HOUR_S
+# The column that numbers the blocks, and their length.
+BLOCK, BLOCK_S = "_block", 4 * HOUR_S
 
 # An aggregate that can be applied to its own results, such as F.min, F.max or F.sum.
 Merge = Callable[[str], Column]
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], block_s: int = BLOCK_S) -> DataFrame:
-    """Pair each row with its key's row before it, however long ago that was.
+def in_overlapping_blocks(rows: DataFrame, overlap_s: int, block_s: int = BLOCK_S) -> DataFrame:
+    """Enter each row in its own ``BLOCK`` and in those that start at most ``overlap_s`` after it."""
+    blocks = F.sequence(floor_div("pos_time", block_s), floor_div(f"pos_time + {overlap_s}", block_s))
+    return rows.withColumn(BLOCK, F.explode(blocks))
+
+
+def is_in_own_block(block_s: int = BLOCK_S) -> Column:
+    """Whether a row of ``in_overlapping_blocks`` is the original and not a copy."""
+    return F.col(BLOCK) == floor_div("pos_time", block_s)
+
+
+def steps_where(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wanted: Column, block_s: int = BLOCK_S
+) -> DataFrame:
+    """The rows that are ``wanted`` in view of their key's row before, however long ago that was.
 
-    ``rows`` has one row per key and second. The struct ``previous`` holds that row's ``pos_time`` and
-    ``columns``. The result has only ``keys``, ``pos_time``, ``columns`` and ``previous``, and lacks each
-    key's first row.
+    ``rows`` has one row per key and second. The struct ``previous``, in the condition as in the result,
+    holds the earlier row's ``pos_time`` and ``columns``; a key's first row is never wanted. Only the
+    wanted rows and the two ends of each block are shuffled a second time.
     """
-    row = F.struct("pos_time", *columns).alias("row")
-    blocked = rows.select(*keys, floor_div("pos_time", block_s).alias("_block"), row)
-    in_block = Window.partitionBy(*keys, "_block").orderBy("row.pos_time")
-    steps = blocked.withColumns(
-        {"previous": F.lag("row").over(in_block), "_is_last": F.lead("_block").over(in_block).isNull()}
-    )
-    across_blocks = Window.partitionBy(*keys).orderBy("row.pos_time")
-    first_steps = (
-        steps.where("previous IS NULL OR _is_last")
-        .withColumn("_before", F.lag("row").over(across_blocks))
-        .where("previous IS NULL")
-        .select(*keys, "row", F.col("_before").alias("previous"))
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy("pos_time")
+    row_before = F.lag(F.struct("pos_time", *columns)).over(in_block)
+    is_edge = F.lag(BLOCK).over(in_block).isNull() | F.lead(BLOCK).over(in_block).isNull()
+    return (
+        rows.withColumn(BLOCK, floor_div("pos_time", block_s))
+        .withColumns({"previous": row_before, "_is_edge": is_edge})
+        .where(F.col("_is_edge") | wanted)
+        .withColumn(BLOCK, F.expr(f"if(_is_edge, NULL, {BLOCK})"))
+        .withColumn("previous", F.coalesce("previous", row_before))
+        .where(F.col("previous").isNotNull() & wanted)
+        .drop(BLOCK, "_is_edge")
     )
-    every_step = steps.select(*keys, "row", "previous").unionByName(first_steps)
-    return every_step.where("previous IS NOT NULL").select(*keys, "row.*", "previous")
 
 
 def with_recent(
@@ -48,15 +59,15 @@ def with_recent(
 ) -> DataFrame:
     """Add ``previous``: ``pos_time`` and ``columns`` of the key's row before, if at most ``within_s`` earlier.
 
-    ``rows`` has one row per key and second. All rows stay, and one shuffle suffices.
+    ``rows`` has few rows per key and second. All rows stay, and one shuffle suffices. They also keep
+    their ``BLOCK``, so that ``sessions`` can go on with them without another.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy("pos_time")
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy("pos_time")
     return (
-        _in_overlapping_blocks(rows, within_s, block_s)
+        in_overlapping_blocks(rows, within_s, block_s)
         .withColumn("previous", F.lag(F.struct("pos_time", *columns)).over(in_block))
-        .where(F.col("_block") == floor_div("pos_time", block_s))
+        .where(is_in_own_block(block_s))
         .withColumn("previous", _unless_stale("previous", within_s))
-        .drop("_block")
     )
 
 
@@ -69,10 +80,10 @@ def as_of_join(
     are merged in time order, so the work grows with their sum and not with their product.
     """
     event = F.struct(*(name for name in events.columns if name not in keys)).alias("_event")
-    known = _in_overlapping_blocks(events.select(*keys, "pos_time", event), within_s, block_s)
-    asked = probes.withColumn("_block", floor_div("pos_time", block_s))
+    known = in_overlapping_blocks(events.select(*keys, "pos_time", event), within_s, block_s)
+    asked = probes.withColumn(BLOCK, floor_div("pos_time", block_s))
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*keys, BLOCK)
         .orderBy("pos_time", F.col("_event").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -89,25 +100,27 @@ def sessions(
 ) -> DataFrame:
     """One row per key and run of rows that no gap longer than ``gap_s`` interrupts.
 
-    ``rows`` has one row per key and second. The result has ``keys``, ``start_time``, ``end_time`` and
+    ``rows`` has few rows per key and second. The result has ``keys``, ``start_time``, ``end_time`` and
     the columns of ``merges``, each reduced by its aggregate. Runs are first found within blocks; only
     those near a block's edge, at most two per block, are then lined up per key.
     """
-    seconds = rows.selectExpr(*keys, "pos_time AS start_time", "pos_time AS end_time", *merges)
-    pieces = _merge_touching(seconds.withColumn("_block", floor_div("start_time", block_s)), keys, gap_s, merges)
+    if BLOCK not in rows.columns:
+        rows = rows.withColumn(BLOCK, floor_div("pos_time", block_s))
+    seconds = rows.selectExpr(*keys, BLOCK, "pos_time AS start_time", "pos_time AS end_time", *merges)
+    pieces = _merge_touching(seconds, keys, gap_s, merges)
     is_inside = f"pmod(start_time, {block_s}) >= {gap_s} AND pmod(end_time, {block_s}) < {block_s - gap_s}"
-    edges_together = pieces.withColumn("_block", F.expr(f"if({is_inside}, _block, NULL)"))
-    return _merge_touching(edges_together, keys, gap_s, merges).drop("_block")
+    edges_together = pieces.withColumn(BLOCK, F.expr(f"if({is_inside}, {BLOCK}, NULL)"))
+    return _merge_touching(edges_together, keys, gap_s, merges).drop(BLOCK)
 
 
 def _merge_touching(spans: DataFrame, keys: Sequence[str], gap_s: int, merges: Mapping[str, Merge]) -> DataFrame:
-    """Merge the disjoint spans of each key and ``_block`` that are at most ``gap_s`` apart."""
-    in_order = Window.partitionBy(*keys, "_block").orderBy("start_time")
+    """Merge the disjoint spans of each key and ``BLOCK`` that are at most ``gap_s`` apart."""
+    in_order = Window.partitionBy(*keys, BLOCK).orderBy("start_time")
     continues = F.try_subtract("start_time", F.lag("end_time").over(in_order)) <= gap_s
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("_run", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*keys, "_block", "_run")
+        .groupBy(*keys, BLOCK, "_run")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
@@ -117,11 +130,5 @@ def _merge_touching(spans: DataFrame, keys: Sequence[str], gap_s: int, merges: M
     )
 
 
-def _in_overlapping_blocks(rows: DataFrame, overlap_s: int, block_s: int) -> DataFrame:
-    """Enter each row in its own ``_block`` and in those that start at most ``overlap_s`` after it."""
-    blocks = F.sequence(floor_div("pos_time", block_s), floor_div(f"pos_time + {overlap_s}", block_s))
-    return rows.withColumn("_block", F.explode(blocks))
-
-
 def _unless_stale(struct: str, within_s: int) -> Column:
     return F.expr(f"if(pos_time - {struct}.pos_time <= {within_s}, {struct}, NULL)")

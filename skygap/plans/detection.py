@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skygap.analysis.identities import clashing_addresses
 from skygap.detection import diagnostics, encounters, interpolation, shared, surroundings
 from skygap.detection.airports import at_airports
-from skygap.detection.positions import airborne_positions, fixes_of, trail_points
-from skygap.schemas import ENCOUNTER_KEY
+from skygap.detection.positions import airborne_fixes, airborne_positions, trail_points
+from skygap.schemas import ENCOUNTER_KEY, FIX
 from skygap.sources.tables import Inputs
 
 
@@ -27,8 +27,9 @@ def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_at_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the near pairs that count as airport traffic, once per airport responsible."""
-    dismissed = at_airports(encounters.near_pairs(clean_positions(spark, data_dir)), Inputs(spark, data_dir).airports())
-    return dismissed.select(*ENCOUNTER_KEY, "airport_id", "code", "height", "distance")
+    inputs = Inputs(spark, data_dir)
+    pairs = encounters.near_pairs(airborne_positions(inputs.reports_to_unpack(), columns=FIX))
+    return at_airports(pairs, inputs.airports()).select(*ENCOUNTER_KEY, "airport_id", "code", "height", "distance")
 
 
 def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,30 +52,33 @@ def snapshot_overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_radius_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect by distance alone, marking the encounters that the degree box misses."""
-    fixes = fixes_of(clean_positions(spark, data_dir))
-    found = encounters.encounters_by_distance(fixes, Inputs(spark, data_dir).airports())
+    inputs = Inputs(spark, data_dir)
+    found = encounters.encounters_by_distance(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
     return found.select(*ENCOUNTER_KEY, "lat", "lon", "lat2", "lon2", "alt_diff", "distance", "missed")
 
 
 def interpolated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs that meet once short gaps in their tracks are filled."""
-    fixes = fixes_of(clean_positions(spark, data_dir))
-    return interpolation.meetings_with_filled_gaps(fixes, Inputs(spark, data_dir).airports())
+    inputs = Inputs(spark, data_dir)
+    return interpolation.meetings_with_filled_gaps(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters under twenty combinations of horizontal and vertical limits."""
-    return diagnostics.sweep_limits(fixes_of(clean_positions(spark, data_dir)), Inputs(spark, data_dir).airports())
+    inputs = Inputs(spark, data_dir)
+    return diagnostics.sweep_limits(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
 
 
 def projected_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs that were on course to come within 1 km in the next minute."""
-    return surroundings.converging_pairs(fixes_of(clean_positions(spark, data_dir), "trak", "spd"))
+    return surroundings.converging_pairs(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack(), "trak", "spd"))
 
 
 def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per aircraft and day, the nearest that any other came within 20 km."""
-    return surroundings.nearest_neighbours(fixes_of(clean_positions(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    radii_m = surroundings.search_radii(inputs.aircraft_reports())
+    return surroundings.nearest_neighbours(airborne_fixes(inputs.reports_to_unpack()), radii_m)
 
 
 def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +91,5 @@ def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_address_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the encounters of aircraft that share an address, once they are separated into tracks."""
     inputs = Inputs(spark, data_dir)
-    records = inputs.aircraft_reports()
-    return shared.encounters_of_tracks(shared.assign_tracks(records, clashing_addresses(records)), inputs.airports())
+    tracked = shared.assign_tracks(inputs.reports_to_unpack(), clashing_addresses(inputs.aircraft_reports()))
+    return shared.encounters_of_tracks(tracked, inputs.airports())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skygap.analysis import areas, pairs, requests, statistics, views
 from skygap.plans.defaults import LOOKUP_TERM, MAP_DAY, MAP_LAT, MAP_LON, TRACED_ICAO, TRACED_ICAO2
 from skygap.sources.tables import Inputs
+from skygap.storage.folders import checkpoint
 from skygap.storage.warehouse import Warehouse
 
 
@@ -54,7 +55,8 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table under the map for the view over all days."""
-    return views.report(pairs_near_point_all_days(spark, data_dir))
+    # The report both lists and counts the pairs.
+    return views.report(checkpoint(pairs_near_point_all_days(spark, data_dir)))
 
 
 def marker_click_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skygap.schemas import ENCOUNTER
-from skygap.sources.tables import Inputs
+from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY
+from skygap.sources.tables import Inputs, scan_bytes
 from skygap.storage.warehouse import Warehouse
 from skygap.streaming import detection, meetings, monitors
 from skygap.streaming.runner import Job, replay
 
 _ARRIVAL = "unix_micros(arrived_at)"
+# This much of the log's key columns holds a few hundred pairs.
+_LOG_BYTES_PER_SHARD = 8 * 1024
 
 
 def _replayed(job: Job, rows: DataFrame, order_by: str | None, table: str) -> DataFrame:
@@ -31,17 +33,20 @@ def stream_cross_snapshot_encounters(spark: SparkSession, data_dir: str) -> Data
     """Detect encounters across overlapping snapshots as records arrive, each pair and second once."""
     inputs = Inputs(spark, data_dir)
     job = partial(detection.encounters_across_snapshots, airports=inputs.airports())
-    return _replayed(job, inputs.aircraft_reports(), _ARRIVAL, "encounters").drop("utc_day")
+    return _replayed(job, inputs.reports_to_unpack(), _ARRIVAL, "encounters").drop("utc_day")
 
 
 def stream_encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow meetings as they unfold and store each once it has ended."""
-    return _replayed(meetings.episodes, Inputs(spark, data_dir).encounter_log(), "pos_time", "episodes")
+    log = Inputs(spark, data_dir).encounter_log().select(*ENCOUNTER_KEY, "distance")
+    return _replayed(meetings.episodes, log, "pos_time", "episodes")
 
 
 def stream_encounter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when two aircraft meet, then at most one every two minutes."""
-    return _replayed(meetings.alerts, Inputs(spark, data_dir).encounter_log(), "pos_time", "alerts")
+    log = Inputs(spark, data_dir).encounter_log().select(*ENCOUNTER_KEY, "distance")
+    job = partial(meetings.alerts, shards=scan_bytes(log) // _LOG_BYTES_PER_SHARD + 1)
+    return _replayed(job, log, "pos_time", "alerts")
 
 
 def stream_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,8 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each aircraft's last known position while records arrive in any order."""
-    return _replayed(monitors.latest_aircraft, Inputs(spark, data_dir).aircraft_reports(), None, "latest_aircraft")
+    records = Inputs(spark, data_dir).aircraft_reports().select("icao", *monitors.LAST_KNOWN)
+    return _replayed(monitors.latest_aircraft, records, None, "latest_aircraft")
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

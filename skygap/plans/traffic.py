@@ -4,50 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skygap.analysis import identities, simplify, tracks, traffic
 from skygap.detection.encounters import encounters_among
-from skygap.detection.positions import airborne_positions, fixes_of
+from skygap.detection.positions import airborne_fixes, airborne_positions
+from skygap.functions.geo import on_globe
 from skygap.learning import aircraft_types, corridors, manoeuvres
 from skygap.schemas import FIX
 from skygap.sources.tables import Inputs
+from skygap.storage.folders import checkpoint
 from skygap.storage.warehouse import Warehouse
 
 
-def _positions_and_encounters(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    positions = airborne_positions(inputs.reports_to_unpack())
+def _positions_and_encounters(inputs: Inputs, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """Positions with just the ``extra`` descriptive columns, and their encounters; the two share a shuffle."""
+    positions = airborne_positions(inputs.reports_to_unpack(), columns=[*FIX, *extra])
     return positions, encounters_among(positions, inputs.airports())
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the steps in tracks that no aircraft could have flown."""
-    return tracks.find_jumps(fixes_of(airborne_positions(Inputs(spark, data_dir).reports_to_unpack())))
+    return tracks.find_jumps(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out tracks for drawing, within 0.001 degrees and 100 feet."""
-    return simplify.thin_tracks(fixes_of(airborne_positions(Inputs(spark, data_dir).reports_to_unpack())))
+    return simplify.thin_tracks(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut tracks into flights, with their length and their seconds in encounters."""
     positions, encounters = _positions_and_encounters(Inputs(spark, data_dir))
-    return tracks.find_legs(fixes_of(positions), encounters)
+    return tracks.find_legs(positions.where(on_globe()), encounters)
 
 
 def encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch both aircraft's positions from a minute before their encounters to a minute after."""
     positions, encounters = _positions_and_encounters(Inputs(spark, data_dir))
-    return tracks.around_encounters(positions.select(*FIX), encounters)
+    return tracks.around_encounters(positions, encounters)
 
 
 def fill_missing_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title both aircraft of each encounter, with a recently heard callsign where theirs is missing."""
-    positions, encounters = _positions_and_encounters(Inputs(spark, data_dir))
+    positions, encounters = _positions_and_encounters(Inputs(spark, data_dir), "reg", "callsign")
     return tracks.title_encounters(encounters, positions)
 
 
 def encounter_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate the encounters of each one-degree cell to its amount of traffic."""
     positions, encounters = _positions_and_encounters(Inputs(spark, data_dir))
-    return traffic.encounter_rates(fixes_of(positions), encounters)
+    return traffic.encounter_rates(positions.where(on_globe()), encounters)
 
 
 def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +79,13 @@ def infer_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the turns and climbs around each encounter against what is normal for the type and area."""
-    positions, encounters = _positions_and_encounters(Inputs(spark, data_dir))
-    return manoeuvres.score_encounters(fixes_of(positions, "ac_type"), encounters)
+    inputs = Inputs(spark, data_dir)
+    positions = checkpoint(airborne_positions(inputs.reports_to_unpack(), columns=[*FIX, "ac_type"]))
+    return manoeuvres.score_encounters(positions.where(on_globe()), encounters_among(positions, inputs.airports()))
 
 
 def learn_traffic_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the approaches, departures and routes that many aircraft follow, with the encounters in each."""
     inputs = Inputs(spark, data_dir)
     positions, encounters = _positions_and_encounters(inputs)
-    return corridors.find_corridors(fixes_of(positions), encounters, inputs.airports())
+    return corridors.find_corridors(positions.where(on_globe()), encounters, inputs.airports())

@@ -95,8 +95,9 @@ PAIR_REVIEW = struct_of(review_id=WHOLE, icao=TEXT, icao2=TEXT, utc_day=DAY, ver
 PAIR = ("icao", "icao2")
 UNORDERED_PAIR = ("icao_a", "icao_b")
 ENCOUNTER_KEY = (*PAIR, "pos_time")
+POSITION_KEY = ("icao", "pos_time")
 # Where and when an aircraft was, without its descriptive columns.
-FIX = ("icao", "pos_time", "lat", "lon", "alt")
+FIX = (*POSITION_KEY, "lat", "lon", "alt")
 # The columns of a position or an encounter that can be null.
 OPTIONAL = frozenset(
     name for own in ("callsign", "trak", "spd", "origin", "destination", "ac_type") for name in (own, second(own))

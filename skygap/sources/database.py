@@ -9,7 +9,7 @@ from functools import partial
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from skygap.storage.folders import is_local, materialize
+from skygap.storage.folders import checkpoint, is_local
 
 SETTING_PREFIX = "spark.skygap.database."
 DEFAULT_TABLE = "encounters"
@@ -67,7 +67,7 @@ class Database:
         A task that commits and is then lost runs again, and would insert its rows twice. The rows
         therefore go to a staging table, and from there in one transaction once their count is right.
         """
-        rows = materialize(rows, "database-rows")
+        rows = checkpoint(rows)
         self._insert(rows.limit(0), self.table)
         expected = rows.count()
         with self._connection() as connection:

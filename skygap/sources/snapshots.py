@@ -6,7 +6,9 @@ rows of ``schemas.SNAPSHOT_FILE``, whether they come from a table or from a fold
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -15,7 +17,7 @@ from skygap.functions.json_text import is_one_object, parse_json
 from skygap.functions.numbers import finite
 from skygap.functions.times import HOUR_S, MINUTE_S, day_from_text, midnight
 from skygap.schemas import REAL, RECORD, TEXT, struct_of
-from skygap.storage.folders import SharedPath, materialize
+from skygap.storage.folders import SharedPath, measured
 
 OK, BAD_NAME, MALFORMED, NO_LIST = "ok", "bad_name", "malformed", "no_list"
 
@@ -37,6 +39,7 @@ FEED_FIELDS = {
 }
 FEED_RECORD = struct_of(**{field: RECORD[name].dataType for field, name in FEED_FIELDS.items()})
 _ADDRESS_ONLY = struct_of(Icao=TEXT)
+_RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # yyyy-MM-dd/yyyy-MM-dd-HHmmZ.json, with the same date twice.
 _FILE_NAME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})/\1-([01][0-9]|2[0-3])([0-5][0-9])Z\.json\z"
@@ -52,7 +55,20 @@ def read_minute_files(spark: SparkSession, folder: str, days: Sequence[date] = (
     paths = [path for path in [root / str(day) for day in set(days)] or [root] if path.exists()]
     if not paths:
         raise FileNotFoundError(f"{folder} has no files for {', '.join(map(str, days)) or 'any day'}")
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, paths)))
+    raw = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
+    # Spark lists files of zero bytes but gives them no row, and they have to be reported too.
+    names = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, raw.inputFiles()), pa.string())}))
+    listed = names.selectExpr("path", "timestamp_seconds(0) AS modificationTime", "'' AS content")
+    read = _deliveries(raw, feed_id)
+    return read.unionByName(_deliveries(listed, feed_id).join(read, "file_path", "left_anti"))
+
+
+def follow_minute_files(spark: SparkSession, folder: str, feed_id: int = 0) -> DataFrame:
+    """Read one feed's raw files from ``folder/<day>/`` as a stream; each name is read once, if it has content."""
+    return _deliveries(spark.readStream.load(folder, "binaryFile", _RAW_FILE, recursiveFileLookup=True), feed_id)
+
+
+def _deliveries(raw: DataFrame, feed_id: int) -> DataFrame:
     file_path = F.substring_index("path", "/", -2)
     return raw.select(
         F.xxhash64(F.lit(feed_id), file_path, "modificationTime").alias("file_id"),
@@ -121,7 +137,7 @@ def open_files(files: DataFrame, record: StructType = FEED_RECORD) -> DataFrame:
     """Judge and parse deliveries, adding ``snapshot_ts``, ``status`` and the array ``aircraft``.
 
     ``aircraft`` is null unless the status is ``ok``, and ``body`` is kept only where it is not, so
-    the result is compact enough to cache for a job that needs both records and rejects.
+    the result is compact enough to keep for a job that needs both records and rejects.
     """
     aircraft, readable = F.col("aircraft"), F.col("readable")
     status = (
@@ -160,7 +176,7 @@ def last_deliveries(opened: DataFrame) -> DataFrame:
         .groupBy("feed_id", "file_path")
         .agg(F.max(F.struct("arrived_at", "file_id"))["file_id"].alias("file_id"))
     )
-    return opened.join(materialize(latest.select("file_id"), "last-deliveries"), "file_id", "left_semi")
+    return opened.join(measured(latest.select("file_id"), "last-deliveries"), "file_id", "left_semi")
 
 
 def file_records(opened: DataFrame, *keep: Column | str) -> DataFrame:

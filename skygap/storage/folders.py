@@ -28,6 +28,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path is reached through the operating system, and not through HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -87,10 +91,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/skygap/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to a work folder and read them back.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several uses, cutting their lineage in a way that outlives any executor."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
+def measured(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a work folder and read them back, so that Spark plans with their true size.
 
-    This cuts their lineage in a way that outlives any executor, and gives Spark their true size.
+    A join then broadcasts them if they are below Spark's threshold, without first shuffling its other side.
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)

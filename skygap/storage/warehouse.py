@@ -16,13 +16,13 @@ PARTITIONS = {
     "broken_files": ("run_day",),
     "accepted_records": (),
     "rejected_records": (),
-    "late_records": (),
     "untimely_points": (),
+    "open_points": (),
     "airports": (),
     "invalid_airport_lines": (),
     # The log that the map reads, and the other ways in which encounters are kept.
     "encounters": ("utc_day",),
-    "airport_traffic": ("utc_day",),
+    "airport_traffic": ("purge_no",),
     "compacted_encounters": ("utc_day",),
     "merged_encounters": ("utc_day",),
     "encounters_by_run": ("run_day",),
@@ -33,10 +33,6 @@ PARTITIONS = {
     "map_tiles": ("zoom",),
     "aircraft_sketches": ("utc_day",),
     "identity_history": (),
-    "episodes": (),
-    "alerts": (),
-    "traffic_windows": (),
-    "feed_outages": (),
     "model_scores": (),
 }
 # Each table that is changed by upserts, with its key.
@@ -45,6 +41,9 @@ KEYS = {
     "pair_summary": PAIR,
     "latest_aircraft": ("icao",),
 }
+# The tables that a stream fills through Spark's own file sink.
+STREAM_OUTPUTS = ("episodes", "alerts", "traffic_windows", "late_records", "feed_outages")
+TABLE_NAMES = (*PARTITIONS, *KEYS, *STREAM_OUTPUTS)
 
 
 @dataclass(frozen=True)
@@ -61,16 +60,27 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables in ``PARTITIONS``."""
-        return Table(self.spark, f"{self.root}/{name}", PARTITIONS[name])
+        return Table(self.spark, self.table_path(name), PARTITIONS[name])
 
     def keyed_table(self, name: str) -> KeyedTable:
         """One of the tables in ``KEYS``."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", KEYS[name])
+        return KeyedTable(self.spark, self.table_path(name), KEYS[name])
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table of either kind."""
+        """The current rows of a table of any kind."""
+        if name in STREAM_OUTPUTS:
+            return self.spark.read.parquet(self.table_path(name))
         return (self.keyed_table(name) if name in KEYS else self.table(name)).read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or failed writes in all tables."""
+        tables = (Table(self.spark, self.table_path(name)) for name in (*PARTITIONS, *KEYS))
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def table_path(self, name: str) -> str:
+        """Where a table's files are."""
+        return f"{self.root}/{name}"
+
     def model_path(self, name: str) -> str:
         """Where the versions of a trained model are saved."""
         return f"{self.root}/_models/{name}"

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-A job takes an inbox and a warehouse and returns its named writers, not yet started. ``runner`` starts
-them, either to follow a live inbox or to replay a stored table.
+A job takes a source and a warehouse and returns its named writers, not yet started. ``runner`` starts
+them, either to follow a live source or to replay a stored table.
 """

@@ -3,64 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import encounters_among
-from skygap.detection.positions import POINT_PREFERENCE, airborne, trail_points
-from skygap.functions.ordering import ordered_struct
+from skygap.detection.encounters import encounters_in_points
+from skygap.detection.positions import trail_points
 from skygap.jobs.daily import file_encounters
 from skygap.jobs.intake import quarantine_rows
-from skygap.rules import LATE_AFTER_S, SETTLED_AFTER_S, STANDARD, Rules
-from skygap.schemas import OPTIONAL
-from skygap.session import cached
+from skygap.rules import LATE_AFTER_S, STANDARD, Rules
 from skygap.sources.snapshots import open_files
+from skygap.storage.folders import checkpoint
 from skygap.storage.warehouse import Warehouse, by_day
-from skygap.streaming.inbox import Inbox
-from skygap.streaming.sinks import Writers, each_batch, into_table, write_once
+from skygap.streaming.sinks import Writers, batch_marks, each_batch, has_batch, write_once
+from skygap.streaming.sources import Source
 
+_ARRIVAL = "unix_seconds(arrived_at)"
+_BEFORE_ALL_TIME = -(2**62)
 
-def encounters_per_file(inbox: Inbox, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD) -> Writers:
+
+def encounters_per_file(source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD) -> Writers:
     """Append the encounters within each arriving minute file to ``encounters_by_file``, and quarantine broken files.
 
     Files are independent of each other, so there is no state and no file is too late.
     """
-    stream = "minute-files"
+    stream = "minute_files"
 
     def write(files: DataFrame, batch_id: int) -> None:
-        with cached(open_files(files)) as opened:
-            write_once(warehouse.table("broken_files"), stream, quarantine_rows(opened), batch_id)
-            encounters = by_day(file_encounters(opened, airports, rules), "file_id")
-            write_once(warehouse.table("encounters_by_file"), stream, encounters, batch_id)
+        opened = checkpoint(open_files(files))
+        write_once(warehouse.table("broken_files"), stream, quarantine_rows(opened), batch_id)
+        encounters = by_day(file_encounters(opened, airports, rules), "file_id")
+        write_once(warehouse.table("encounters_by_file"), stream, encounters, batch_id)
 
-    return each_batch(stream, inbox.rows(), write)
+    return each_batch(stream, source.rows(), write)
 
 
 def encounters_across_snapshots(
-    inbox: Inbox, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD
+    source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD
 ) -> Writers:
     """Append each pair and second once to ``encounters``, from records that come in order of arrival.
 
-    The state holds the best point so far of each address and open second. When no timely point can
-    reach a second any more, all its points leave the state in one batch and are paired. Points too
-    far from their record's arrival go to ``untimely_points``.
+    A second is settled once arrivals have moved so far on that no timely point can reach it any more.
+    Each batch pairs the seconds that it settles and keeps the points of the others, some ten minutes'
+    worth, in ``open_points``. Unlike a state store, which would hold every point until the next batch,
+    this lets a backlog pass at the speed of the batch job. Points that are too far from their record's
+    arrival, or that come for a settled second, go to ``untimely_points``.
     """
-    stream = "cross-snapshot"
-    points = trail_points(inbox.rows(), keep=["arrived_at"])
-    arrival = "unix_seconds(arrived_at)"
-    is_timely = f"(pos_time BETWEEN {arrival} - {LATE_AFTER_S} AND {arrival} + {LATE_AFTER_S})"
-    timely = points.where(is_timely).withColumn("second", F.timestamp_seconds("pos_time"))
-    settled = (
-        inbox.watermarked(timely, "second", SETTLED_AFTER_S)
-        .groupBy("second", "icao")
-        .agg(F.min(ordered_struct(POINT_PREFERENCE, OPTIONAL | {"alt", "lat", "lon"})).alias("best"))
-        .selectExpr("icao", "unix_seconds(second) AS pos_time", *(f"best.{name}" for name in POINT_PREFERENCE))
-    )
+    stream = "cross_snapshot"
+    waiting = warehouse.table("open_points")
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        # The open points are written last, so a batch that was cut off starts again from the same ones.
+        if has_batch(waiting, stream, batch_id):
+            return
+        was_open_from = waiting.marks().get("open from", _BEFORE_ALL_TIME)
+        open_from = records.agg(F.expr(f"greatest(max({_ARRIVAL}) - {LATE_AFTER_S}, {was_open_from}L)")).first()[0]
+
+        points = trail_points(records, keep=["arrived_at"])
+        is_timely = F.col("pos_time").between(
+            F.expr(f"greatest({_ARRIVAL} - {LATE_AFTER_S}, {was_open_from}L)"), F.expr(f"{_ARRIVAL} + {LATE_AFTER_S}")
+        )
+        write_once(warehouse.table("untimely_points"), stream, points.where(~is_timely.eqNullSafe(True)), batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(airborne(batch, rules)) as positions:
-            encounters = encounters_among(positions, airports, rules=rules)
-            write_once(warehouse.table("encounters"), stream, by_day(encounters), batch_id)
+        timely = points.where(is_timely)
+        if waiting.exists():
+            timely = timely.unionByName(waiting.read())
+        is_open = F.col("pos_time") >= open_from
+        encounters = encounters_in_points(timely.where(~is_open), airports, rules)
+        write_once(warehouse.table("encounters"), stream, by_day(encounters), batch_id)
+        waiting.replace(timely.where(is_open), {**batch_marks(stream, batch_id), "open from": open_from})
 
-    untimely = points.where(f"{is_timely} IS NOT TRUE")
-    return {
-        **each_batch(stream, settled, write),
-        **into_table("untimely-points", untimely, warehouse.table("untimely_points")),
-    }
+    return each_batch(stream, source.with_closing_signal(source.rows(), "arrived_at"), write)

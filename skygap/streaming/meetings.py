@@ -2,19 +2,19 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from skygap.analysis.pairs import summarize_pairs
 from skygap.functions.ordering import unordered_pair
 from skygap.rules import EPISODE_GAP_S
 from skygap.schemas import TEXT, UNORDERED_PAIR, WHOLE, struct_of
 from skygap.storage.warehouse import Warehouse
-from skygap.streaming.inbox import Inbox
-from skygap.streaming.sinks import Writers, into_table
+from skygap.streaming.sinks import Writers, appending, upserting
+from skygap.streaming.sources import Source
 
 ALERT = struct_of(icao_a=TEXT, icao_b=TEXT, pos_time=WHOLE, alert_no=WHOLE)
 ALERT_PAUSE_S = 120
@@ -23,13 +23,14 @@ ALERT_PAUSE_S = 120
 _CLOCK_LEAD_S = 2**36
 
 
-def _pair_seconds(inbox: Inbox) -> DataFrame:
+def _pair_seconds(source: Source) -> DataFrame:
     """The log, which must come in time order, by unordered pair and with the event time ``clock``."""
     clock = F.timestamp_seconds(F.col("pos_time") + _CLOCK_LEAD_S).alias("clock")
-    return inbox.watermarked(inbox.rows().select(*unordered_pair(), "pos_time", "distance", clock), "clock", delay_s=1)
+    rows = source.rows().select(*unordered_pair(), "pos_time", "distance", clock)
+    return source.watermarked(rows, "clock", delay_s=1)
 
 
-def episodes(inbox: Inbox, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) -> Writers:
+def episodes(source: Source, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) -> Writers:
     """Append each meeting to ``episodes`` once more than ``gap_s`` have passed without a row, and forget it.
 
     Rows are first reduced to one per pair and second, so a session is given at most one row per second.
@@ -37,7 +38,7 @@ def episodes(inbox: Inbox, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) ->
     # Half a second more makes a gap of exactly gap_s continue the session and the next longer one end it.
     session = F.session_window("clock", f"{gap_s * 1000 + 500} milliseconds")
     ended = (
-        _pair_seconds(inbox)
+        _pair_seconds(source)
         .groupBy(*UNORDERED_PAIR, "pos_time", "clock")
         .agg(F.min("distance").alias("distance"))
         .groupBy(*UNORDERED_PAIR, session)
@@ -49,44 +50,49 @@ def episodes(inbox: Inbox, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) ->
         )
         .drop("session_window")
     )
-    return into_table("episodes", ended, warehouse.table("episodes"))
+    return appending(ended, warehouse, "episodes")
 
 
-def alerts(inbox: Inbox, warehouse: Warehouse, pause_s: int = ALERT_PAUSE_S) -> Writers:
+def alerts(source: Source, warehouse: Warehouse, pause_s: int = ALERT_PAUSE_S, shards: int = 2**31) -> Writers:
     """Append an alert to ``alerts`` when two aircraft meet, and then at most one every ``pause_s``.
 
-    The state of a pair is two numbers: the time and the number of its last alert. Repeats are dropped
-    first, so a pair is given at most one row per second.
+    The state of a pair is its last alert. Repeats are dropped first, so a pair is given at most one
+    row per second.
+
+    Args:
+        shards: Pairs are hashed to this many state keys, and the number must not change on a restart.
+            The default leaves nearly every pair alone, which suits small live batches. A backfill whose
+            batches touch most pairs is faster with a few hundred to a key, as each key costs a Python call.
     """
 
-    def raise_alerts(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seconds = np.sort(np.concatenate([chunk["pos_time"].to_numpy() for chunk in chunks]))
-        last_time, count = state.get if state.exists else (int(seconds[0]) - pause_s, 0)
-        times = []
-        while (index := seconds.searchsorted(last_time + pause_s)) < len(seconds):
-            last_time = int(seconds[index])
-            times.append(last_time)
-        if times:
-            state.update((last_time, count + len(times)))
-            numbered = [(*pair, time, number) for number, time in enumerate(times, start=count + 1)]
-            yield pd.DataFrame(numbered, columns=ALERT.names)
-
-    raised = (
-        _pair_seconds(inbox)
+    def raise_alerts(_shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = {(a, b): (time, number) for a, b, time, number in (state.get[0] if state.exists else ())}
+        raised = []
+        for a, b, time in pd.concat(chunks).sort_values("pos_time")[[*UNORDERED_PAIR, "pos_time"]].values.tolist():
+            last_time, count = last.get((a, b), (time - pause_s, 0))
+            if time - last_time >= pause_s:
+                last[a, b] = time, count + 1
+                raised.append((a, b, time, count + 1))
+        if raised:
+            state.update(([(*pair, *alert) for pair, alert in last.items()],))
+            yield pd.DataFrame(raised, columns=ALERT.names)
+
+    new_alerts = (
+        _pair_seconds(source)
         .dropDuplicates([*UNORDERED_PAIR, "clock"])
-        .select(*UNORDERED_PAIR, "pos_time")
-        .groupBy(*UNORDERED_PAIR)
+        .select(*UNORDERED_PAIR, "pos_time", F.pmod(F.xxhash64(*UNORDERED_PAIR), F.lit(shards)).alias("shard"))
+        .groupBy("shard")
         .applyInPandasWithState(
             raise_alerts,
             outputStructType=ALERT,
-            stateStructType="last_time bigint, alerts bigint",
+            stateStructType=struct_of(last_alerts=ArrayType(ALERT)),
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    return into_table("alerts", raised, warehouse.table("alerts"))
+    return appending(new_alerts, warehouse, "alerts")
 
 
-def closest_approaches(inbox: Inbox, warehouse: Warehouse) -> Writers:
+def closest_approaches(source: Source, warehouse: Warehouse) -> Writers:
     """Keep ``pair_summary`` current, upserting the pairs that each batch changes. Rows may come in any order."""
-    return into_table("pair-summary", summarize_pairs(inbox.rows()), warehouse.keyed_table("pair_summary"))
+    return upserting(summarize_pairs(source.rows()), warehouse, "pair_summary")

@@ -15,8 +15,11 @@ from skygap.functions.times import MINUTE_S, delivery_delay_s
 from skygap.rules import LATE_AFTER_S, SETTLED_AFTER_S
 from skygap.sources.snapshots import is_good_file, named_minute
 from skygap.storage.warehouse import Warehouse
-from skygap.streaming.inbox import Inbox
-from skygap.streaming.sinks import Writers, into_table
+from skygap.streaming.sinks import Writers, appending, upserting
+from skygap.streaming.sources import Source
+
+# What is kept of an aircraft's newest record, in the order that decides between records of one time.
+LAST_KNOWN = ("pos_time_ms", "lat", "lon", "alt", "reg", "callsign")
 
 
 def _is_punctual() -> Column:
@@ -24,18 +27,18 @@ def _is_punctual() -> Column:
 
 
 def traffic_windows(
-    inbox: Inbox, warehouse: Warehouse, length: str = "10 minutes", slide: str = "5 minutes"
+    source: Source, warehouse: Warehouse, length: str = "10 minutes", slide: str = "5 minutes"
 ) -> Writers:
     """Append to ``traffic_windows`` the exact number of aircraft per sliding window and one-degree cell.
 
     Records must come in order of arrival; those that are not punctual go to ``late_records``. A finished
     window is written once and forgotten. State is kept per aircraft, so a busy cell is spread over all tasks.
     """
-    records, cell = inbox.rows(), ("cell_lat", "cell_lon")
+    records, cell = source.rows(), ("cell_lat", "cell_lon")
     counts = _is_punctual() & F.col("icao").isNotNull() & on_globe()
     counted = records.where(counts).select("icao", "snapshot_ts", *degree_cell())
     windows = (
-        inbox.watermarked(counted, "snapshot_ts", SETTLED_AFTER_S)
+        source.watermarked(counted, "snapshot_ts", SETTLED_AFTER_S)
         .groupBy(F.window("snapshot_ts", length, slide), *cell, "icao")
         .agg(F.size(F.collect_set(F.unix_micros("snapshot_ts"))).alias("minutes"))
         .groupBy("window", *cell)
@@ -43,36 +46,35 @@ def traffic_windows(
         .selectExpr("window.start AS window_start", *cell, "aircraft", "aircraft_minutes")
     )
     return {
-        **into_table("traffic-windows", windows, warehouse.table("traffic_windows")),
-        **into_table("late-records", records.where(~_is_punctual()), warehouse.table("late_records")),
+        **appending(windows, warehouse, "traffic_windows"),
+        **appending(records.where(~_is_punctual()), warehouse, "late_records"),
     }
 
 
-def latest_aircraft(inbox: Inbox, warehouse: Warehouse) -> Writers:
+def latest_aircraft(source: Source, warehouse: Warehouse) -> Writers:
     """Keep each address's newest whole record in ``latest_aircraft``; a late record cannot move it backwards."""
-    shown = ("pos_time_ms", "lat", "lon", "alt", "reg", "callsign")
     # The bitwise complement reverses the order of the times without overflowing.
-    newest_first = ordered_struct(["~pos_time_ms", *shown], nullable={"alt", "reg", "callsign"})
+    newest_first = ordered_struct(["~pos_time_ms", *LAST_KNOWN], nullable={"alt", "reg", "callsign"})
     latest = (
-        inbox.rows()
+        source.rows()
         .where(F.expr("icao IS NOT NULL AND pos_time_ms IS NOT NULL") & is_finite("lat", "lon"))
         .groupBy("icao")
         .agg(F.min(newest_first).alias("newest"), F.min("pos_time_ms").alias("first_time_ms"))
-        .selectExpr("icao", *(f"newest.{name}" for name in shown), "first_time_ms")
+        .selectExpr("icao", *(f"newest.{name}" for name in LAST_KNOWN), "first_time_ms")
     )
-    return into_table("latest-aircraft", latest, warehouse.keyed_table("latest_aircraft"))
+    return upserting(latest, warehouse, "latest_aircraft")
 
 
-def feed_outages(inbox: Inbox, warehouse: Warehouse) -> Writers:
+def feed_outages(source: Source, warehouse: Warehouse) -> Writers:
     """Append to ``feed_outages`` each run of minutes for which a feed sent no good file in time.
 
     Files must come in order of arrival. An outage is written when no punctual file can shorten it any
     more. The state of a feed is its last settled minute and the few covered ones after it.
     """
-    files = inbox.rows().withColumn("snapshot_ts", named_minute())
+    files = source.rows().withColumn("snapshot_ts", named_minute())
     covering = files.where(_is_punctual() & is_good_file()).select("feed_id", "snapshot_ts")
     outages = (
-        inbox.watermarked(covering, "snapshot_ts", SETTLED_AFTER_S)
+        source.watermarked(covering, "snapshot_ts", SETTLED_AFTER_S)
         .dropDuplicates()
         .withColumn("minute", F.unix_seconds("snapshot_ts"))
         .groupBy("feed_id")
@@ -90,7 +92,7 @@ def feed_outages(inbox: Inbox, warehouse: Warehouse) -> Writers:
             f"(next_covered - first_lost) DIV {MINUTE_S} AS minutes_lost",
         )
     )
-    return into_table("feed-outages", outages, warehouse.table("feed_outages"))
+    return appending(outages, warehouse, "feed_outages")
 
 
 def _settle_minutes(feed: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -11,23 +11,35 @@ from skygap.session import overridden
 from skygap.sources.tables import scan_bytes
 from skygap.storage.folders import SharedPath, work_folder
 from skygap.storage.warehouse import Warehouse
-from skygap.streaming.inbox import Inbox
 from skygap.streaming.sinks import Writers
+from skygap.streaming.sources import Inbox, Source
 
-Job = Callable[[Inbox, Warehouse], Writers]
+Job = Callable[[Source, Warehouse], Writers]
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# Keeps state on the executors' disks instead of in their heaps.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
+# On a local disk Spark's default starts several processes for each file that it renames.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 
 MIN_REPLAY_BATCHES = 3
 _REPLAY_BATCH_BYTES = 32 * 1024**3
-_STATE_PARTITION_BYTES = 1024**2
+# Bytes of a replayed table per state partition, and the most for which the state stays on the heap.
+_STATE_PARTITION_BYTES = 512 * 1024
+_HEAP_STATE_BYTES = 256 * 1024**2
 
 
 def start(writers: Writers, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Start a job's streams from their saved progress, to run ``every`` interval or else until nothing is left."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return [
-        writer.option("checkpointLocation", warehouse.stream_path(name)).trigger(**trigger).start()
-        for name, writer in writers.items()
-    ]
+    on_local_disk = SharedPath(warehouse.spark, warehouse.root).is_on_local_disk()
+    with overridden(warehouse.spark, _PLAIN_RENAMES if on_local_disk else {}):
+        return [
+            writer.option("checkpointLocation", warehouse.stream_path(name)).trigger(**trigger).start()
+            for name, writer in writers.items()
+        ]
 
 
 def catch_up(writers: Writers, warehouse: Warehouse) -> None:
@@ -68,12 +80,9 @@ def replay(
             inbox.deliver(rows.limit(0))
         if is_last:
             inbox.close()
-        settings = {
-            "spark.sql.shuffle.partitions": str(_state_partitions(spark, size)),
-            # Until the end, whatever the watermark has closed can wait for the next delivery's batch.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
-        }
-        with overridden(spark, settings):
+        # Until the end, whatever the watermark has closed can wait for the next delivery's batch.
+        flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower()}
+        with overridden(spark, _state_settings(spark, size) | flushing):
             catch_up(writers, warehouse)
 
 
@@ -83,9 +92,20 @@ def _delivery_number(rows: DataFrame, order_by: str | None, batches: int) -> Col
         return F.pmod(F.xxhash64("*"), F.lit(batches))
     order = F.expr(order_by)
     cuts = rows.agg(F.percentile_approx(order, [number / batches for number in range(1, batches + 1)])).first()[0]
-    return F.size(F.filter(F.array(*map(F.lit, (cuts or [])[:-1])), lambda cut: cut < order))
+    return _cuts_below(order, (cuts or [])[:-1])
+
+
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    """How many of the rising cuts lie below the value, by bisection."""
+    if not cuts:
+        return F.lit(0)
+    middle = len(cuts) // 2
+    above = _cuts_below(value, cuts[middle + 1 :]) + (middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle]))
 
 
-def _state_partitions(spark: SparkSession, table_bytes: int) -> int:
+def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, str]:
     """Spark cannot coalesce state partitions, and each costs files in every batch, so a small table gets few."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), table_bytes // _STATE_PARTITION_BYTES + 1)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), table_bytes // _STATE_PARTITION_BYTES + 1)
+    store = STATE_ON_DISK if table_bytes > _HEAP_STATE_BYTES else {}
+    return {"spark.sql.shuffle.partitions": str(partitions), **store}

@@ -1,7 +1,8 @@
-"""Write micro-batches to tables exactly once.
+"""Write streams to the warehouse exactly once.
 
-After a restart Spark may hand over its last batch again. A table is therefore marked, in the same
-step that publishes a batch's rows, with the number of that batch, and ignores numbers that it has.
+Plain appends go through Spark's file sink, which sees to that itself. Other writes happen per
+micro-batch, and after a restart Spark may hand over its last batch again. A table is therefore marked,
+in the same step that publishes a batch's rows, with the number of that batch, and ignores numbers that it has.
 """
 
 from collections.abc import Callable
@@ -9,30 +10,52 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skygap.storage.table import KeyedTable, Table
+from skygap.storage.table import KeyedTable, Marks, Table
+from skygap.storage.warehouse import Warehouse
 
 # A job's writers by stream name. The name identifies a stream's saved progress and its marks.
 Writers = dict[str, DataStreamWriter]
 
 
+def appending(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
+    """A stream that appends final rows to one of the warehouse's stream outputs."""
+    return {table: rows.writeStream.format("parquet").option("path", warehouse.table_path(table))}
+
+
+def upserting(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
+    """A stream that upserts the rows which each batch changes into one of the warehouse's keyed tables."""
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_once(warehouse.keyed_table(table), table, changed, batch_id)
+
+    return each_batch(table, rows, write, "update")
+
+
+def each_batch(stream: str, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> Writers:
+    """A named stream that hands each micro-batch, with its number, to ``write``."""
+    return {stream: rows.writeStream.outputMode(mode).foreachBatch(write)}
+
+
+def has_batch(table: Table | KeyedTable, stream: str, batch_id: int) -> bool:
+    """Whether a stream has already written a batch to a table."""
+    return batch_id <= table.marks().get(_mark(stream), -1)
+
+
+def batch_marks(stream: str, batch_id: int) -> Marks:
+    """What to publish with a batch's rows, so that ``has_batch`` knows of them."""
+    return {_mark(stream): batch_id}
+
+
 def write_once(table: Table | KeyedTable, stream: str, rows: DataFrame, batch_id: int) -> None:
     """Append the rows of a batch to a table, or upsert them into a keyed one, unless that was done before."""
-    mark = f"stream {stream}"
-    if batch_id <= table.marks().get(mark, -1):
+    if has_batch(table, stream, batch_id):
         # The batch must still be computed, as that is when its state is saved.
         rows.write.format("noop").mode("append").save()
     elif isinstance(table, KeyedTable):
-        table.upsert(rows, {mark: batch_id})
+        table.upsert(rows, batch_marks(stream, batch_id))
     else:
-        table.append(rows, {mark: batch_id})
-
-
-def each_batch(stream: str, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> Writers:
-    """A named stream that hands each micro-batch, with its number, to ``write``."""
-    return {stream: rows.writeStream.outputMode(mode).foreachBatch(write)}
+        table.append(rows, batch_marks(stream, batch_id))
 
 
-def into_table(stream: str, rows: DataFrame, table: Table | KeyedTable) -> Writers:
-    """A named stream that appends final rows to a table, or upserts changed rows into a keyed one."""
-    mode = "update" if isinstance(table, KeyedTable) else "append"
-    return each_batch(stream, rows, lambda batch, batch_id: write_once(table, stream, batch, batch_id), mode)
+def _mark(stream: str) -> str:
+    return f"stream {stream}"

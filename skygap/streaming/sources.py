@@ -1,18 +1,55 @@
-"""A folder into which rows are delivered, and from which they are read as a stream."""
+"""Where streams come from: a folder of raw minute files, or an inbox into which rows are delivered."""
 
 import uuid
+from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skygap.sources.snapshots import follow_minute_files
 from skygap.storage.folders import SharedPath
 
 # The event time of the closing signal, in epoch seconds; it lies after any real one.
 _END_OF_TIME_S = 2**42
 
 
-class Inbox:
+def _end_of_time() -> Column:
+    return F.timestamp_seconds(F.lit(_END_OF_TIME_S))
+
+
+class Source(ABC):
+    """A stream of rows that may be able to tell when it has ended."""
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The rows as a stream."""
+
+    def with_closing_signal(self, events: DataFrame, event_time: str) -> DataFrame:
+        """The events and, once the source has ended, an empty one whose ``event_time`` lies after all others."""
+        return events
+
+    def watermarked(self, events: DataFrame, event_time: str, delay_s: int) -> DataFrame:
+        """Give events from this source a watermark that passes all of them once the source has ended.
+
+        A watermark moves only when later data comes, so the last windows of a stream would otherwise
+        stay open for ever. The closing signal moves it and is dropped right after.
+        """
+        signalled = self.with_closing_signal(events, event_time)
+        return signalled.withWatermark(event_time, f"{delay_s} seconds").where(F.col(event_time) < _end_of_time())
+
+
+class MinuteFileFolder(Source):
+    """The raw files that one feed puts into its day folders. It never ends."""
+
+    def __init__(self, spark: SparkSession, folder: str, feed_id: int = 0) -> None:
+        self._deliveries = follow_minute_files(spark, folder, feed_id)
+
+    def rows(self) -> DataFrame:
+        return self._deliveries
+
+
+class Inbox(Source):
     """Parquet files under ``rows/``, and under ``closed/`` the signal that no more will come."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -35,24 +72,15 @@ class Inbox:
 
     def close(self) -> None:
         """Signal the end of the stream, upon which the jobs write out whatever they still hold open."""
-        (self._closed / f"{uuid.uuid4().hex}.txt").write_text("closed\n")
+        draft = self._root / f"staged-{uuid.uuid4().hex}"
+        draft.write_text("closed\n")
+        draft.rename(self._closed / f"{uuid.uuid4().hex}.txt")
 
     def rows(self) -> DataFrame:
-        """The delivered rows as a stream."""
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(str(self._rows))
 
-    def watermarked(self, events: DataFrame, event_time: str, delay_s: int) -> DataFrame:
-        """Give events from this inbox a watermark that passes all of them once the inbox is closed.
-
-        A watermark moves only when later data comes, so the last windows of a stream would otherwise
-        stay open for ever. The closing signal moves it and is dropped right after.
-        """
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
+    def with_closing_signal(self, events: DataFrame, event_time: str) -> DataFrame:
         # Columns without nulls must stay so, or the closing batch would not fit the saved state.
         fillers = [F.lit(0).cast(column.dataType).alias(column.name) for column in events.schema if not column.nullable]
-        signal = self.spark.readStream.text(str(self._closed)).select(end_of_time.alias(event_time), *fillers)
-        return (
-            events.unionByName(signal, allowMissingColumns=True)
-            .withWatermark(event_time, f"{delay_s} seconds")
-            .where(F.col(event_time) < end_of_time)
-        )
+        signal = self.spark.readStream.text(str(self._closed)).select(_end_of_time().alias(event_time), *fillers)
+        return events.unionByName(signal, allowMissingColumns=True)
