@@ -103,7 +103,8 @@ def _deliveries(random: Random) -> list[dict]:
     for number in range(120):
         minute, arrival = _minute_and_arrival(random)
         records = [_record(random, minute, [None, 0.0], [None, 0.0, 90.0]) for _ in range(random.randrange(40))]
-        rows.append(delivery(_FIRST_ID + number, minute, records, feed_id=900 + number % 7, arrived_at=instant(arrival)))
+        sent = {"feed_id": 900 + number % 7, "arrived_at": instant(arrival)}
+        rows.append(delivery(_FIRST_ID + number, minute, records, **sent))
     bodies = [
         None,
         "",
@@ -150,20 +151,23 @@ def _encounters(random: Random) -> list[dict]:
 
 
 def _airports() -> list[dict]:
-    places = [(0.1, 0.1, 0), (0.1, 0.1, 0), (0.1, 0.1, 999), (72.0, 3.0, None), (-12.0, -179.95, 17_000), (math.nan, 0, 0)]
+    places = [(0.1, 0.1, 0), (0.1, 0.1, 0), (0.1, 0.1, 999)]
+    places += [(72.0, 3.0, None), (-12.0, -179.95, 17_000), (math.nan, 0, 0)]
     return [airport(_FIRST_ID + number, *place) for number, place in enumerate(places)]
 
 
 def _airport_lines() -> list[dict]:
     valid = {"code": f"X{_FIRST_ID}", "name": "Test Field", "lat": 90, "lon": -180.0, "elevation": 5}
-    changes = [{}, {"code": 7}, {"code": ""}, {"lat": "12"}, {"lat": 90.1}, {"lon": None}, {"elevation": 1.5, "code": "x"}]
+    changes = [{}, {"code": 7}, {"code": ""}, {"lat": "12"}, {"lat": 90.1}, {"lon": None}]
+    changes += [{"elevation": 1.5, "code": "x"}]
     texts = [json.dumps(valid | change) for change in changes]
     texts += ["null", f"[{texts[0]}]", f"{texts[0]} and more", texts[0].replace("code", "Code")]
     return [{"line_no": _FIRST_ID + number, "line_text": text} for number, text in enumerate(texts)]
 
 
 def _requests(random: Random) -> list[dict]:
-    days = ["all", "all", "2020-01-01", "2020-1-1", "2019-12-31", "1969-12-31", "2019-02-29", "2020-01-01 ", "All", None]
+    days = ["all", "all", "2020-01-01", "2020-1-1", "2019-12-31", "1969-12-31"]
+    days += ["2019-02-29", "2020-01-01 ", "All", None]
     rows = []
     for number in range(600):
         lat, lon = random.choice(_PLACES)

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tests.comparison import rows_of
 # 2017-01-01 00:00:00 UTC.
 NEW_YEAR = 1_483_228_800
 DAY = 86_400
+FIXES = "icao string, pos_time bigint, lat double, lon double, alt bigint"
 
 
 def instant(epoch_seconds: float) -> datetime:
@@ -83,6 +85,13 @@ def delivery(file_id: int, minute: int, content: Iterable[dict] | str | None, **
     }
 
 
+def write_raw_file(folder: Path, minute: int, content: Iterable[dict] | str) -> None:
+    """Put the file of a minute, with records or a given body, into its day folder."""
+    path = folder / path_of(minute)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content if isinstance(content, str) else body_of(content), encoding="utf-8")
+
+
 def encounter(icao: str, icao2: str, pos_time: int = NEW_YEAR, distance: float = 0.5, **others: object) -> dict:
     """A log row with all columns that are never null."""
     return {
