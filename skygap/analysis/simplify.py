@@ -12,8 +12,9 @@ from skygap.functions.times import DAY_S
 from skygap.rules import LEG_GAP_S
 from skygap.schemas import FIX, POSITION_KEY
 
-# How many lines one step of the search tests; it bounds the memory of a task.
-_LINES_PER_STEP = 200_000
+# How many fixes a task gathers, more than any leg has, and how many lines one step of the search tests.
+_FIXES_AT_ONCE = DAY_S
+_LINES_PER_STEP = 30_000
 
 
 def thin_tracks(
@@ -25,11 +26,11 @@ def thin_tracks(
     the address. The first and last fix of every leg are kept, and so are those next to midnight.
     """
     # Stay a hair inside the limits, so that any way of evaluating the lines keeps to them.
-    tolerances = np.array([tolerance_deg, tolerance_deg, tolerance_ft]) * (1 - 1e-9)
+    tolerances = np.array([[tolerance_deg], [tolerance_deg], [tolerance_ft]]) * (1 - 1e-9)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for legs, ends_leg in _whole_legs(batches, gap_s):
-            values = np.column_stack([legs[name].to_numpy() for name in ("lat", "lon", "alt")]) / tolerances
+            values = np.stack([legs[name].to_numpy() for name in ("lat", "lon", "alt")]) / tolerances
             yield legs.take(fewest_points(legs["pos_time"].to_numpy(), values, ends_leg))
 
     tracks = fixes.select(*FIX).repartition("icao", floor_div("pos_time", DAY_S))
@@ -38,25 +39,31 @@ def thin_tracks(
 
 def _whole_legs(batches: Iterator[pa.RecordBatch], gap_s: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup sorted fixes so that no leg is split between batches, and tell which fixes end a leg."""
-    unfinished = None
+    held = []
     for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        address, times = rows["icao"], rows["pos_time"].to_numpy()
-        ends_leg = pc.not_equal(address[:-1], address[1:]).to_numpy(zero_copy_only=False)
-        ends_leg |= (np.diff(times // DAY_S) != 0) | (np.diff(times) > gap_s)
-        finished = np.flatnonzero(ends_leg)[-1] + 1 if ends_leg.any() else 0
-        if finished:
+        held.append(batch)
+        if sum(map(len, held)) > _FIXES_AT_ONCE:
+            rows = pa.concat_batches(held)
+            ends_leg = _ends_leg(rows, gap_s)
+            finished = np.flatnonzero(ends_leg)[-2] + 1
             yield rows[:finished], ends_leg[:finished]
-        unfinished = rows[finished:]
-    if unfinished is not None:
-        yield unfinished, np.arange(len(unfinished)) == len(unfinished) - 1
+            held = [rows[finished:]]
+    if held:
+        rows = pa.concat_batches(held)
+        yield rows, _ends_leg(rows, gap_s)
+
+
+def _ends_leg(rows: pa.RecordBatch, gap_s: int) -> np.ndarray:
+    address, times = rows["icao"], rows["pos_time"].to_numpy()
+    changes_address = pc.not_equal(address[:-1], address[1:]).to_numpy(zero_copy_only=False)
+    return np.append(changes_address | (np.diff(times // DAY_S) != 0) | (np.diff(times) > gap_s), True)
 
 
 def fewest_points(times: np.ndarray, values: np.ndarray, ends_leg: np.ndarray) -> np.ndarray:
     """The indices of a shortest chain of lines through each leg that misses no value by more than 1.
 
-    This is a breadth-first search over the admissible lines (Imai and Iri). It runs between each two
-    points that every chain must have, for all such sections at once.
+    ``values`` has a row per dimension. This is a breadth-first search over the admissible lines (Imai
+    and Iri). It runs between each two points that every chain must have, for all such sections at once.
     """
     is_fixed = ends_leg | np.append(True, ends_leg[:-1]) | _is_corner(times, values)
     fixed = np.flatnonzero(is_fixed)
@@ -84,8 +91,8 @@ def _is_corner(times: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Points more than 2 off the line between their neighbours; no line passes within 1 of all three."""
     is_corner = np.zeros(len(times), dtype=bool)
     share = (times[1:-1] - times[:-2]) / np.maximum(times[2:] - times[:-2], 1)
-    on_line = values[:-2] + (values[2:] - values[:-2]) * share[:, None]
-    is_corner[1:-1] = (np.abs(values[1:-1] - on_line) > 2).any(axis=1)
+    on_line = values[:, :-2] + (values[:, 2:] - values[:, :-2]) * share
+    is_corner[1:-1] = (np.abs(values[:, 1:-1] - on_line) > 2).any(axis=0)
     return is_corner
 
 
@@ -97,21 +104,20 @@ def _admissible_lines(
     Each point passed narrows the range of slopes that a longer line may have, and a start is given
     up when no slope is left or its ``goal`` is reached.
     """
-    lowest = np.full((len(starts), 1, values.shape[1]), -np.inf)
+    lowest = np.full((len(values), len(starts), 1), -np.inf)
     highest = -lowest
     passed = 0
     while len(starts):
-        stride = max(1, min(passed + 4, _LINES_PER_STEP // len(starts)))
+        stride = max(1, min(passed + 8, _LINES_PER_STEP // len(starts)))
         start, last = starts[:, None], goal[starts, None]
         ends = np.minimum(start + passed + np.arange(1, stride + 1), last)
-        seconds = (times[ends] - times[start])[..., None]
-        rise = values[ends] - values[start]
-        lowest = np.maximum(lowest, np.maximum.accumulate((rise - 1) / seconds, axis=1))
-        highest = np.minimum(highest, np.minimum.accumulate((rise + 1) / seconds, axis=1))
-        slope = rise / seconds
-        rows, steps = np.nonzero(((lowest <= slope) & (slope <= highest)).all(axis=2))
+        leeway = 1 / (times[ends] - times[start])
+        slope = (values.take(ends, axis=1) - values.take(start, axis=1)) * leeway
+        lowest = np.maximum(lowest, np.maximum.accumulate(slope - leeway, axis=2))
+        highest = np.minimum(highest, np.minimum.accumulate(slope + leeway, axis=2))
+        rows, steps = np.nonzero(((lowest <= slope) & (slope <= highest)).all(axis=0))
         yield starts[rows], ends[rows, steps]
 
-        goes_on = (lowest[:, -1] <= highest[:, -1]).all(axis=1) & (ends[:, -1] < last[:, 0])
-        starts, lowest, highest = starts[goes_on], lowest[goes_on, -1:], highest[goes_on, -1:]
+        goes_on = (lowest[..., -1] <= highest[..., -1]).all(axis=0) & (ends[:, -1] < last[:, 0])
+        starts, lowest, highest = starts[goes_on], lowest[:, goes_on, -1:], highest[:, goes_on, -1:]
         passed += stride

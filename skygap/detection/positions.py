@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.functions.geo import on_globe
+from skygap.operators.columns import computed_once
 from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import FIX, POSITION, POSITION_KEY
@@ -66,21 +67,17 @@ def trail_points(records: DataFrame, keep: Sequence[str] = (), whole_only: bool
     incomplete last point borrows what it lacks from the point before it, or takes 0 if it is the
     only one; ``whole_only`` leaves such points out instead.
     """
-    # The trail is completed once per record. That keeps the code that runs once per point small enough for
-    # the JVM to compile, even after Spark has copied these expressions into the filters that it pushes down.
+    # Completing the trail once per record keeps the code that runs once per point small.
     trail = "trail" if whole_only else _COMPLETED_TRAIL
-    measurements = {
-        "lat": _measurement("lat"),
-        "lon": _measurement("lon"),
-        "pos_time": _measurement("millis", whole_units_of=1000),
-        "alt": _measurement("feet", whole_units_of=1),
-    }
-    return (
+    points = (
         records.where(IS_COMPLETE_RECORD)
         .selectExpr(*keep, *_DESCRIPTION, "size(trail) AS numbers", f"{trail} AS trail")
         .selectExpr("*", f"posexplode(array_repeat(true, int(size(trail) DIV {POINT_SIZE}))) AS (point_no, _)")
         .selectExpr("*", *(f"{trail_number(name)} AS {name}" for name in POINT_NUMBERS))
-        .selectExpr(*keep, "point_no", *(f"{measurements.get(name, name)} AS {name}" for name in POSITION.names))
+    )
+    place = {"lat": _measurement("lat"), "lon": _measurement("lon"), "alt": _measurement("feet", whole_units_of=1)}
+    return computed_once(points, pos_time=_measurement("millis", whole_units_of=1000)).selectExpr(
+        *keep, "point_no", *(f"{place[name]} AS {name}" if name in place else name for name in POSITION.names)
     )
 
 

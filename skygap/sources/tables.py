@@ -8,26 +8,24 @@ from pyspark.sql.types import StructType
 from skygap import schemas
 
 _MIN_TASK_BYTES = 1024**2
-_MAX_TASK_BYTES = 128 * 1024**2
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def scan_bytes(scan: DataFrame) -> int:
-    """The size of the files that a scan reads."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    """About how much of its files a scan reads; 0 if it reads none."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()) if scan.inputFiles() else 0
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if its files are too few to occupy them.
+    """Deal a scan's rows out to all cores if its files would leave half of them idle.
 
     Unpacking trails and parsing JSON cost far more than reading, and a Parquet row group is read by
-    one task. An input with enough files or bytes for every core is left alone and costs no shuffle.
+    one task. An input with enough files or bytes is left alone and costs no shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(scan)
-    tasks = min(cores, size // _MIN_TASK_BYTES + 1)
-    if size > cores * _MAX_TASK_BYTES or len(scan.inputFiles()) >= tasks:
-        return scan
-    return scan.repartition(tasks)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES + 1)
+    row_groups = max(len(scan.inputFiles()), size // _ROW_GROUP_BYTES, 1)
+    return scan.repartition(tasks) if 2 * row_groups <= tasks else scan
 
 
 @dataclass(frozen=True)
