@@ -1,4 +1,4 @@
-"""Audit what the feeds deliver: missing minutes, drifting fields and faulty trails."""
+"""Audit what the feeds deliver: missing minutes, late files, drifting fields and faulty trails."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skygap.detection.positions import POINT_NUMBERS, POINT_SIZE, is_reading, trail_number
 from skygap.functions.json_text import json_kind, parse_json
 from skygap.functions.numbers import floor_div
-from skygap.functions.times import DAY_S, HOUR_S, MINUTE_S, midnight
+from skygap.functions.times import DAY_S, HOUR_S, MINUTE_S, delivery_delay_s, midnight, utc_day
+from skygap.rules import LATE_AFTER_S
 from skygap.sources.snapshots import OK, is_readable, judge_files, minute_path, named_day, record_texts
 from skygap.storage.folders import checkpoint
 
@@ -43,6 +44,26 @@ def minute_coverage(files: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(files: DataFrame) -> DataFrame:
+    """Per feed and UTC day, how many validly named files were broken or late, and how many minutes no repeat mended."""
+    minutes = (
+        judge_files(files.where(named_day().isNotNull()))
+        .groupBy("feed_id", "snapshot_ts")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") != OK).alias("broken_files"),
+            F.count_if(delivery_delay_s() > LATE_AFTER_S).alias("late_files"),
+            F.max(delivery_delay_s()).alias("delay_s"),
+        )
+    )
+    return minutes.groupBy("feed_id", utc_day("unix_seconds(snapshot_ts)")).agg(
+        *(F.sum(name).alias(name) for name in ("files", "broken_files", "late_files")),
+        F.count("*").alias("minutes_sent"),
+        F.count_if(F.col("broken_files") == F.col("files")).alias("minutes_lost"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+
+
 def field_profile(files: DataFrame) -> DataFrame:
     """For each field of the good files' records: how often it has which JSON kind, and how many files lack it."""
     names = "map_keys(fields)"

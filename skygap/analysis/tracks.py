@@ -9,8 +9,8 @@ from skygap.functions.numbers import floor_div
 from skygap.functions.ordering import unordered_pair
 from skygap.operators.lookup import lookup_join
 from skygap.operators.timeline import as_of_join, sessions, steps_where, with_recent
-from skygap.rules import LEG_GAP_S
-from skygap.schemas import ENCOUNTER_KEY, UNORDERED_PAIR
+from skygap.rules import LEG_GAP_S, SHARED_ADDRESS
+from skygap.schemas import ENCOUNTER_KEY, PAIR, UNORDERED_PAIR
 
 # The seconds of a slot fit the bits of a bigint.
 _SLOT_S = 60
@@ -32,6 +32,25 @@ def find_jumps(fixes: DataFrame, max_km_per_s: float = 1.0, max_ft_per_s: int =
     )
 
 
+def find_doubtful(encounters: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The encounters that are probably artefacts of the feed, with a flag for each reason.
+
+    An aircraft has the ``shared_address``, both have the ``same_registration`` and so are one aircraft
+    under two addresses, or a position comes ``after_jump`` from where its address was before.
+    """
+    jumps = find_jumps(fixes)
+    for side in PAIR:
+        jumped = jumps.selectExpr(f"icao AS {side}", "pos_time", f"true AS {side}_jumped")
+        encounters = encounters.join(jumped, [side, "pos_time"], "left")
+    return encounters.selectExpr(
+        *ENCOUNTER_KEY,
+        "distance",
+        f"'{SHARED_ADDRESS}' IN (icao, icao2) AS shared_address",
+        "reg = reg2 AND reg != '' AS same_registration",
+        "coalesce(icao_jumped, icao2_jumped, false) AS after_jump",
+    ).where("shared_address OR same_registration OR after_jump")
+
+
 def find_legs(fixes: DataFrame, encounters: DataFrame, gap_s: int = LEG_GAP_S) -> DataFrame:
     """Cut each address's positions into flights, with their length and their seconds in encounters."""
     # A fix in an encounter comes twice, which adds nothing to the path.

@@ -20,7 +20,7 @@ from skygap.session import build_session, overridden
 from skygap.sources.airports import read_airport_file, read_airport_lines
 from skygap.sources.database import Database
 from skygap.sources.snapshots import delivered_for, file_records, open_files, read_minute_files
-from skygap.storage.warehouse import TABLE_NAMES, Warehouse
+from skygap.storage.warehouse import PARTITIONS, TABLE_NAMES, Warehouse
 from skygap.streaming import detection, meetings, monitors, runner
 from skygap.streaming.sources import Inbox, MinuteFileFolder, Source
 
@@ -191,10 +191,16 @@ def _table(run: Run) -> None:
     run.emit(run.warehouse().read(run.args.name))
 
 
-def _unused_folders(run: Run) -> None:
-    """List the folders of replaced or failed writes, which may be deleted while no job runs."""
-    for folder in run.warehouse().unused_folders():
-        print(folder)
+def _repack(run: Run) -> None:
+    """Rewrite a table that many appends have left in small files."""
+    table = run.warehouse().table(run.args.name)
+    table.replace(table.read())
+
+
+def _unused_paths(run: Run) -> None:
+    """List what replaced or failed writes have left behind; it may be deleted while no job runs."""
+    for path in run.warehouse().unused_paths():
+        print(path)
 
 
 def _plan(run: Run) -> None:
@@ -280,7 +286,8 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--snapshots", help="folder that receives raw minute files in day folders")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command(_table, warehouse, output).add_argument("name", choices=TABLE_NAMES)
-    command(_unused_folders, warehouse)
+    command(_repack, warehouse).add_argument("name", choices=PARTITIONS)
+    command(_unused_paths, warehouse)
     plan = command(_plan, output)
     plan.add_argument("name", choices=PLANS, metavar="name", help=", ".join(PLANS))
     plan.add_argument("data_dir")

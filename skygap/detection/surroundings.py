@@ -14,7 +14,7 @@ from skygap.operators.grid import SLACK, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import FIX
-from skygap.storage.folders import checkpoint
+from skygap.storage.folders import measured
 
 # Scale of the flat map on which courses are projected.
 PLANE_KM_PER_DEGREE = 111.2
@@ -79,7 +79,7 @@ def nearest_neighbours(fixes: DataFrame, radii_m: Sequence[int] = (NEIGHBOUR_RAD
     days = fixes.groupBy("icao", utc_day()).agg(F.count("*").alias("positions"))
     searching = fixes
     for radius_m in radii_m[:-1]:
-        settled = checkpoint(_nearest_within(searching, fixes, radius_m))
+        settled = measured(_nearest_within(searching, fixes, radius_m), "neighbours")
         searching = lookup_join(searching.select("*", utc_day()), settled, _AIRCRAFT_DAY, "left_anti").drop("utc_day")
         days = days.unionByName(settled, allowMissingColumns=True)
     return (

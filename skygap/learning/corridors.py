@@ -1,10 +1,11 @@
 """Learn the corridors that many aircraft follow, and count the encounters that happen in each.
 
-A *flow* is a map cell, a direction and a phase of flight. Flows that enough different aircraft used
-are linked to the busy flows that lie next along their direction, and each connected set is a corridor.
+A *flow* is a map cell, a direction and a phase of flight. It is *busy* if several aircraft used it, not
+all at one time, and far more than used the other flows nearby. Busy flows are linked to those that lie
+next along their direction, and each connected set is a corridor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygap.analysis.pairs import with_nearest_airport
@@ -12,6 +13,7 @@ from skygap.detection.encounters import involved_fixes
 from skygap.learning.motion import steps
 from skygap.operators.components import sized_components
 from skygap.operators.lookup import lookup_join
+from skygap.rules import LEG_GAP_S
 from skygap.schemas import POSITION_KEY
 from skygap.storage.folders import checkpoint
 
@@ -20,6 +22,9 @@ CELLS_PER_DEGREE = 16
 TERMINAL_ALT_FT = 10_000
 STEADY_FT_PER_S = 3
 PHASES = ("approach", "departure", "low_route", "high_route")
+# A busy flow has this many times the aircraft that the mean flow around it has, chance included.
+CONTRAST = 3
+_SQUARE_CELLS = 4
 
 # The neighbouring cell, as steps north and east, in each of the eight directions clockwise from north.
 _AHEAD = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
@@ -37,7 +42,7 @@ def find_corridors(fixes: DataFrame, encounters: DataFrame, airports: DataFrame,
     """
     involved = involved_fixes(encounters).selectExpr(*POSITION_KEY, "true AS involved")
     usage = checkpoint(_usage(steps(fixes).join(involved, list(POSITION_KEY), "left")))
-    busy = checkpoint(usage.groupBy("node", *_FLOW).count().where(F.col("count") >= min_aircraft))
+    busy = checkpoint(_busy_flows(usage, min_aircraft))
     corridors = (
         lookup_join(usage, sized_components(_links(busy)), ["node"])
         .groupBy(F.col("least_node").alias("corridor_id"), F.get(F.lit(list(PHASES)), "phase").alias("kind"))
@@ -84,6 +89,7 @@ def _usage(moves: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("positions"),
             F.count_if("involved").alias("involved"),
+            F.min("pos_time").alias("entered"),
             F.sum("lat").alias("lat_sum"),
             *(F.expr(f"sum(sin(radians({angle}))) AS {angle}_sin") for angle in ("lon", "course")),
             *(F.expr(f"sum(cos(radians({angle}))) AS {angle}_cos") for angle in ("lon", "course")),
@@ -93,6 +99,18 @@ def _usage(moves: DataFrame) -> DataFrame:
     )
 
 
+def _busy_flows(usage: DataFrame, min_aircraft: int) -> DataFrame:
+    """The flows that stand out. With a fixed threshold alone, enough days of traffic would make all airspace busy."""
+    square = Window.partitionBy("phase", *(F.floor(F.col(axis) / _SQUARE_CELLS) for axis in ("cell_y", "cell_x")))
+    return (
+        usage.groupBy("node", *_FLOW)
+        .agg(F.count("*").alias("aircraft"), F.expr("double(max(entered)) - min(entered) AS used_over_s"))
+        .withColumn("background", F.sum("aircraft").over(square) / (_SQUARE_CELLS**2 * _SECTORS))
+        .where(f"aircraft >= {min_aircraft} AND used_over_s > {LEG_GAP_S}")
+        .where(f"aircraft >= {CONTRAST} * (background + sqrt(background))")
+    )
+
+
 def _links(busy: DataFrame) -> DataFrame:
     """Edges from each busy flow to itself and to the busy flows that continue it.
 

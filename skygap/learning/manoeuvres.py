@@ -7,9 +7,9 @@ from skygap.analysis.tracks import around_encounters
 from skygap.learning.motion import steps
 from skygap.operators.lookup import lookup_join
 from skygap.operators.timeline import sessions
-from skygap.rules import LEG_GAP_S
+from skygap.rules import LEG_GAP_S, SHARED_ADDRESS
 from skygap.schemas import UNORDERED_PAIR
-from skygap.storage.folders import checkpoint
+from skygap.storage.folders import checkpoint, measured
 
 AREA_DEG = 5
 # The norm is the rate that this share of the aircraft never exceeds.
@@ -25,8 +25,11 @@ _GROUP = ["ac_type", "area_lat", "area_lon"]
 
 
 def motion_rates(fixes: DataFrame) -> DataFrame:
-    """Per step of fixes that carry ``ac_type``: its area and the size of its ``turn`` and ``climb`` rates."""
-    return steps(fixes).selectExpr(
+    """Per step of fixes that carry ``ac_type``: its area and the size of its ``turn`` and ``climb`` rates.
+
+    The shared address is left out, as a step from one of its aircraft to another would look like a sharp turn.
+    """
+    return steps(fixes.where(F.col("icao") != SHARED_ADDRESS)).selectExpr(
         "icao",
         "pos_time",
         "coalesce(ac_type, '') AS ac_type",
@@ -69,7 +72,7 @@ def score_encounters(fixes: DataFrame, encounters: DataFrame, margin_s: int = 60
         ``climb``, ``turn_and_climb`` or ``none``. A descent counts as a climb.
     """
     rates = checkpoint(motion_rates(fixes))
-    norms = checkpoint(learn_norms(rates))
+    norms = measured(learn_norms(rates), "motion-norms")
     scored = lookup_join(around_encounters(rates, encounters, margin_s), norms, _GROUP).selectExpr(
         *UNORDERED_PAIR,
         "icao",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skygap.functions.numbers import total
 from skygap.operators.lookup import lookup_join
-from skygap.storage.folders import checkpoint
+from skygap.storage.folders import measured
 
 TASK_EDGES = 500_000
 
@@ -34,9 +34,10 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = (), task_edges
     """
     passes = []
     while True:
-        leaders = checkpoint(_leaders(edges, scope, seed=len(passes)))
+        # A checkpoint would keep Spark's size estimate, which the joins of every pass raise to the third power.
+        leaders = measured(_leaders(edges, scope, seed=len(passes)), "leaders")
         passes.append(leaders)
-        edges = checkpoint(_contracted(edges, leaders, scope))
+        edges = measured(_contracted(edges, leaders, scope), "edges")
         remaining, largest = edges.groupBy(*scope).count().agg(total("count"), F.max("count")).first()
         if not remaining or largest <= task_edges:
             break

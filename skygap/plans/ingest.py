@@ -25,6 +25,11 @@ def snapshot_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.minute_coverage(Inputs(spark, data_dir).snapshot_files())
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed and day how many files were broken or late, and how many minutes stayed lost."""
+    return quality.delivery_report(Inputs(spark, data_dir).snapshot_files())
+
+
 def snapshot_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw records' fields by JSON kind, to notice when a feed changes its format."""
     return quality.field_profile(Inputs(spark, data_dir).snapshot_files())

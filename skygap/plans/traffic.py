@@ -24,6 +24,12 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.find_jumps(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))
 
 
+def doubtful_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the encounters that a shared address, an echo or a wild position probably caused."""
+    positions, encounters = _positions_and_encounters(Inputs(spark, data_dir), "reg")
+    return tracks.find_doubtful(encounters, positions.where(on_globe()))
+
+
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out tracks for drawing, within 0.001 degrees and 100 feet."""
     return simplify.thin_tracks(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))

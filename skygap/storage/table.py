@@ -1,8 +1,8 @@
 """Parquet tables whose changes become visible at once, or not at all.
 
 Spark's own overwrite deletes first and writes afterwards, and an append that is cut off can leave
-part of its rows behind. Here every change is written to a new folder, and then published by a small
-version file that lists the table's folders::
+part of its rows behind. Here Spark writes every change to a new folder, which is then published by
+a small version file that lists the table's folders::
 
     encounters/_versions/00000002.json
     encounters/write=v1-3f9c.../utc_day=2016-12-31/
@@ -41,6 +41,10 @@ class Version:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int | str] = field(default_factory=dict)
 
+    def next(self, schema: dict | None, folders: list[str], marks: Marks | None) -> "Version":
+        """The version after this one; marks that are not given again stay."""
+        return Version(self.number + 1, schema, folders, {**self.marks, **(marks or {})})
+
 
 class Table:
     """A Parquet table, optionally divided into folders by date or integer columns."""
@@ -50,15 +54,21 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
         self._versions = SharedPath(spark, f"{self.path}/_versions")
+        self._latest = Version()
 
     def version(self) -> Version:
-        """The latest published version; number 0 if nothing was ever written."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads((self._versions / published[-1]).read_text())) if published else Version()
+        """The latest published version; number 0 if there is none."""
+        # Only the first call lists the folder, which a stream fills with a file per batch.
+        number = self._latest.number or max(self._version_numbers(), default=0)
+        while self._version_file(number + 1).exists():
+            number += 1
+        if number != self._latest.number:
+            self._latest = Version(**json.loads(self._version_file(number).read_text()))
+        return self._latest
 
     def exists(self) -> bool:
-        """Whether anything, if only an empty result, was ever published."""
-        return self.version().number > 0
+        """Whether the table can be read, if only as an empty one."""
+        return self.version().schema is not None
 
     def marks(self) -> Marks:
         """All marks published so far, the latest value of each."""
@@ -73,73 +83,77 @@ class Table:
         if partitions is not None:
             wanted = self._partition_names(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._read_folders(folders, StructType.fromJson(version.schema))
+        return self._read_folders(folders, version.schema)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, so that it can be read even if no rows ever come."""
         if not self.exists():
-            self._publish(Version(1, schema.jsonValue()))
+            self._publish(self.version().next(_stored_schema(schema), [], None))
+
+    def mark(self, marks: Marks) -> None:
+        """Publish marks without changing any row."""
+        current = self.version()
+        self._publish(current.next(current.schema, current.folders, marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, leaving the stored ones alone."""
-        self._change(rows, marks, dropped=set())
+        current = self.version()
+        self._publish(self._write(rows, current, current.folders, marks))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], marks: Marks | None = None) -> None:
         """Replace the given values of the first partition column; one without rows ends empty."""
-        self._change(rows, marks, dropped=self._partition_names(partitions), confined=True)
+        current, replaced = self.version(), self._partition_names(partitions)
+        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
+        draft = self._write(rows, current, kept, marks)
+        if strays := {_partition_of(folder) for folder in draft.folders[len(kept) :]} - replaced:
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+        self._publish(draft)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, check: Check | None = None) -> None:
         """Replace all rows, provided that they pass the ``check``."""
-        self._change(rows, marks, dropped=None, check=check)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which may be deleted while no job uses the table."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        names = SharedPath(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
-
-    def _change(
-        self,
-        rows: DataFrame,
-        marks: Marks | None,
-        dropped: set[str] | None,
-        confined: bool = False,
-        check: Check | None = None,
-    ) -> None:
-        """Write rows and publish them in place of the ``dropped`` partitions, None meaning all."""
-        current = self.version()
-        schema = StructType([StructField(column.name, column.dataType) for column in rows.schema]).toNullable()
-        kept = [] if dropped is None else [folder for folder in current.folders if _partition_of(folder) not in dropped]
-        if kept and schema.jsonValue() != current.schema:
-            raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
-
-        written = self._write(rows, f"write=v{current.number + 1}-{uuid.uuid4().hex}")
-        if confined and (strays := {_partition_of(folder) for folder in written} - dropped):
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+        draft = self._write(rows, self.version(), [], marks)
         if check:
-            check(self._read_folders(written, schema))
-        all_marks = {**current.marks, **(marks or {})}
-        self._publish(Version(current.number + 1, schema.jsonValue(), kept + written, all_marks))
+            check(self._read_folders(draft.folders, draft.schema))
+        self._publish(draft)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def unused_paths(self) -> list[str]:
+        """Old version files and the folders of replaced or failed writes; they may be deleted while no job runs."""
+        used = {folder.partition("/")[0] for folder in self.version().folders}
+        writes = [name for name in SharedPath(self.spark, self.path).names() if name.startswith("write=")]
+        unused = [f"{self.path}/{name}" for name in writes if name not in used]
+        return unused + [str(self._version_file(number)) for number in self._version_numbers()[:-1]]
+
+    def _write(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> Version:
+        """Write rows to a new folder, and return the version that has them after the ``kept`` folders."""
+        schema = _stored_schema(rows.schema)
+        if kept and schema != current.schema:
+            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
+        folder = f"write=v{current.number + 1}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if not self.partition_by:
             rows.write.parquet(target)
-            return [folder]
+            return current.next(schema, [*kept, folder], marks)
         # Rebalancing gives each partition few files, yet spreads a crowded one over many tasks.
         rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(target)
-        names = SharedPath(self.spark, target).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
+        names = [name for name in SharedPath(self.spark, target).names() if name.startswith(f"{self.partition_by[0]}=")]
+        return current.next(schema, [*kept, *(f"{folder}/{name}" for name in names)], marks)
 
     def _publish(self, version: Version) -> None:
         draft = self._versions / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(asdict(version)))
         try:
-            draft.rename(self._versions / f"{version.number:08d}.json")
+            draft.rename(self._version_file(version.number))
         except FileExistsError:
             raise RuntimeError(f"another writer changed the table at {self.path} meanwhile") from None
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _version_file(self, number: int) -> SharedPath:
+        return self._versions / f"{number:08d}.json"
+
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
+
+    def _read_folders(self, folders: Sequence[str], stored_schema: dict) -> DataFrame:
+        schema = StructType.fromJson(stored_schema)
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls)
@@ -189,5 +203,10 @@ class KeyedTable:
         return first_per_group(changes, self.keys, ["_upsert DESC"])
 
 
+def _stored_schema(schema: StructType) -> dict:
+    """A schema as Parquet gives it back: all nullable and without notes on its columns."""
+    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().jsonValue()
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

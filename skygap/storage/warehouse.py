@@ -72,10 +72,10 @@ class Warehouse:
             return self.spark.read.parquet(self.table_path(name))
         return (self.keyed_table(name) if name in KEYS else self.table(name)).read()
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced or failed writes in all tables."""
+    def unused_paths(self) -> list[str]:
+        """What no table needs any more; it may be deleted while no job runs."""
         tables = (Table(self.spark, self.table_path(name)) for name in (*PARTITIONS, *KEYS))
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [path for table in tables for path in table.unused_paths()]
 
     def table_path(self, name: str) -> str:
         """Where a table's files are."""

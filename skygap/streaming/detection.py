@@ -24,12 +24,12 @@ def encounters_per_file(source: Source, warehouse: Warehouse, airports: DataFram
     Files are independent of each other, so there is no state and no file is too late.
     """
     stream = "minute_files"
+    quarantine, found = warehouse.table("broken_files"), warehouse.table("encounters_by_file")
 
     def write(files: DataFrame, batch_id: int) -> None:
         opened = checkpoint(open_files(files))
-        write_once(warehouse.table("broken_files"), stream, quarantine_rows(opened), batch_id)
-        encounters = by_day(file_encounters(opened, airports, rules), "file_id")
-        write_once(warehouse.table("encounters_by_file"), stream, encounters, batch_id)
+        write_once(quarantine, stream, quarantine_rows(opened), batch_id)
+        write_once(found, stream, by_day(file_encounters(opened, airports, rules), "file_id"), batch_id)
 
     return each_batch(stream, source.rows(), write)
 
@@ -46,7 +46,7 @@ def encounters_across_snapshots(
     arrival, or that come for a settled second, go to ``untimely_points``.
     """
     stream = "cross_snapshot"
-    waiting = warehouse.table("open_points")
+    untimely, found, waiting = map(warehouse.table, ("untimely_points", "encounters", "open_points"))
 
     def write(records: DataFrame, batch_id: int) -> None:
         # The open points are written last, so a batch that was cut off starts again from the same ones.
@@ -59,14 +59,13 @@ def encounters_across_snapshots(
         is_timely = F.col("pos_time").between(
             F.expr(f"greatest({_ARRIVAL} - {LATE_AFTER_S}, {was_open_from}L)"), F.expr(f"{_ARRIVAL} + {LATE_AFTER_S}")
         )
-        write_once(warehouse.table("untimely_points"), stream, points.where(~is_timely.eqNullSafe(True)), batch_id)
+        write_once(untimely, stream, points.where(~is_timely.eqNullSafe(True)), batch_id)
 
         timely = points.where(is_timely)
         if waiting.exists():
             timely = timely.unionByName(waiting.read())
         is_open = F.col("pos_time") >= open_from
-        encounters = encounters_in_points(timely.where(~is_open), airports, rules)
-        write_once(warehouse.table("encounters"), stream, by_day(encounters), batch_id)
+        write_once(found, stream, by_day(encounters_in_points(timely.where(~is_open), airports, rules)), batch_id)
         waiting.replace(timely.where(is_open), {**batch_marks(stream, batch_id), "open from": open_from})
 
     return each_batch(stream, source.with_closing_signal(source.rows(), "arrived_at"), write)

@@ -24,11 +24,8 @@ def appending(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
 
 def upserting(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
     """A stream that upserts the rows which each batch changes into one of the warehouse's keyed tables."""
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        write_once(warehouse.keyed_table(table), table, changed, batch_id)
-
-    return each_batch(table, rows, write, "update")
+    stored = warehouse.keyed_table(table)
+    return each_batch(table, rows, lambda changed, batch_id: write_once(stored, table, changed, batch_id), "update")
 
 
 def each_batch(stream: str, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> Writers:

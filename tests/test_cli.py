@@ -53,7 +53,7 @@ def test_the_log_is_maintained(job, warehouse, tmp_path, capsys):
     main(["purge", job[-1]])
     assert (warehouse.read("encounters").count(), warehouse.read("airport_traffic").count()) == (0, 2)
     capsys.readouterr()
-    main(["unused-folders", job[-1]])
+    main(["unused-paths", job[-1]])
     assert capsys.readouterr().out.startswith(warehouse.table_path("encounters"))
 
 
@@ -64,6 +64,8 @@ def test_limits_are_options(job, warehouse):
 
 
 def test_a_stream_catches_up_with_raw_files(job, capsys):
+    main(["stream", "minute-files", *job])
+    main(["repack", "encounters_by_file", job[-1]])
     main(["stream", "minute-files", *job])
     main(["table", "encounters_by_file", job[-1]])
     assert capsys.readouterr().out.count("R-A") == 3

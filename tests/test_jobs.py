@@ -62,10 +62,16 @@ def test_a_run_cut_off_between_its_writes_neither_loses_nor_doubles(spark, files
     straggler = delivery(7, NEW_YEAR, meeting(NEW_YEAR))
     daily.resume_day(frame(spark, SNAPSHOT_FILE, [*FILES, straggler]), airports, FIRST, warehouse)
     stored = values(warehouse.read("encounters_by_step"), "file_id", "attempt")
-    assert sorted(stored) == [(1, 1), (2, 1), (4, 1), (7, 2)]
+    assert sorted(stored) == [(1, 2), (2, 2), (4, 2), (7, 3)]
     assert sorted(values(warehouse.read("finished_files"), "file_id")) == [1, 2, 3, 4, 7]
 
 
+def test_a_start_that_found_nothing_to_do_counts_as_an_attempt(files, airports, warehouse):
+    for before_hour in (12, 24):
+        daily.resume_day(files.where("file_id = 4"), airports, FIRST, warehouse, before_hour=before_hour)
+    assert values(warehouse.read("encounters_by_step"), "attempt") == [2]
+
+
 def test_landing_a_day_again_replaces_only_that_day(files, warehouse):
     lake.land_day(files, FIRST, warehouse)
     lake.land_day(files, SECOND, warehouse)

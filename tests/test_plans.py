@@ -1,5 +1,7 @@
 """Every exact plan against its plain SQL, on the small tables with awkward rows added."""
 
+from pathlib import Path
+
 import pytest
 
 from skygap.plans.catalog import PLANS, has_sql, plain_sql
@@ -36,3 +38,8 @@ def test_plan_matches_its_sql_on_empty_tables(spark, empty_dir, name):
 
 def test_every_plan_says_what_it_does():
     assert all(plan.__doc__ for plan in PLANS.values())
+
+
+def test_the_readme_lists_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"| `{name}` |" not in readme] == []

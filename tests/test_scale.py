@@ -20,6 +20,7 @@ HUGE_METHOD_BYTES = 8000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FROM_POSITIONS = [
     "detect_encounters",
+    "doubtful_encounters",
     "encounter_rate_by_cell",
     "encounter_tracks",
     "fill_missing_callsigns",

@@ -41,8 +41,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table):
     opened = table.read()
     table.replace(opened.where("n = 1"))
     assert (set(values(opened)), values(table.read(), "n")) == (STORED, [1])
-    (unused,) = table.unused_folders()
-    assert all(unused in file for file in opened.inputFiles())
+    old_folder, old_version = table.unused_paths()
+    assert all(old_folder in file for file in opened.inputFiles())
+    assert old_version.endswith("00000001.json")
 
 
 def test_a_change_that_fails_publishes_nothing(spark, table):
