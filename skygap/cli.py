@@ -16,10 +16,12 @@ from skygap.functions.times import parse_day
 from skygap.jobs import corrections, daily, lake, maintenance
 from skygap.plans.catalog import PLANS
 from skygap.rules import Rules
-from skygap.session import build_session, overridden
+from skygap.session import build_session, overridden, size_shuffles
 from skygap.sources.airports import read_airport_file, read_airport_lines
 from skygap.sources.database import Database
 from skygap.sources.snapshots import delivered_for, file_records, open_files, read_minute_files
+from skygap.sources.tables import scan_bytes
+from skygap.storage.folders import SharedPath
 from skygap.storage.warehouse import PARTITIONS, TABLE_NAMES, Warehouse
 from skygap.streaming import detection, meetings, monitors, runner
 from skygap.streaming.sources import Inbox, MinuteFileFolder, Source
@@ -51,8 +53,8 @@ class Run:
     def files(self, *days: date) -> DataFrame:
         """The deliveries at ``--snapshots``; of a folder of raw files only the given days are listed."""
         if _is_parquet(self.args.snapshots):
-            return self.spark.read.schema(schemas.SNAPSHOT_FILE).parquet(self.args.snapshots)
-        return read_minute_files(self.spark, self.args.snapshots, days)
+            return self._sized(self.spark.read.schema(schemas.SNAPSHOT_FILE).parquet(self.args.snapshots))
+        return self._sized(read_minute_files(self.spark, self.args.snapshots, days))
 
     def airports(self) -> DataFrame:
         """The airport list at ``--airports``, or else the warehouse's."""
@@ -79,8 +81,12 @@ class Run:
         if self.args.database:
             return Database.from_settings(self.spark).read()
         if self.args.log:
-            return self.spark.read.schema(schemas.ENCOUNTER).parquet(self.args.log)
-        return self.warehouse().read("encounters")
+            return self._sized(self.spark.read.schema(schemas.ENCOUNTER).parquet(self.args.log))
+        return self.stored_log()
+
+    def stored_log(self) -> DataFrame:
+        """The warehouse's encounter log."""
+        return self._sized(self.warehouse().read("encounters"))
 
     def emit(self, rows: DataFrame) -> None:
         """Write all rows to the new folder ``--out``, or print the first of them."""
@@ -94,6 +100,10 @@ class Run:
         shape = {"markers": views.markers, "report": views.report}.get(self.args.shape)
         self.emit(shape(rows, self.args.zone) if shape else rows)
 
+    def _sized(self, scan: DataFrame) -> DataFrame:
+        size_shuffles(self.spark, scan_bytes(scan))
+        return scan
+
 
 def _daily(run: Run) -> None:
     """Append the encounters in each of a day's minute files."""
@@ -134,13 +144,12 @@ def _merge(run: Run) -> None:
 
 def _compact(run: Run) -> None:
     """Rewrite the log without repeats."""
-    maintenance.compact(run.warehouse().read("encounters"), run.warehouse())
+    maintenance.compact(run.stored_log(), run.warehouse())
 
 
 def _purge(run: Run) -> None:
     """Move airport traffic out of the log."""
-    warehouse = run.warehouse()
-    run.emit(maintenance.purge_airport_traffic(warehouse.read("encounters"), run.airports(), warehouse, run.rules()))
+    run.emit(maintenance.purge_airport_traffic(run.stored_log(), run.airports(), run.warehouse(), run.rules()))
 
 
 def _refresh_airports(run: Run) -> None:
@@ -180,8 +189,7 @@ def _stream(run: Run) -> None:
     writers = job(run.source(schema), run.warehouse(), *extra)
     with overridden(run.spark, runner.STATE_ON_DISK):
         if run.args.every:
-            runner.start(writers, run.warehouse(), run.args.every)
-            run.spark.streams.awaitAnyTermination()
+            runner.follow(writers, run.warehouse(), run.args.every)
         else:
             runner.catch_up(writers, run.warehouse())
 
@@ -205,6 +213,7 @@ def _unused_paths(run: Run) -> None:
 
 def _plan(run: Run) -> None:
     """Run a ready-made plan on a folder of Parquet tables."""
+    size_shuffles(run.spark, SharedPath(run.spark, run.args.data_dir).size())
     run.emit(PLANS[run.args.name](run.spark, run.args.data_dir))
 
 

@@ -24,7 +24,7 @@ MAX_GAP_S, MAX_GAP_DEG = 30, 1
 # A stretch lies within one slot of time and is at most this long.
 _SLOT_S, _STRETCH_KM = 60, 3.0
 
-_LINE = ("icao", "time0", "lat0", "lon0", "alt0", "time1", "lat1", "lon1", "alt1")
+_LINE = ("icao", "start_time", "start_lat", "start_lon", "start_alt", "end_time", "end_lat", "end_lon", "end_alt")
 _SIDE = ("icao", "lat", "lon", "alt", "added")
 
 
@@ -54,7 +54,7 @@ def meetings_with_filled_gaps(fixes: DataFrame, airports: DataFrame, rules: Rule
 
 
 def _lines(fixes: DataFrame) -> DataFrame:
-    """For each fix, the line that covers the seconds after ``time0`` up to its own, ``time1``.
+    """For each fix, the line that ends in it and covers the seconds after ``start_time``.
 
     A fix whose gap is not filled gets a line that rests in its place for just its own second.
     """
@@ -70,23 +70,24 @@ def _lines(fixes: DataFrame) -> DataFrame:
 def _stretches(lines: DataFrame) -> DataFrame:
     """Cut lines into stretches from ``first_time`` to ``last_time``, each with its ``slot`` and its middle."""
     # Degrees of longitude are taken at their longest along the line, so this never underestimates.
-    east_deg = f"(lon1 - lon0) * cos(radians(greatest(abs(lat1) - {MAX_GAP_DEG}, 0)))"
-    km_per_s = f"sqrt(pow(lat1 - lat0, 2) + pow({east_deg}, 2)) * {KM_PER_DEGREE}D / (time1 - time0)"
+    east_deg = f"(end_lon - start_lon) * cos(radians(greatest(abs(end_lat) - {MAX_GAP_DEG}, 0)))"
+    km_per_s = f"sqrt(pow(end_lat - start_lat, 2) + pow({east_deg}, 2)) * {KM_PER_DEGREE}D / (end_time - start_time)"
     stretch_s = f"1 + floor({_STRETCH_KM}D / greatest({km_per_s}, {_STRETCH_KM / MAX_GAP_S}D))"
-    slots = F.sequence(floor_div("time0 + 1", _SLOT_S), floor_div("time1", _SLOT_S))
-    slot_first, slot_last = f"greatest(time0 + 1, slot * {_SLOT_S})", f"least(time1, (slot + 1) * {_SLOT_S} - 1)"
+    slots = F.sequence(floor_div("start_time + 1", _SLOT_S), floor_div("end_time", _SLOT_S))
+    first_in_slot = f"greatest(start_time + 1, slot * {_SLOT_S})"
+    last_in_slot = f"least(end_time, (slot + 1) * {_SLOT_S} - 1)"
     stretches = (
         lines.withColumn("stretch_s", F.expr(stretch_s))
         .withColumn("slot", F.explode(slots))
-        .selectExpr("*", f"explode(sequence({slot_first}, {slot_last}, stretch_s)) AS first_time")
+        .selectExpr("*", f"explode(sequence({first_in_slot}, {last_in_slot}, stretch_s)) AS first_time")
     )
-    share = "(first_time - time0 + (last_time - first_time) / 2) / (time1 - time0)"
-    return computed_once(stretches, last_time=f"least(first_time + stretch_s - 1, {slot_last})").selectExpr(
+    share = "(first_time - start_time + (last_time - first_time) / 2) / (end_time - start_time)"
+    return computed_once(stretches, last_time=f"least(first_time + stretch_s - 1, {last_in_slot})").selectExpr(
         *_LINE,
         "slot",
         "first_time",
         "last_time",
-        *(f"{axis}0 + ({axis}1 - {axis}0) * {share} AS mid_{axis}" for axis in ("lat", "lon")),
+        *(f"start_{axis} + (end_{axis} - start_{axis}) * {share} AS mid_{axis}" for axis in ("lat", "lon")),
     )
 
 
@@ -95,8 +96,8 @@ def _near_stretches(stretches: DataFrame, rules: Rules) -> DataFrame:
     reach_km = rules.horizontal_km + _STRETCH_KM
     may_meet = F.expr(f"""
         first_time <= last_time2 AND first_time2 <= last_time AND icao < icao2
-        AND least(alt0, alt1) - greatest(alt02, alt12) <= {rules.vertical_ft}
-        AND least(alt02, alt12) - greatest(alt0, alt1) <= {rules.vertical_ft}""")
+        AND least(start_alt, end_alt) - greatest(start_alt2, end_alt2) <= {rules.vertical_ft}
+        AND least(start_alt2, end_alt2) - greatest(start_alt, end_alt) <= {rules.vertical_ft}""")
     middles_km = haversine_km("mid_lat", "mid_lon", "mid_lat2", "mid_lon2")
     axes = [Axis(value, reach_km, cell_reaches=8) for value in cartesian_km("mid_lat", "mid_lon")]
     return grid_join(stretches, stretches, ["slot"], axes, may_meet & (middles_km <= reach_km * SLACK))
@@ -104,16 +105,17 @@ def _near_stretches(stretches: DataFrame, rules: Rules) -> DataFrame:
 
 def _fix_on_line(suffix: str) -> list[str]:
     """SQL for the fix at ``pos_time`` on the line whose columns end in ``suffix``."""
-    is_added = f"pos_time != time1{suffix}"
+    start_time, end_time = f"start_time{suffix}", f"end_time{suffix}"
+    is_added = f"pos_time != {end_time}"
 
     def between(name: str) -> str:
-        start, end = f"double({name}0{suffix})", f"{name}1{suffix}"
-        return f"{start} + ({end} - {start}) * (pos_time - time0{suffix}) / (time1{suffix} - time0{suffix})"
+        start, end = f"double(start_{name}{suffix})", f"end_{name}{suffix}"
+        return f"{start} + ({end} - {start}) * (pos_time - {start_time}) / ({end_time} - {start_time})"
 
     return [
         f"icao{suffix}",
-        f"if({is_added}, {between('lat')}, lat1{suffix}) AS lat{suffix}",
-        f"if({is_added}, {between('lon')}, lon1{suffix}) AS lon{suffix}",
-        f"if({is_added}, floor({between('alt')}), alt1{suffix}) AS alt{suffix}",
+        f"if({is_added}, {between('lat')}, end_lat{suffix}) AS lat{suffix}",
+        f"if({is_added}, {between('lon')}, end_lon{suffix}) AS lon{suffix}",
+        f"if({is_added}, floor({between('alt')}), end_alt{suffix}) AS alt{suffix}",
         f"{is_added} AS added{suffix}",
     ]

@@ -1,6 +1,6 @@
-"""Orders that make the choice of one row, or of one side of a pair, repeatable."""
+"""Orders for choosing one row or one side of a pair repeatably, and for sorting quickly."""
 
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,18 @@ def ordered_struct(columns: Iterable[str], nullable: Container[str] = ()) -> Col
     return F.expr(f"struct({', '.join(fields)})")
 
 
+def sort_prefix(keys: Sequence[str]) -> str:
+    """SQL for one bigint that is equal for equal keys and nearly always differs for others.
+
+    Spark sorts by such a number without looking at the rows. If ``pos_time`` is a key it gives the high
+    half, so rows that came in time order stay near each other in memory.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    if "pos_time" not in keys:
+        return hashed
+    return f"shiftleft(coalesce(pos_time, 0L), 32) | shiftrightunsigned({hashed}, 32)"
+
+
 def unordered_pair() -> list[Column]:
     """``icao_a`` and ``icao_b``: the lesser and the greater of ``icao`` and ``icao2``."""
     return [F.expr("least(icao, icao2) AS icao_a"), F.expr("greatest(icao, icao2) AS icao_b")]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.functions.geo import cartesian_km
+from skygap.functions.ordering import sort_prefix
 from skygap.schemas import second
 
 # Widens every reach a little, so that floating-point error cannot part a pair at the limit.
@@ -54,9 +55,11 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], axes: Sequen
     """
     first = _in_cells(left, on, axes)
     other = first if right is left else _in_cells(right, on, axes)
-    in_first_shared_cell = [*(f"a.{key} = b.{key}" for key in ("_cell", *on)), "a._spilled & b._spilled = 0"]
+    # With the cell as its only key the join can use radix sort, so equality in ``on`` is stated as a range.
+    same_keys = [f"a.{key} BETWEEN b.{key} AND b.{key}" for key in on]
+    in_first_shared_cell = F.expr(" AND ".join(["a._cell = b._cell", "a._spilled & b._spilled = 0", *same_keys]))
     # Spark's size estimates ignore explodes, so without the hint it might broadcast a large side.
-    candidates = first.alias("a").join(other.alias("b").hint("merge"), F.expr(" AND ".join(in_first_shared_cell)))
+    candidates = first.alias("a").join(other.alias("b").hint("merge"), in_first_shared_cell)
     # Renaming only after the join leaves both sides of a self-join alike, so they share one shuffle.
     return candidates.selectExpr(
         *(f"a.{name}" for name in left.columns),
@@ -65,16 +68,22 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], axes: Sequen
 
 
 def _in_cells(rows: DataFrame, on: Sequence[str], axes: Sequence[Axis]) -> DataFrame:
-    """One copy of a row per ``_cell``; bit n of ``_spilled`` marks a copy in the next cell of axis n."""
+    """One copy of a row per cell; bit n of ``_spilled`` marks a copy in the next cell of axis n.
+
+    ``_cell`` hashes ``on`` and the cell. Its last bits count cells exactly, so nearby ones never collide.
+    """
     places, reaches_next, cells = [], [], []
     for n, axis in enumerate(axes):
         places.append(f"({axis.value}) * {1 / (axis.reach * axis.cell_reaches)}D AS _at{n}")
         reaches_next.append(f"if(floor(_at{n} + {SLACK / axis.cell_reaches}D) > floor(_at{n}), {1 << n}, 0)")
         cells.append(f"floor(_at{n}) + getbit(_spilled, {n})")
+    key = sort_prefix([*on, *cells])
+    for cell in cells:
+        key = f"shiftleft({key}, 2) | (({cell}) & 3)"
     return (
         rows.selectExpr("*", *places)
         .selectExpr("*", f"explode({_subsets(' | '.join(reaches_next), len(axes))}) AS _spilled")
-        .selectExpr(*rows.columns, f"xxhash64({', '.join([*on, *cells])}) AS _cell", "_spilled")
+        .selectExpr(*rows.columns, f"{key} AS _cell", "_spilled")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skygap.functions.ordering import sort_prefix
 from skygap.operators.lookup import lookup_join
 
 
@@ -12,11 +13,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     """Keep the first ``count`` rows of each group by the SQL ``order``, numbered from 1 in ``place``.
 
     Spark applies the limit in every map task too, so a group sends at most ``count`` rows per task
-    into the shuffle however large it is. The leading hash lets the sort settle nearly every
-    comparison on its eight-byte prefix.
+    into the shuffle however large it is.
     """
-    group = ", ".join(keys)
-    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(order)}"
+    window = f"PARTITION BY {sort_prefix(keys)}, {', '.join(keys)} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS {place}").where(f"{place} <= {count}")
 
 

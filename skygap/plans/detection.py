@@ -12,12 +12,12 @@ from skygap.sources.tables import Inputs
 
 def unpack_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack each complete record's flat trail into one row per point."""
-    return trail_points(Inputs(spark, data_dir).reports_to_unpack(), keep=["snapshot_ts"])
+    return trail_points(Inputs(spark, data_dir).spread_reports(), keep=["snapshot_ts"])
 
 
 def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all trails to one airborne position per address and second."""
-    return airborne_positions(Inputs(spark, data_dir).reports_to_unpack())
+    return airborne_positions(Inputs(spark, data_dir).spread_reports())
 
 
 def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,57 +28,57 @@ def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs_at_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the near pairs that count as airport traffic, once per airport responsible."""
     inputs = Inputs(spark, data_dir)
-    pairs = encounters.near_pairs(airborne_positions(inputs.reports_to_unpack(), columns=FIX))
+    pairs = encounters.near_pairs(airborne_positions(inputs.spread_reports(), columns=FIX))
     return at_airports(pairs, inputs.airports()).select(*ENCOUNTER_KEY, "airport_id", "code", "height", "distance")
 
 
 def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every second in which two aircraft were within 1 km and 1,000 feet, away from airports."""
     inputs = Inputs(spark, data_dir)
-    return encounters.detect(inputs.reports_to_unpack(), inputs.airports())
+    return encounters.detect(inputs.spread_reports(), inputs.airports())
 
 
 def detection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that are left after each stage of detection."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.stage_counts(inputs.reports_to_unpack(), inputs.airports())
+    return diagnostics.stage_counts(inputs.spread_reports(), inputs.airports())
 
 
 def snapshot_overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per pair, detection within single snapshots with detection across all of them."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.overlap_inflation(inputs.reports_to_unpack(), inputs.airports())
+    return diagnostics.overlap_inflation(inputs.spread_reports(), inputs.airports())
 
 
 def true_radius_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect by distance alone, marking the encounters that the degree box misses."""
     inputs = Inputs(spark, data_dir)
-    found = encounters.encounters_by_distance(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
+    found = encounters.encounters_by_distance(airborne_fixes(inputs.spread_reports()), inputs.airports())
     return found.select(*ENCOUNTER_KEY, "lat", "lon", "lat2", "lon2", "alt_diff", "distance", "missed")
 
 
 def interpolated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs that meet once short gaps in their tracks are filled."""
     inputs = Inputs(spark, data_dir)
-    return interpolation.meetings_with_filled_gaps(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
+    return interpolation.meetings_with_filled_gaps(airborne_fixes(inputs.spread_reports()), inputs.airports())
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters under twenty combinations of horizontal and vertical limits."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.sweep_limits(airborne_fixes(inputs.reports_to_unpack()), inputs.airports())
+    return diagnostics.sweep_limits(airborne_fixes(inputs.spread_reports()), inputs.airports())
 
 
 def projected_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs that were on course to come within 1 km in the next minute."""
-    return surroundings.converging_pairs(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack(), "trak", "spd"))
+    return surroundings.converging_pairs(airborne_fixes(Inputs(spark, data_dir).spread_reports(), "trak", "spd"))
 
 
 def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per aircraft and day, the nearest that any other came within 20 km."""
     inputs = Inputs(spark, data_dir)
     radii_m = surroundings.search_radii(inputs.aircraft_reports())
-    return surroundings.nearest_neighbours(airborne_fixes(inputs.reports_to_unpack()), radii_m)
+    return surroundings.nearest_neighbours(airborne_fixes(inputs.spread_reports()), radii_m)
 
 
 def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +91,5 @@ def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_address_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the encounters of aircraft that share an address, once they are separated into tracks."""
     inputs = Inputs(spark, data_dir)
-    tracked = shared.assign_tracks(inputs.reports_to_unpack(), clashing_addresses(inputs.aircraft_reports()))
+    tracked = shared.assign_tracks(inputs.spread_reports(), clashing_addresses(inputs.aircraft_reports()))
     return shared.encounters_of_tracks(tracked, inputs.airports())

@@ -45,7 +45,7 @@ def land_snapshot_day(spark: SparkSession, data_dir: str, day: str = RUN_DAY) ->
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that lack a required field, and list what each lacks."""
     warehouse = Warehouse.scratch(spark)
-    intake.screen_records(Inputs(spark, data_dir).aircraft_reports(), warehouse)
+    intake.screen_records(Inputs(spark, data_dir).spread_reports(), warehouse)
     return warehouse.read("rejected_records").select("snapshot_ts", "icao", "reg", "callsign", "lacking")
 
 

@@ -33,7 +33,7 @@ def stream_cross_snapshot_encounters(spark: SparkSession, data_dir: str) -> Data
     """Detect encounters across overlapping snapshots as records arrive, each pair and second once."""
     inputs = Inputs(spark, data_dir)
     job = partial(detection.encounters_across_snapshots, airports=inputs.airports())
-    return _replayed(job, inputs.reports_to_unpack(), _ARRIVAL, "encounters").drop("utc_day")
+    return _replayed(job, inputs.spread_reports(), _ARRIVAL, "encounters").drop("utc_day")
 
 
 def stream_encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count aircraft per one-degree cell over sliding ten-minute windows."""
-    return _replayed(monitors.traffic_windows, Inputs(spark, data_dir).aircraft_reports(), _ARRIVAL, "traffic_windows")
+    return _replayed(monitors.traffic_windows, Inputs(spark, data_dir).spread_reports(), _ARRIVAL, "traffic_windows")
 
 
 def stream_latest_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ from skygap.storage.warehouse import Warehouse
 
 def _positions_and_encounters(inputs: Inputs, *extra: str) -> tuple[DataFrame, DataFrame]:
     """Positions with just the ``extra`` descriptive columns, and their encounters; the two share a shuffle."""
-    positions = airborne_positions(inputs.reports_to_unpack(), columns=[*FIX, *extra])
+    positions = airborne_positions(inputs.spread_reports(), columns=[*FIX, *extra])
     return positions, encounters_among(positions, inputs.airports())
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the steps in tracks that no aircraft could have flown."""
-    return tracks.find_jumps(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))
+    return tracks.find_jumps(airborne_fixes(Inputs(spark, data_dir).spread_reports()))
 
 
 def doubtful_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def doubtful_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out tracks for drawing, within 0.001 degrees and 100 feet."""
-    return simplify.thin_tracks(airborne_fixes(Inputs(spark, data_dir).reports_to_unpack()))
+    return simplify.thin_tracks(airborne_fixes(Inputs(spark, data_dir).spread_reports()))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def infer_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the turns and climbs around each encounter against what is normal for the type and area."""
     inputs = Inputs(spark, data_dir)
-    positions = checkpoint(airborne_positions(inputs.reports_to_unpack(), columns=[*FIX, "ac_type"]))
+    positions = checkpoint(airborne_positions(inputs.spread_reports(), columns=[*FIX, "ac_type"]))
     return manoeuvres.score_encounters(positions.where(on_globe()), encounters_among(positions, inputs.airports()))
 
 

@@ -1,4 +1,4 @@
-"""Create a Spark session, and scope changes to its settings."""
+"""Create a Spark session, and adapt its settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Unpacking multiplies compressed input about sixfold, so this much of it fills a task of some 200 MB.
+_INPUT_BYTES_PER_PARTITION = 32 * 1024**2
 
 
 def build_session(app_name: str = "skygap", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -22,6 +24,13 @@ def build_session(app_name: str = "skygap", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to what an input needs; Spark merges those that turn out small."""
+    needed = input_bytes // _INPUT_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the earlier ones after it."""

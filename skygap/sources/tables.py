@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skygap import schemas
@@ -16,16 +17,19 @@ def scan_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()) if scan.inputFiles() else 0
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if its files would leave half of them idle.
+def spread(scan: DataFrame, run_rows: int = 1) -> DataFrame:
+    """Deal a Parquet scan's rows out to all cores, ``run_rows`` at a time, if its files would leave half of them idle.
 
-    Unpacking trails and parsing JSON cost far more than reading, and a Parquet row group is read by
-    one task. An input with enough files or bytes is left alone and costs no shuffle.
+    Unpacking trails and parsing JSON cost far more than reading, and a row group is read by one task.
+    An input with enough files or bytes is left alone and costs no shuffle.
     """
     size = scan_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES + 1)
     row_groups = max(len(scan.inputFiles()), size // _ROW_GROUP_BYTES, 1)
-    return scan.repartition(tasks) if 2 * row_groups <= tasks else scan
+    if 2 * row_groups > tasks:
+        return scan
+    run_no = f"hash(_metadata.file_size) + _metadata.row_index DIV {run_rows}"
+    return scan.repartitionById(tasks, F.expr(f"int(pmod({run_no}, {tasks}))"))
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,10 @@ class Inputs:
         """Landed records, one per aircraft and minute."""
         return self._read("aircraft_reports", schemas.REPORT)
 
-    def reports_to_unpack(self) -> DataFrame:
+    def spread_reports(self) -> DataFrame:
         """The landed records, spread over the cores for work on their trails."""
-        return spread(self.aircraft_reports())
+        # Neighbouring minutes stay together, so that the points which they both have are dropped before a shuffle.
+        return spread(self.aircraft_reports(), run_rows=512)
 
     def encounter_log(self) -> DataFrame:
         """The encounters that earlier runs appended."""

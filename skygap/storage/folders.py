@@ -38,6 +38,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)

@@ -1,7 +1,8 @@
 """Start streaming jobs: continuously, for what has arrived, or to replay a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +32,32 @@ _STATE_PARTITION_BYTES = 512 * 1024
 _HEAP_STATE_BYTES = 256 * 1024**2
 
 
-def start(writers: Writers, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
-    """Start a job's streams from their saved progress, to run ``every`` interval or else until nothing is left."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    on_local_disk = SharedPath(warehouse.spark, warehouse.root).is_on_local_disk()
-    with overridden(warehouse.spark, _PLAIN_RENAMES if on_local_disk else {}):
-        return [
-            writer.option("checkpointLocation", warehouse.stream_path(name)).trigger(**trigger).start()
-            for name, writer in writers.items()
-        ]
+def follow(writers: Writers, warehouse: Warehouse, every: str) -> None:
+    """Run a job's streams from their saved progress, with a batch at every interval, until one fails or is stopped."""
+    with _running(writers, warehouse, processingTime=every) as queries:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
 
 
 def catch_up(writers: Writers, warehouse: Warehouse) -> None:
     """Process what has arrived since the streams last ran, and stop."""
-    queries = start(writers, warehouse)
-    try:
+    with _running(writers, warehouse, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+
+
+@contextmanager
+def _running(writers: Writers, warehouse: Warehouse, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+    on_local_disk = SharedPath(warehouse.spark, warehouse.root).is_on_local_disk()
+    queries = []
+    with overridden(warehouse.spark, _PLAIN_RENAMES if on_local_disk else {}):
+        try:
+            for name, writer in writers.items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=warehouse.stream_path(name)))
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
 
 def replay(

@@ -8,7 +8,7 @@ from skygap.analysis.pairs import pairs_around
 from skygap.detection.encounters import detect
 from skygap.operators.lookup import lookup_join
 from skygap.plans.catalog import PLANS, plain_sql
-from skygap.session import overridden
+from skygap.session import overridden, size_shuffles
 from skygap.sources.snapshots import file_records, open_files
 from skygap.sources.tables import Inputs, spread
 from skygap.storage.folders import checkpoint
@@ -105,6 +105,13 @@ def test_a_view_of_one_day_opens_that_folder_only(spark, small_dir, warehouse, e
     assert re.search(r"PartitionFilters: \[[^]]*utc_day#\d+ = 2019-06-01", plan)
 
 
+@pytest.mark.parametrize(("input_bytes", "partitions"), [(1024, "8"), (100 * 1024**3, "3200")])
+def test_shuffles_grow_with_the_input(spark, input_bytes, partitions):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8"}):
+        size_shuffles(spark, input_bytes)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_only_an_input_of_few_files_is_spread(spark, large_dir, tmp_path):
     one_file = Inputs(spark, large_dir).encounter_log()
     assert spread(one_file).rdd.getNumPartitions() > 1

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -85,10 +86,11 @@ def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, tmp_path):
 
 
 def test_intermediate_results_are_written_to_the_shared_folder(spark):
-    root = Path(spark.conf.get(folders.CHECKPOINT_SETTING))
-    before = set(root.glob("*/rdd-*"))
+    root = Path(urlparse(folders.shared_root(spark)).path)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
     kept = folders.checkpoint(spark.range(3))
-    assert set(root.glob("*/rdd-*")) - before
+    assert checkpoints.is_relative_to(root) and set(checkpoints.iterdir()) - before
     assert values(kept, "id") == [0, 1, 2]
     assert all(str(root) in file for file in folders.measured(spark.range(3), "test").inputFiles())
 

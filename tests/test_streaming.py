@@ -20,7 +20,7 @@ def few_state_partitions(spark):
 
 
 @pytest.fixture
-def follow(spark, warehouse, tmp_path):
+def feeding(spark, warehouse, tmp_path):
     """Gives a function that delivers rows to a job, which is started anew each time."""
 
     def feeder(job, schema):
@@ -56,8 +56,8 @@ def test_raw_files_are_processed_once_although_a_batch_is_repeated(spark, wareho
     assert values(warehouse.read("broken_files"), "status") == ["malformed"]
 
 
-def test_a_second_is_paired_once_it_cannot_change(spark, warehouse, follow):
-    feed = follow(partial(detection.encounters_across_snapshots, airports=frame(spark, AIRPORT, [])), REPORT)
+def test_a_second_is_paired_once_it_cannot_change(spark, warehouse, feeding):
+    feed = feeding(partial(detection.encounters_across_snapshots, airports=frame(spark, AIRPORT, [])), REPORT)
     first, partner = meeting(NEW_YEAR)
     feed(first, arriving(partner, 600))
     assert warehouse.read("encounters").count() == 0
@@ -77,8 +77,8 @@ def test_a_second_is_paired_once_it_cannot_change(spark, warehouse, follow):
     assert warehouse.read("open_points").count() == 0
 
 
-def test_an_episode_is_written_once_it_has_ended(warehouse, follow):
-    feed = follow(meetings.episodes, ENCOUNTER)
+def test_an_episode_is_written_once_it_has_ended(warehouse, feeding):
+    feed = feeding(meetings.episodes, ENCOUNTER)
     feed(encounter("A", "B", 0), encounter("C", "D", 60))
     assert warehouse.read("episodes").count() == 0
     feed(encounter("B", "A", 60, 0.1), encounter("C", "D", 60), encounter("A", "B", 121), encounter("A", "B", 130))
@@ -89,8 +89,8 @@ def test_an_episode_is_written_once_it_has_ended(warehouse, follow):
 
 
 @pytest.mark.parametrize("shards", [1, 2**31])
-def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, warehouse, follow, shards):
-    feed = follow(partial(meetings.alerts, shards=shards), ENCOUNTER)
+def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, warehouse, feeding, shards):
+    feed = feeding(partial(meetings.alerts, shards=shards), ENCOUNTER)
     with overridden(spark, runner.STATE_ON_DISK):
         feed(encounter("C", "D", 5), *(encounter("A", "B", second) for second in (120, 0, 119, 0)))
         feed(encounter("C", "D", 124), *(encounter("B", "A", second) for second in (120, 239, 250, 369, 370)))
@@ -98,8 +98,8 @@ def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, wareh
     assert sorted(values(warehouse.read("alerts"), "icao_a", "pos_time", "alert_no")) == expected
 
 
-def test_a_repeated_batch_is_not_counted_twice(warehouse, follow):
-    feed = follow(meetings.closest_approaches, ENCOUNTER)
+def test_a_repeated_batch_is_not_counted_twice(warehouse, feeding):
+    feed = feeding(meetings.closest_approaches, ENCOUNTER)
     with interrupted_after(warehouse, "pair_summary"), pytest.raises(StreamingQueryException):
         feed(encounter("A", "B", 9, 0.2), encounter("B", "A", 9, 0.3))
     feed(encounter("A", "B", 1, 0.4))
@@ -107,14 +107,14 @@ def test_a_repeated_batch_is_not_counted_twice(warehouse, follow):
     assert summary == [("A", 0.2, 2), ("B", 0.3, 1)]
 
 
-def test_a_late_record_cannot_move_an_aircraft_backwards(warehouse, follow):
-    feed = follow(monitors.latest_aircraft, REPORT)
+def test_a_late_record_cannot_move_an_aircraft_backwards(warehouse, feeding):
+    feed = feeding(monitors.latest_aircraft, REPORT)
     feed(report("A", None, pos_time_ms=5000, lat=2.0))
     feed(report("A", None, pos_time_ms=1000, lat=1.0, callsign="OLD"), report("A", None, pos_time_ms=9000, lat=None))
     assert values(warehouse.read("latest_aircraft"), "lat", "callsign", "first_time_ms") == [(2.0, None, 1000)]
 
 
-def test_a_window_is_written_once_it_is_finished(warehouse, follow):
+def test_a_window_is_written_once_it_is_finished(warehouse, feeding):
     def heard(icao, minute, delay_s=0):
         return arriving(report(icao, None, snapshot_ts=instant(NEW_YEAR + minute * 60)), minute * 60 + delay_s)
 
@@ -122,7 +122,7 @@ def test_a_window_is_written_once_it_is_finished(warehouse, follow):
         start = f"(unix_seconds(window_start) - {NEW_YEAR}) DIV 60"
         return sorted(values(warehouse.read("traffic_windows"), start, "aircraft", "aircraft_minutes"))
 
-    feed = follow(monitors.traffic_windows, REPORT)
+    feed = feeding(monitors.traffic_windows, REPORT)
     feed(heard("A", 0), heard("A", 0), heard("A", 5), heard("B", 0, 600), heard("late", 0, 601), heard("A", 60))
     assert windows() == [(-5, 2, 2), (0, 2, 3), (5, 1, 1)]
     feed(close=True)
@@ -130,7 +130,7 @@ def test_a_window_is_written_once_it_is_finished(warehouse, follow):
     assert values(warehouse.read("late_records"), "icao") == ["late"]
 
 
-def test_an_outage_is_written_once_no_file_can_shorten_it(warehouse, follow):
+def test_an_outage_is_written_once_no_file_can_shorten_it(warehouse, feeding):
     def sent(minute, arrival_minute, content=()):
         return arriving(delivery(minute, NEW_YEAR + minute * 60, content), arrival_minute * 60)
 
@@ -138,7 +138,7 @@ def test_an_outage_is_written_once_no_file_can_shorten_it(warehouse, follow):
         start = f"(unix_seconds(outage_start) - {NEW_YEAR}) DIV 60"
         return sorted(values(warehouse.read("feed_outages"), start, "minutes_lost"))
 
-    feed = follow(monitors.feed_outages, SNAPSHOT_FILE)
+    feed = feeding(monitors.feed_outages, SNAPSHOT_FILE)
     feed(sent(0, 0), sent(1, 1, None), sent(6, 6))
     assert outages() == []
     feed(sent(3, 13), sent(4, 15), sent(60, 60))
@@ -147,6 +147,15 @@ def test_an_outage_is_written_once_no_file_can_shorten_it(warehouse, follow):
     assert outages() == [(1, 2), (4, 2), (7, 53)]
 
 
+def test_a_followed_job_stops_altogether_when_one_stream_fails(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), ENCOUNTER)
+    inbox.deliver(frame(spark, ENCOUNTER, [encounter("A", "B")]))
+    streams = {"sound": inbox.rows(), "failing": inbox.rows().selectExpr("int(raise_error('lost')) AS n")}
+    with pytest.raises(StreamingQueryException, match="lost"):
+        runner.follow({name: rows.writeStream.format("noop") for name, rows in streams.items()}, warehouse, "1 second")
+    assert spark.streams.active == []
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse, batches):
     seconds, delivered = [second // 3 for second in range(40)] + [5] * 20, []
