@@ -308,4 +308,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skygap").setLevel(logging.INFO)
-    args.handler(Run(SparkSession.getActiveSession() or build_session(), args))
+    try:
+        args.handler(Run(SparkSession.getActiveSession() or build_session(), args))
+    except FileNotFoundError as error:
+        raise SystemExit(f"skygap: error: {error}") from None

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from skygap.detection.encounters import detect, encounters_in_points
 from skygap.detection.positions import trail_points
-from skygap.functions.times import day_bounds, parse_day
+from skygap.functions.times import day_bounds, parse_day, utc_day
 from skygap.jobs.intake import open_days
+from skygap.operators.columns import computed_once
 from skygap.operators.lookup import lookup_join
 from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
@@ -79,18 +80,18 @@ def apply_late_records(
     table = warehouse.table("encounters")
     seconds = measured(trail_points(late).select("pos_time").distinct(), "late-seconds")
     points = lookup_join(trail_points(known.unionByName(late)), seconds, ["pos_time"], "left_semi")
-    row = f"struct({', '.join(ENCOUNTER.names)})"
-    before = lookup_join(table.read(), seconds, ["pos_time"], "left_semi").selectExpr(*ENCOUNTER_KEY, f"{row} AS old")
-    after = encounters_in_points(points, airports, rules).selectExpr(*ENCOUNTER_KEY, f"{row} AS new")
-    changes = checkpoint(before.join(after, list(ENCOUNTER_KEY), "full").where("old IS DISTINCT FROM new"))
+    before = lookup_join(table.read(), seconds, ["pos_time"], "left_semi")
+    changes = checkpoint(_differences(before, encounters_in_points(points, airports, rules)))
 
-    changed = by_day(changes.selectExpr("inline(array(coalesce(new, old)))"))
-    days = [day for (day,) in changed.select("utc_day").distinct().collect()]
+    days = [day for (day,) in changes.select(utc_day()).distinct().collect()]
     unchanged = table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti").drop("utc_day")
     table.replace_partitions(by_day(unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*"))), days)
-    return changes.selectExpr(
-        *ENCOUNTER_KEY,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS outcome",
-        "old.distance AS old_distance",
-        "new.distance AS new_distance",
-    )
+    return changes.selectExpr(*ENCOUNTER_KEY, "outcome", "old.distance AS old_distance", "new.distance AS new_distance")
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The pairs and seconds that differ, with the whole ``old`` and ``new`` row and the ``outcome``."""
+    row = f"struct({', '.join(ENCOUNTER.names)})"
+    old, new = before.selectExpr(*ENCOUNTER_KEY, f"{row} AS old"), after.selectExpr(*ENCOUNTER_KEY, f"{row} AS new")
+    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old != new THEN 'changed' END"
+    return computed_once(old.join(new, list(ENCOUNTER_KEY), "full"), outcome=outcome).where("outcome IS NOT NULL")

@@ -155,8 +155,8 @@ class Table:
     def _read_folders(self, folders: Sequence[str], stored_schema: dict) -> DataFrame:
         schema = StructType.fromJson(stored_schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
+            # The limit tells the optimiser that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 

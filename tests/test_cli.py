@@ -30,6 +30,12 @@ def test_a_missing_or_invalid_day_is_refused(job, tmp_path, capsys, day):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_day_without_a_folder_is_refused(job, tmp_path):
+    with pytest.raises(SystemExit, match="no files for 2019-01-01"):
+        main(["daily", "2019-01-01", *job])
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_daily_run_feeds_every_question_of_the_map(job, tmp_path, capsys):
     main(["daily", "2017-01-01", *job])
     main(["near", "10", "20", "2017-1-1", job[-1], "--shape=report", "--format=json", f"--out={tmp_path}/report"])
