@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint once nothing refers to it, so a long-running stream leaves none behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and streams run the same stages again and again; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

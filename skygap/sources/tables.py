@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from skygap import schemas
 
 _MIN_TASK_BYTES = 1024**2
-_ROW_GROUP_BYTES = 128 * 1024**2
+# A smaller input is spread in less time than it takes to learn whether it needs to be.
+_WORTH_PROBING_BYTES = 16 * 1024**2
 
 
 def scan_bytes(scan: DataFrame) -> int:
@@ -21,17 +22,21 @@ def spread(scan: DataFrame, run_rows: int = 1) -> DataFrame:
     """Deal a Parquet scan's rows out to all cores, ``run_rows`` at a time, if its files would leave half of them idle.
 
     Unpacking trails and parsing JSON cost far more than reading, and a row group is read by one task.
-    An input with enough files or bytes is left alone and costs no shuffle.
+    An input with enough files or row groups is left alone and costs no shuffle.
     """
     size = scan_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES + 1)
-    row_groups = max(len(scan.inputFiles()), size // _ROW_GROUP_BYTES, 1)
-    if 2 * row_groups > tasks:
+    if 2 * max(len(scan.inputFiles()), 1) > tasks or (size > _WORTH_PROBING_BYTES and 2 * _busy_tasks(scan) > tasks):
         return scan
     run_no = f"hash(_metadata.file_size) + _metadata.row_index DIV {run_rows}"
     return scan.repartitionById(tasks, F.expr(f"int(pmod({run_no}, {tasks}))"))
 
 
+def _busy_tasks(scan: DataFrame) -> int:
+    """How many of a scan's tasks get any row. No column is read to find out."""
+    return scan.select(F.spark_partition_id()).distinct().count()
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The tables ``<name>.parquet`` in one folder; each may be a file or a folder of files."""

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skygap.analysis.pairs import pairs_around
@@ -118,3 +120,13 @@ def test_only_an_input_of_few_files_is_spread(spark, large_dir, tmp_path):
     spread(one_file).write.parquet(str(tmp_path / "several"))
     several_files = spark.read.parquet(str(tmp_path / "several"))
     assert spread(several_files) is several_files
+
+
+@pytest.mark.parametrize(("row_groups", "is_spread"), [(1, True), (100, False)])
+def test_a_large_file_is_spread_unless_it_has_many_row_groups(spark, large_dir, tmp_path, row_groups, is_spread):
+    rows = pa.concat_tables([pq.read_table(f"{large_dir}/aircraft_reports.parquet")] * 8)
+    pq.write_table(rows, tmp_path / "reports.parquet", len(rows) // row_groups, use_dictionary=False)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1MB"}):
+        scan = spark.read.parquet(str(tmp_path / "reports.parquet"))
+        assert (spread(scan) is not scan) == is_spread
+        assert spread(scan).count() == len(rows)
