@@ -67,6 +67,7 @@ def fewest_points(times: np.ndarray, values: np.ndarray, ends_leg: np.ndarray) -
     """
     is_fixed = ends_leg | np.append(True, ends_leg[:-1]) | _is_corner(times, values)
     fixed = np.flatnonzero(is_fixed)
+    # A point's goal is the next fixed point after it.
     goal = np.append(fixed, fixed[-1])[np.cumsum(is_fixed)]
     came_from = np.full(len(times), -1)
     frontier = fixed[~ends_leg[fixed]]
@@ -79,6 +80,7 @@ def fewest_points(times: np.ndarray, values: np.ndarray, ends_leg: np.ndarray) -
         frontier = np.concatenate(reached)
         frontier = frontier[~is_fixed[frontier] & (came_from[goal[frontier]] < 0)]
 
+    # Walk back from each goal along the lines that first reached it.
     is_kept = is_fixed.copy()
     back = came_from[fixed][came_from[fixed] >= 0]
     while len(back := back[~is_kept[back]]):

@@ -1,15 +1,14 @@
 """Separate aircraft that share one address into physical tracks, and find the encounters that sharing hides.
 
 Each record's trail belongs to one aircraft, so the task is to chain records. A record is linked to
-the record of its address from which it follows best by dead reckoning, provided that an
-aircraft could have flown that way and that their registrations do not disagree. Each connected set
-of records is a track.
+the record of its address from which it follows best by dead reckoning, provided that an aircraft could
+have flown that way and that their registrations do not disagree. Each connected set of records is a track.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import encounters_among
+from skygap.detection.encounters import detect
 from skygap.detection.positions import IS_COMPLETE_RECORD, airborne_positions
 from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, on_globe, signed_turn
 from skygap.functions.times import HOUR_S
@@ -18,6 +17,7 @@ from skygap.operators.components import sized_components
 from skygap.operators.grid import Axis, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import MAX_KM_PER_S, STANDARD, Rules
+from skygap.schemas import PAIR
 from skygap.storage.folders import checkpoint, measured
 
 # Records further apart than this are not linked; it bridges two missing minutes.
@@ -91,10 +91,12 @@ def track_positions(tracked: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def encounters_of_tracks(tracked: DataFrame, airports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The encounters in which at least one aircraft has a shared address, two of one address included.
 
-    In the result such an address is followed by ``/`` and its track's id in hexadecimal.
+    In the result such an address is followed by ``/`` and its track's id in hexadecimal. Tracks with the
+    same registration are one aircraft that a wild position has split, and do not meet.
     """
     renamed = tracked.withColumn("icao", F.expr("concat(icao, '/', coalesce(hex(track_id), ''))"))
-    encounters = encounters_among(airborne_positions(renamed, rules=rules), airports, rules=rules)
-    return encounters.where("NOT (endswith(icao, '/') AND endswith(icao2, '/'))").withColumns(
-        {name: F.regexp_replace(name, r"/\z", "") for name in ("icao", "icao2")}
+    return (
+        detect(renamed, airports, rules=rules)
+        .where("NOT (endswith(icao, '/') AND endswith(icao2, '/')) AND (reg != reg2 OR reg = '')")
+        .withColumns({name: F.regexp_replace(name, r"/\z", "") for name in PAIR})
     )

@@ -47,6 +47,7 @@ def steps_where(
         rows.withColumn(BLOCK, floor_div("pos_time", block_s))
         .withColumns({"previous": row_before, "_is_edge": is_edge})
         .where(F.col("_is_edge") | wanted)
+        # With all edges of a key in one block, a block's first row follows the last of the block before.
         .withColumn(BLOCK, F.expr(f"if(_is_edge, NULL, {BLOCK})"))
         .withColumn("previous", F.coalesce("previous", row_before))
         .where(F.col("previous").isNotNull() & wanted)

@@ -117,6 +117,14 @@ def test_aircraft_of_one_address_are_separated_and_then_meet(spark):
     assert met == {("10.0 20.0", "10.661 20.001"): 1, ("40.0 179.99", "40.001 179.99"): 6}
 
 
+def test_an_aircraft_that_a_wild_position_splits_does_not_meet_itself(spark):
+    rows = [report("A", point(10.0, 20.0, NEW_YEAR)), report("A", point(10.001, 20.0, NEW_YEAR + 0.5), lat=70.0)]
+    records = frame(spark, REPORT, rows)
+    tracked = shared.assign_tracks(records, clashing_addresses(records))
+    assert len(set(values(tracked, "track_id"))) == 2
+    assert shared.encounters_of_tracks(tracked, frame(spark, AIRPORT, [])).count() == 0
+
+
 def test_tracks_are_pure_even_if_registrations_are_hidden(spark, large_dir):
     records = Inputs(spark, large_dir).aircraft_reports().where("icao = '000000' AND reg != ''")
     hidden = records.selectExpr("* EXCEPT (reg)", "'' AS reg", "reg AS true_reg")
