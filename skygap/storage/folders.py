@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from pathlib import Path
+from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system and from its root, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -109,7 +114,30 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
 
     A join then broadcasts them if they are below Spark's threshold, without first shuffling its other side.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder for the intermediate results of a ``with`` block, removed when the block ends.
+
+    It lies in the cluster's shared folder, or in ``parent`` if its content is to be renamed into place there.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
+        path = f"{parent}/_{purpose}-{uuid.uuid4().hex}" if parent else work_folder(spark, purpose)
+        self.folder = SharedPath(spark, path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        self.folder._files.delete(self.folder._path, True)
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``measured``, for rows that are not read after the block."""
+        return _written(rows, str(self.folder / name))
