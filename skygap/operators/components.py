@@ -3,57 +3,49 @@
 In each pass every node joins whichever of itself and its neighbours has the least hash, and the edges
 move to these leaders. A pass shrinks any graph by a constant expected factor, chains and hubs alike
 (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Passes repeat
-until the edges that are left have been counted and found few enough for a task to finish.
+until no edge is left, so their number grows with the logarithm of the largest component.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.functions.numbers import total
 from skygap.operators.lookup import lookup_join
-from skygap.storage.folders import measured
+from skygap.storage.folders import Scratch, measured
 
-TASK_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, scope: Sequence[str] = (), task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label the nodes of an undirected graph.
 
     Args:
         edges: ``src``, ``dst`` and the ``scope`` columns, none of them null. An edge from a node to
             itself brings a lone node into the result.
         scope: Columns whose values are separate graphs.
-        task_edges: The most edges of one graph that a single task may be given.
 
     Returns:
         ``scope``, ``node`` and ``root``, which is one node of the component and the same for all of it.
     """
-    passes = []
-    while True:
-        # A checkpoint would keep Spark's size estimate, which the joins of every pass raise to the third power.
-        leaders = measured(_leaders(edges, scope, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        edges = measured(_contracted(edges, leaders, scope), "edges")
-        remaining, largest = edges.groupBy(*scope).count().agg(total("count"), F.max("count")).first()
-        if not remaining or largest <= task_edges:
-            break
-
-    roots = _finished(edges, scope, tasks=remaining // task_edges + 1) if remaining else passes.pop()
-    for leaders in reversed(passes):
-        onward = roots.selectExpr(*scope, "node AS root", "root AS final_root")
-        roots = lookup_join(leaders, onward, [*scope, "root"], "left").selectExpr(
-            *scope, "node", "coalesce(final_root, root) AS root"
-        )
-    return roots
-
-
-def sized_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    with Scratch(edges.sparkSession, "components") as work:
+        # Tables, as a checkpoint would keep Spark's size estimate, which the joins of every pass cube.
+        passes = []
+        while not passes or not edges.isEmpty():
+            seed = len(passes)
+            passes.append(work.table(_leaders(edges, scope, seed), f"leaders-{seed}"))
+            edges = work.table(_contracted(edges, passes[-1], scope), f"edges-{seed}")
+
+        roots = passes.pop()
+        for leaders in reversed(passes):
+            onward = roots.selectExpr(*scope, "node AS root", "root AS final_root")
+            roots = lookup_join(leaders, onward, [*scope, "root"], "left").selectExpr(
+                *scope, "node", "coalesce(final_root, root) AS root"
+            )
+        return measured(roots, "roots")
+
+
+def sized_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a graph with the ``least_node`` of its component and the number of ``nodes`` in it."""
-    roots = connected_components(edges, task_edges=task_edges)
+    roots = connected_components(edges)
     components = roots.groupBy("root").agg(F.min("node").alias("least_node"), F.count("*").alias("nodes"))
     return lookup_join(roots, components, ["root"]).drop("root")
 
@@ -75,29 +67,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> D
         .selectExpr(*scope, "least(src_root, dst_root) AS src", "greatest(src_root, dst_root) AS dst")
         .distinct()
     )
-
-
-def _finished(edges: DataFrame, scope: Sequence[str], tasks: int) -> DataFrame:
-    """Label small graphs, many of them in each task."""
-    node = [*scope, "node"]
-
-    def label(part: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat([part[[*scope, end]].set_axis(node, axis=1) for end in ("src", "dst")])
-        numbers = ends.groupby(node, sort=False).ngroup().to_numpy()
-        nodes = ends.drop_duplicates()
-        least = _least_reachable(len(nodes), *np.split(numbers, 2))
-        return nodes.assign(root=nodes["node"].to_numpy()[least])
-
-    schema = edges.selectExpr(*scope, "src AS node", "dst AS root").schema
-    task = F.pmod(F.xxhash64(F.lit(0), *scope), F.lit(tasks))
-    return edges.withColumn("_task", task).groupBy("_task").applyInPandas(label, schema)
-
-
-def _least_reachable(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """For each numbered node the least number in its component, by hooking and pointer jumping."""
-    least = np.arange(nodes)
-    while (least[src] != least[dst]).any():
-        np.minimum.at(least, np.maximum(least[src], least[dst]), np.minimum(least[src], least[dst]))
-        while (least != least[least]).any():
-            least = least[least]
-    return least

@@ -71,15 +71,19 @@ def groups_of(edges):
     return groups
 
 
-@pytest.mark.parametrize("task_edges", [20, 10_000])
-def test_components_of_a_chain_a_hub_and_loose_edges(spark, task_edges):
+def test_components_of_a_chain_a_hub_and_loose_edges(spark):
     random = Random(5)
     edges = [*pairwise(range(200)), *((1000, spoke) for spoke in range(1001, 1200)), (5000, 5000)]
     edges += [(random.randrange(2000, 2200), random.randrange(2000, 2200)) for _ in range(120)]
-    found = sized_components(frame(spark, "src int, dst int", edges + edges[:9]), task_edges)
+    found = sized_components(frame(spark, "src int, dst int", edges + edges[:9]))
     assert sorted(values(found)) == sorted((node, min(group), len(group)) for node, group in groups_of(edges).items())
 
 
+def test_a_long_chain_is_one_component(spark):
+    found = sized_components(spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst"))
+    assert values(found.groupBy("least_node", "nodes").count()) == [(0, 20_001, 20_001)]
+
+
 def test_components_of_different_scopes_stay_apart(spark):
     random = Random(6)
     edges = [(random.randrange(3), f"n{random.randrange(60)}", f"n{random.randrange(60)}") for _ in range(130)]
