@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from skygap.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from skygap.llm.exact_dedup import find_exact_copies
+from skygap.llm.extraction import composed_pages, extract_main_text, self_annotated_pages, train_extractor
 from skygap.llm.jaccard import Similarity, find_near_copies
 from skygap.llm.language import identify_languages, train_language_model
 from skygap.llm.mixing import mix_sources
+from skygap.llm.search import build_index, search
 from skygap.llm.substring_dedup import remove_repeated_passages
+from skygap.llm.toxicity import collect_examples, score_toxicity
 from skygap.llm.warc import read_warc, write_warc
 from skygap.storage.folders import work_folder
 
@@ -87,6 +90,27 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, sf_dir, "pages")
+    model = train_extractor(self_annotated_pages(pages).union(composed_pages(spark)))
+    return extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
+
+
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus, and where they stood."""
     return remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the whole text of each document whose id is divisible by 20, the ten best matches among all documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    asked = docs.where("doc_id % 20 = 0").selectExpr("doc_id AS query_id", "text")
+    return search(build_index(docs, work_folder(spark, "index")), asked, k=10)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, from 0 to 3, by a model learned from the yes-or-no labels that some have."""
+    docs = read_table(spark, sf_dir, "documents")
+    examples = collect_examples(docs, read_table(spark, sf_dir, "labels")).graded_by_intensity(levels=3)
+    return score_toxicity(docs.select("doc_id", "text"), examples.fit()).drop("text")

@@ -1,8 +1,10 @@
 """Reach the cluster's shared storage from inside a task."""
 
 import re
+from collections.abc import Iterator
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import fs, parquet
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -10,3 +12,11 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path):
         return fs.LocalFileSystem(), local[1]
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+
+
+def parquet_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Read a table that Spark wrote, holding little more than one batch at a time."""
+    files, path = locate(folder)
+    for name in sorted(file.path for file in files.get_file_info(fs.FileSelector(path)) if file.extension == "parquet"):
+        with files.open_input_file(name) as stream:
+            yield from parquet.ParquetFile(stream, buffer_size=2**20).iter_batches(rows, use_threads=False)
