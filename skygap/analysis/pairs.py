@@ -23,14 +23,15 @@ ALL_DAYS = "all"
 IDENTIFIERS = ("icao", "icao2", "callsign", "callsign2", "reg", "reg2")
 
 
-def closest_rows(log: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
+def closest_rows(log: DataFrame, keys: Sequence[str], count_as: str, carried: Sequence[str] = ()) -> DataFrame:
     """Reduce each group of encounters to its closest row, whole, and count the group.
 
     Ties go to the earliest second, then to the least row from left to right with nulls last. Works on
     a stream too, and on any selection of the encounter columns that has ``distance`` and ``pos_time``.
+    Of the ``carried`` columns, those that the log has stay with their row.
     """
     present = set(log.columns)
-    columns = [name for name in ENCOUNTER.names if name in present]
+    columns = [name for name in (*ENCOUNTER.names, *carried) if name in present]
     order = [name for name in dict.fromkeys(["distance", "pos_time", *columns]) if name not in keys]
     return (
         log.groupBy(*keys)

@@ -5,7 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +18,9 @@ from skygap.plans.catalog import PLANS
 from skygap.rules import Rules
 from skygap.session import build_session, overridden, size_shuffles
 from skygap.sources.airports import read_airport_file, read_airport_lines
+from skygap.sources.archive import Archive, FolderArchive, Portion, TableArchive
 from skygap.sources.database import Database
-from skygap.sources.snapshots import delivered_for, file_records, open_files, read_minute_files
+from skygap.sources.snapshots import file_records, open_files, read_minute_files
 from skygap.sources.tables import scan_bytes
 from skygap.storage.folders import SharedPath
 from skygap.storage.warehouse import PARTITIONS, TABLE_NAMES, Warehouse
@@ -50,11 +51,25 @@ class Run:
         """The warehouse at ``--warehouse``."""
         return Warehouse(self.spark, self.args.warehouse)
 
+    def archive(self) -> Archive:
+        """The deliveries at ``--snapshots``, to be read in portions."""
+        if _is_parquet(self.args.snapshots):
+            return TableArchive(self.all_files())
+        return FolderArchive(self.spark, self.args.snapshots)
+
     def files(self, *days: date) -> DataFrame:
-        """The deliveries at ``--snapshots``; of a folder of raw files only the given days are listed."""
+        """The deliveries of some days."""
+        return self.archive().read(Portion(days))
+
+    def all_files(self) -> DataFrame:
+        """The deliveries of all days."""
         if _is_parquet(self.args.snapshots):
             return self._sized(self.spark.read.schema(schemas.SNAPSHOT_FILE).parquet(self.args.snapshots))
-        return self._sized(read_minute_files(self.spark, self.args.snapshots, days))
+        return self._sized(read_minute_files(self.spark, self.args.snapshots))
+
+    def database(self) -> Database | None:
+        """The configured database, if ``--database`` is given."""
+        return Database.from_settings(self.spark) if self.args.database else None
 
     def airports(self) -> DataFrame:
         """The airport list at ``--airports``, or else the warehouse's."""
@@ -78,14 +93,14 @@ class Run:
 
     def log(self) -> DataFrame:
         """The encounter log in the database, in Parquet files or in the warehouse."""
-        if self.args.database:
-            return Database.from_settings(self.spark).read()
+        if database := self.database():
+            return database.read()
         if self.args.log:
             return self._sized(self.spark.read.schema(schemas.ENCOUNTER).parquet(self.args.log))
-        return self.stored_log()
+        return self._sized(self.warehouse().read_log())
 
     def stored_log(self) -> DataFrame:
-        """The warehouse's encounter log."""
+        """The warehouse's encounter log, with all that jobs have noted about its rows."""
         return self._sized(self.warehouse().read("encounters"))
 
     def emit(self, rows: DataFrame) -> None:
@@ -108,16 +123,16 @@ class Run:
 def _daily(run: Run) -> None:
     """Append the encounters in each of a day's minute files."""
     inputs = run.files(run.args.day), run.airports(), run.args.day, run.warehouse()
-    if run.args.database:
-        daily.run_day_into_database(*inputs, Database.from_settings(run.spark), run.rules())
+    if database := run.database():
+        daily.run_day_into_database(*inputs, database, run.rules())
     else:
         daily.run_day(*inputs, run.rules())
 
 
 def _resume(run: Run) -> None:
     """Process those of a day's files that no earlier start has finished."""
-    day = run.args.day
-    daily.resume_day(run.files(day), run.airports(), day, run.warehouse(), run.rules(), run.args.hours_per_step)
+    inputs = run.archive(), run.airports(), run.args.day, run.warehouse(), run.rules()
+    daily.resume_day(*inputs, run.args.hours_per_step, database=run.database())
 
 
 def _land(run: Run) -> None:
@@ -126,19 +141,19 @@ def _land(run: Run) -> None:
 
 
 def _backfill(run: Run) -> None:
-    """Land every unfinished day and detect its encounters across all its files."""
-    lake.backfill(run.files(), run.airports(), run.warehouse(), run.args.first_day, run.args.last_day, run.rules())
+    """Land every unfinished day, detect its encounters across all its files, and put them in the log."""
+    days = run.args.first_day, run.args.last_day
+    lake.backfill(run.archive(), run.airports(), run.warehouse(), *days, run.rules(), database=run.database())
 
 
 def _replace_day(run: Run) -> None:
-    """Detect a day anew from its own and its neighbours' files, and replace it in the log."""
-    days = [run.args.day + timedelta(offset) for offset in (-1, 0, 1)]
-    records = file_records(open_files(delivered_for(run.files(*days), *days)))
+    """Detect a day anew from all files, whatever day they name, and replace it in the log."""
+    records = file_records(open_files(run.all_files()))
     corrections.replace_day(records, run.airports(), run.args.day, run.warehouse(), run.rules())
 
 
 def _merge(run: Run) -> None:
-    """Upsert daily runs into the table that holds each pair and second once."""
+    """Upsert daily runs into the log, so that their days hold each pair and second once."""
     corrections.merge_days(run.files(*run.args.days), run.airports(), run.args.days, run.warehouse(), run.rules())
 
 
@@ -185,7 +200,9 @@ def _lookup(run: Run) -> None:
 def _stream(run: Run) -> None:
     """Run a streaming job on an inbox, until it has caught up or for good."""
     job, schema, detects = STREAMS[run.args.job]
-    extra = [run.airports(), run.rules()] if detects else []
+    if run.args.database and not detects:
+        raise ValueError(f"{run.args.job} finds no encounters to write to the database")
+    extra = [run.airports(), run.rules(), run.database()] if detects else []
     writers = job(run.source(schema), run.warehouse(), *extra)
     with overridden(run.spark, runner.STATE_ON_DISK):
         if run.args.every:
@@ -206,7 +223,7 @@ def _repack(run: Run) -> None:
 
 
 def _unused_paths(run: Run) -> None:
-    """List what replaced or failed writes have left behind; it may be deleted while no job runs."""
+    """List the data of earlier runs that later ones have replaced; it may be deleted."""
     for path in run.warehouse().unused_paths():
         print(path)
 
@@ -234,7 +251,10 @@ def _view_day(text: str) -> date | str:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands; each one's function is the ``handler`` of its arguments."""
-    warehouse, snapshots, airports, limits, day, output, question = (ArgumentParser(add_help=False) for _ in range(7))
+    warehouse, snapshots, airports, limits, day, output, question, mirror = (
+        ArgumentParser(add_help=False) for _ in range(8)
+    )
+    mirror.add_argument("--database", action="store_true", help="append the encounters to the database too")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     snapshots.add_argument("--snapshots", required=True, help="folder of raw day folders, or a .parquet table")
     airports.add_argument("--airports", help="JSON-lines file or .parquet table; by default the warehouse's list")
@@ -263,9 +283,10 @@ def build_parser() -> ArgumentParser:
 
     job = snapshots, airports, warehouse, limits
     command(_daily, day, *job).add_argument("--database", action="store_true", help="append to the database instead")
-    command(_resume, day, *job).add_argument("--hours-per-step", type=int, default=3, choices=range(1, 25), metavar="H")
+    resume = command(_resume, day, *job, mirror)
+    resume.add_argument("--hours-per-step", type=int, default=3, choices=range(1, 25), metavar="H")
     command(_land, day, snapshots, warehouse)
-    backfill = command(_backfill, *job)
+    backfill = command(_backfill, *job, mirror)
     backfill.add_argument("--first-day", type=_day)
     backfill.add_argument("--last-day", type=_day)
     command(_replace_day, day, *job)
@@ -288,7 +309,7 @@ def build_parser() -> ArgumentParser:
     lookup.add_argument("term")
     lookup.add_argument("--forgiving", action="store_true", help="disregard case and surrounding spaces")
 
-    stream = command(_stream, airports, warehouse, limits)
+    stream = command(_stream, airports, warehouse, limits, mirror)
     stream.add_argument("job", choices=STREAMS)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="folder that receives Parquet files under rows/")

@@ -17,12 +17,12 @@ def is_one_object(text: str) -> Column:
     """Whether the text is exactly one complete JSON object; false for null.
 
     Spark stops reading after the first value and so overlooks what follows it. The text is
-    therefore read as the first element of an array whose second element has to be reached.
-    Only tokens are checked; no value is converted.
+    therefore read as the first element of an array whose second element has to be reached. That one
+    holds a hash of the text, which thus cannot forge it. Only tokens are checked; no value is converted.
     """
-    enclosed = F.expr(f"""concat('[', {text}, ',{{"{_END}":true}}]')""")
-    expected = F.expr(f"array(struct(boolean(NULL) AS {_END}), struct(true AS {_END}))")
-    return parse_json(enclosed, f"array<struct<{_END}: boolean>>").eqNullSafe(expected)
+    enclosed = F.expr(f"""concat('[', {text}, ',{{"{_END}":', xxhash64({text}), '}}]')""")
+    expected = F.expr(f"array(struct(bigint(NULL) AS {_END}), struct(xxhash64({text}) AS {_END}))")
+    return parse_json(enclosed, f"array<struct<{_END}: bigint>>").eqNullSafe(expected)
 
 
 def json_kind(variant: str) -> Column:

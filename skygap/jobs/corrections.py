@@ -5,13 +5,15 @@ Each job rewrites only the days that it changes, and a job that fails leaves the
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygap.detection.encounters import detect, encounters_in_points
 from skygap.detection.positions import trail_points
-from skygap.functions.times import day_bounds, parse_day, utc_day
+from skygap.functions.numbers import floor_div
+from skygap.functions.times import HOUR_S, day_bounds, parse_day
 from skygap.jobs.intake import open_days
 from skygap.operators.columns import computed_once
 from skygap.operators.lookup import lookup_join
@@ -19,8 +21,9 @@ from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY
 from skygap.sources.snapshots import file_records, named_day
-from skygap.storage.folders import checkpoint, measured
-from skygap.storage.warehouse import Warehouse, by_day
+from skygap.storage.folders import Scratch, checkpoint, measured
+from skygap.storage.table import Table
+from skygap.storage.warehouse import Warehouse, by_day, days_of
 
 # Among rows of one pair and second the latest file wins, and any file beats a row without one.
 _LATEST_FILE_FIRST = ("arrived_at DESC NULLS LAST", "file_id DESC NULLS LAST")
@@ -31,64 +34,84 @@ def replace_day(
 ) -> None:
     """Detect the encounters of a day's seconds anew and put them in place of that day in ``encounters``.
 
-    Trails cross midnight, so ``records`` should include those of the neighbouring days.
+    Trails cross midnight and clocks go wrong, so ``records`` should be those of all files.
     """
     day = parse_day(day)
     points = trail_points(records).where(F.col("pos_time").between(*day_bounds(day)))
-    warehouse.table("encounters").replace_partitions(by_day(encounters_in_points(points, airports, rules)), [day])
-
-
-def start_merged_table(encounters: DataFrame, warehouse: Warehouse) -> None:
-    """Make encounters of unknown origin, one per pair and second, the content of ``merged_encounters``."""
-    no_file = "bigint(NULL) AS file_id", "timestamp(NULL) AS arrived_at"
-    warehouse.table("merged_encounters").replace(by_day(encounters, *no_file))
+    warehouse.log().replace_partitions(by_day(encounters_in_points(points, airports, rules)), [day])
 
 
 def merge_days(
     files: DataFrame, airports: DataFrame, days: Sequence[date | str], warehouse: Warehouse, rules: Rules = STANDARD
 ) -> None:
-    """Upsert the daily runs of the days, one after the other, into ``merged_encounters``.
+    """Upsert the daily runs of the days, one after the other, into ``encounters``.
 
-    The table holds each pair and second once. Neither the order of the days nor repeating one matters.
+    Each stored day that a run touches then holds each pair and second once. Neither the order of the days nor
+    repeating one matters.
     """
-    days = [parse_day(day) for day in days]
+    days, table = [parse_day(day) for day in days], warehouse.log()
     if not days:
         return
-    origin = ["file_id", "arrived_at", "run_day"]
     opened = open_days(files, warehouse, *days).withColumn("run_day", named_day())
-    runs = checkpoint(by_day(detect(file_records(opened, "arrived_at", "run_day"), airports, origin, rules), *origin))
-    touched_by = dict(runs.groupBy("run_day").agg(F.collect_set(F.struct("utc_day"))["utc_day"]).collect())
+    found = detect(file_records(opened, "arrived_at", "run_day"), airports, ["file_id", "arrived_at", "run_day"], rules)
+    with Scratch(files.sparkSession, "merge") as work:
+        runs = Table(files.sparkSession, str(work.folder / "runs"), ["run_day"])
+        runs.append(found)
+        for day in days:
+            rows = by_day(runs.read([day]).drop("run_day"))
+            touched = days_of(rows)
+            merged = first_per_group(table.read(touched).union(rows), ENCOUNTER_KEY, _LATEST_FILE_FIRST)
+            table.replace_partitions(merged, touched)
 
-    table = warehouse.table("merged_encounters")
-    for day in days:
-        rows, touched = runs.where(F.col("run_day") == day).drop("run_day"), touched_by.get(day, [])
-        if table.exists():
-            rows = table.read(touched).unionByName(rows)
-        table.replace_partitions(first_per_group(rows, ENCOUNTER_KEY, _LATEST_FILE_FIRST), touched)
+
+def store_detected(records: DataFrame, airports: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD) -> None:
+    """Make the encounters of the records the log, and note in ``trail_hours`` which snapshots cover which hours."""
+    warehouse.table("trail_hours").replace(_trail_hours(records))
+    warehouse.log().replace(by_day(detect(records, airports, rules=rules)))
 
 
 def apply_late_records(
     known: DataFrame, late: DataFrame, airports: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Correct ``encounters``, which was detected from the ``known`` records, for the ``late`` ones.
+    """Correct the log, which ``store_detected`` and earlier corrections made from the ``known`` records, for ``late`` ones.
 
-    Seconds are independent of each other, so only those in which a late point lies are detected again.
+    Seconds are independent of each other, so only those in which a late point lies are detected again. Only
+    their stored days are opened, and of the known records only the snapshots whose trails reach their hours.
 
     Returns:
         One row per pair and second that was ``added``, ``removed`` or ``changed``, with both distances.
     """
-    table = warehouse.table("encounters")
-    seconds = measured(trail_points(late).select("pos_time").distinct(), "late-seconds")
-    points = lookup_join(trail_points(known.unionByName(late)), seconds, ["pos_time"], "left_semi")
-    before = lookup_join(table.read(), seconds, ["pos_time"], "left_semi")
+    table, coverage = warehouse.log(), warehouse.table("trail_hours")
+    seconds = measured(trail_points(late).select("pos_time").dropna().distinct(), "late-seconds")
+    covering = coverage.read().join(seconds.select(floor_div("pos_time", HOUR_S).alias("hour")), "hour", "left_semi")
+    nearby = known.where(_in_hours(sorted(hour for (hour,) in covering.select("snapshot_hour").distinct().collect())))
+    points = lookup_join(trail_points(nearby.unionByName(late)), seconds, ["pos_time"], "left_semi")
+    before = lookup_join(table.read(days_of(seconds)), seconds, ["pos_time"], "left_semi")
     changes = checkpoint(_differences(before, encounters_in_points(points, airports, rules)))
 
-    days = [day for (day,) in changes.select(utc_day()).distinct().collect()]
-    unchanged = table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti").drop("utc_day")
-    table.replace_partitions(by_day(unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*"))), days)
+    days = days_of(changes)
+    unchanged = table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti")
+    coverage.append(_trail_hours(late))
+    table.replace_partitions(by_day(changes.where("new IS NOT NULL").select("new.*")).unionByName(unchanged), days)
     return changes.selectExpr(*ENCOUNTER_KEY, "outcome", "old.distance AS old_distance", "new.distance AS new_distance")
 
 
+def _trail_hours(records: DataFrame) -> DataFrame:
+    snapshot_hour = floor_div("unix_seconds(snapshot_ts)", HOUR_S).alias("snapshot_hour")
+    points = trail_points(records, keep=["snapshot_ts"])
+    return points.select(floor_div("pos_time", HOUR_S).alias("hour"), snapshot_hour).distinct()
+
+
+def _in_hours(hours: list[int]) -> str:
+    """SQL for whether ``snapshot_ts`` lies in one of the rising hours, as ranges that reach the scan."""
+    ranges = []
+    for _, run in groupby(enumerate(hours), lambda numbered: numbered[1] - numbered[0]):
+        starts = [hour * HOUR_S for _, hour in run]
+        first, end = (f"timestamp_seconds({second})" for second in (starts[0], starts[-1] + HOUR_S))
+        ranges.append(f"snapshot_ts >= {first} AND snapshot_ts < {end}")
+    return " OR ".join(ranges) or "false"
+
+
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The pairs and seconds that differ, with the whole ``old`` and ``new`` row and the ``outcome``."""
     row = f"struct({', '.join(ENCOUNTER.names)})"

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from skygap.detection.encounters import detect
 from skygap.functions.numbers import total
 from skygap.functions.times import parse_day, utc_day, utc_hour
-from skygap.jobs.intake import deliveries_per_day, open_days
+from skygap.jobs.intake import open_days
 from skygap.rules import STANDARD, Rules
-from skygap.schemas import DAY, ENCOUNTER, struct_of
+from skygap.schemas import DAY, ENCOUNTER, ENCOUNTER_KEY, struct_of
+from skygap.sources.archive import Archive, Portion
+from skygap.sources.database import Database
 from skygap.sources.snapshots import file_records, last_deliveries
-from skygap.storage.table import Marks
-from skygap.storage.warehouse import Warehouse
+from skygap.storage.warehouse import Progress, Warehouse, by_day, days_of
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +30,11 @@ def land_day(files: DataFrame, day: date | str, warehouse: Warehouse) -> None:
     _land(files, [parse_day(day)], warehouse)
 
 
-def _land(files: DataFrame, days: Sequence[date], warehouse: Warehouse, marks: Marks | None = None) -> None:
+def _land(files: DataFrame, days: Sequence[date], warehouse: Warehouse) -> None:
     minute = "unix_seconds(snapshot_ts)"
     latest = last_deliveries(open_days(files, warehouse, *days))
     records = file_records(latest, "feed_id", "arrived_at", utc_day(minute), utc_hour(minute))
-    warehouse.table("records").replace_partitions(records, days, marks)
+    warehouse.table("records").replace_partitions(records, days)
 
 
 def hourly_totals(records: DataFrame) -> DataFrame:
@@ -47,42 +48,75 @@ def hourly_totals(records: DataFrame) -> DataFrame:
 
 
 def backfill(
-    files: DataFrame,
+    files: Archive | DataFrame,
     airports: DataFrame,
     warehouse: Warehouse,
     first_day: date | str | None = None,
     last_day: date | str | None = None,
     rules: Rules = STANDARD,
     days_per_step: int = 7,
+    database: Database | None = None,
 ) -> list[date]:
-    """Land each delivered day in the range, then store its encounters across all files in ``encounters_by_run``.
+    """Land each delivered day in the range, detect its encounters across all files, and hand them to the map.
 
-    Both tables note, together with a day's rows, how many deliveries these account for. A later run
-    skips the steps that are finished, and takes a day up again only if more files have come for it.
-    ``days_per_step`` days share one Spark job, but their records never meet.
+    They are stored in ``encounters_by_run``, and from there take the place of that run day's earlier rows in the
+    log. Each finished step of a day is noted with the number of deliveries that it accounts for, so a later run
+    takes a day up again only if more files have come for it. ``days_per_step`` days share one Spark job, but their
+    records never meet.
+
+    Args:
+        database: Gets those encounters too that the run day had not given before.
 
     Returns:
-        The days whose encounters were stored by this run.
+        The days that this run finished.
     """
-    first, last = (None if day is None else parse_day(day) for day in (first_day, last_day))
-    if first and last and first > last:
+    first = date.min if first_day is None else parse_day(first_day)
+    last = date.max if last_day is None else parse_day(last_day)
+    if first > last:
         raise ValueError(f"the first day, {first}, lies after the last, {last}")
-    deliveries = deliveries_per_day(files, first, last)
+    archive, progress = Archive.of(files), warehouse.progress("backfill")
+    deliveries = archive.days(first, last)
     lake, detected = warehouse.table("records"), warehouse.table("encounters_by_run")
     detected.create_if_absent(StructType([*struct_of(run_day=DAY), *ENCOUNTER]))
 
-    def unfinished(days: Sequence[date], marks: Marks) -> list[date]:
-        return [day for day in days if marks.get(str(day)) != deliveries[day]]
+    def note(day: date, step: str) -> str:
+        return f"{day}-{deliveries[day]}-files-{step}"
+
+    def lacking(step: str) -> list[list[date]]:
+        days = [day for day in deliveries if not progress.has(note(day, step))]
+        return [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
 
-    def finishing(days: Sequence[date]) -> Marks:
-        return {str(day): deliveries[day] for day in days}
+    def finish(step: str, days: Sequence[date]) -> None:
+        for day in days:
+            progress.add(note(day, step))
+        log.info("%s: %s", step, ", ".join(map(str, days)))
 
-    open_days = unfinished(list(deliveries), detected.marks())
-    for start in range(0, len(open_days), days_per_step):
-        days = open_days[start : start + days_per_step]
-        log.info("processing %s", ", ".join(map(str, days)))
-        if to_land := unfinished(days, lake.marks()):
-            _land(files, to_land, warehouse, finishing(to_land))
+    to_land = lacking("landed")
+    for own, days in zip(archive.read_each([Portion(days) for days in to_land]), to_land):
+        _land(own, days, warehouse)
+        finish("landed", days)
+    for days in lacking("detected"):
         landed = lake.read(days).withColumnRenamed("utc_day", "run_day")
-        detected.replace_partitions(detect(landed, airports, ["run_day"], rules), days, finishing(days))
-    return open_days
+        detected.replace_partitions(detect(landed, airports, ["run_day"], rules), days)
+        finish("detected", days)
+    to_log = lacking("logged")
+    for days in to_log:
+        _hand_to_map({day: note(day, "logged") for day in days}, warehouse, progress, database)
+        finish("logged", days)
+    return [day for days in to_log for day in days]
+
+
+def _hand_to_map(labels: dict[date, str], warehouse: Warehouse, progress: Progress, database: Database | None) -> None:
+    """Put the detected encounters of some run days in place of those that the log has of them."""
+    stored, days = warehouse.log(), list(labels)
+    found = by_day(warehouse.table("encounters_by_run").read(days))
+    is_of_run = F.col("run_day").isin(days).eqNullSafe(True)
+    # Wrong clocks put rows on any day. The whole log is searched for them only if a run day has reached it before.
+    earlier = stored.read(None if any(progress.has(f"{day}-begun") for day in days) else ()).where(is_of_run)
+    for day, label in labels.items():
+        progress.add(f"{day}-begun")
+        if database:
+            new = found.where(F.col("run_day") == day).join(earlier, ["run_day", *ENCOUNTER_KEY], "left_anti")
+            database.append(new.select(*ENCOUNTER.names), f"{warehouse.root} {label}")
+    touched = days_of(found.union(earlier))
+    stored.replace_partitions(found.union(stored.read(touched).where(~is_of_run)), touched)

@@ -1,5 +1,8 @@
 """Keep the log and what depends on it in order: compaction, purging, pair totals and the airport list."""
 
+from itertools import count
+from urllib.parse import quote_plus
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +13,17 @@ from skygap.operators.ranking import first_per_group
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import ENCOUNTER_KEY, PAIR
 from skygap.sources.airports import parse_airport_lines
-from skygap.storage.warehouse import Warehouse, by_day
+from skygap.storage.folders import measured
+from skygap.storage.warehouse import PROVENANCE, Warehouse, by_day
 
 
 def without_repeats(log: DataFrame) -> DataFrame:
     """One whole row per directed pair and second, with the number of ``copies`` that the log has."""
-    return closest_rows(log, ENCOUNTER_KEY, "copies")
+    return closest_rows(log.drop("copies"), ENCOUNTER_KEY, "copies", carried=PROVENANCE.names)
 
 
 def compact(log: DataFrame, warehouse: Warehouse) -> None:
-    """Rewrite the log by day and without repeats as ``compacted_encounters``.
+    """Make the log without its repeats the new ``encounters``.
 
     The new table is published only if its ``copies`` account for every row that was read.
     """
@@ -30,7 +34,7 @@ def compact(log: DataFrame, warehouse: Warehouse) -> None:
         if copies != rows_read:
             raise RuntimeError(f"compaction read {rows_read} rows but accounts for {copies}")
 
-    warehouse.table("compacted_encounters").replace(by_day(without_repeats(log), "copies"), check=accounts_for_all)
+    warehouse.table("encounters").replace(by_day(without_repeats(log)), check=accounts_for_all)
 
 
 def purge_airport_traffic(
@@ -42,13 +46,13 @@ def purge_airport_traffic(
         Per UTC day, the rows before, removed and after, and ``second_only``: the remaining rows whose
         second aircraft is at an airport, which the airport rule does not test.
     """
-    judged = mark_at_airport(by_day(log), airports, "removed", rules=rules)
-    remaining = warehouse.table("encounters")
+    judged = measured(mark_at_airport(by_day(log), airports, "removed", rules=rules), "purge")
+    remaining = warehouse.log()
     # The side table comes first, so a failure in between loses no row; the repeat then replaces its own output.
-    purge_no = remaining.marks().get("purges", 0) + 1
+    purge_no = next(number for number in count(1) if not remaining.has(f"purge-{number}"))
     removed = judged.where("removed").drop("removed").withColumn("purge_no", F.lit(purge_no))
     warehouse.table("airport_traffic").replace_partitions(removed, [purge_no])
-    remaining.replace(judged.where("NOT removed").drop("removed"), {"purges": purge_no})
+    remaining.replace(judged.where("NOT removed").drop("removed"), f"purge-{purge_no}")
     return (
         mark_at_airport(judged, airports, "other_at_airport", "2", rules)
         .groupBy("utc_day")
@@ -62,13 +66,13 @@ def purge_airport_traffic(
 
 
 def add_to_pair_totals(batch: DataFrame, batch_name: str, warehouse: Warehouse) -> bool:
-    """Merge a named batch of encounters into ``pair_totals``, writing only the pairs that it has.
+    """Merge a named batch of encounters into ``pair_totals``, rewriting only the buckets of its pairs.
 
     Returns:
         False, having changed nothing, if a batch of that name was merged before.
     """
-    table, mark = warehouse.keyed_table("pair_totals"), f"batch {batch_name}"
-    if mark in table.marks():
+    table, label = warehouse.table("pair_totals"), f"batch-{quote_plus(batch_name)}"
+    if table.has(label):
         return False
     totals = batch.groupBy(*PAIR).agg(
         F.count("*").alias("num_points"),
@@ -88,7 +92,7 @@ def add_to_pair_totals(batch: DataFrame, batch_name: str, warehouse: Warehouse)
             "coalesce(stored.first_batch, first_batch) AS first_batch",
             "last_batch",
         )
-    table.upsert(totals, {mark: "merged"})
+    table.upsert(totals, PAIR, label)
     return True
 
 

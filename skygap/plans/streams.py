@@ -5,14 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY
-from skygap.sources.tables import Inputs, scan_bytes
+from skygap.sources.tables import Inputs
 from skygap.storage.warehouse import Warehouse
 from skygap.streaming import detection, meetings, monitors
 from skygap.streaming.runner import Job, replay
 
 _ARRIVAL = "unix_micros(arrived_at)"
-# This much of the log's key columns holds a few hundred pairs.
-_LOG_BYTES_PER_SHARD = 8 * 1024
 
 
 def _replayed(job: Job, rows: DataFrame, order_by: str | None, table: str) -> DataFrame:
@@ -25,7 +23,7 @@ def stream_minute_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process minute files as they land, storing each file's encounters exactly once."""
     inputs = Inputs(spark, data_dir)
     job = partial(detection.encounters_per_file, airports=inputs.airports())
-    stored = _replayed(job, inputs.snapshot_files(), _ARRIVAL, "encounters_by_file")
+    stored = _replayed(job, inputs.snapshot_files(), _ARRIVAL, "encounters")
     return stored.selectExpr("file_id", *ENCOUNTER.names)
 
 
@@ -33,7 +31,7 @@ def stream_cross_snapshot_encounters(spark: SparkSession, data_dir: str) -> Data
     """Detect encounters across overlapping snapshots as records arrive, each pair and second once."""
     inputs = Inputs(spark, data_dir)
     job = partial(detection.encounters_across_snapshots, airports=inputs.airports())
-    return _replayed(job, inputs.spread_reports(), _ARRIVAL, "encounters").drop("utc_day")
+    return _replayed(job, inputs.spread_reports(), _ARRIVAL, "encounters").selectExpr(*ENCOUNTER.names)
 
 
 def stream_encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def stream_encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_encounter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when two aircraft meet, then at most one every two minutes."""
     log = Inputs(spark, data_dir).encounter_log().select(*ENCOUNTER_KEY, "distance")
-    job = partial(meetings.alerts, shards=scan_bytes(log) // _LOG_BYTES_PER_SHARD + 1)
-    return _replayed(job, log, "pos_time", "alerts")
+    return _replayed(meetings.alerts, log, "pos_time", "alerts")
 
 
 def stream_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The relational table from which the map reads encounters, reached through JDBC."""
 
 import uuid
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from hashlib import sha256
+from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from skygap.functions.times import HOUR_S
 from skygap.storage.folders import checkpoint, is_local
 
 SETTING_PREFIX = "spark.skygap.database."
@@ -61,33 +64,47 @@ class Database:
         properties = {"pushDownPredicate": "false"}
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", properties=properties)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all rows exactly once, or none, creating the table if it is absent.
 
         A task that commits and is then lost runs again, and would insert its rows twice. The rows
         therefore go to a staging table, and from there in one transaction once their count is right.
+
+        Args:
+            label: Is noted in ``<table>_batches`` by that transaction. Rows with a label that is there are ignored.
         """
-        rows = checkpoint(rows)
         self._insert(rows.limit(0), self.table)
-        expected = rows.count()
         with self._connection() as connection:
-            columns = ", ".join(_quoted(connection, name) for name in rows.columns)
+            noting = []
+            if label:
+                batches, digest = f"{self.table}_batches", int.from_bytes(sha256(label.encode()).digest()[:7], "big")
+                self._insert(self.spark.range(0), batches)
+                if _rows(connection, f"SELECT * FROM {batches} WHERE {_quoted(connection, 'id')} = {digest}"):
+                    return
+                noting.append(f"INSERT INTO {batches} VALUES ({digest})")
+            rows = checkpoint(rows)
+            expected, columns = rows.count(), ", ".join(_quoted(connection, name) for name in rows.columns)
             for _ in range(_STAGING_ATTEMPTS):
                 with self._staging_table(connection, rows) as staging:
                     self._insert(rows, staging)
-                    if _numbers(connection, f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                        _execute(connection, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
+                    if _rows(connection, f"SELECT COUNT(*) FROM {staging}") == [[expected]]:
+                        moving = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
+                        _execute(connection, moving, *noting)
                         return
         raise RuntimeError(f"could not stage exactly {expected} rows for {self.table}")
 
     def read(self) -> DataFrame:
-        """The table's rows, read in parallel by ranges of ``pos_time``."""
-        read_table = partial(self.spark.read.jdbc, self.url, self.table, properties=dict(self.properties))
-        undivided = read_table()
+        """The table's rows, read in parallel by ranges of ``pos_time`` that hold about as many rows each."""
         with self._connection() as connection:
             time = _quoted(connection, "pos_time")
-            first, last = _numbers(connection, f"SELECT MIN({time}), MAX({time}) FROM {self.table}")
-        return read_table("pos_time", first, last, self.connections) if first < last else undivided
+            hours = f"SELECT {time} - MOD({time}, {HOUR_S}) AS hour_start FROM {self.table}"
+            counts = _rows(connection, f"SELECT hour_start, COUNT(*) FROM ({hours}) h GROUP BY hour_start ORDER BY 1")
+        so_far = list(accumulate(count for _, count in counts))
+        shares = range(1, self.connections) if counts else ()
+        cuts = sorted({counts[bisect(so_far, so_far[-1] * share // self.connections)][0] for share in shares})
+        lower, upper = ["1 = 1", *(f"{time} >= {cut}" for cut in cuts)], [*(f"{time} < {cut}" for cut in cuts), "1 = 1"]
+        ranges = [f"{low} AND {high}" for low, high in zip(lower, upper)]
+        return self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=dict(self.properties))
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         options = {"batchsize": "5000", "numPartitions": str(self.connections), **self.properties}
@@ -120,15 +137,25 @@ def _quoted(connection: JavaObject, name: str) -> str:
     return f"{quote}{name}{quote}"
 
 
-def _execute(connection: JavaObject, statement: str) -> None:
-    connection.createStatement().executeUpdate(statement)
+def _execute(connection: JavaObject, *statements: str) -> None:
+    """Run statements as one transaction."""
+    connection.setAutoCommit(False)
+    try:
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.setAutoCommit(True)
 
 
-def _numbers(connection: JavaObject, query: str) -> list[int]:
-    """The single row of a query, with 0 for null."""
-    result = connection.createStatement().executeQuery(query)
+def _rows(connection: JavaObject, query: str) -> list[list[int]]:
+    """The few rows of whole numbers that a query gives."""
+    result, rows = connection.createStatement().executeQuery(query), []
     try:
-        result.next()
-        return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
+        columns = range(1, result.getMetaData().getColumnCount() + 1)
+        while result.next():
+            rows.append([result.getLong(column) for column in columns])
+        return rows
     finally:
         result.close()

@@ -4,6 +4,7 @@ A minute file is one JSON object whose array ``acList`` holds a record per aircr
 rows of ``schemas.SNAPSHOT_FILE``, whether they come from a table or from a folder of raw files.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -39,30 +40,41 @@ FEED_FIELDS = {
 }
 FEED_RECORD = struct_of(**{field: RECORD[name].dataType for field, name in FEED_FIELDS.items()})
 _ADDRESS_ONLY = struct_of(Icao=TEXT)
+# Options for writing rows that each hold a file. Parquet would else gather a hundred before it looks at their size.
+FILE_SIZED_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # yyyy-MM-dd/yyyy-MM-dd-HHmmZ.json, with the same date twice.
-_FILE_NAME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})/\1-([01][0-9]|2[0-3])([0-5][0-9])Z\.json\z"
+FILE_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})/\1-([01][0-9]|2[0-3])([0-5][0-9])Z\.json"
+_WHOLE_NAME = rf"\A{FILE_NAME}\z"
 
 
-def read_minute_files(spark: SparkSession, folder: str, days: Sequence[date] = (), feed_id: int = 0) -> DataFrame:
-    """Read one feed's raw files from ``folder/<day>/`` as deliveries; all days if none is named.
+def read_minute_files(spark: SparkSession, folder: str, feed_id: int = 0) -> DataFrame:
+    """Read all of one feed's raw files that have content, from ``folder/<day>/``, as deliveries.
 
     A file's modification time is its arrival, and its id is a hash of feed, name and that time, so
     a file that is uploaded again is a new delivery.
     """
-    root = SharedPath(spark, folder)
-    paths = [path for path in [root / str(day) for day in set(days)] or [root] if path.exists()]
-    if not paths:
-        raise FileNotFoundError(f"{folder} has no files for {', '.join(map(str, days)) or 'any day'}")
-    raw = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
-    # Spark lists files of zero bytes but gives them no row, and they have to be reported too.
+    if not SharedPath(spark, folder).exists():
+        raise FileNotFoundError(f"{folder} has no files for any day")
+    return _deliveries(_raw_files(spark, [folder]), feed_id)
+
+
+def read_minute_paths(spark: SparkSession, paths: Sequence[str], feed_id: int = 0) -> DataFrame:
+    """Like ``read_minute_files`` for some day folders or files, and with the empty files, which have to be reported."""
+    raw = _raw_files(spark, paths)
+    # Spark lists files of zero bytes but gives them no row.
     names = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, raw.inputFiles()), pa.string())}))
     listed = names.selectExpr("path", "timestamp_seconds(0) AS modificationTime", "'' AS content")
     read = _deliveries(raw, feed_id)
     return read.unionByName(_deliveries(listed, feed_id).join(read, "file_path", "left_anti"))
 
 
+def _raw_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    return spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
+
+
 def follow_minute_files(spark: SparkSession, folder: str, feed_id: int = 0) -> DataFrame:
     """Read one feed's raw files from ``folder/<day>/`` as a stream; each name is read once, if it has content."""
     return _deliveries(spark.readStream.load(folder, "binaryFile", _RAW_FILE, recursiveFileLookup=True), feed_id)
@@ -81,13 +93,18 @@ def _deliveries(raw: DataFrame, feed_id: int) -> DataFrame:
 
 def named_day() -> Column:
     """The day that ``file_path`` names; null for an invalid name."""
-    return day_from_text(F.regexp_extract("file_path", _FILE_NAME, 1))
+    return day_from_text(F.regexp_extract("file_path", _WHOLE_NAME, 1))
+
+
+def named_hour() -> Column:
+    """The hour that ``file_path`` names, from 0 to 23; null if it has not the form of a name."""
+    return F.regexp_extract("file_path", _WHOLE_NAME, 2).try_cast("int")
 
 
 def named_minute() -> Column:
     """The UTC minute that ``file_path`` names; null for an invalid name."""
-    hour, minute = (F.regexp_extract("file_path", _FILE_NAME, group).try_cast("int") for group in (2, 3))
-    return F.timestamp_seconds(midnight(named_day()) + hour * HOUR_S + minute * MINUTE_S)
+    minute = F.regexp_extract("file_path", _WHOLE_NAME, 3).try_cast("int")
+    return F.timestamp_seconds(midnight(named_day()) + named_hour() * HOUR_S + minute * MINUTE_S)
 
 
 def folder_day() -> Column:
@@ -109,8 +126,15 @@ def delivered_for(files: DataFrame, *days: date) -> DataFrame:
 
 
 def record_texts() -> Column:
-    """The elements of the body's ``acList`` as JSON texts; null if there is no such array."""
-    return parse_json("body", "acList array<string>")["acList"]
+    """The elements of the body's ``acList`` as JSON, with null for those that are texts; null if there is no such array.
+
+    Spark unescapes an element that is a text, which may then read like an object. In a copy of the body
+    without escapes no text has a quotation mark, while every object with a field still has.
+    """
+    texts = parse_json("body", "acList array<string>")["acList"]
+    unquoted = parse_json(F.regexp_replace("body", r"\\.", "_"), "acList array<string>")["acList"]
+    objects = F.zip_with(texts, unquoted, lambda text, plain: F.when(plain.contains('"'), text))
+    return F.when(F.col("body").rlike(r'\\(?:"|u0022)'), F.coalesce(objects, texts)).otherwise(texts)
 
 
 def _record_list(record: StructType) -> Column:

@@ -68,9 +68,10 @@ class SharedPath:
             stream.close()
 
     def rename(self, target: "SharedPath") -> None:
-        """Give this file or folder a name that is still free."""
+        """Give this file or folder a name that is still free, creating the folders above it."""
         if target.exists():
             raise FileExistsError(str(target))
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 

@@ -1,212 +1,178 @@
-"""Parquet tables whose changes become visible at once, or not at all.
+"""Plain partitioned Parquet tables, which any client can read, and the step that publishes a change to one.
 
-Spark's own overwrite deletes first and writes afterwards, and an append that is cut off can leave
-part of its rows behind. Here Spark writes every change to a new folder, which is then published by
-a small version file that lists the table's folders::
+Spark's overwrite cannot read the table that it replaces, and an append that is cut off and repeated doubles
+rows. Such changes are therefore written beside the table and then renamed into place::
 
-    encounters/_versions/00000002.json
-    encounters/write=v1-3f9c.../utc_day=2016-12-31/
-    encounters/write=v2-a81e.../utc_day=2017-01-01/
+    encounters/utc_day=2017-01-01/            the table
+    _changes/encounters/ready/<label>/        written whole; if the job is cut off, the next writer moves it in
+    _changes/encounters/done/<label>/         moved in; what it replaced lies under replaced/
 
-Nothing is ever deleted, so a reader keeps the version that it opened and a job may read a table
-while it replaces it. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from skygap.operators.ranking import first_per_group
-from skygap.storage.folders import SharedPath
+from skygap.storage.folders import Scratch, SharedPath
 
-# Facts that a writer publishes together with its rows, such as the last batch that it applied.
-Marks = Mapping[str, int | str]
 # Looks at rows as they were written, and raises to keep them from being published.
 Check = Callable[[DataFrame], None]
 
+BUCKET = "bucket"
+_BUCKETS = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Version:
-    """The state of a table after one change."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, int | str] = field(default_factory=dict)
-
-    def next(self, schema: dict | None, folders: list[str], marks: Marks | None) -> "Version":
-        """The version after this one; marks that are not given again stay."""
-        return Version(self.number + 1, schema, folders, {**self.marks, **(marks or {})})
+# What a staged folder stands for: files to add, partitions to replace, or the whole table.
+_FILES, _PARTITIONS, _WHOLE = "files", "partitions", "whole"
 
 
 class Table:
-    """A Parquet table, optionally divided into folders by date or integer columns."""
+    """A Parquet table, optionally divided into folders by date or integer columns.
+
+    A change that is given a ``label`` takes effect once, however often it is repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
-        self._versions = SharedPath(spark, f"{self.path}/_versions")
-        self._latest = Version()
-
-    def version(self) -> Version:
-        """The latest published version; number 0 if there is none."""
-        # Only the first call lists the folder, which a stream fills with a file per batch.
-        number = self._latest.number or max(self._version_numbers(), default=0)
-        while self._version_file(number + 1).exists():
-            number += 1
-        if number != self._latest.number:
-            self._latest = Version(**json.loads(self._version_file(number).read_text()))
-        return self._latest
+        self._folder = SharedPath(spark, self.path)
+        parent, _, name = self._folder.qualified().rpartition("/")
+        self._changes = SharedPath(spark, f"{parent}/_changes/{name}")
+        # The folders that hold nothing but what this object wrote. Only these are deleted when they are replaced.
+        self._own: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table can be read, if only as an empty one."""
-        return self.version().schema is not None
-
-    def marks(self) -> Marks:
-        """All marks published so far, the latest value of each."""
-        return self.version().marks
+        return (self._changes / "schema.json").exists()
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, optionally only those with the given values of the first partition column."""
-        version = self.version()
-        if version.schema is None:
+        """The rows, optionally only those with the given values of the first partition column."""
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = version.folders
-        if partitions is not None:
-            wanted = self._partition_names(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._read_folders(folders, version.schema)
+        folders = [self._folder] if partitions is None else [self._folder / name for name in self._names_of(partitions)]
+        return self._read(self._folder, folders, self._schema())
+
+    def has(self, label: str) -> bool:
+        """Whether the change with this label has taken effect."""
+        return (self._changes / f"done/{label}").exists()
+
+    def replaced_paths(self) -> list[str]:
+        """Where the data of earlier runs lies that later ones have replaced. No reader needs it."""
+        done = self._changes / "done"
+        return [str(path) for label in done.names() if (path := done / f"{label}/replaced").exists()]
 
     def create_if_absent(self, schema: StructType) -> None:
-        """Publish an empty table, so that it can be read even if no rows ever come."""
+        """Record the columns, so that the table can be read even if no rows ever come."""
         if not self.exists():
-            self._publish(self.version().next(_stored_schema(schema), [], None))
-
-    def mark(self, marks: Marks) -> None:
-        """Publish marks without changing any row."""
-        current = self.version()
-        self._publish(current.next(current.schema, current.folders, marks))
+            draft = self._changes / f"{uuid.uuid4().hex}.draft"
+            draft.write_text(_as_stored(schema).json())
+            draft.rename(self._changes / "schema.json")
+        elif _as_stored(schema) != self._schema():
+            raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, leaving the stored ones alone."""
-        current = self.version()
-        self._publish(self._write(rows, current, current.folders, marks))
+        if label:
+            self._change(rows, _FILES, label)
+        else:
+            self.create_if_absent(rows.schema)
+            self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], marks: Marks | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], label: str | None = None) -> None:
         """Replace the given values of the first partition column; one without rows ends empty."""
-        current, replaced = self.version(), self._partition_names(partitions)
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
-        draft = self._write(rows, current, kept, marks)
-        if strays := {_partition_of(folder) for folder in draft.folders[len(kept) :]} - replaced:
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        self._publish(draft)
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None, check: Check | None = None) -> None:
+        self._change(rows, _PARTITIONS, label, self._names_of(partitions))
+
+    def replace(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> None:
         """Replace all rows, provided that they pass the ``check``."""
-        draft = self._write(rows, self.version(), [], marks)
-        if check:
-            check(self._read_folders(draft.folders, draft.schema))
-        self._publish(draft)
-
-    def unused_paths(self) -> list[str]:
-        """Old version files and the folders of replaced or failed writes; they may be deleted while no job runs."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        writes = [name for name in SharedPath(self.spark, self.path).names() if name.startswith("write=")]
-        unused = [f"{self.path}/{name}" for name in writes if name not in used]
-        return unused + [str(self._version_file(number)) for number in self._version_numbers()[:-1]]
-
-    def _write(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> Version:
-        """Write rows to a new folder, and return the version that has them after the ``kept`` folders."""
-        schema = _stored_schema(rows.schema)
-        if kept and schema != current.schema:
-            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
-        folder = f"write=v{current.number + 1}-{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        self._change(rows, _WHOLE, label, check=check)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """In a table divided by ``BUCKET``, insert or replace rows (one for each key) by rewriting their buckets."""
+        with Scratch(self.spark, "upsert") as work:
+            changed = work.table(rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))), "changed")
+            touched = [bucket for (bucket,) in changed.select(BUCKET).distinct().collect()]
+            self.create_if_absent(changed.schema)
+            kept = self.read(touched).join(changed, list(keys), "left_anti")
+            self.replace_partitions(changed.unionByName(kept), touched, label)
+
+    def finish_changes(self) -> None:
+        """Move into place whatever is ready. Every rename can be left out once it is made, so this may be repeated."""
+        for label in (self._changes / "ready").names():
+            change = self._changes / f"ready/{label}"
+            _move_files(change / _FILES, self._folder)
+            for name in _visible(change / _PARTITIONS):
+                self._swap(change / f"{_PARTITIONS}/{name}", self._folder / name, change / f"replaced/{name}")
+            if (change / _WHOLE).exists():
+                self._swap(change / _WHOLE, self._folder, change / "replaced")
+            change.rename(self._changes / f"done/{label}")
+
+    def _change(
+        self, rows: DataFrame, kind: str, label: str | None, partitions: Iterable[str] = (), check: Check | None = None
+    ) -> None:
+        label = label or uuid.uuid4().hex
+        self.finish_changes()
+        if self.has(label):
+            return
+        with Scratch(self.spark, "staging", str(self._changes)) as work:
+            staged = work.folder / kind
+            self._writer(rows).parquet(str(staged))
+            if kind == _PARTITIONS and (strays := set(_visible(staged)).difference(partitions)):
+                raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
+            if check:
+                check(self._read(staged, [staged], rows.schema))
+            for name in partitions:
+                (staged / name).make_folder()
+            self.create_if_absent(rows.schema)
+            self._publish(work.folder, label)
+
+    def _publish(self, staged: SharedPath, label: str) -> None:
+        staged.rename(self._changes / f"ready/{label}")
+        self.finish_changes()
+
+    def _swap(self, new: SharedPath, target: SharedPath, set_aside: SharedPath) -> None:
+        with Scratch(self.spark, "superseded", str(self._changes)) as discarded:
+            if target.exists():
+                target.rename(discarded.folder if str(target) in self._own else set_aside)
+            new.rename(target)
+        self._own.add(str(target))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.partition_by:
-            rows.write.parquet(target)
-            return current.next(schema, [*kept, folder], marks)
+            return rows.write
         # Rebalancing gives each partition few files, yet spreads a crowded one over many tasks.
-        rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(target)
-        names = [name for name in SharedPath(self.spark, target).names() if name.startswith(f"{self.partition_by[0]}=")]
-        return current.next(schema, [*kept, *(f"{folder}/{name}" for name in names)], marks)
-
-    def _publish(self, version: Version) -> None:
-        draft = self._versions / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(asdict(version)))
-        try:
-            draft.rename(self._version_file(version.number))
-        except FileExistsError:
-            raise RuntimeError(f"another writer changed the table at {self.path} meanwhile") from None
-
-    def _version_file(self, number: int) -> SharedPath:
-        return self._versions / f"{number:08d}.json"
-
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
-
-    def _read_folders(self, folders: Sequence[str], stored_schema: dict) -> DataFrame:
-        schema = StructType.fromJson(stored_schema)
-        if not folders:
+        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+
+    def _read(self, root: SharedPath, folders: list[SharedPath], schema: StructType) -> DataFrame:
+        paths = [str(folder) for folder in folders if folder.exists()]
+        if not paths:
             # The limit tells the optimiser that there are no rows.
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
-
-    def _partition_names(self, values: Iterable[object]) -> set[str]:
-        return {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
+        return self.spark.read.schema(schema).option("basePath", str(root)).parquet(*paths).selectExpr(*schema.names)
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads((self._changes / "schema.json").read_text()))
 
-class KeyedTable:
-    """A table with one row per key, in which an upsert costs only as much as the rows that it changes.
+    def _names_of(self, partitions: Iterable[object]) -> list[str]:
+        return sorted({f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions})
 
-    Changed rows are appended with a rising number, and reading keeps each key's newest. Every
-    ``fold_after`` upserts the superseded rows are left behind, which bounds the cost of reading.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 32) -> None:
-        self.path = path
-        self.keys = tuple(keys)
-        self._fold_after = fold_after
-        self._changes = Table(spark, path)
 
-    def exists(self) -> bool:
-        """Whether anything was ever upserted."""
-        return self._changes.exists()
-
-    def marks(self) -> Marks:
-        """All marks published so far, the latest value of each."""
-        return self._changes.marks()
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        changes = self._changes.read()
-        return (self._newest(changes) if len(self._changes.version().folders) > 1 else changes).drop("_upsert")
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Insert or replace rows, of which there is one per key."""
-        current = self._changes.version()
-        numbered = rows.withColumn("_upsert", F.lit(current.number + 1))
-        if len(current.folders) < self._fold_after:
-            self._changes.append(numbered, marks)
-        else:
-            self._changes.replace(self._newest(self._changes.read().unionByName(numbered)), marks)
+def _as_stored(schema: StructType) -> StructType:
+    """A schema as Parquet gives it back: all nullable and without notes on its columns."""
+    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_group(changes, self.keys, ["_upsert DESC"])
 
+def _visible(folder: SharedPath) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
-def _stored_schema(schema: StructType) -> dict:
-    """A schema as Parquet gives it back: all nullable and without notes on its columns."""
-    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().jsonValue()
 
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _move_files(source: SharedPath, target: SharedPath) -> None:
+    for name in _visible(source):
+        if name.endswith(".parquet"):
+            (source / name).rename(target / name)
+        else:
+            _move_files(source / name, target / name)

@@ -3,12 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skygap.functions.times import utc_day
-from skygap.schemas import ENCOUNTER, PAIR
-from skygap.storage.folders import work_folder
-from skygap.storage.table import KeyedTable, Table
+from skygap.schemas import DAY, ENCOUNTER, INSTANT, PAIR, SMALL, WHOLE, struct_of
+from skygap.storage.folders import SharedPath, work_folder
+from skygap.storage.table import BUCKET, Table
 
+# Each table that is changed by upserts, with its key.
+KEYS = {
+    "pair_totals": PAIR,
+    "pair_summary": PAIR,
+    "latest_aircraft": ("icao",),
+}
 # Each table with the columns that divide it into folders.
 PARTITIONS = {
     # Raw data and its rejects.
@@ -16,34 +24,49 @@ PARTITIONS = {
     "broken_files": ("run_day",),
     "accepted_records": (),
     "rejected_records": (),
-    "untimely_points": (),
-    "open_points": (),
     "airports": (),
     "invalid_airport_lines": (),
-    # The log that the map reads, and the other ways in which encounters are kept.
+    # The log that every job feeds and the map reads, and what jobs keep beside it.
     "encounters": ("utc_day",),
     "airport_traffic": ("purge_no",),
-    "compacted_encounters": ("utc_day",),
-    "merged_encounters": ("utc_day",),
     "encounters_by_run": ("run_day",),
-    "encounters_by_step": ("step",),
-    "encounters_by_file": ("utc_day",),
-    "finished_files": ("run_day",),
+    "step_files": ("run_day",),
+    "trail_hours": (),
     # Results for the map and for monitoring.
     "map_tiles": ("zoom",),
     "aircraft_sketches": ("utc_day",),
     "identity_history": (),
     "model_scores": (),
-}
-# Each table that is changed by upserts, with its key.
-KEYS = {
-    "pair_totals": PAIR,
-    "pair_summary": PAIR,
-    "latest_aircraft": ("icao",),
+    **dict.fromkeys(KEYS, (BUCKET,)),
 }
 # The tables that a stream fills through Spark's own file sink.
-STREAM_OUTPUTS = ("episodes", "alerts", "traffic_windows", "late_records", "feed_outages")
-TABLE_NAMES = (*PARTITIONS, *KEYS, *STREAM_OUTPUTS)
+STREAM_OUTPUTS = ("episodes", "alerts", "traffic_windows", "late_records", "untimely_points", "feed_outages")
+TABLE_NAMES = (*PARTITIONS, *STREAM_OUTPUTS)
+
+# What a job may note about a row of the log: its file, the run day of a backfill, the start of a resumed run,
+# and how many rows a compaction made it of.
+PROVENANCE = struct_of(file_id=WHOLE, arrived_at=INSTANT, run_day=DAY, attempt=SMALL, copies=WHOLE)
+STORED_ENCOUNTER = StructType([*struct_of(utc_day=DAY), *ENCOUNTER, *PROVENANCE])
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What a job has noted for its later starts, as one empty file for each note."""
+
+    folder: SharedPath
+
+    def has(self, note: str) -> bool:
+        """Whether this was noted."""
+        return (self.folder / note).exists()
+
+    def add(self, note: str) -> None:
+        """Note this, if it was not before."""
+        if not self.has(note):
+            (self.folder / note).write_text("")
+
+    def count(self) -> int:
+        """The number of notes."""
+        return len(self.folder.names())
 
 
 @dataclass(frozen=True)
@@ -59,23 +82,34 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        """One of the tables in ``PARTITIONS``."""
-        return Table(self.spark, self.table_path(name), PARTITIONS[name])
+        """One of the tables in ``PARTITIONS``, for writing. A change that was cut off is completed first."""
+        table = self._table(name)
+        table.finish_changes()
+        return table
 
-    def keyed_table(self, name: str) -> KeyedTable:
-        """One of the tables in ``KEYS``."""
-        return KeyedTable(self.spark, self.table_path(name), KEYS[name])
+    def log(self) -> Table:
+        """The table ``encounters``, for writing. It is created if it is absent."""
+        table = self.table("encounters")
+        table.create_if_absent(STORED_ENCOUNTER)
+        return table
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of any kind."""
         if name in STREAM_OUTPUTS:
             return self.spark.read.parquet(self.table_path(name))
-        return (self.keyed_table(name) if name in KEYS else self.table(name)).read()
+        return self._table(name).read().drop(BUCKET)
+
+    def read_log(self, *provenance: str) -> DataFrame:
+        """``utc_day``, the encounter columns and the named ones of ``PROVENANCE`` from the table ``encounters``."""
+        return self.read("encounters").selectExpr("utc_day", *ENCOUNTER.names, *provenance)
+
+    def progress(self, job: str) -> Progress:
+        """The notes of a job."""
+        return Progress(SharedPath(self.spark, f"{self.root}/_progress/{job}"))
 
     def unused_paths(self) -> list[str]:
-        """What no table needs any more; it may be deleted while no job runs."""
-        tables = (Table(self.spark, self.table_path(name)) for name in (*PARTITIONS, *KEYS))
-        return [path for table in tables for path in table.unused_paths()]
+        """The replaced data of all tables, which may be deleted."""
+        return [path for name in PARTITIONS for path in self._table(name).replaced_paths()]
 
     def table_path(self, name: str) -> str:
         """Where a table's files are."""
@@ -89,7 +123,17 @@ class Warehouse:
         """Where a stream saves its progress and state."""
         return f"{self.root}/_streams/{name}"
 
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, self.table_path(name), PARTITIONS[name])
+
+
+def by_day(encounters: DataFrame) -> DataFrame:
+    """Encounters as the log stores them: with the ``utc_day`` of their second, and null for unknown ``PROVENANCE``."""
+    known = set(encounters.columns)
+    noted = (own.name if own.name in known else F.lit(None).cast(own.dataType).alias(own.name) for own in PROVENANCE)
+    return encounters.select(utc_day(), *ENCOUNTER.names, *noted)
+
 
-def by_day(encounters: DataFrame, *extra: str) -> DataFrame:
-    """Encounters as they are stored: the ``utc_day`` of their second first, and ``extra`` columns last."""
-    return encounters.selectExpr(*ENCOUNTER.names, *extra).select(utc_day(), "*")
+def days_of(rows: DataFrame) -> list[str | None]:
+    """The log's partitions in which the ``pos_time`` of the rows lies; as text, since a wrong clock may fit no date."""
+    return [day for (day,) in rows.select(utc_day().cast("string")).distinct().collect()]

@@ -1,71 +1,61 @@
-"""Detect encounters while files and records arrive."""
+"""Detect encounters while files and records arrive, and append them to the log that the map reads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.detection.encounters import encounters_in_points
-from skygap.detection.positions import trail_points
-from skygap.jobs.daily import file_encounters
-from skygap.jobs.intake import quarantine_rows
-from skygap.rules import LATE_AFTER_S, STANDARD, Rules
-from skygap.sources.snapshots import open_files
-from skygap.storage.folders import checkpoint
+from skygap.detection.encounters import encounters_among
+from skygap.detection.positions import POINT_PREFERENCE, airborne, trail_points
+from skygap.functions.ordering import ordered_struct
+from skygap.jobs.daily import store_once
+from skygap.rules import LATE_AFTER_S, SETTLED_AFTER_S, STANDARD, Rules
+from skygap.schemas import POSITION, POSITION_KEY
+from skygap.sources.database import Database
+from skygap.storage.folders import Scratch
 from skygap.storage.warehouse import Warehouse, by_day
-from skygap.streaming.sinks import Writers, batch_marks, each_batch, has_batch, write_once
-from skygap.streaming.sources import Source
+from skygap.streaming.sinks import Writers, appending, each_batch
+from skygap.streaming.sources import Source, event_clock
 
-_ARRIVAL = "unix_seconds(arrived_at)"
-_BEFORE_ALL_TIME = -(2**62)
 
-
-def encounters_per_file(source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD) -> Writers:
-    """Append the encounters within each arriving minute file to ``encounters_by_file``, and quarantine broken files.
+def encounters_per_file(
+    source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD, database: Database | None = None
+) -> Writers:
+    """Append the encounters within each arriving minute file to the log and the database, and quarantine broken files.
 
     Files are independent of each other, so there is no state and no file is too late.
     """
-    stream = "minute_files"
-    quarantine, found = warehouse.table("broken_files"), warehouse.table("encounters_by_file")
 
-    def write(files: DataFrame, batch_id: int) -> None:
-        opened = checkpoint(open_files(files))
-        write_once(quarantine, stream, quarantine_rows(opened), batch_id)
-        write_once(found, stream, by_day(file_encounters(opened, airports, rules), "file_id"), batch_id)
+    def write(files: DataFrame, label: str) -> None:
+        store_once(files, airports, label, warehouse, rules, database)
 
-    return each_batch(stream, source.rows(), write)
+    return each_batch("minute_files", source.rows(), write)
 
 
 def encounters_across_snapshots(
-    source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD
+    source: Source, warehouse: Warehouse, airports: DataFrame, rules: Rules = STANDARD, database: Database | None = None
 ) -> Writers:
-    """Append each pair and second once to ``encounters``, from records that come in order of arrival.
+    """Append each pair and second once to the log and the database, from records that come in order of arrival.
 
-    A second is settled once arrivals have moved so far on that no timely point can reach it any more.
-    Each batch pairs the seconds that it settles and keeps the points of the others, some ten minutes'
-    worth, in ``open_points``. Unlike a state store, which would hold every point until the next batch,
-    this lets a backlog pass at the speed of the batch job. Points that are too far from their record's
-    arrival, or that come for a settled second, go to ``untimely_points``.
+    Spark's state keeps the preferred point of each address and second. Once the watermark shows that no timely
+    point can reach a second any more, its points leave the state together and are paired. Points that are too
+    far from their record's arrival go to ``untimely_points``.
     """
-    stream = "cross_snapshot"
-    untimely, found, waiting = map(warehouse.table, ("untimely_points", "encounters", "open_points"))
-
-    def write(records: DataFrame, batch_id: int) -> None:
-        # The open points are written last, so a batch that was cut off starts again from the same ones.
-        if has_batch(waiting, stream, batch_id):
-            return
-        was_open_from = waiting.marks().get("open from", _BEFORE_ALL_TIME)
-        open_from = records.agg(F.expr(f"greatest(max({_ARRIVAL}) - {LATE_AFTER_S}, {was_open_from}L)")).first()[0]
-
-        points = trail_points(records, keep=["arrived_at"])
-        is_timely = F.col("pos_time").between(
-            F.expr(f"greatest({_ARRIVAL} - {LATE_AFTER_S}, {was_open_from}L)"), F.expr(f"{_ARRIVAL} + {LATE_AFTER_S}")
-        )
-        write_once(untimely, stream, points.where(~is_timely.eqNullSafe(True)), batch_id)
-
-        timely = points.where(is_timely)
-        if waiting.exists():
-            timely = timely.unionByName(waiting.read())
-        is_open = F.col("pos_time") >= open_from
-        write_once(found, stream, by_day(encounters_in_points(timely.where(~is_open), airports, rules)), batch_id)
-        waiting.replace(timely.where(is_open), {**batch_marks(stream, batch_id), "open from": open_from})
-
-    return each_batch(stream, source.with_closing_signal(source.rows(), "arrived_at"), write)
+    points = trail_points(source.rows(), keep=["arrived_at"])
+    arrival = F.unix_seconds("arrived_at")
+    is_timely = F.col("pos_time").between(arrival - LATE_AFTER_S, arrival + LATE_AFTER_S).eqNullSafe(True)
+    settled = (
+        source.watermarked(points.where(is_timely).withColumn("clock", event_clock()), "clock", SETTLED_AFTER_S)
+        .groupBy(*POSITION_KEY, "clock")
+        .agg(F.min(ordered_struct(POINT_PREFERENCE, nullable=POINT_PREFERENCE)).alias("point"))
+        .selectExpr(*(name if name in POSITION_KEY else f"point.{name}" for name in POSITION.names))
+    )
+
+    def pair(batch: DataFrame, label: str) -> None:
+        with Scratch(batch.sparkSession, "settled") as work:
+            # A batch changes the state when it is computed, which must happen once although the join reads it twice.
+            found = encounters_among(work.table(airborne(batch, rules), "positions"), airports, rules=rules)
+            if database:
+                found = work.table(found, "found")
+                database.append(found, f"{warehouse.root} {label}")
+            warehouse.log().append(by_day(found), label)
+
+    return each_batch("cross_snapshot", settled, pair) | appending(points.where(~is_timely), warehouse, "untimely_points")

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
 from skygap.analysis.pairs import summarize_pairs
 from skygap.functions.ordering import unordered_pair
@@ -14,19 +14,16 @@ from skygap.rules import EPISODE_GAP_S
 from skygap.schemas import TEXT, UNORDERED_PAIR, WHOLE, struct_of
 from skygap.storage.warehouse import Warehouse
 from skygap.streaming.sinks import Writers, appending, upserting
-from skygap.streaming.sources import Source
+from skygap.streaming.sources import CLOCK_RANGE_S, Source, event_clock
 
 ALERT = struct_of(icao_a=TEXT, icao_b=TEXT, pos_time=WHOLE, alert_no=WHOLE)
 ALERT_PAUSE_S = 120
-# A watermark starts at the epoch and would drop the seconds up to it, which wrong clocks do produce.
-# Event time therefore runs this far ahead of pos_time.
-_CLOCK_LEAD_S = 2**36
+_SPAN = "struct<start_time: bigint, end_time: bigint, seconds: bigint, min_distance: double>"
 
 
 def _pair_seconds(source: Source) -> DataFrame:
     """The log, which must come in time order, by unordered pair and with the event time ``clock``."""
-    clock = F.timestamp_seconds(F.col("pos_time") + _CLOCK_LEAD_S).alias("clock")
-    rows = source.rows().select(*unordered_pair(), "pos_time", "distance", clock)
+    rows = source.rows().select(*unordered_pair(), "pos_time", "distance", event_clock().alias("clock"))
     return source.watermarked(rows, "clock", delay_s=1)
 
 
@@ -34,58 +31,69 @@ def episodes(source: Source, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) -
     """Append each meeting to ``episodes`` once more than ``gap_s`` have passed without a row, and forget it.
 
     Rows are first reduced to one per pair and second, so a session is given at most one row per second.
+    Seconds so wild that they share an event time are listed singly, and divided into episodes afterwards.
     """
     # Half a second more makes a gap of exactly gap_s continue the session and the next longer one end it.
     session = F.session_window("clock", f"{gap_s * 1000 + 500} milliseconds")
+    is_timed = F.col("pos_time").between(*CLOCK_RANGE_S)
+    time, distance = F.when(is_timed, F.col("pos_time")), F.when(is_timed, F.col("distance"))
     ended = (
         _pair_seconds(source)
         .groupBy(*UNORDERED_PAIR, "pos_time", "clock")
         .agg(F.min("distance").alias("distance"))
         .groupBy(*UNORDERED_PAIR, session)
         .agg(
-            F.min("pos_time").alias("start_time"),
-            F.max("pos_time").alias("end_time"),
-            F.count("*").alias("seconds"),
-            F.min("distance").alias("min_distance"),
+            F.struct(F.min(time), F.max(time), F.count(time), F.min(distance)).cast(_SPAN).alias("timed"),
+            F.collect_list(F.when(~is_timed, F.expr("struct(pos_time, pos_time, 1, distance)").cast(_SPAN))).alias("wild"),
         )
-        .drop("session_window")
     )
-    return appending(ended, warehouse, "episodes")
+    spans = F.expr("sort_array(if(timed.seconds > 0, array_append(wild, timed), wild))")
+    return appending(ended.select(*UNORDERED_PAIR, F.inline(_joined(spans, gap_s))), warehouse, "episodes")
 
 
-def alerts(source: Source, warehouse: Warehouse, pause_s: int = ALERT_PAUSE_S, shards: int = 2**31) -> Writers:
+def _joined(spans: Column, gap_s: int) -> Column:
+    """Rising spans of time, with those joined that are at most ``gap_s`` apart."""
+
+    def add(joined: Column, span: Column) -> Column:
+        last = F.get(joined, F.size(joined) - 1)
+        both = F.struct(
+            last.start_time, span.end_time, last.seconds + span.seconds, F.least(last.min_distance, span.min_distance)
+        )
+        continued = F.array_append(F.slice(joined, 1, F.size(joined) - 1), both.cast(_SPAN))
+        continues = F.try_subtract(span.start_time, last.end_time) <= gap_s
+        return F.when(continues, continued).otherwise(F.array_append(joined, span))
+
+    return F.aggregate(spans, F.array().cast(f"array<{_SPAN}>"), add)
+
+
+def alerts(source: Source, warehouse: Warehouse, pause_s: int = ALERT_PAUSE_S) -> Writers:
     """Append an alert to ``alerts`` when two aircraft meet, and then at most one every ``pause_s``.
 
     The state of a pair is its last alert. Repeats are dropped first, so a pair is given at most one
-    row per second.
-
-    Args:
-        shards: Pairs are hashed to this many state keys, and the number must not change on a restart.
-            The default leaves nearly every pair alone, which suits small live batches. A backfill whose
-            batches touch most pairs is faster with a few hundred to a key, as each key costs a Python call.
+    number per second.
     """
 
-    def raise_alerts(_shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = {(a, b): (time, number) for a, b, time, number in (state.get[0] if state.exists else ())}
+    def raise_alerts(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seconds = np.sort(np.concatenate([chunk["pos_time"].to_numpy() for chunk in chunks]))
+        last_time, count = state.get if state.exists else (int(seconds[0]) - pause_s, 0)
         raised = []
-        for a, b, time in pd.concat(chunks).sort_values("pos_time")[[*UNORDERED_PAIR, "pos_time"]].values.tolist():
-            last_time, count = last.get((a, b), (time - pause_s, 0))
-            if time - last_time >= pause_s:
-                last[a, b] = time, count + 1
-                raised.append((a, b, time, count + 1))
+        while last_time + pause_s <= int(seconds[-1]):
+            last_time, count = int(seconds[np.searchsorted(seconds, last_time + pause_s)]), count + 1
+            raised.append((*pair, last_time, count))
         if raised:
-            state.update(([(*pair, *alert) for pair, alert in last.items()],))
+            state.update((last_time, count))
             yield pd.DataFrame(raised, columns=ALERT.names)
 
     new_alerts = (
         _pair_seconds(source)
-        .dropDuplicates([*UNORDERED_PAIR, "clock"])
-        .select(*UNORDERED_PAIR, "pos_time", F.pmod(F.xxhash64(*UNORDERED_PAIR), F.lit(shards)).alias("shard"))
-        .groupBy("shard")
+        .drop("distance")
+        .dropDuplicates()
+        .drop("clock")
+        .groupBy(*UNORDERED_PAIR)
         .applyInPandasWithState(
             raise_alerts,
             outputStructType=ALERT,
-            stateStructType=struct_of(last_alerts=ArrayType(ALERT)),
+            stateStructType=struct_of(pos_time=WHOLE, alert_no=WHOLE),
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )

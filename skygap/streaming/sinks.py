@@ -1,8 +1,8 @@
 """Write streams to the warehouse exactly once.
 
 Plain appends go through Spark's file sink, which sees to that itself. Other writes happen per
-micro-batch, and after a restart Spark may hand over its last batch again. A table is therefore marked,
-in the same step that publishes a batch's rows, with the number of that batch, and ignores numbers that it has.
+micro-batch, and after a restart Spark may hand over its last batch again. Each is therefore labelled
+with its stream and its number, and a table takes a label once.
 """
 
 from collections.abc import Callable
@@ -10,10 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skygap.storage.table import KeyedTable, Marks, Table
-from skygap.storage.warehouse import Warehouse
+from skygap.storage.warehouse import KEYS, Warehouse
 
-# A job's writers by stream name. The name identifies a stream's saved progress and its marks.
+# A job's writers by stream name. The name identifies a stream's saved progress and its labels.
 Writers = dict[str, DataStreamWriter]
 
 
@@ -24,35 +23,12 @@ def appending(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
 
 def upserting(rows: DataFrame, warehouse: Warehouse, table: str) -> Writers:
     """A stream that upserts the rows which each batch changes into one of the warehouse's keyed tables."""
-    stored = warehouse.keyed_table(table)
-    return each_batch(table, rows, lambda changed, batch_id: write_once(stored, table, changed, batch_id), "update")
+    stored = warehouse.table(table)
+    # An upsert computes its rows even if its label is known, as it must: that is when a batch saves its state.
+    return each_batch(table, rows, lambda changed, label: stored.upsert(changed, KEYS[table], label), "update")
 
 
-def each_batch(stream: str, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> Writers:
-    """A named stream that hands each micro-batch, with its number, to ``write``."""
-    return {stream: rows.writeStream.outputMode(mode).foreachBatch(write)}
-
-
-def has_batch(table: Table | KeyedTable, stream: str, batch_id: int) -> bool:
-    """Whether a stream has already written a batch to a table."""
-    return batch_id <= table.marks().get(_mark(stream), -1)
-
-
-def batch_marks(stream: str, batch_id: int) -> Marks:
-    """What to publish with a batch's rows, so that ``has_batch`` knows of them."""
-    return {_mark(stream): batch_id}
-
-
-def write_once(table: Table | KeyedTable, stream: str, rows: DataFrame, batch_id: int) -> None:
-    """Append the rows of a batch to a table, or upsert them into a keyed one, unless that was done before."""
-    if has_batch(table, stream, batch_id):
-        # The batch must still be computed, as that is when its state is saved.
-        rows.write.format("noop").mode("append").save()
-    elif isinstance(table, KeyedTable):
-        table.upsert(rows, batch_marks(stream, batch_id))
-    else:
-        table.append(rows, batch_marks(stream, batch_id))
-
-
-def _mark(stream: str) -> str:
-    return f"stream {stream}"
+def each_batch(stream: str, rows: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append") -> Writers:
+    """A named stream that hands each micro-batch, with its label, to ``write``."""
+    writer = rows.writeStream.outputMode(mode)
+    return {stream: writer.foreachBatch(lambda batch, number: write(batch, f"{stream}-{number}"))}

@@ -7,11 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skygap.functions.times import DAY_S
 from skygap.sources.snapshots import follow_minute_files
 from skygap.storage.folders import SharedPath
 
-# The event time of the closing signal, in epoch seconds; it lies after any real one.
-_END_OF_TIME_S = 2**42
+# The event time of the closing signal, in epoch seconds: about the last that a timestamp holds with room for a window.
+_END_OF_TIME_S = 2**43
+_IS_SIGNAL = "_is_closing_signal"
+# The seconds that each have an event time of their own. A watermark starts at the epoch and would drop
+# the seconds before it, which wrong clocks do produce, so event time runs ahead of pos_time.
+CLOCK_RANGE_S = (-(2**36), 2**42)
+
+
+def event_clock() -> Column:
+    """``pos_time`` as an event time. Seconds beyond ``CLOCK_RANGE_S`` share that of its nearer end."""
+    first, last = CLOCK_RANGE_S
+    return F.timestamp_seconds(F.expr(f"least(greatest(pos_time, {first}), {last}) + {DAY_S - first}"))
 
 
 def _end_of_time() -> Column:
@@ -26,8 +37,8 @@ class Source(ABC):
         """The rows as a stream."""
 
     def with_closing_signal(self, events: DataFrame, event_time: str) -> DataFrame:
-        """The events and, once the source has ended, an empty one whose ``event_time`` lies after all others."""
-        return events
+        """The events and, once the source has ended, a flagged empty one whose ``event_time`` lies after all others."""
+        return events.withColumn(_IS_SIGNAL, F.lit(False))
 
     def watermarked(self, events: DataFrame, event_time: str, delay_s: int) -> DataFrame:
         """Give events from this source a watermark that passes all of them once the source has ended.
@@ -35,8 +46,9 @@ class Source(ABC):
         A watermark moves only when later data comes, so the last windows of a stream would otherwise
         stay open for ever. The closing signal moves it and is dropped right after.
         """
-        signalled = self.with_closing_signal(events, event_time)
-        return signalled.withWatermark(event_time, f"{delay_s} seconds").where(F.col(event_time) < _end_of_time())
+        signalled = self.with_closing_signal(events, event_time).withWatermark(event_time, f"{delay_s} seconds")
+        # Only the flag decides. A filter that did not name the event time would be moved below the watermark.
+        return signalled.where(~F.col(_IS_SIGNAL) | (F.col(event_time) != _end_of_time())).drop(_IS_SIGNAL)
 
 
 class MinuteFileFolder(Source):
@@ -81,6 +93,8 @@ class Inbox(Source):
 
     def with_closing_signal(self, events: DataFrame, event_time: str) -> DataFrame:
         # Columns without nulls must stay so, or the closing batch would not fit the saved state.
-        fillers = [F.lit(0).cast(column.dataType).alias(column.name) for column in events.schema if not column.nullable]
+        required = [column for column in events.drop(event_time).schema if not column.nullable]
+        fillers = [F.lit(0).cast(column.dataType).alias(column.name) for column in required]
         signal = self.spark.readStream.text(str(self._closed)).select(_end_of_time().alias(event_time), *fillers)
-        return events.unionByName(signal, allowMissingColumns=True)
+        flagged = super().with_closing_signal(events, event_time)
+        return flagged.unionByName(signal.withColumn(_IS_SIGNAL, F.lit(True)), allowMissingColumns=True)

@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from skygap.storage.table import Table, Version
+from skygap.storage.folders import SharedPath
+from skygap.storage.table import Table
 from skygap.storage.warehouse import Warehouse
 
 
@@ -29,10 +30,10 @@ def interrupted_after(warehouse: Warehouse, name: str) -> Iterator[None]:
 def _interrupted(warehouse: Warehouse, name: str, published: bool):
     publish = Table._publish
 
-    def publish_or_stop(table: Table, version: Version) -> None:
-        stops = table.path == warehouse.table_path(name) and version.folders
+    def publish_or_stop(table: Table, staged: SharedPath, label: str) -> None:
+        stops = table.path == warehouse.table_path(name)
         if published or not stops:
-            publish(table, version)
+            publish(table, staged, label)
         if stops:
             raise Interrupted(name)
 

@@ -49,10 +49,33 @@ def test_a_daily_run_feeds_every_question_of_the_map(job, tmp_path, capsys):
         assert capsys.readouterr().out.count("blue") == found
 
 
+@pytest.mark.parametrize(
+    ("commands", "points"),
+    [
+        (["backfill"], 2),
+        (["resume 2017-01-01"], 2),
+        (["merge 2017-01-01"], 1),
+        (["daily 2017-01-01", "compact"], 1),
+        (["stream minute-files"], 3),
+    ],
+)
+def test_every_job_feeds_the_map(spark, job, tmp_path, commands, points):
+    for command in commands:
+        main([*command.split(), *(job[-1:] if command == "compact" else job)])
+    main(["near", "10", "20", "2017-1-1", job[-1], f"--out={tmp_path}/view"])
+    assert values(spark.read.parquet(f"{tmp_path}/view"), "icao", "icao2", "num_points") == [("A", "B", points)]
+
+
+def test_a_day_is_replaced_from_the_files_of_any_day(job, warehouse, tmp_path):
+    write_raw_file(tmp_path / "raw", NEW_YEAR + 40 * DAY, meeting(NEW_YEAR + 7))
+    main(["replace-day", "2017-01-01", *job])
+    assert sorted(values(warehouse.read("encounters"), "pos_time")) == [NEW_YEAR, NEW_YEAR + 7, LAST_SECOND]
+
+
 def test_the_log_is_maintained(job, warehouse, tmp_path, capsys):
     main(["replace-day", "2017-01-01", *job])
     main(["compact", job[-1]])
-    assert sorted(values(warehouse.read("compacted_encounters"), "pos_time")) == [NEW_YEAR, LAST_SECOND]
+    assert sorted(values(warehouse.read("encounters"), "pos_time")) == [NEW_YEAR, LAST_SECOND]
 
     (tmp_path / "changes.json").write_text('{"code": "XAA", "lat": 10, "lon": 20, "elevation": 3000}')
     main(["refresh-airports", f"{tmp_path}/changes.json", *job[1:]])
@@ -60,7 +83,7 @@ def test_the_log_is_maintained(job, warehouse, tmp_path, capsys):
     assert (warehouse.read("encounters").count(), warehouse.read("airport_traffic").count()) == (0, 2)
     capsys.readouterr()
     main(["unused-paths", job[-1]])
-    assert capsys.readouterr().out.startswith(warehouse.table_path("encounters"))
+    assert "_changes/encounters/done/purge-1/replaced" in capsys.readouterr().out
 
 
 def test_limits_are_options(job, warehouse):
@@ -71,19 +94,23 @@ def test_limits_are_options(job, warehouse):
 
 def test_a_stream_catches_up_with_raw_files(job, capsys):
     main(["stream", "minute-files", *job])
-    main(["repack", "encounters_by_file", job[-1]])
+    main(["repack", "encounters", job[-1]])
     main(["stream", "minute-files", *job])
-    main(["table", "encounters_by_file", job[-1]])
+    main(["table", "encounters", job[-1]])
     assert capsys.readouterr().out.count("R-A") == 3
 
 
-def test_the_database_is_written_and_asked(spark, job, capsys):
+@pytest.mark.parametrize(
+    ("command", "rows"), [("daily 2017-01-02", 1), ("resume 2017-01-02", 1), ("backfill", 2), ("stream minute-files", 3)]
+)
+def test_the_database_is_written_and_asked(spark, job, capsys, command, rows):
     database = Database.in_process(spark)
     settings = {SETTING_PREFIX + name: value for name, value in {"url": database.url, **database.properties}.items()}
     with overridden(spark, settings):
-        main(["daily", "2017-01-02", "--database", *job])
+        main([*command.split(), "--database", *job])
         main(["history", "A", "B", "--database"])
-    assert str(LAST_SECOND) in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert str(LAST_SECOND) in shown and shown.count("R-A") == rows
 
 
 def test_a_plan_runs_by_name(spark, small_dir, capsys):

@@ -8,8 +8,22 @@ import pytest
 from skygap.detection.encounters import detect
 from skygap.jobs import corrections, daily, intake, lake, maintenance
 from skygap.schemas import AIRPORT, AIRPORT_LINE, ENCOUNTER, REPORT, SNAPSHOT_FILE
+from skygap.sources.archive import FolderArchive
+from skygap.storage.table import Table
 from skygap.storage.warehouse import by_day
-from tests.builders import DAY, NEW_YEAR, airport, delivery, encounter, frame, meeting, point, report, values
+from tests.builders import (
+    DAY,
+    NEW_YEAR,
+    airport,
+    delivery,
+    encounter,
+    frame,
+    meeting,
+    point,
+    report,
+    values,
+    write_raw_file,
+)
 from tests.comparison import assert_same_rows
 from tests.faults import Interrupted, interrupted_before
 
@@ -53,49 +67,101 @@ def test_the_daily_run_reports_broken_files_and_goes_on(files, airports, warehou
 
 
 def test_a_run_cut_off_between_its_writes_neither_loses_nor_doubles(spark, files, airports, warehouse):
-    with interrupted_before(warehouse, "finished_files"), pytest.raises(Interrupted):
+    with interrupted_before(warehouse, "encounters"), pytest.raises(Interrupted):
         daily.resume_day(files, airports, FIRST, warehouse)
     daily.resume_day(files, airports, FIRST, warehouse, hours_per_step=24)
-    assert sorted(values(warehouse.read("encounters_by_step"), "file_id")) == [1, 2, 4]
+    assert sorted(values(warehouse.read("encounters"), "file_id")) == [1, 2, 4]
     assert values(warehouse.read("broken_files"), "file_id") == [3]
 
     straggler = delivery(7, NEW_YEAR, meeting(NEW_YEAR))
     daily.resume_day(frame(spark, SNAPSHOT_FILE, [*FILES, straggler]), airports, FIRST, warehouse)
-    stored = values(warehouse.read("encounters_by_step"), "file_id", "attempt")
+    stored = values(warehouse.read("encounters"), "file_id", "attempt")
     assert sorted(stored) == [(1, 2), (2, 2), (4, 2), (7, 3)]
-    assert sorted(values(warehouse.read("finished_files"), "file_id")) == [1, 2, 3, 4, 7]
+    assert sorted(values(warehouse.read("step_files"), "file_id")) == [1, 2, 3, 4, 7]
 
 
 def test_a_start_that_found_nothing_to_do_counts_as_an_attempt(files, airports, warehouse):
     for before_hour in (12, 24):
         daily.resume_day(files.where("file_id = 4"), airports, FIRST, warehouse, before_hour=before_hour)
-    assert values(warehouse.read("encounters_by_step"), "attempt") == [2]
+    assert values(warehouse.read("encounters"), "attempt") == [2]
 
 
-def test_landing_a_day_again_replaces_only_that_day(files, warehouse):
+def test_landing_a_day_again_replaces_only_that_day(spark, files, warehouse):
     lake.land_day(files, FIRST, warehouse)
     lake.land_day(files, SECOND, warehouse)
     lake.land_day(files.where("file_id != 2"), FIRST, warehouse)
     totals = sorted(values(lake.hourly_totals(warehouse.read("records")), "utc_day", "utc_hour", "records"))
     assert totals == [(FIRST, 0, 2), (FIRST, 12, 2), (SECOND, 0, 4)]
+    assert spark.read.parquet(warehouse.table_path("records")).count() == 8
     assert any("utc_day=2017-01-01/utc_hour=12/" in file for file in warehouse.read("records").inputFiles())
 
 
 def test_a_backfill_repeats_only_unfinished_steps(spark, files, airports, warehouse):
     with interrupted_before(warehouse, "encounters_by_run"), pytest.raises(Interrupted):
         lake.backfill(files, airports, warehouse)
-    landed = warehouse.table("records").version()
+    landed = sorted(warehouse.read("records").inputFiles())
     assert lake.backfill(files, airports, warehouse, first_day=SECOND) == [SECOND, THIRD]
     assert lake.backfill(files, airports, warehouse) == [FIRST]
     assert lake.backfill(files, airports, warehouse) == []
-    assert warehouse.table("records").version() == landed
+    assert sorted(warehouse.read("records").inputFiles()) == landed
 
     mended = frame(spark, SNAPSHOT_FILE, [*FILES, delivery(7, NEW_YEAR + 2 * DAY, meeting(7))])
     assert lake.backfill(mended, airports, warehouse) == [THIRD]
     stored = sorted(values(warehouse.read("encounters_by_run"), "run_day", "pos_time"))
+    assert stored == sorted(values(warehouse.read("encounters"), "run_day", "pos_time"))
     assert stored == [(FIRST, NEW_YEAR - 5), (FIRST, NOON), (SECOND, NOON), (SECOND, NEW_YEAR + DAY), (THIRD, 7)]
 
 
+@pytest.fixture
+def parsed(spark, monkeypatch):
+    """The names of all minute files in what each parse of a job has to scan."""
+    open_files, scanned = intake.open_files, []
+
+    def noting(deliveries):
+        paths = [path for path in deliveries.inputFiles() if "step_files" not in path]
+        if paths[0].endswith(".parquet"):
+            paths = values(spark.read.parquet(*paths), "file_path")
+        scanned.append(sorted(path[-len("01-0000Z.json") : -len("Z.json")] for path in paths))
+        return open_files(deliveries)
+
+    monkeypatch.setattr(intake, "open_files", noting)
+    return scanned
+
+
+@pytest.fixture(params=["folder", "table"])
+def archive(request, spark, files, tmp_path):
+    if request.param == "table":
+        files.coalesce(1).write.parquet(str(tmp_path / "deliveries"))
+        return spark.read.parquet(str(tmp_path / "deliveries"))
+    for row in FILES:
+        write_raw_file(tmp_path / "raw", row["arrived_at"].timestamp(), row["body"])
+    return FolderArchive(spark, str(tmp_path / "raw"))
+
+
+def test_each_step_of_a_job_scans_only_its_own_files(archive, airports, warehouse, parsed):
+    daily.resume_day(archive, airports, FIRST, warehouse)
+    lake.backfill(archive, airports, warehouse, first_day=SECOND, days_per_step=1)
+    assert parsed == [["01-0000", "01-0001", "01-0002"], ["01-1200"], ["02-0000"], ["03-0000"]]
+
+
+def test_a_correction_opens_only_the_affected_days_and_snapshots(spark, airports, warehouse, monkeypatch):
+    next_day = [record | {"snapshot_ts": FILES[4]["arrived_at"]} for record in meeting(NEW_YEAR + DAY)]
+    known = frame(spark, REPORT, [meeting(NOON)[0], *next_day])
+    corrections.store_detected(known, airports, warehouse)
+    read, trail_points, opened, unpacked = Table.read, corrections.trail_points, [], []
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "read", lambda table, days=None: opened.append((table.path, days)) or read(table, days))
+        patched.setattr(corrections, "trail_points", lambda rows, **kept: unpacked.append(rows) or trail_points(rows, **kept))
+        corrections.apply_late_records(known, frame(spark, REPORT, meeting(NOON)[1:]), airports, warehouse)
+    assert [days for path, days in opened if path == warehouse.table_path("encounters")] == [[str(FIRST)]] * 2
+    assert max(rows.count() for rows in unpacked) == 2
+    assert sorted(values(warehouse.read("encounters"), "pos_time")) == [NOON, NEW_YEAR + DAY]
+
+
+def test_a_day_of_broken_files_is_not_merged(files):
+    assert intake.days_with_good_files(files) == [FIRST, SECOND]
+
+
 def test_a_backfill_refuses_a_reversed_range(files, airports, warehouse):
     with pytest.raises(ValueError, match="after the last"):
         lake.backfill(files, airports, warehouse, SECOND, FIRST)
@@ -110,13 +176,13 @@ def test_a_replaced_day_without_encounters_ends_empty(spark, airports, warehouse
 
 def test_the_latest_file_wins_a_merge_in_any_order(spark, files, airports, warehouse):
     log = frame(spark, ENCOUNTER, [encounter("A", "B", NOON), encounter("A", "B", 1)])
-    corrections.start_merged_table(log, warehouse)
-    with interrupted_before(warehouse, "merged_encounters"), pytest.raises(Interrupted):
+    warehouse.log().append(by_day(log))
+    with interrupted_before(warehouse, "encounters"), pytest.raises(Interrupted):
         corrections.merge_days(files, airports, [FIRST], warehouse)
-    assert values(warehouse.read("merged_encounters"), "file_id") == [None, None]
+    assert values(warehouse.read("encounters"), "file_id") == [None, None]
 
     corrections.merge_days(files, airports, [THIRD, SECOND, FIRST], warehouse)
-    merged = sorted(values(warehouse.read("merged_encounters"), "pos_time", "file_id"))
+    merged = sorted(values(spark.read.parquet(warehouse.table_path("encounters")), "pos_time", "file_id"))
     assert merged == [(1, None), (NEW_YEAR - 5, 2), (NOON, 5), (NEW_YEAR + DAY, 5)]
 
 
@@ -129,7 +195,7 @@ def test_late_records_leave_the_store_as_a_full_run_would(spark, airports, wareh
         meeting(4)[1],
     ]
     late = frame(spark, REPORT, late)
-    warehouse.table("encounters").append(by_day(detect(known, airports)))
+    corrections.store_detected(known, airports, warehouse)
     changes = corrections.apply_late_records(known, late, airports, warehouse)
     assert sorted(values(changes, "pos_time", "outcome")) == [(2, "changed"), (4, "added"), (3 * DAY, "removed")]
     assert_same_rows(values(warehouse.read("encounters")), values(by_day(detect(known.union(late), airports))))
@@ -154,7 +220,7 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, warehouse, monkeyp
     monkeypatch.setattr(maintenance, "without_repeats", lambda log: without_repeats(log.distinct()))
     with pytest.raises(RuntimeError, match="read 2 rows but accounts for 1"):
         maintenance.compact(frame(spark, ENCOUNTER, [encounter("A", "B")] * 2), warehouse)
-    assert not warehouse.table("compacted_encounters").exists()
+    assert not warehouse.table("encounters").exists()
 
 
 def test_a_purge_that_is_cut_off_moves_each_row_once(spark, airports, warehouse):

@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
+from skygap.analysis.quality import field_profile
 from skygap.schemas import ENCOUNTER, SNAPSHOT_FILE
 from skygap.session import overridden
 from skygap.sources import snapshots
 from skygap.sources.airports import parse_airport_lines, read_airport_file, read_airport_lines
+from skygap.sources.archive import FolderArchive, Portion
 from skygap.sources.database import SETTING_PREFIX, Database
 from tests.builders import DAY, NEW_YEAR, delivery, encounter, frame, instant, meeting, path_of, values, write_raw_file
 from tests.comparison import assert_same_rows
@@ -18,15 +20,16 @@ def test_raw_files_are_read_by_day(spark, tmp_path):
     write_raw_file(tmp_path, NEW_YEAR + 60, '{"acList": [')
     write_raw_file(tmp_path, NEW_YEAR + 120, "")
     write_raw_file(tmp_path, NEW_YEAR + DAY, [])
-    first_day = snapshots.judge_files(snapshots.read_minute_files(spark, str(tmp_path), [date(2017, 1, 1)]))
+    first_day = snapshots.judge_files(FolderArchive(spark, str(tmp_path)).read(Portion([date(2017, 1, 1)])))
     assert sorted(values(first_day, "file_path", "status", "records")) == [
         (path_of(NEW_YEAR), "ok", 2),
         (path_of(NEW_YEAR + 60), "malformed", None),
         (path_of(NEW_YEAR + 120), "malformed", None),
     ]
-    assert len(set(values(snapshots.read_minute_files(spark, str(tmp_path)), "file_id"))) == 4
+    assert len(set(values(snapshots.read_minute_files(spark, str(tmp_path)), "file_id"))) == 3
+    assert FolderArchive(spark, str(tmp_path)).days() == {date(2017, 1, 1): 3, date(2017, 1, 2): 1}
     with pytest.raises(FileNotFoundError, match="2018-01-01"):
-        snapshots.read_minute_files(spark, str(tmp_path), [date(2018, 1, 1)])
+        FolderArchive(spark, str(tmp_path)).read(Portion([date(2018, 1, 1)]))
 
 
 def test_the_first_fault_decides_a_status(spark):
@@ -35,6 +38,8 @@ def test_the_first_fault_decides_a_status(spark):
         ({"body": "<html>"}, "malformed"),
         ({"body": '{"acList": [{"Lat": NaN}]}'}, "malformed"),
         ({"body": '{"acList": []}}'}, "malformed"),
+        ({"body": '{"acList":[]},{"skygap_end_of_text":true}] junk'}, "malformed"),
+        ({"body": '{"acList":[]},{"skygap_end_of_text":0}] junk'}, "malformed"),
         ({"body": '{"acList": null}'}, "no_list"),
         ({"body": '{"acList": "[]"}'}, "no_list"),
         ({"body": '{"acList": {"Icao": "A"}}'}, "no_list"),
@@ -63,6 +68,14 @@ def test_a_mistyped_field_spoils_neither_its_record_nor_the_next(spark, neighbou
     ]
 
 
+def test_a_text_that_reads_like_a_record_is_none(spark):
+    body = r'{"acList":["{\"Icao\":\"GHOST\",\"Alt\":5}", "{\u0022Alt\u0022:5}", {"Icao":"B\\\""}]}'
+    files = frame(spark, SNAPSHOT_FILE, [delivery(1, NEW_YEAR, body)])
+    found = snapshots.file_records(snapshots.open_files(files))
+    assert values(found, "icao", "alt") == [(None, None), (None, None), ('B\\"', None)]
+    assert values(field_profile(files), "field_name", "records") == [("Icao", 1)]
+
+
 def test_a_broken_delivery_never_replaces_a_good_one(spark):
     later = instant(NEW_YEAR + 900)
     files = [
@@ -118,6 +131,14 @@ def test_rows_that_a_repeated_task_inserts_twice_reach_the_table_once(spark, mon
     assert_same_rows(values(database.read()), values(rows))
 
 
+def test_a_labelled_batch_reaches_the_database_once_and_a_wrong_clock_does_not_skew_the_read(spark):
+    seconds = [5 * 10**12, *range(NEW_YEAR, NEW_YEAR + DAY - 3600, 3600)]
+    database = Database.in_process(spark)
+    for _ in range(2):
+        database.append(frame(spark, ENCOUNTER, [encounter("A", "B", second) for second in seconds]), "monday")
+    assert sorted(values(database.read(), "spark_partition_id()")) == [row // 3 for row in range(24)]
+
+
 def test_the_database_comes_from_settings_and_hides_its_credentials(spark):
     with pytest.raises(ValueError, match="url"):
         Database.from_settings(spark)

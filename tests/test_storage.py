@@ -1,16 +1,18 @@
-"""Tables change at once or not at all, and work space lies in the shared folder."""
+"""Tables are plain Parquet and survive failed changes, and work space lies in the shared folder."""
 
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 
 from skygap.schemas import ENCOUNTER
 from skygap.storage import folders
-from skygap.storage.table import KeyedTable, Table
+from skygap.storage.table import BUCKET, Table
 from tests.builders import frame, values
+from tests.faults import Interrupted
 
 FIRST, SECOND = date(2017, 1, 1), date(2017, 1, 2)
 ROW = "day date, n int"
@@ -20,31 +22,39 @@ STORED = {(FIRST, 1), (SECOND, 2), (None, 3)}
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), ["day"])
-    table.append(frame(spark, ROW, STORED), {"first": 1})
+    table.append(frame(spark, ROW, STORED))
     return table
 
 
-def test_appends_keep_earlier_rows_and_marks(spark, table):
-    table.append(frame(spark, ROW, [(FIRST, 4)]), {"second": "done"})
-    assert set(values(table.read())) == STORED | {(FIRST, 4)}
+def numbers_in(table):
+    """The column ``n``, which any reader of Parquet must see as the library does."""
+    numbers = sorted(values(table.read(), "n"))
+    assert sorted(values(table.spark.read.parquet(table.path), "n")) == numbers
+    return numbers
+
+
+def test_a_labelled_append_takes_effect_once(spark, table):
+    for _ in range(2):
+        table.append(frame(spark, ROW, [(FIRST, 4)]), "monday")
+    assert numbers_in(table) == [1, 2, 3, 4]
     assert sorted(values(table.read([FIRST, None]), "n")) == [1, 3, 4]
-    assert table.marks() == {"first": 1, "second": "done"}
+    assert table.has("monday") and not table.has("tuesday")
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     untouched = table.read([SECOND]).inputFiles()
-    table.replace_partitions(frame(spark, ROW, [(FIRST, 9)]), [FIRST, None])
-    assert set(values(table.read())) == {(FIRST, 9), (SECOND, 2)}
+    for _ in range(2):
+        table.replace_partitions(frame(spark, ROW, [(FIRST, 9)]), [FIRST, None])
+    assert numbers_in(table) == [2, 9]
     assert table.read([SECOND]).inputFiles() == untouched
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(table):
-    opened = table.read()
-    table.replace(opened.where("n = 1"))
-    assert (set(values(opened)), values(table.read(), "n")) == (STORED, [1])
-    old_folder, old_version = table.unused_paths()
-    assert all(old_folder in file for file in opened.inputFiles())
-    assert old_version.endswith("00000001.json")
+def test_replaced_data_is_deleted_only_by_the_run_that_wrote_it(spark, table):
+    for least in (2, 3):
+        table.replace(table.read().where(f"n >= {least}"))
+    assert numbers_in(table) == [3]
+    (set_aside,) = table.replaced_paths()
+    assert sorted(values(spark.read.parquet(set_aside), "n")) == [1, 2, 3]
 
 
 def test_a_change_that_fails_publishes_nothing(spark, table):
@@ -52,20 +62,29 @@ def test_a_change_that_fails_publishes_nothing(spark, table):
         raise RuntimeError("refused")
 
     with pytest.raises(Exception, match="lost"):
-        table.replace(table.read().selectExpr("day", "if(n = 2, raise_error('lost'), n) AS n"), {"first": 2})
+        table.replace(table.read().selectExpr("day", "if(n = 2, raise_error('lost'), n) AS n"), "failed")
     with pytest.raises(RuntimeError, match="refused"):
         table.replace(table.read().limit(1), check=refuse)
     with pytest.raises(ValueError, match="outside"):
         table.replace_partitions(frame(spark, ROW, [(SECOND, 9)]), [FIRST])
     with pytest.raises(ValueError, match="do not fit"):
         table.append(frame(spark, "day date, n string", [(FIRST, "9")]))
-    assert (set(values(table.read())), table.marks()) == (STORED, {"first": 1})
+    assert numbers_in(table) == [1, 2, 3] and not table.has("failed")
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3, 5])
+def test_a_change_cut_off_between_renames_is_completed_by_the_next_writer(spark, table, renames):
+    rename, left = folders.SharedPath.rename, iter(range(renames))
 
+    def rename_or_stop(path, target):
+        if next(left, None) is None:
+            raise Interrupted
+        rename(path, target)
 
-def test_the_second_of_two_writers_is_refused(spark, table):
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.replace(frame(spark, ROW, []), check=lambda _written: table.append(frame(spark, ROW, [(FIRST, 4)])))
-    assert set(values(table.read())) == STORED | {(FIRST, 4)}
+    with patch.object(folders.SharedPath, "rename", rename_or_stop), pytest.raises(Interrupted):
+        table.replace_partitions(frame(spark, ROW, [(FIRST, 8), (SECOND, 9)]), [FIRST, SECOND], "cut")
+    Table(spark, table.path, ["day"]).finish_changes()
+    assert numbers_in(table) == [3, 8, 9] and table.has("cut")
 
 
 def test_a_table_without_rows_still_has_its_columns(spark, tmp_path):
@@ -76,13 +95,16 @@ def test_a_table_without_rows_still_has_its_columns(spark, tmp_path):
     assert (table.read().schema, table.read().count()) == (ENCOUNTER, 0)
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "table"), ["key"], fold_after=2), {}
-    for number, keys in enumerate(["ab", "bc", "a", "cd"]):
+def test_upserts_keep_the_newest_row_of_each_key_and_rewrite_only_its_bucket(spark, tmp_path):
+    table, expected = Table(spark, str(tmp_path / "table"), [BUCKET]), {}
+    for number, keys in enumerate(["abcdef", "bg", "a"]):
+        before = set(table.read().inputFiles()) if number else set()
         changes = dict.fromkeys(keys, number)
-        table.upsert(frame(spark, "key string, n int", changes.items()))
+        table.upsert(frame(spark, "key string, n int", changes.items()), ["key"])
         expected |= changes
-        assert sorted(values(table.read())) == sorted(expected.items())
+        assert sorted(values(spark.read.parquet(table.path), "key", "n")) == sorted(expected.items())
+    assert len(before) > 1 == len(before - set(table.read().inputFiles()))
+    assert table.replaced_paths() == []
 
 
 def test_intermediate_results_are_written_to_the_shared_folder(spark):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from skygap.schemas import AIRPORT, ENCOUNTER, REPORT, SNAPSHOT_FILE
 from skygap.session import overridden
 from skygap.streaming import detection, meetings, monitors, runner
-from skygap.streaming.sources import Inbox, MinuteFileFolder
+from skygap.streaming.sources import CLOCK_RANGE_S, Inbox, MinuteFileFolder
 from tests.builders import NEW_YEAR, delivery, encounter, frame, instant, meeting, point, report, values, write_raw_file
 from tests.faults import interrupted_after
 
@@ -48,11 +48,11 @@ def test_raw_files_are_processed_once_although_a_batch_is_repeated(spark, wareho
     # A deliberately cut-off file, made up for the test.
     write_raw_file(raw, NEW_YEAR + 60, '{"acList": [')
     writers = detection.encounters_per_file(MinuteFileFolder(spark, str(raw)), warehouse, frame(spark, AIRPORT, []))
-    with interrupted_after(warehouse, "encounters_by_file"), pytest.raises(StreamingQueryException):
+    with interrupted_after(warehouse, "encounters"), pytest.raises(StreamingQueryException):
         runner.catch_up(writers, warehouse)
     write_raw_file(raw, NEW_YEAR + 120, meeting(2))
     runner.catch_up(writers, warehouse)
-    assert sorted(values(warehouse.read("encounters_by_file"), "pos_time")) == [1, 2]
+    assert sorted(values(warehouse.read("encounters"), "pos_time")) == [1, 2]
     assert values(warehouse.read("broken_files"), "status") == ["malformed"]
 
 
@@ -64,17 +64,32 @@ def test_a_second_is_paired_once_it_cannot_change(spark, warehouse, feeding):
 
     preferred_twin = report("A", point(10.0, 20.0, NEW_YEAR), callsign="TWIN")
     too_late = report("C", point(10.002, 20.0, NEW_YEAR) + point(10.0, 20.0, NEW_YEAR + 1))
+    much_later = [arriving(record, 1202) for record in meeting(NEW_YEAR + 1202, "C", "D")]
     with interrupted_after(warehouse, "encounters"), pytest.raises(StreamingQueryException):
-        feed(arriving(preferred_twin, 600), arriving(too_late, 601))
+        feed(arriving(preferred_twin, 600), arriving(too_late, 601), much_later[0])
     feed()
     assert values(warehouse.read("encounters"), "callsign", "icao2") == [("TWIN", "B")]
-    assert values(warehouse.read("open_points"), "pos_time") == [NEW_YEAR + 1]
 
-    out_of_order = report("D", point(10.003, 20.0, NEW_YEAR) + point(10.001, 20.0, NEW_YEAR + 1))
-    feed(out_of_order, close=True)
+    feed(much_later[1], close=True)
     assert sorted(values(warehouse.read("encounters"), "icao", "icao2")) == [("A", "B"), ("C", "D")]
-    assert sorted(values(warehouse.read("untimely_points"), "icao", "pos_time")) == [("C", NEW_YEAR), ("D", NEW_YEAR)]
-    assert warehouse.read("open_points").count() == 0
+    assert values(warehouse.read("untimely_points"), "icao", "pos_time") == [("C", NEW_YEAR)]
+    assert spark.read.format("statestore").load(warehouse.stream_path("cross_snapshot")).count() == 0
+
+
+def test_the_points_held_stay_bounded_over_many_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(detection, "each_batch", lambda name, rows, _write: {name: rows.writeStream.format("noop")})
+    inbox, held = Inbox(spark, str(tmp_path / "inbox"), REPORT), []
+    writer = detection.encounters_across_snapshots(inbox, warehouse, frame(spark, AIRPORT, []))["cross_snapshot"]
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = writer.start(checkpointLocation=warehouse.stream_path("cross_snapshot"))
+    try:
+        for second in range(0, 30 * 300, 300):
+            inbox.deliver(frame(spark, REPORT, [arriving(meeting(NEW_YEAR + second)[0], second)]))
+            query.processAllAvailable()
+            held.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    finally:
+        query.stop()
+    assert held[5:] == [6] * 25
 
 
 def test_an_episode_is_written_once_it_has_ended(warehouse, feeding):
@@ -88,9 +103,8 @@ def test_an_episode_is_written_once_it_has_ended(warehouse, feeding):
     assert sorted(values(warehouse.read("episodes"))) == sorted([*ended, ("A", "B", 121, 130, 2, 0.5)])
 
 
-@pytest.mark.parametrize("shards", [1, 2**31])
-def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, warehouse, feeding, shards):
-    feed = feeding(partial(meetings.alerts, shards=shards), ENCOUNTER)
+def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, warehouse, feeding):
+    feed = feeding(meetings.alerts, ENCOUNTER)
     with overridden(spark, runner.STATE_ON_DISK):
         feed(encounter("C", "D", 5), *(encounter("A", "B", second) for second in (120, 0, 119, 0)))
         feed(encounter("C", "D", 124), *(encounter("B", "A", second) for second in (120, 239, 250, 369, 370)))
@@ -98,6 +112,19 @@ def test_suppressed_seconds_do_not_prolong_the_pause_between_alerts(spark, wareh
     assert sorted(values(warehouse.read("alerts"), "icao_a", "pos_time", "alert_no")) == expected
 
 
+def test_no_second_is_too_wild_for_episodes_and_alerts(warehouse, feeding):
+    (first, last), wild = CLOCK_RANGE_S, 5 * 10**12
+    spans = [(-(2**63), -(2**63)), (first - 30, first + 30), (7, 7), (last - 1, last + 59), (last + 120, last + 120)]
+    spans += [(wild, wild + 60), (wild + 121, wild + 121), (2**63 - 1, 2**63 - 1)]
+    rows = [encounter("A", "B", second) for span in spans for second in span]
+    feed = feeding(lambda *inputs: meetings.episodes(*inputs) | meetings.alerts(*inputs), ENCOUNTER)
+    feed(*rows[:11])
+    feed(*rows[11:], close=True)
+    episodes = sorted(values(warehouse.read("episodes"), "start_time", "end_time", "seconds"))
+    assert episodes == [(*span, len(set(span))) for span in spans]
+    assert sorted(values(warehouse.read("alerts"), "pos_time")) == [start for start, _ in spans]
+
+
 def test_a_repeated_batch_is_not_counted_twice(warehouse, feeding):
     feed = feeding(meetings.closest_approaches, ENCOUNTER)
     with interrupted_after(warehouse, "pair_summary"), pytest.raises(StreamingQueryException):
