@@ -1,9 +1,10 @@
 """Group documents by the links of an exact Jaccard self-join, without listing the pairs of a group.
 
 1. Documents with equal sets become one *node*.
-2. Linked nodes share a token of their prefixes under the rare-first order. Each shared token has a *centre*,
-   the node that holds it earliest, and all holders of a centre's tokens form its *neighbourhood*.
-   Every link thus lies within a neighbourhood, and a family of near copies forms few of them.
+2. Linked nodes share many tokens of their long prefixes under the rare-first order, which rules out most nodes,
+   and at least one of their plain prefixes. Each such token has a *centre*, the node that holds it earliest, and
+   all holders of a centre's tokens form its *neighbourhood*. Every link thus lies within a neighbourhood, and a
+   family of near copies forms few of them.
 3. Neighbourhoods are compared in bounded blocks, each together with the centre. There the prefix filters of
    all orders are intersected, the pairs left are verified, and only a spanning forest is returned.
 4. Nodes that this did not connect to their centre are compared with all other blocks too, so no link is lost.
@@ -73,7 +74,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
         filled = profiles.where("size > 0")
         equal = with_group_totals(filled.select("fingerprint", "node"), "fingerprint", "node", leader=F.min("node"))
         copies = work.table(equal.where("node != leader").select("node", "leader"), "copies")
-        leaders = sparse_left_join(filled.select("node", "size", "prefix"), copies, "node").where("leader IS NULL")
+        leaders = sparse_left_join(filled.drop("identity", "fingerprint"), copies, "node").where("leader IS NULL")
 
         members = work.table(_neighbourhoods(leaders, similarity, work), "members")
         texts = work.table(_texts(rows, work.table(_identities(profiles, members), "identities")), "texts")
@@ -87,30 +88,34 @@ def _components(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
 
 
 def _profiles(rows: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """A unique ``node`` number for each row, with the ``size``, ``fingerprint`` and rare-first ``prefix`` of its set."""
+    """A unique ``node`` number for each row, with its set's ``size``, ``fingerprint``, long ``prefix`` and ``overlap``."""
 
     def profile(texts: pa.Array) -> list[pa.Array]:
         sets = token_sets(texts, similarity.words, levels.value)
-        prefixes = [similarity.prefix(tokens) for tokens in sets]
+        prefixes = [similarity.long_prefix(tokens) for tokens in sets]
         return [
             pa.array([len(tokens) for tokens in sets], pa.int64()),
+            pa.array([similarity.long_prefix_overlap(len(tokens)) for tokens in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(tokens) for tokens in sets], pa.binary()),
             list_array(np.concatenate(prefixes).view(np.int64), offsets_of([len(prefix) for prefix in prefixes])),
         ]
 
-    profiled = with_computed(rows, F.col("text"), "size long, fingerprint binary, prefix array<long>", lambda: profile)
+    fields = "size long, overlap long, fingerprint binary, prefix array<long>"
+    profiled = with_computed(rows, F.col("text"), fields, lambda: profile)
     return profiled.drop("text").withColumn("node", F.monotonically_increasing_id())
 
 
 def _neighbourhoods(leaders: DataFrame, similarity: Similarity, work: Scratch) -> DataFrame:
-    """``centre``, ``node`` and its ``size`` for the nodes that share a prefix token with another."""
-    postings = leaders.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    """``centre``, ``node`` and its ``size`` for the nodes that share enough of their prefix with others."""
+    postings = leaders.select("node", "size", "overlap", F.posexplode("prefix").alias("place", "token"))
     shared = work.table(postings.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
-    held, _ = BloomFilter.of(shared, "token").split(postings, "token")
+    held = work.table(BloomFilter.of(shared, "token").split(postings, "token")[0], "postings")
+    eligible = held.groupBy("node", "overlap").count().where("count >= overlap")
+    in_plain_prefix = F.col("place").cast("long") * 100 <= F.col("size") * (100 - similarity.percent)
     # The smaller set of a linked pair lacks less than a prefix allows, so it holds their first common token early.
-    early = F.col("place") * (100 + similarity.percent) <= F.col("size") * (100 - similarity.percent)
+    early = F.col("place").cast("long") * (100 + similarity.percent) <= F.col("size") * (100 - similarity.percent)
     centred = with_group_totals(
-        work.table(held.withColumn("place", F.col("place").cast("long")), "postings"),
+        held.where(in_plain_prefix).join(eligible, "node", "left_semi"),
         "token",
         "node",
         centre=F.min(F.struct("place", "node"))["node"],

@@ -35,6 +35,17 @@ class Similarity:
             tokens = np.sort(tokens >> hash_bits << hash_bits | mix(tokens + np.uint64(order)) >> SHINGLE_LEVEL_BITS)
         return tokens[: len(tokens) * (100 - self.percent) // 100 + 1]
 
+    def long_prefix(self, tokens: np.ndarray) -> np.ndarray:
+        """The prefix under order 0 and half as much again."""
+        return tokens[: len(self.prefix(tokens)) + self._extension(len(tokens))]
+
+    def long_prefix_overlap(self, size: int) -> int:
+        """How many tokens a set's long prefix at least shares with that of a similar set: one more for each added."""
+        return 1 + self._extension(size * self.percent // 100)
+
+    def _extension(self, size: int) -> int:
+        return size * (100 - self.percent) // 200
+
     def candidates(self, sets: list[np.ndarray]) -> np.ndarray:
         """The matrix of pairs whose sizes are near enough and whose prefixes meet under every order."""
         sizes = np.array([len(tokens) for tokens in sets])
