@@ -2,8 +2,8 @@
 
 A text is cut where the gear hash of the last 16 characters is the least in a sliding window. Such cuts depend
 only on the text around them, so a passage is cut alike wherever it stands, and an insertion changes only the
-chunks next to it. Unlike a test against a bit mask, this leaves no window without a cut: all of a repeated
-passage but about a window at either end consists of repeated chunks.
+chunks next to it. Chunks vary less in size than with a test against a bit mask, so all of a repeated passage but
+some 40 characters at either end consists of repeated chunks. A run of one short word or sign is not cut at all.
 """
 
 from dataclasses import dataclass
@@ -73,12 +73,15 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return result
 
 
-def remove_repeated_passages(docs: DataFrame, min_chars: int = 128, chunker: Chunker = Chunker()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_chars: int = 128, within_documents: bool = False, chunker: Chunker = Chunker()
+) -> DataFrame:
     """Cut out of each whole ``text`` the runs of at least ``min_chars`` characters whose chunks all occur earlier.
 
-    Earlier means in a document with a smaller ``doc_id`` (a null id last), or further up in the same one. With the
-    defaults a repeat of 50 words is found, and a shared sentence is left alone. Null and empty texts stay as they are.
-    Rows with the same id and text are one document, and all get its result. Every row gives one row.
+    Earlier means in a document with a smaller ``doc_id`` (a null id last), and with ``within_documents`` also further
+    up in the same one. With the defaults a repeat of 50 words is found, and a shared sentence or a refrain is left
+    alone. Null and empty texts stay as they are. Rows with the same id and text are one document, and all get its
+    result. Every row gives one row.
 
     Returns:
         The rows with the shortened ``text``, and with ``removed_chars``, ``removed_spans`` (``start`` and ``end`` in
@@ -87,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 128, chunker: Chu
     rows = docs.select(document_identity(), packed(docs, ADDED_COLUMNS))
     with Scratch(docs.sparkSession, "passages") as work:
         chunked = with_computed(rows, text_or_empty("row.text"), "digests array<long>, ends array<int>", lambda: chunker)
-        repeats = _repeated_chunks(work.table(chunked.drop("row"), "chunks"), work)
+        repeats = _repeated_chunks(work.table(chunked.drop("row"), "chunks"), within_documents, work)
         findings = measured(_passages(repeats, min_chars), "passages")
 
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
@@ -101,17 +104,17 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 128, chunker: Chu
     return judged.select("row.*", *ADDED_COLUMNS)
 
 
-def _repeated_chunks(chunked: DataFrame, work: Scratch) -> DataFrame:
+def _repeated_chunks(chunked: DataFrame, within_documents: bool, work: Scratch) -> DataFrame:
     """``identity``, ``start`` and ``end`` of the chunks whose digest occurs in several places, and which are ``later``."""
     chunks = chunked.select("identity", "ends", F.posexplode("digests").alias("number", "digest")).selectExpr(
         "digest", "struct(identity, nvl(get(ends, number - 1), 0) AS start, ends[number] AS end) AS place"
     )
     repeated = work.table(chunks.groupBy("digest").count().where("count > 1").select("digest"), "digests")
     possible, _ = BloomFilter.of(repeated, "digest").split(chunks, "digest")
-    placed = with_group_totals(
-        work.table(possible, "places"), "digest", "place", first=F.min("place"), several=F.min("place") != F.max("place")
-    )
-    return placed.where("several").selectExpr("place.*", "place != first AS later").distinct()
+    holder = F.col("place" if within_documents else "place.identity")
+    totals = {"first": F.min(holder), "several": F.min(holder) != F.max(holder)}
+    placed = with_group_totals(work.table(possible, "places"), "digest", "place", **totals)
+    return placed.where("several").select("place.*", (holder != F.col("first")).alias("later")).distinct()
 
 
 def _passages(repeats: DataFrame, min_chars: int) -> DataFrame:
