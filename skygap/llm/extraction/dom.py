@@ -89,7 +89,7 @@ class _PageParser:
         self._never_closed: set[str] = set()
 
     def parse(self, html: str) -> None:
-        place = int(html.startswith("﻿"))
+        place = int(html.startswith("\N{BYTE ORDER MARK}"))
         while tag := _MARKUP.search(html, place):
             if tag.start() > place:
                 self._add_text(html[place : tag.start()])
