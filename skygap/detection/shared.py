@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skygap.detection.encounters import detect
 from skygap.detection.positions import IS_COMPLETE_RECORD, airborne_positions
-from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, on_globe, signed_turn
+from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, cartesian_km, on_globe, signed_turn
 from skygap.functions.times import HOUR_S
 from skygap.operators.columns import computed_once
 from skygap.operators.components import sized_components
@@ -25,6 +25,10 @@ MAX_LINK_S = 200
 # How far a record may lie from where dead reckoning puts it: a fixed part, and a share of the way flown.
 POSITION_ERROR_KM = 1.0
 COURSE_ERROR = 0.5
+# Without a registration to vouch for it, a link needs the two records this near when both are flown to a common tick.
+UNNAMED_REACH_KM = 4.0
+_TICK_S = 40
+_RECKONED = ("reckoned_x", "reckoned_y", "reckoned_z")
 
 _SIGHTING = ("icao", "reg", "pos_time_ms", "lat", "lon")
 _NODE = f"xxhash64({', '.join(_SIGHTING)})"
@@ -74,13 +78,34 @@ def _best_links(sightings: DataFrame) -> DataFrame:
 def _candidate_links(sightings: DataFrame) -> DataFrame:
     """Nearby sightings of one address: earlier ones with the same registration, and for one without, any with.
 
-    The registration is part of the join key, so the many aircraft of a factory address are not compared.
+    A registration is part of the join key, so the many aircraft of a factory address are not compared. A sighting
+    without one meets only those that dead reckoning puts at its own place at some common moment.
     """
     axes = [Axis("at_s", MAX_LINK_S, cell_reaches=4), *globe_axes(MAX_LINK_S * MAX_KM_PER_S + POSITION_ERROR_KM)]
-    in_time = F.expr(f"abs(at_s - at_s2) <= {MAX_LINK_S}")
-    alike = grid_join(sightings, sightings, ["icao", "reg"], axes, in_time & F.expr("(at_s2, node2) < (at_s, node)"))
-    adopted = grid_join(sightings.where("reg = ''"), sightings.where("reg != ''"), ["icao"], axes, in_time)
-    return alike.withColumn("reg2", F.col("reg")).unionByName(adopted)
+    in_time, is_earlier = F.expr(f"abs(at_s - at_s2) <= {MAX_LINK_S}"), F.expr("(at_s2, node2) < (at_s, node)")
+    named = sightings.where("reg != ''")
+    alike = grid_join(named, named, ["icao", "reg"], axes, in_time & is_earlier).withColumn("reg2", F.col("reg"))
+
+    reckoned = _reckoned(sightings)
+    places = [Axis(name, UNNAMED_REACH_KM, cell_reaches=4) for name in _RECKONED]
+    apart_km = " + ".join(f"pow({name} - {name}2, 2)" for name in _RECKONED)
+    meets_halfway = F.expr(f"tick = round((at_s + at_s2) / {2 * _TICK_S}) AND sqrt({apart_km}) <= {UNNAMED_REACH_KM}D")
+    may_follow = in_time & meets_halfway & (is_earlier | (F.col("reg2") != ""))
+    unnamed = grid_join(reckoned.where("reg = ''"), reckoned, ["icao", "tick"], places, may_follow)
+    return alike.unionByName(unnamed.select(*alike.columns))
+
+
+def _reckoned(sightings: DataFrame) -> DataFrame:
+    """Where, in Earth-centred km, each sighting's aircraft would be at each ``tick`` up to half a link away."""
+    first, last = (f"bigint(round((at_s {sign} {MAX_LINK_S / 2}D) / {_TICK_S}))" for sign in "-+")
+    east, north = (f"nvl({speed}, 0) * (tick * {_TICK_S} - at_s)" for speed in ("vx", "vy"))
+    moves = (
+        f"-{east} * sin(radians(lon)) - {north} * sin(radians(lat)) * cos(radians(lon))",
+        f"{east} * cos(radians(lon)) - {north} * sin(radians(lat)) * sin(radians(lon))",
+        f"{north} * cos(radians(lat))",
+    )
+    ticks = sightings.selectExpr("*", f"explode(sequence({first}, {last})) AS tick")
+    return computed_once(ticks, **{name: f"{at} + ({by})" for name, at, by in zip(_RECKONED, cartesian_km(), moves)})
 
 
 def track_positions(tracked: DataFrame, rules: Rules = STANDARD) -> DataFrame:

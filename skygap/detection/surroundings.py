@@ -10,7 +10,7 @@ from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, haversine_
 from skygap.functions.numbers import is_finite, whole_metres
 from skygap.functions.times import HOUR_S, utc_day
 from skygap.operators.columns import computed_once
-from skygap.operators.grid import SLACK, globe_axes, grid_join
+from skygap.operators.grid import SLACK, Axis, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import STANDARD, Rules
 from skygap.schemas import FIX
@@ -39,8 +39,9 @@ def converging_pairs(
     # At equal scale the straight line through the globe is never longer than the gap on the flat map.
     reach_km = max_gap_km * KM_PER_DEGREE / PLANE_KM_PER_DEGREE
     near = at_same_level(rules) & _latitudes_within(reach_km) & F.expr("icao < icao2")
+    axes = [*globe_axes(reach_km), Axis("alt", rules.vertical_ft, cell_reaches=4)]
     relative = computed_once(
-        grid_join(moving, moving, ["pos_time"], globe_axes(reach_km), near),
+        grid_join(moving, moving, ["pos_time"], axes, near),
         x=signed_turn("lon", "lon2") * PLANE_KM_PER_DEGREE * F.expr("cos(radians((lat + lat2) / 2))"),
         y=F.expr("lat2 - lat") * PLANE_KM_PER_DEGREE,
         vx="east_speed2 - east_speed",

@@ -91,7 +91,7 @@ def test_area_requests_equal_a_search_of_all_rows(spark, limit):
         ]
         return view["request_id"], min(limit, len({icao for _, icao in seen})), *min(seen, default=(None, None))
 
-    found = areas.answer_areas(frame(spark, MAP_REQUEST, asked), frame(spark, ENCOUNTER, log), limit)
+    found = areas.answer_areas(frame(spark, MAP_REQUEST, asked), frame(spark, ENCOUNTER, log), limit, sparse_rows=8)
     assert sorted(values(found, "request_id", "pairs_found", "distance", "icao")) == list(map(answer, asked))
 
 

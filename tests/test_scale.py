@@ -5,9 +5,14 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skygap.analysis import areas
 from skygap.analysis.pairs import pairs_around
+from skygap.detection import shared
 from skygap.detection.encounters import detect
+from skygap.operators import quadrants
+from skygap.operators.grid import grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.plans.catalog import PLANS, plain_sql
 from skygap.session import overridden, size_shuffles
@@ -88,6 +93,38 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, explained)
         assert "skew=true" in explained(joined)
 
 
+def test_views_that_cut_one_crowded_cell_do_not_each_meet_its_pairs(spark, monkeypatch):
+    def joined_rows(size):
+        def counting(*sides, **options):
+            counts.append(lookup_join(*sides, **options).count())
+            return lookup_join(*sides, **options)
+
+        counts = []
+        for module in (areas, quadrants):
+            monkeypatch.setattr(module, "lookup_join", counting)
+        place = "rand(1) / 4 AS lat", "rand(2) / 4 AS lon"
+        log = spark.range(2 * size).selectExpr("string(id DIV 2) AS icao", "'B' AS icao2", "0L AS pos_time", *place)
+        place = "1 + rand(3) / 4 AS lat", "id % 2 + rand(4) / 4 AS lon"
+        requests = spark.range(size).selectExpr("id AS request_id", "'area' AS kind", "'all' AS day_text", *place)
+        areas.answer_areas(checkpoint(requests), checkpoint(log.withColumn("distance", F.rand(5))))
+        return sum(counts)
+
+    assert joined_rows(4000) < 20 * joined_rows(250)
+
+
+def test_sightings_without_a_registration_meet_only_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(shared, "grid_join", lambda *sides_and_axes: grid_join(*sides_and_axes[:-1], F.lit(True)))
+
+    def candidates(aircraft):
+        flights = spark.range(aircraft).selectExpr("id", "30 + 10 * rand(1) AS start", "10 * rand(2) AS lon")
+        minutes = checkpoint(flights).selectExpr("*", "explode(sequence(0, 240, 60)) AS at_s")
+        motion = "start + at_s * 0.2 / 111.2 AS lat", "0D AS vx", "0.2D AS vy"
+        sightings = minutes.selectExpr("id * 1000 + at_s AS node", "'000000' AS icao", "'' AS reg", "at_s", "lon", *motion)
+        return shared._candidate_links(sightings).count()
+
+    assert candidates(800) < 24 * candidates(50)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
