@@ -6,24 +6,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import DAY_S
 from skygap.rules import LEG_GAP_S
 from skygap.schemas import FIX, POSITION_KEY
+from skygap.storage.folders import measured
 
-# How many fixes a task gathers, more than any leg has, and how many lines one step of the search tests.
+# The days of a flight are thinned together up to about this many fixes: twelve days of one every second.
+STRETCH_FIXES = 2**20
+# How many fixes a task gathers at least, and how many lines one step of the search tests.
 _FIXES_AT_ONCE = DAY_S
 _LINES_PER_STEP = 30_000
 
 
 def thin_tracks(
-    fixes: DataFrame, tolerance_deg: float = 0.001, tolerance_ft: float = 100.0, gap_s: int = LEG_GAP_S
+    fixes: DataFrame,
+    tolerance_deg: float = 0.001,
+    tolerance_ft: float = 100.0,
+    gap_s: int = LEG_GAP_S,
+    stretch_fixes: int = STRETCH_FIXES,
 ) -> DataFrame:
     """Keep the fewest fixes from which the others follow, within the tolerances, by interpolating in time.
 
-    Spark divides the fixes by address and UTC day, which makes at most 86,400 to a track however busy
-    the address. The first and last fix of every leg are kept, and so are those next to midnight.
+    The first and last fix of every leg are kept. Spark divides an address's fixes only at the midnights that
+    no leg crosses, and a leg that never ends after every ``stretch_fixes``, which bounds a task's memory.
     """
     # Stay a hair inside the limits, so that any way of evaluating the lines keeps to them.
     tolerances = np.array([[tolerance_deg], [tolerance_deg], [tolerance_ft]]) * (1 - 1e-9)
@@ -31,10 +39,25 @@ def thin_tracks(
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for legs, ends_leg in _whole_legs(batches, gap_s):
             values = np.stack([legs[name].to_numpy() for name in ("lat", "lon", "alt")]) / tolerances
-            yield legs.take(fewest_points(legs["pos_time"].to_numpy(), values, ends_leg))
+            yield legs.select(FIX).take(fewest_points(legs["pos_time"].to_numpy(), values, ends_leg))
 
-    tracks = fixes.select(*FIX).repartition("icao", floor_div("pos_time", DAY_S))
-    return tracks.sortWithinPartitions(*POSITION_KEY).mapInArrow(thin, tracks.schema)
+    dated = measured(fixes.select(*FIX, floor_div("pos_time", DAY_S).alias("day")), "fixes")
+    tracks = dated.join(_stretches(dated, gap_s, stretch_fixes), ["icao", "day"]).repartition("icao", "stretch")
+    return tracks.sortWithinPartitions(*POSITION_KEY).mapInArrow(thin, dated.drop("day").schema)
+
+
+def _stretches(dated: DataFrame, gap_s: int, stretch_fixes: int) -> DataFrame:
+    """For each address and day, the first day of the ``stretch`` with which it is thinned."""
+    days = dated.groupBy("icao", "day").agg(
+        F.count("*").alias("fixes"), F.min("pos_time").alias("first"), F.max("pos_time").alias("last")
+    )
+    so_far = "OVER (PARTITION BY icao ORDER BY day)"
+    return (
+        days.selectExpr("*", f"(try_subtract(first, lag(last) {so_far}) <= {gap_s}) IS NOT TRUE AS begins")
+        .selectExpr("*", f"max(if(begins, day, NULL)) {so_far} AS chain")
+        .selectExpr("*", f"(sum(fixes) OVER (PARTITION BY icao, chain ORDER BY day) - fixes) DIV {stretch_fixes} AS part")
+        .selectExpr("icao", "day", "min(day) OVER (PARTITION BY icao, chain, part) AS stretch")
+    )
 
 
 def _whole_legs(batches: Iterator[pa.RecordBatch], gap_s: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -45,8 +68,9 @@ def _whole_legs(batches: Iterator[pa.RecordBatch], gap_s: int) -> Iterator[tuple
         if sum(map(len, held)) > _FIXES_AT_ONCE:
             rows = pa.concat_batches(held)
             ends_leg = _ends_leg(rows, gap_s)
-            finished = np.flatnonzero(ends_leg)[-2] + 1
-            yield rows[:finished], ends_leg[:finished]
+            finished = np.flatnonzero(ends_leg[:-1]).max(initial=-1) + 1
+            if finished:
+                yield rows[:finished], ends_leg[:finished]
             held = [rows[finished:]]
     if held:
         rows = pa.concat_batches(held)
@@ -56,7 +80,7 @@ def _whole_legs(batches: Iterator[pa.RecordBatch], gap_s: int) -> Iterator[tuple
 def _ends_leg(rows: pa.RecordBatch, gap_s: int) -> np.ndarray:
     address, times = rows["icao"], rows["pos_time"].to_numpy()
     changes_address = pc.not_equal(address[:-1], address[1:]).to_numpy(zero_copy_only=False)
-    return np.append(changes_address | (np.diff(times // DAY_S) != 0) | (np.diff(times) > gap_s), True)
+    return np.append(changes_address | (np.diff(rows["stretch"].to_numpy()) != 0) | (np.diff(times) > gap_s), True)
 
 
 def fewest_points(times: np.ndarray, values: np.ndarray, ends_leg: np.ndarray) -> np.ndarray:

@@ -132,12 +132,13 @@ def test_thinning_keeps_the_fewest_fixes_possible(spark):
     assert len(kept) == sum(map(fewest_for, legs_of(fixes)))
 
 
-def test_an_address_heard_every_second_is_thinned_day_by_day(spark):
+@pytest.mark.parametrize(("stretch_fixes", "cuts"), [(simplify.STRETCH_FIXES, []), (2 * DAY, [2 * DAY - 1, 2 * DAY])])
+def test_a_straight_leg_over_two_midnights_needs_only_its_ends(spark, stretch_fixes, cuts):
     straight = "'A' AS icao", "id AS pos_time", "id / 1e4 AS lat", "0D AS lon", "900L AS alt"
     fixes = spark.range(3 * DAY).selectExpr(*straight)
     with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
-        kept = values(simplify.thin_tracks(fixes), "pos_time")
-    assert kept == [0, DAY - 1, DAY, 2 * DAY - 1, 2 * DAY, 3 * DAY - 1]
+        kept = values(simplify.thin_tracks(fixes, stretch_fixes=stretch_fixes), "pos_time")
+    assert kept == [0, *cuts, 3 * DAY - 1]
 
 
 def test_a_long_zigzag_needs_no_search():
