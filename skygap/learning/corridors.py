@@ -1,8 +1,8 @@
-"""Learn the corridors that many aircraft follow, and count the encounters that happen in each.
+"""Learn the corridors that many aircraft follow, and name the pairs that keep meeting in each.
 
 A *flow* is a map cell, a direction and a phase of flight. It is *busy* if several aircraft used it, not
 all at one time, and far more than used the other flows nearby. Busy flows are linked to those that lie
-next along their direction, and each connected set is a corridor.
+next along their direction, and each connected set that runs through several cells is a corridor.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from skygap.analysis.pairs import with_nearest_airport
 from skygap.detection.encounters import involved_fixes
+from skygap.functions.geo import signed_turn
+from skygap.functions.ordering import unordered_pair
 from skygap.learning.motion import steps
 from skygap.operators.components import sized_components
 from skygap.operators.lookup import lookup_join
+from skygap.operators.ranking import top_per_group
 from skygap.rules import LEG_GAP_S
-from skygap.schemas import POSITION_KEY
+from skygap.schemas import FIX, POSITION_KEY, UNORDERED_PAIR, second
 from skygap.storage.folders import checkpoint
 
 CELLS_PER_DEGREE = 16
@@ -25,43 +28,94 @@ PHASES = ("approach", "departure", "low_route", "high_route")
 # A busy flow has this many times the aircraft that the mean flow around it has, chance included.
 CONTRAST = 3
 _SQUARE_CELLS = 4
+# Fewer busy cells are a crossing or a holding point, not a route.
+MIN_CELLS = 3
+LISTED_PAIRS = 20
 
 # The neighbouring cell, as steps north and east, in each of the eight directions clockwise from north.
 _AHEAD = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 _SECTORS = len(_AHEAD)
 _COLUMNS = 360 * CELLS_PER_DEGREE
 _FLOW = ["cell_y", "cell_x", "sector", "phase"]
+_MEAN_LAT = "sum(lat_sum) / sum(positions)"
+_MEAN_LON = "degrees(atan2(sum(lon_sin), sum(lon_cos)))"
 
 
 def find_corridors(fixes: DataFrame, encounters: DataFrame, airports: DataFrame, min_aircraft: int = 3) -> DataFrame:
-    """One row per corridor whose every flow was used by at least ``min_aircraft``.
+    """One row per corridor of at least ``MIN_CELLS`` cells whose every flow was used by at least ``min_aircraft``.
 
     Returns:
-        Its ``kind`` (one of ``PHASES``), size, centre, mean ``course`` and altitudes; its positions and how
-        many of them were in an encounter; and the airport nearest to its lowest position.
+        Its ``kind`` (one of ``PHASES``), size, centre, mean ``course`` and altitudes; its ``path`` as waypoints in
+        the order flown; its positions and how many of them were in an encounter; the number of ``pairs`` that met
+        in it and the ``recurring_pairs`` among them, most frequent first; and the airport nearest to its lowest point.
     """
+    encounters = checkpoint(encounters.select(*FIX, *map(second, FIX)))
     involved = involved_fixes(encounters).selectExpr(*POSITION_KEY, "true AS involved")
-    usage = checkpoint(_usage(steps(fixes).join(involved, list(POSITION_KEY), "left")))
-    busy = checkpoint(_busy_flows(usage, min_aircraft))
-    corridors = (
-        lookup_join(usage, sized_components(_links(busy)), ["node"])
-        .groupBy(F.col("least_node").alias("corridor_id"), F.get(F.lit(list(PHASES)), "phase").alias("kind"))
-        .agg(
-            F.max("nodes").alias("flows"),
-            F.count_distinct("icao").alias("aircraft"),
-            F.sum("positions").alias("positions"),
-            F.sum("involved").alias("encounter_positions"),
-            F.expr("sum(involved) / sum(positions) AS encounter_rate"),
-            F.expr("sum(lat_sum) / sum(positions) AS centre_lat"),
-            F.expr("degrees(atan2(sum(lon_sin), sum(lon_cos))) AS centre_lon"),
-            F.expr("pmod(degrees(atan2(sum(course_sin), sum(course_cos))), 360) AS course"),
-            F.expr("min(lowest).alt AS min_alt"),
-            F.max("max_alt").alias("max_alt"),
-            F.expr("min(lowest).lat AS lat"),
-            F.expr("min(lowest).lon AS lon"),
-        )
+    moves = checkpoint(_in_flows(steps(fixes).join(involved, list(POSITION_KEY), "left")))
+    usage = checkpoint(_usage(moves))
+    flows = sized_components(_links(checkpoint(_busy_flows(usage, min_aircraft))))
+    flows = checkpoint(flows.withColumnRenamed("least_node", "corridor_id"))
+    used = lookup_join(usage, flows, ["node"])
+    corridors = checkpoint(_summaries(used).where(F.col("cells") >= MIN_CELLS))
+    met = _pairs_met(lookup_join(moves.where("involved"), flows, ["node"]), encounters)
+    return (
+        with_nearest_airport(corridors, airports)
+        .drop("lat", "lon", "elevation")
+        .join(_paths(used, corridors), "corridor_id")
+        .join(met, "corridor_id", "left")
+        .withColumns({"pairs": F.expr("nvl(pairs, 0)"), "recurring_pairs": F.expr("nvl(recurring_pairs, array())")})
+    )
+
+
+def _summaries(used: DataFrame) -> DataFrame:
+    return used.groupBy("corridor_id", F.get(F.lit(list(PHASES)), "phase").alias("kind")).agg(
+        F.max("nodes").alias("flows"),
+        F.count_distinct("cell_y", "cell_x").alias("cells"),
+        F.count_distinct("icao").alias("aircraft"),
+        F.sum("positions").alias("positions"),
+        F.sum("involved").alias("encounter_positions"),
+        F.expr("sum(involved) / sum(positions) AS encounter_rate"),
+        F.expr(f"{_MEAN_LAT} AS centre_lat"),
+        F.expr(f"{_MEAN_LON} AS centre_lon"),
+        F.expr("pmod(degrees(atan2(sum(course_sin), sum(course_cos))), 360) AS course"),
+        F.expr("min(lowest).alt AS min_alt"),
+        F.max("max_alt").alias("max_alt"),
+        F.expr("min(lowest).lat AS lat"),
+        F.expr("min(lowest).lon AS lon"),
     )
-    return with_nearest_airport(checkpoint(corridors), airports).drop("lat", "lon", "elevation")
+
+
+def _paths(used: DataFrame, corridors: DataFrame) -> DataFrame:
+    """The mean place and altitude of each corridor's traffic at every cell's width along its course."""
+    north = F.expr("lat_sum / positions - centre_lat")
+    east = signed_turn("centre_lon", "degrees(atan2(lon_sin, lon_cos))") * F.expr("cos(radians(centre_lat))")
+    along = north * F.expr("cos(radians(course))") + east * F.expr("sin(radians(course))")
+    waypoint = f"struct({_MEAN_LAT} AS lat, {_MEAN_LON} AS lon, round(sum(alt_sum) / sum(positions)) AS alt)"
+    return (
+        lookup_join(used, corridors.select("corridor_id", "centre_lat", "centre_lon", "course"), ["corridor_id"])
+        .groupBy("corridor_id", F.round(along * CELLS_PER_DEGREE).alias("station"))
+        .agg(F.expr(f"{waypoint} AS waypoint"))
+        .groupBy("corridor_id")
+        .agg(F.expr("sort_array(collect_list(struct(station, waypoint))).waypoint AS path"))
+    )
+
+
+def _pairs_met(involved_moves: DataFrame, encounters: DataFrame) -> DataFrame:
+    """How many pairs met while one of the two was in each corridor, and those that did so in most seconds."""
+    sides = encounters.select(*unordered_pair(), "pos_time").withColumn("icao", F.explode(F.array(*UNORDERED_PAIR)))
+    pairs = (
+        involved_moves.join(sides, list(POSITION_KEY))
+        .groupBy("corridor_id", *UNORDERED_PAIR)
+        .agg(F.count_distinct("pos_time").alias("seconds"))
+    )
+    order = ["seconds DESC", *UNORDERED_PAIR]
+    recurring = (
+        top_per_group(pairs.where("seconds > 1"), ["corridor_id"], order, LISTED_PAIRS, "place")
+        .groupBy("corridor_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, struct(icao_a, icao_b, seconds) AS pair))).pair"))
+        .toDF("corridor_id", "recurring_pairs")
+    )
+    return pairs.groupBy("corridor_id").agg(F.count("*").alias("pairs")).join(recurring, "corridor_id", "left")
 
 
 def _flow_number(north: str = "0", east: str = "0", turn: str = "0") -> str:
@@ -70,8 +124,8 @@ def _flow_number(north: str = "0", east: str = "0", turn: str = "0") -> str:
     return f"(({cell}) * {_SECTORS} + pmod(sector + {turn}, {_SECTORS})) * {len(PHASES)} + phase"
 
 
-def _usage(moves: DataFrame) -> DataFrame:
-    """Sums over each aircraft's steps in each flow."""
+def _in_flows(moves: DataFrame) -> DataFrame:
+    """The steps that have a course, with their flow and its number ``node``."""
     phase = f"""CASE WHEN alt >= {TERMINAL_ALT_FT} THEN {PHASES.index("high_route")}
         WHEN climb <= {-STEADY_FT_PER_S} THEN {PHASES.index("approach")}
         WHEN climb >= {STEADY_FT_PER_S} THEN {PHASES.index("departure")}
@@ -85,17 +139,22 @@ def _usage(moves: DataFrame) -> DataFrame:
             f"int(rint(course * {_SECTORS} / 360)) % {_SECTORS} AS sector",
             f"{phase} AS phase",
         )
-        .groupBy(F.expr(f"{_flow_number()} AS node"), *_FLOW, "icao")
-        .agg(
-            F.count("*").alias("positions"),
-            F.count_if("involved").alias("involved"),
-            F.min("pos_time").alias("entered"),
-            F.sum("lat").alias("lat_sum"),
-            *(F.expr(f"sum(sin(radians({angle}))) AS {angle}_sin") for angle in ("lon", "course")),
-            *(F.expr(f"sum(cos(radians({angle}))) AS {angle}_cos") for angle in ("lon", "course")),
-            F.min(F.struct("alt", "lat", "lon")).alias("lowest"),
-            F.max("alt").alias("max_alt"),
-        )
+        .selectExpr("*", f"{_flow_number()} AS node")
+    )
+
+
+def _usage(moves: DataFrame) -> DataFrame:
+    """Sums over each aircraft's steps in each flow."""
+    return moves.groupBy("node", *_FLOW, "icao").agg(
+        F.count("*").alias("positions"),
+        F.count_if("involved").alias("involved"),
+        F.min("pos_time").alias("entered"),
+        F.sum("lat").alias("lat_sum"),
+        F.expr("sum(double(alt)) AS alt_sum"),
+        *(F.expr(f"sum(sin(radians({angle}))) AS {angle}_sin") for angle in ("lon", "course")),
+        *(F.expr(f"sum(cos(radians({angle}))) AS {angle}_cos") for angle in ("lon", "course")),
+        F.min(F.struct("alt", "lat", "lon")).alias("lowest"),
+        F.max("alt").alias("max_alt"),
     )
 
 

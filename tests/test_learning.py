@@ -168,12 +168,21 @@ def test_corridors_are_the_ways_that_many_aircraft_take(spark):
     flights = [flight(f"L{n}", n // 2 * 1000, 10.0 + n / 1e4, 20.02, 0.01, 0, 7000, descent=100) for n in range(6)]
     flights += [flight(f"E{n}", n * 1000, -30.03, 179.6, 0, 0.02, 35_000) for n in range(3)]
     flights += [flight("LONE", start, 50.03, 5.0, 0, 0.02, 35_000) for start in (0, 1000, 2000)]
+    flights += [flight(f"SPOT{n}", n * 1000, 60.001, 5.03, 0.001, 0, 5000) for n in range(5)]
+    flights += [flight(f"X{n}", 9000 + n * 700, 10.0 + n / 30, 19.8, (n % 3 - 1) / 200, 0.01, 6000) for n in range(4)]
     fixes = frame(spark, FIXES, [fix for track in flights for fix in track])
     airports = frame(spark, AIRPORT, [airport(1, 10.6, 20.02), airport(2, 9.9, 20.02), airport(3, -31.0, -179.0)])
     found = corridors.find_corridors(fixes, encounters_among(fixes, airports), airports)
     columns = "kind", "aircraft", "round(course) % 360", "round(abs(centre_lon))", "encounter_rate", "code"
     assert sorted(values(found, *columns)) == [("approach", 6, 0, 20, 1, "X1"), ("high_route", 3, 90, 180, 0, "X3")]
 
+    approach, route = found.orderBy("kind").collect()
+    assert [tuple(pair) for pair in approach.recurring_pairs] == [("L0", "L1", 39), ("L2", "L3", 39), ("L4", "L5", 39)]
+    assert (approach.pairs, route.pairs, route.recurring_pairs) == (3, 0, [])
+    assert len(approach.path) >= 5 and all(abs(point.lon - 20.02) < 1e-6 for point in approach.path)
+    assert all(a.lat < b.lat and a.alt > b.alt for a, b in zip(approach.path, approach.path[1:]))
+    assert route.path[0].lon > 179 and route.path[-1].lon < -179
+
 
 @pytest.mark.parametrize(
     ("name", "key"),
