@@ -8,7 +8,7 @@ from skygap.functions.json_text import json_kind, parse_json
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import DAY_S, HOUR_S, MINUTE_S, delivery_delay_s, midnight, utc_day
 from skygap.rules import LATE_AFTER_S
-from skygap.sources.snapshots import OK, is_readable, judge_files, minute_path, named_day, record_texts
+from skygap.sources.snapshots import OK, folder_day, is_readable, judge_files, minute_path, named_day, record_texts
 from skygap.storage.folders import checkpoint
 
 _COUNT_OF_KIND = {"null": "null_values", "number": "numbers", "text": "texts", "other": "other_values"}
@@ -45,10 +45,14 @@ def minute_coverage(files: DataFrame) -> DataFrame:
 
 
 def delivery_report(files: DataFrame) -> DataFrame:
-    """Per feed and UTC day, how many validly named files were broken or late, and how many minutes no repeat mended."""
+    """Per feed and UTC day, how many files were broken or late, and how many minutes no repeat mended.
+
+    A misnamed file is broken and has no minute. It counts under the day of its folder, or else that of its arrival.
+    """
+    day = F.coalesce(folder_day(), utc_day("unix_seconds(arrived_at)")).alias("utc_day")
     minutes = (
-        judge_files(files.where(named_day().isNotNull()))
-        .groupBy("feed_id", "snapshot_ts")
+        judge_files(files)
+        .groupBy("feed_id", day, "snapshot_ts")
         .agg(
             F.count("*").alias("files"),
             F.count_if(F.col("status") != OK).alias("broken_files"),
@@ -56,10 +60,10 @@ def delivery_report(files: DataFrame) -> DataFrame:
             F.max(delivery_delay_s()).alias("delay_s"),
         )
     )
-    return minutes.groupBy("feed_id", utc_day("unix_seconds(snapshot_ts)")).agg(
+    return minutes.groupBy("feed_id", "utc_day").agg(
         *(F.sum(name).alias(name) for name in ("files", "broken_files", "late_files")),
-        F.count("*").alias("minutes_sent"),
-        F.count_if(F.col("broken_files") == F.col("files")).alias("minutes_lost"),
+        F.count("snapshot_ts").alias("minutes_sent"),
+        F.expr("count(snapshot_ts) FILTER (WHERE broken_files = files) AS minutes_lost"),
         F.max("delay_s").alias("max_delay_s"),
     )
 
