@@ -73,7 +73,8 @@ class Encoder:
         self._known_bytes += len(raw) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
 
         found = [self._known[chunk] for chunk in chunks]
-        return list_array(np.frombuffer(b"".join(found), np.int32), offsets_of(list(map(len, found))) // tokens.itemsize)
+        byte_offsets = offsets_of(list(map(len, found)))
+        return list_array(np.frombuffer(b"".join(found), np.int32), byte_offsets // tokens.itemsize)
 
     def _merge(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all chunks end to end, and the chunks' offsets."""

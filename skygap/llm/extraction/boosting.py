@@ -41,7 +41,9 @@ class BoostedTrees:
         return sum((tree(features) for tree in self.trees), np.zeros(features.shape[1], np.float32))
 
 
-def boost(features: np.ndarray, labels: np.ndarray, trees: int = 150, depth: int = 6, rate: float = 0.2) -> BoostedTrees:
+def boost(
+    features: np.ndarray, labels: np.ndarray, trees: int = 150, depth: int = 6, rate: float = 0.2
+) -> BoostedTrees:
     """Fit trees of up to 8 levels by Newton steps on histograms. The same input gives the same trees."""
     if not len(labels):
         return BoostedTrees([])
@@ -79,7 +81,7 @@ def _grow(
     for level in range(depth):
         cells = leaves * _BINS + bins
         slope, curvature = (
-            np.array([np.bincount(own, values, _BINS << level) for own in cells]).reshape(len(bins), -1, _BINS).cumsum(2)
+            np.array([np.bincount(own, values, _BINS << level).reshape(-1, _BINS) for own in cells]).cumsum(axis=2)
             for values in (slopes, curvatures)
         )
         right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)

@@ -139,7 +139,8 @@ class _PageParser:
         hints = 0
         if attributes:
             values = _attribute_values(attributes)
-            for word in _NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))):
+            names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+            for word in _NAME_WORD.findall(names):
                 hints |= _HINT_OF.get(word.lower(), 0)
             label = int(values[LABEL_ATTRIBUTE] != "0") if LABEL_ATTRIBUTE in values else label
             invisible = invisible or _is_invisible(values)

@@ -42,10 +42,10 @@ def train_extractor(annotated: DataFrame, max_pages: int = 2000, page_nodes: int
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Add the main ``text`` of each whole ``html`` and its length ``n_chars``. Every row gives one row, without a shuffle.
+    """Add the main ``text`` of each whole ``html`` and its length ``n_chars``. Every row gives one row.
 
     Blocks stand in page order, one to a line; ``<br>`` ends a block too. Within a block, character references are
-    decoded and each run of white space is one space. A page that is null, empty or all boilerplate gives the empty text.
+    decoded and each run of white space is one space. A page that is null, empty or all boilerplate has the empty text.
     """
     shared = broadcast(pages.sparkSession, model)
 
@@ -59,7 +59,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
     """The main text of each page of a batch."""
     forest = Forest(pages)
-    kept = consistent_choice(forest.parent, model.log_odds(node_features(forest)) * (forest.subtree_sums(forest.chars) > 0))
+    has_text = forest.subtree_sums(forest.chars) > 0
+    kept = consistent_choice(forest.parent, model.log_odds(node_features(forest)) * has_text)
     leaves = np.flatnonzero(kept & (forest.chars > 0))
     blocks = [forest.texts[leaf] for leaf in leaves.tolist()]
     return ["\n".join(blocks[start:end]) for start, end in pairwise(np.searchsorted(leaves, forest.offsets).tolist())]

@@ -12,7 +12,8 @@ _FRAME_KINDS = ("nav", "header", "footer", "aside", "form")
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with a row for each feature and a column for each node."""
     nodes = _Nodes(forest)
-    return np.array([*nodes.element(), *nodes.density(), *nodes.siblings(), *nodes.ancestry(), *nodes.place()], np.float32)
+    groups = nodes.element(), nodes.density(), nodes.siblings(), nodes.ancestry(), nodes.place()
+    return np.array([feature for group in groups for feature in group], np.float32)
 
 
 class _Nodes:
@@ -39,6 +40,9 @@ class _Nodes:
     def of_kind(self, *kinds: str) -> np.ndarray:
         return np.array([kind in kinds for kind in KINDS])[self.forest.kind]
 
+    def page_maximum(self, values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.maximum.reduceat(values, self.forest.offsets[:-1]), np.diff(self.forest.offsets))
+
     def element(self) -> list[np.ndarray]:
         kinds = self.forest.kind[self.holder]
         return [self.is_leaf, self.forest.depth, *(kinds == number for number in range(1, KINDS["article"]))]
@@ -84,7 +88,7 @@ class _Nodes:
         ]
 
     def place(self) -> list[np.ndarray]:
-        """Where the node stands in the page, and towards the headline and the element with the most prose of its own."""
+        """Where the node stands in the page, and towards the headline and the element with most prose of its own."""
         forest, size = self.forest, len(self.forest)
         free_prose = self.own_prose * ~self.apart
         container = np.where(self.of_kind("paragraph")[self.holder], forest.parent[self.holder], self.holder)
@@ -92,10 +96,10 @@ class _Nodes:
         free = forest.subtree_sums(free_prose)
         measures = [_ratio(before - before[self.root], self.prose[self.root]), _ratio(free, free[self.root])]
         for weight in (np.bincount(container, free_prose, size), self.headlines * self.of_kind("headline")):
-            greatest = np.repeat(np.maximum.reduceat(weight, forest.offsets[:-1]), np.diff(forest.offsets))
+            greatest = self.page_maximum(weight)
             landmark = (weight == greatest) & (weight > 0)
             common = forest.nearest(forest.subtree_sums(landmark) > 0)
-            level = np.repeat(np.maximum.reduceat(forest.depth * landmark, forest.offsets[:-1]), np.diff(forest.offsets))
+            level = self.page_maximum(forest.depth * landmark)
             passed = np.cumsum(landmark)
             measures += [
                 np.where(greatest > 0, level - forest.depth[common], -1),

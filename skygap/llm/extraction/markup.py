@@ -36,7 +36,9 @@ ATTRIBUTE_WORDS = {
 }
 # Elements whose content is code or controls. Those of the first group run to the end of the page if never closed.
 RAW_ELEMENTS = frozenset("script style textarea".split())
-SKIPPED_ELEMENTS = RAW_ELEMENTS | set("audio button canvas iframe noscript object select svg template title video".split())
+SKIPPED_ELEMENTS = RAW_ELEMENTS.union(
+    "audio button canvas iframe noscript object select svg template title video".split()
+)
 LINE_BREAKS = frozenset(["br", "hr"])
 VOID_ELEMENTS = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag closes, beside a paragraph or heading.

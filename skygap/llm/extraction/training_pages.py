@@ -18,15 +18,17 @@ _MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 # An article that opens with the headline and has only paragraphs, headings and emphasis, all without attributes.
 _PLAIN_ARTICLE = r"<article>\s*<h1>(?:[^<]++|</?(?:p|h[1-6]|br|b|i|em|strong)>)*+</article>"
 _SEMANTIC_TAGS = {"menu": "nav", "top": "header", "bottom": "footer", "side": "aside", "signup": "form"}
+_BRANDS = ("<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>", "<h1>{}</h1>")
 _NEUTRAL_NAMES = ("", "", "box", "col", "container", "inner", "row", "wrapper", "x1", "css-1k9")
 _MISLEADING_NAMES = ("has-sidebar", "content-sidebar-wrap", "nav-open", "with-ads", "fixed-header", "comments-open")
 
 
-def self_annotated_pages(pages: DataFrame, count: int = 200, max_chars: int = 100_000) -> DataFrame:
-    """Up to ``count`` pages of up to ``max_chars``, chosen by a hash, whose one plain ``<article>`` is their main text."""
+def self_annotated_pages(pages: DataFrame, count: int = 200, max_bytes: int = 100_000) -> DataFrame:
+    """Of ``count`` pages of up to ``max_bytes``, chosen by a hash, those whose main text is one plain ``<article>``."""
     is_plain = F.col("html").rlike(_PLAIN_ARTICLE) & (F.regexp_count("html", F.lit("<article")) == 1)
-    sample = pages.select("html").where(F.octet_length("html") <= max_chars).orderBy(F.xxhash64("html")).limit(count)
-    return sample.where(is_plain).select(F.replace("html", F.lit("<article>"), F.lit(f"<article{_MAIN}>")).alias("html"))
+    sample = pages.select("html").where(F.octet_length("html") <= max_bytes).orderBy(F.xxhash64("html")).limit(count)
+    annotated = F.replace("html", F.lit("<article>"), F.lit(f"<article{_MAIN}>"))
+    return sample.where(is_plain).select(annotated.alias("html"))
 
 
 def composed_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
@@ -50,7 +52,8 @@ class PageComposer:
 
     def page(self) -> str:
         """The whole page."""
-        column = self._some(0.25, "menu", "advert", "notice") + self._story() + self._some(0.3, "social", "side", "advert")
+        column = self._some(0.25, "menu", "advert", "notice") + self._story()
+        column += self._some(0.3, "social", "side", "advert")
         column += self._some(0.45, "comments") + self._some(0.2, "signup")
         if self._maybe(0.6):
             column = self._element("content", column, "main") if self._maybe(0.6) else self._wrapped(column)
@@ -113,14 +116,14 @@ class PageComposer:
         return "".join(self._part(role, inside) for role in roles if self._maybe(chance))
 
     def _part(self, role: str, inside: bool = False) -> str:
-        """Boilerplate. Inside the article it must be named unless it is mostly links, as nothing else tells it apart."""
+        """Boilerplate. Inside the article it is named unless it is mostly links, as nothing else tells it apart."""
         heading = f"<h3>{self._words(1, 4)}</h3>" if self._maybe(0.5) else ""
         text = self._random.choice(("{}", "<p>{}</p>")).format(self._prose(self._random.choice((15, 40, 80))))
         all_links = role in ("menu", "social") or role == "side" and self._maybe(0.5)
         if all_links:
             content = heading * (role != "menu") + self._links(10 if role == "side" else 2)
         elif role == "top":
-            brand = self._random.choice(("<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>", "<h1>{}</h1>"))
+            brand = self._random.choice(_BRANDS)
             content = brand.format(self._words(1, 3)) + text * self._maybe(0.3) + self._some(0.5, "menu")
         elif role == "comments":
             content = heading + self._comments() + self._some(0.3, "signup")
@@ -141,7 +144,8 @@ class PageComposer:
         outer, inner = (random.choice(("comment", "")), random.choice(("comment-body", "text", "content", "")))
         outer, inner = (outer, inner) if self._maybe(self._named) else ("", "")
         author = random.choice(("<b>{}</b>", "<div><a href=/u>{}</a></div>", "<h4>{}</h4>", ""))
-        said = random.choice(("<p>{}</p>", f'<div class="{inner}"><p>{{}}</p></div>', f'<div class="{inner}">{{}}</div>'))
+        boxed = f'<div class="{inner}">%s</div>'
+        said = random.choice(("<p>{}</p>", boxed % "<p>{}</p>", boxed % "{}"))
         reply = "<a href=#r>reply</a>" * self._maybe(0.4)
         return "".join(
             f'<{tag} class="{outer}">{author.format(self._words(1, 3))}{said.format(self._prose(120))}{reply}</{tag}>'

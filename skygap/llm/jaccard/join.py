@@ -35,7 +35,9 @@ _BLOCK_SHINGLES = 500_000
 _CROSS_BLOCK_FACTOR = 4
 
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Give every row its group of near copies.
 
     Words are runs of anything but ASCII white space in the whole text, with A to Z in lower case. A text that is
@@ -54,11 +56,14 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
     )
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Of each group of ``find_near_copies`` one row, unchanged: that with the least ``doc_id``, a null id last."""
     grouped = _components(docs, similarity, block_nodes).where("component_size > 1")
     verdicts = measured(grouped.selectExpr("identity", "identity = first AS stays").distinct(), "near-copies")
-    possible, alone = BloomFilter.of(verdicts, "identity").split(docs.select(document_identity(), packed(docs)), "identity")
+    rows = docs.select(document_identity(), packed(docs))
+    possible, alone = BloomFilter.of(verdicts, "identity").split(rows, "identity")
     judged = possible.join(verdicts, "identity", "left")
     winners = judged.where("stays").groupBy("identity").agg(F.first("row").alias("row"))
     return alone.select("row.*").union(judged.where("stays IS NULL").select("row.*")).union(winners.select("row.*"))
@@ -88,7 +93,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
 
 
 def _profiles(rows: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """A unique ``node`` number for each row, with its set's ``size``, ``fingerprint``, long ``prefix`` and ``overlap``."""
+    """A unique ``node`` for each row, with its set's ``size``, ``fingerprint``, long ``prefix`` and ``overlap``."""
 
     def profile(texts: pa.Array) -> list[pa.Array]:
         sets = token_sets(texts, similarity.words, levels.value)
@@ -153,7 +158,8 @@ def _links(
     """Edges ``src``, ``dst`` that connect exactly what the links connect."""
 
     def compare(placed: DataFrame) -> DataFrame:
-        blocks = placed.select("centre", "node", "size", "blocks", "block").join(texts, "node").groupBy("centre", "block")
+        with_text = placed.select("centre", "node", "size", "blocks", "block").join(texts, "node")
+        blocks = with_text.groupBy("centre", "block")
         return blocks.applyInArrow(link, "centre long, node long, size long, blocks long, root long")
 
     sized = with_group_totals(members, "centre", "node", blocks=_block_count(F.lit(True), block_nodes))

@@ -89,7 +89,8 @@ def remove_repeated_passages(
     """
     rows = docs.select(document_identity(), packed(docs, ADDED_COLUMNS))
     with Scratch(docs.sparkSession, "passages") as work:
-        chunked = with_computed(rows, text_or_empty("row.text"), "digests array<long>, ends array<int>", lambda: chunker)
+        fields = "digests array<long>, ends array<int>"
+        chunked = with_computed(rows, text_or_empty("row.text"), fields, lambda: chunker)
         repeats = _repeated_chunks(work.table(chunked.drop("row"), "chunks"), within_documents, work)
         findings = measured(_passages(repeats, min_chars), "passages")
 
@@ -105,7 +106,7 @@ def remove_repeated_passages(
 
 
 def _repeated_chunks(chunked: DataFrame, within_documents: bool, work: Scratch) -> DataFrame:
-    """``identity``, ``start`` and ``end`` of the chunks whose digest occurs in several places, and which are ``later``."""
+    """``identity``, ``start`` and ``end`` of the chunks whose digest occurs elsewhere too, and which come ``later``."""
     chunks = chunked.select("identity", "ends", F.posexplode("digests").alias("number", "digest")).selectExpr(
         "digest", "struct(identity, nvl(get(ends, number - 1), 0) AS start, ends[number] AS end) AS place"
     )
@@ -119,7 +120,7 @@ def _repeated_chunks(chunked: DataFrame, within_documents: bool, work: Scratch)
 
 def _passages(repeats: DataFrame, min_chars: int) -> DataFrame:
     """Join neighbouring chunks to runs, once all repeated ones and once the later ones, and sum up the long runs."""
-    both = repeats.select("identity", "start", "end", F.expr("explode(if(later, array(false, true), array(false))) AS goes"))
+    both = repeats.withColumn("goes", F.expr("explode(if(later, array(false, true), array(false)))"))
     length = F.col("end") - F.col("start")
     # What lies before a chunk's end and in no chunk is the same throughout a run.
     skipped = F.col("end") - F.sum(length).over(Window.partitionBy("identity", "goes").orderBy("start"))

@@ -8,7 +8,7 @@ from pyarrow import fs, parquet
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path as Hadoop spells it (``file:``, ``hdfs:``, ``s3a:``, ``gs:``), and the path in it."""
+    """The Arrow file system of a Hadoop path (``file:``, ``hdfs:``, ``s3a:``, ``gs:``), and the path within it."""
     if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path):
         return fs.LocalFileSystem(), local[1]
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))

@@ -34,7 +34,8 @@ def elect(rows: DataFrame, key: str, rank: str, max_filter_bytes: int = MAX_FILT
     contested, alone = BloomFilter.of_repeated(rows, key, max_filter_bytes).split(rows, key)
     # Once written, the numbers that break ties stay the same whichever task is run again.
     ballots = measured(contested.withColumn("_number", F.monotonically_increasing_id()), "contested")
-    counted = with_group_totals(ballots, key, "_number", _best=F.min(F.struct(rank, "_number")), group_size=F.count("*"))
+    best = F.min(F.struct(rank, "_number"))
+    counted = with_group_totals(ballots, key, "_number", _best=best, group_size=F.count("*"))
     decided = counted.withColumns({"winner": F.col("_best")[rank], "won": F.expr("_best._number = _number")})
     unopposed = alone.withColumns({"winner": F.col(rank), "group_size": F.lit(1).cast("long"), "won": F.lit(True)})
     return unopposed.unionByName(decided.drop("_best", "_number"))

@@ -45,7 +45,7 @@ class Examples:
     grades: np.ndarray
 
     def graded_by_intensity(self, levels: int = 3) -> "Examples":
-        """For labels that only say yes or no: grade toxic examples from 1 to ``levels`` by how many markers they have."""
+        """For yes-or-no labels: grade the toxic examples from 1 to ``levels`` by how many markers they have."""
         toxic = self.grades > 0
         if toxic.all() or not toxic.any():
             return self
@@ -76,11 +76,12 @@ def collect_examples(
         max_features: The most features to keep, by the evidence that their presence depends on the grade.
     """
     graded = labels.select("doc_id", F.col(grade).cast("long").alias("grade")).dropna()
-    chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    chosen = highest.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     with Scratch(docs.sparkSession, "toxicity") as work:
-        bags = work.table(with_computed(texts, F.col("text"), "bag array<long>", _feature_sets).drop("text"), "examples")
+        bags = work.table(with_computed(texts, F.col("text"), "bag array<long>", _feature_sets).drop("text"), "bags")
         features = _telling_features(bags, max_features)
 
         def narrow(lists: pa.Array) -> list[pa.Array]:
@@ -154,6 +155,7 @@ def _telling_features(bags: DataFrame, limit: int) -> np.ndarray:
         return " + ".join(f"nvl({n} * ln({n} / {trials}), 0)" for n in (hits, f"({trials} - {hits})"))
 
     evidence = f"2 * (sum({log_likelihood('count', 'size')}) - ({log_likelihood('sum(count)', str(examples or 1))}))"
-    scored = counts.join(F.broadcast(sizes), "grade").groupBy("feature").agg(F.expr(f"round({evidence}, 6) AS evidence"))
+    by_feature = counts.join(F.broadcast(sizes), "grade").groupBy("feature")
+    scored = by_feature.agg(F.expr(f"round({evidence}, 6) AS evidence"))
     best = scored.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
     return np.array([row.feature for row in best.collect()], np.int64)

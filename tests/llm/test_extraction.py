@@ -31,8 +31,8 @@ LAYOUTS = {
         {BODY}<footer>Filed under weather</footer></article><section id=comments><h2>Comments</h2>
         <article>{CHATTER * 3}</article></section></main><aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
     "named": f"""<div class="cookieBanner">{CHATTER}</div><div id="top-nav">{MENU}</div><div class="post-content">{HEAD}
-        <div class="ad-slot">{CHATTER}</div>{BODY}</div><div class="comments"><div class="comment">{CHATTER * 6}</div></div>
-        <div class="sidebar">{CHATTER}{MENU}</div><form>{CHATTER}<input></form><div id=footer>All rights reserved.</div>""",
+        <div class="ad-slot">{CHATTER}</div>{BODY}</div><div class=comments><div class=comment>{CHATTER * 6}</div></div>
+        <div class=sidebar>{CHATTER}{MENU}</div><form>{CHATTER}<input></form><div id=footer>No rights reserved</div>""",
     "nameless": f"<div>{MENU}</div><div><div>{HEAD}{BODY}</div><div>{MENU}</div></div><div>All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td>{HEAD}{'<br><br>'.join(STORY[1:])}<td class=ads>{CHATTER}</table>",
     "wrapped in a form": f"<form><div class=has-sidebar><nav>{MENU}</nav><article>{HEAD}{BODY}</article></div></form>",
@@ -95,7 +95,7 @@ def test_held_out_layouts_are_extracted(model):
 
 def test_odd_rows_each_give_a_row(spark, model):
     long, deep = f"<article>{HEAD}{BODY * 10_000}</article>", "<div>" * 20_000 + LAYOUTS["semantic"]
-    rows = [(1, None, None), (2, "", ""), (None, "u", f"<nav>{MENU}</nav>"), (3, "u", deep), (3, "u", deep), (4, "u", long)]
+    rows = [(1, None, None), (2, "", ""), (None, "u", f"<nav>{MENU}</nav>"), *[(3, "u", deep)] * 2, (4, "u", long)]
     found = extract_main_text(with_clashing_columns(frame(spark, PAGES, rows), "text", "N_CHARS"), model)
     texts = ["", "", "", *["\n".join(STORY)] * 2, "\n".join(STORY[:1] + STORY[1:] * 10_000)]
     assert values(found, "n_chars", "text") == [(len(text), text) for text in texts]
@@ -108,7 +108,8 @@ def test_empty_tables(spark, model):
 
 def test_the_query_gives_the_article_of_every_page(spark, large_dir):
     def article(html):
-        blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("<article>(.*)</article>", html, re.DOTALL)[1]))
+        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", inner))
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     pages = values(queries.read_table(spark, large_dir, "pages"), "page_id", "html")

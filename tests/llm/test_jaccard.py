@@ -50,7 +50,7 @@ def families(random, count, members):
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50, 5), Similarity(2, 100, 1)])
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(), Similarity(1, 50, 5), Similarity(2, 100, 1)])
 def test_no_filter_loses_a_link(similarity):
     texts = [text for text in families(Random(1), 12, 30) if text]
     levels = np.random.default_rng(0).integers(0, 20, 2**23, np.uint8)
@@ -70,13 +70,15 @@ def test_every_further_order_removes_candidates():
 
 def test_components_equal_those_of_all_pairs_although_neighbourhoods_are_divided(spark):
     random, counted = Random(3), [f"w{number}" for number in range(150_000)]
-    texts = families(random, 14, 60) + [None, "", " \n", "One two", "ONE\ttwo", "one", "É a b", "é a b", "x x x x", "x x x"]
+    texts = families(random, 14, 60)
+    texts += [None, "", " \n", "One two", "ONE\ttwo", "one", "É a b", "é a b", "x x x x", "x x x"]
     # Exactly 90 shingles of 100, and one fewer; then very long texts that differ only towards their ends.
     texts += [" ".join(counted[:102]), " ".join(counted[:92]), " ".join(counted[200:302]), " ".join(counted[200:291])]
     texts += [" ".join(counted), " ".join(counted[:-100]), " ".join(counted[:120_000])]
     random.shuffle(texts)
     sets = [shingles(text, 3) for text in texts]
-    expected = [(row, len(sets[row]), min(group), len(group)) for row, group in enumerate(groups_by_brute_force(sets, 90))]
+    groups = groups_by_brute_force(sets, 90)
+    expected = [(row, len(sets[row]), min(group), len(group)) for row, group in enumerate(groups)]
     found = find_near_copies(documents(spark, enumerate(texts)), Similarity(3, 90), block_nodes=2)
     assert sorted(values(found)) == expected
 

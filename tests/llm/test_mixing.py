@@ -20,9 +20,11 @@ def docs(spark):
 
 
 def test_counts_are_poisson_with_the_rate_that_the_weights_ask_for(docs):
-    mixed = values(mix_sources(docs, {"web": 4, "books": 6, None: 1, "absent": 9}), "source", "doc_id", "repetition_rate")
+    weights = {"web": 4, "books": 6, None: 1, "absent": 9}
+    mixed = values(mix_sources(docs, weights), "source", "doc_id", "repetition_rate")
     assert {source: rate for source, _, rate in mixed} == pytest.approx({"web": 0.5, "books": 3.0, None: 2.0})
-    assert Counter(source for source, _, _ in mixed) == pytest.approx({"web": 8000, "books": 12_000, None: 2000}, rel=0.06)
+    sizes = Counter(source for source, _, _ in mixed)
+    assert sizes == pytest.approx({"web": 8000, "books": 12_000, None: 2000}, rel=0.06)
     copies = Counter(Counter(doc_id for source, doc_id, _ in mixed if source == "books").values())
     for count in range(1, 9):
         expected = 4000 * math.exp(-3) * 3**count / math.factorial(count)

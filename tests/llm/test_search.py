@@ -44,7 +44,8 @@ def test_results_equal_those_of_scoring_everything(spark, tmp_path, shard_docume
     queries = [(doc_id, text) for doc_id, text in docs if doc_id and doc_id % 20 == 0]
     queries += [(1, word(1)), (2, "unheard-of"), (3, "NEEDLE twice nameless"), (3, "needle"), (None, "twice"), (4, "")]
 
-    index = build_index(with_clashing_columns(documents(spark, docs), "terms"), str(tmp_path / "index"), shard_documents)
+    corpus = with_clashing_columns(documents(spark, docs), "terms")
+    index = build_index(corpus, str(tmp_path / "index"), shard_documents)
     found = search(index, with_clashing_columns(frame(spark, QUERIES, queries), "number"), k, merge_width=merge_width)
     expected = list(ranked_by_brute_force(docs, queries, k))
     assert found.count() == len(expected)

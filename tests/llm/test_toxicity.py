@@ -35,7 +35,7 @@ def test_the_fit_recovers_weights_and_thresholds():
 
 
 def test_all_grades_are_told_apart_also_in_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (None, "Grumble."), (3, "snarkish"), (3, "snarkish"), (4, "fine " * 400_000 + "vilewordy")]
+    rows = [(1, None), (2, ""), (None, "Grumble."), *[(3, "snarkish")] * 2, (4, "fine " * 400_000 + "vilewordy")]
     found = score_toxicity(with_clashing_columns(documents(spark, rows), "toxic"), model)
     grades = [0, 0, 1, 2, 2, 5]
     assert values(found, "severity_grade", "toxic") == [(grade, grade > 0) for grade in grades]

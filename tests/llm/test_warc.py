@@ -36,9 +36,11 @@ def test_pages_survive_the_round_trip_and_equal_ones_are_stored_once(spark, tmp_
         (page_id, "revisit" if to else "response", to, len((html or "").encode()), digest_of(html))
         for (page_id, _, html), to in zip(rows, referred)
     ]
-    assert_same_rows([(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in records], expected)
+    listed = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in records]
+    assert_same_rows(listed, expected)
     assert {r.payload.decode() for r in records if r.payload is not None} == {"same", "", tricky, long}
-    assert {r.url for r in records if r.page_id in (3, 4)} == {"http://b.example/x%20y%0D%0APage-ID:%209", "about:blank"}
+    urls = {r.page_id: r.url for r in records}
+    assert (urls[3], urls[4]) == ("http://b.example/x%20y%0D%0APage-ID:%209", "about:blank")
     assert len({r.record_id for r in records}) == len(rows)
 
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in folder.iterdir())
@@ -54,7 +56,8 @@ def test_small_payloads_can_all_be_responses(spark, tmp_path):
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
-    assert write_warc(frame(spark, PAGES, []), str(tmp_path / "new")) == read_warc(spark, str(tmp_path / "new")).count() == 0
+    folder = str(tmp_path / "new")
+    assert write_warc(frame(spark, PAGES, []), folder) == read_warc(spark, folder).count() == 0
 
 
 def edited(old, new):
