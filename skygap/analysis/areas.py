@@ -157,12 +157,14 @@ def _cut_to_view(cells: DataFrame, pieces: DataFrame, rows: DataFrame) -> DataFr
     """Narrow the summary of each crowded cell at a view's edge to the part that the view sees."""
     is_cut = F.expr("is_summed AND NOT is_inner")
     facings = (f"if(cell_{axis} = {_cell(_high(axis))}, -1, 1) AS facing_{axis}" for axis in _AXES)
-    edges = (f"if(facing_{axis} < 0, {_high(axis)}, greatest({_low(axis)}, cell_{axis} / {_CELLS_PER_DEGREE}))" for axis in _AXES)
+    lows = {axis: f"greatest({_low(axis)}, cell_{axis} / {_CELLS_PER_DEGREE})" for axis in _AXES}
+    edges = (f"if(facing_{axis} < 0, {_high(axis)}, {low})" for axis, low in lows.items())
     corners = cells.where(is_cut).selectExpr("*", *facings).selectExpr("*", *_mirrored(*edges))
 
     faced = corners.groupBy(*_CELL).agg(F.collect_set(F.struct(*_FACING)).alias("facings"))
     wanted = lookup_join(pieces, faced, _CELL).select(*_CELL, *PAIR, "is_lone", "facings")
-    mirrored = lookup_join(rows, wanted, [*_CELL, *PAIR]).selectExpr("*", "inline(facings)").selectExpr("*", *_mirrored(*_AXES))
+    facing = lookup_join(rows, wanted, [*_CELL, *PAIR]).selectExpr("*", "inline(facings)")
+    mirrored = facing.selectExpr("*", *_mirrored(*_AXES))
     keys = [*_CELL, *_FACING]
     parts = quadrant_totals(checkpoint(_weighted(mirrored)), corners, keys, {"lone_pairs": F.sum, "closest": F.min})
     narrowed = lookup_join(corners.drop("lone_pairs", "closest"), parts, [*keys, "x", "y"]).where("closest IS NOT NULL")

@@ -55,7 +55,8 @@ def _stretches(dated: DataFrame, gap_s: int, stretch_fixes: int) -> DataFrame:
     return (
         days.selectExpr("*", f"(try_subtract(first, lag(last) {so_far}) <= {gap_s}) IS NOT TRUE AS begins")
         .selectExpr("*", f"max(if(begins, day, NULL)) {so_far} AS chain")
-        .selectExpr("*", f"(sum(fixes) OVER (PARTITION BY icao, chain ORDER BY day) - fixes) DIV {stretch_fixes} AS part")
+        .selectExpr("*", "sum(fixes) OVER (PARTITION BY icao, chain ORDER BY day) - fixes AS fixes_before")
+        .selectExpr("*", f"fixes_before DIV {stretch_fixes} AS part")
         .selectExpr("icao", "day", "min(day) OVER (PARTITION BY icao, chain, part) AS stretch")
     )
 

@@ -73,7 +73,7 @@ def store_detected(records: DataFrame, airports: DataFrame, warehouse: Warehouse
 def apply_late_records(
     known: DataFrame, late: DataFrame, airports: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Correct the log, which ``store_detected`` and earlier corrections made from the ``known`` records, for ``late`` ones.
+    """Correct the log for ``late`` records. ``store_detected`` and earlier corrections made it from the ``known`` ones.
 
     Seconds are independent of each other, so only those in which a late point lies are detected again. Only
     their stored days are opened, and of the known records only the snapshots whose trails reach their hours.

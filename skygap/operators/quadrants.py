@@ -27,7 +27,7 @@ def quadrant_totals(
     never fall as their coordinate rises. No window holds more than ``BINS`` rows, however many points a key has.
 
     Args:
-        merges: For each value column of the points, an aggregate that can be applied to its own results, such as ``sum``.
+        merges: For each value column of the points, an aggregate that can be applied to its own results, as ``sum``.
 
     Returns:
         ``keys``, ``x``, ``y`` and the merged values of each distinct corner; nulls or no row if it has no point.

@@ -91,7 +91,7 @@ def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_traffic_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the approaches, departures and routes that many aircraft follow, with the encounters in each."""
+    """Learn the approaches, departures and routes that many aircraft follow, with their paths and recurring pairs."""
     inputs = Inputs(spark, data_dir)
     positions, encounters = _positions_and_encounters(inputs)
     return corridors.find_corridors(positions.where(on_globe()), encounters, inputs.airports())

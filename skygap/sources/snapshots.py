@@ -126,7 +126,7 @@ def delivered_for(files: DataFrame, *days: date) -> DataFrame:
 
 
 def record_texts() -> Column:
-    """The elements of the body's ``acList`` as JSON, with null for those that are texts; null if there is no such array.
+    """The elements of the body's ``acList`` as texts, of which only objects parse as such; null without that array.
 
     Spark unescapes an element that is a text, which may then read like an object. In a copy of the body
     without escapes no text has a quotation mark, while every object with a field still has.

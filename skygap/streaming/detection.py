@@ -58,4 +58,5 @@ def encounters_across_snapshots(
                 database.append(found, f"{warehouse.root} {label}")
             warehouse.log().append(by_day(found), label)
 
-    return each_batch("cross_snapshot", settled, pair) | appending(points.where(~is_timely), warehouse, "untimely_points")
+    untimely = points.where(~is_timely)
+    return each_batch("cross_snapshot", settled, pair) | appending(untimely, warehouse, "untimely_points")

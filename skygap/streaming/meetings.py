@@ -37,6 +37,7 @@ def episodes(source: Source, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) -
     session = F.session_window("clock", f"{gap_s * 1000 + 500} milliseconds")
     is_timed = F.col("pos_time").between(*CLOCK_RANGE_S)
     time, distance = F.when(is_timed, F.col("pos_time")), F.when(is_timed, F.col("distance"))
+    own_span = F.expr("struct(pos_time, pos_time, 1, distance)").cast(_SPAN)
     ended = (
         _pair_seconds(source)
         .groupBy(*UNORDERED_PAIR, "pos_time", "clock")
@@ -44,7 +45,7 @@ def episodes(source: Source, warehouse: Warehouse, gap_s: int = EPISODE_GAP_S) -
         .groupBy(*UNORDERED_PAIR, session)
         .agg(
             F.struct(F.min(time), F.max(time), F.count(time), F.min(distance)).cast(_SPAN).alias("timed"),
-            F.collect_list(F.when(~is_timed, F.expr("struct(pos_time, pos_time, 1, distance)").cast(_SPAN))).alias("wild"),
+            F.collect_list(F.when(~is_timed, own_span)).alias("wild"),
         )
     )
     spans = F.expr("sort_array(if(timed.seconds > 0, array_append(wild, timed), wild))")

@@ -101,7 +101,8 @@ def test_a_stream_catches_up_with_raw_files(job, capsys):
 
 
 @pytest.mark.parametrize(
-    ("command", "rows"), [("daily 2017-01-02", 1), ("resume 2017-01-02", 1), ("backfill", 2), ("stream minute-files", 3)]
+    ("command", "rows"),
+    [("daily 2017-01-02", 1), ("resume 2017-01-02", 1), ("backfill", 2), ("stream minute-files", 3)],
 )
 def test_the_database_is_written_and_asked(spark, job, capsys, command, rows):
     database = Database.in_process(spark)

@@ -149,9 +149,14 @@ def test_a_correction_opens_only_the_affected_days_and_snapshots(spark, airports
     known = frame(spark, REPORT, [meeting(NOON)[0], *next_day])
     corrections.store_detected(known, airports, warehouse)
     read, trail_points, opened, unpacked = Table.read, corrections.trail_points, [], []
+
+    def noting_unpacked(rows, **kept):
+        unpacked.append(rows)
+        return trail_points(rows, **kept)
+
     with monkeypatch.context() as patched:
         patched.setattr(Table, "read", lambda table, days=None: opened.append((table.path, days)) or read(table, days))
-        patched.setattr(corrections, "trail_points", lambda rows, **kept: unpacked.append(rows) or trail_points(rows, **kept))
+        patched.setattr(corrections, "trail_points", noting_unpacked)
         corrections.apply_late_records(known, frame(spark, REPORT, meeting(NOON)[1:]), airports, warehouse)
     assert [days for path, days in opened if path == warehouse.table_path("encounters")] == [[str(FIRST)]] * 2
     assert max(rows.count() for rows in unpacked) == 2

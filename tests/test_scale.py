@@ -119,7 +119,8 @@ def test_sightings_without_a_registration_meet_only_their_neighbours(spark, monk
         flights = spark.range(aircraft).selectExpr("id", "30 + 10 * rand(1) AS start", "10 * rand(2) AS lon")
         minutes = checkpoint(flights).selectExpr("*", "explode(sequence(0, 240, 60)) AS at_s")
         motion = "start + at_s * 0.2 / 111.2 AS lat", "0D AS vx", "0.2D AS vy"
-        sightings = minutes.selectExpr("id * 1000 + at_s AS node", "'000000' AS icao", "'' AS reg", "at_s", "lon", *motion)
+        identity = "id * 1000 + at_s AS node", "'000000' AS icao", "'' AS reg"
+        sightings = minutes.selectExpr(*identity, "at_s", "lon", *motion)
         return shared._candidate_links(sightings).count()
 
     assert candidates(800) < 24 * candidates(50)

@@ -80,7 +80,8 @@ def test_the_points_held_stay_bounded_over_many_batches(spark, warehouse, tmp_pa
     monkeypatch.setattr(detection, "each_batch", lambda name, rows, _write: {name: rows.writeStream.format("noop")})
     inbox, held = Inbox(spark, str(tmp_path / "inbox"), REPORT), []
     writer = detection.encounters_across_snapshots(inbox, warehouse, frame(spark, AIRPORT, []))["cross_snapshot"]
-    with overridden(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    small_batches = {"spark.sql.shuffle.partitions": "1", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with overridden(spark, small_batches):
         query = writer.start(checkpointLocation=warehouse.stream_path("cross_snapshot"))
     try:
         for second in range(0, 30 * 300, 300):
