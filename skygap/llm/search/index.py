@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from skygap.llm.support.arrays import list_array, offsets_of, tally
 from skygap.llm.support.frames import text_or_empty
 from skygap.llm.support.texts import WordSplitter, small_batches
-from skygap.sources.tables import scan_bytes
 
 SHARD_DOCUMENTS = 2**15
-_SHARD_POSTINGS = 6_000_000
-# About this much Parquet fills a shard. Every query visits every shard, so small splits are combined first.
-_SHARD_INPUT_BYTES = 32 * 1024**2
+# Every query visits every shard, so shards are as large as some 200 MB of memory for a task allow.
+_SHARD_POSTINGS = 4_000_000
 _SHARD_COLUMNS = (
-    "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<long>, holders binary, counts binary"
+    "doc_ids array<long>, lengths array<long>, "
+    "terms array<long>, frequencies array<long>, holders binary, counts binary"
 )
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -79,9 +78,6 @@ def build_index(docs: DataFrame, folder: str, shard_documents: int = SHARD_DOCUM
             yield _shard(ids, bags)
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    if size := scan_bytes(docs):
-        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _SHARD_INPUT_BYTES + 1)
-        rows = rows.coalesce(min(tasks, 2**31 - 1))
     index = SearchIndex(docs.sparkSession, folder)
     rows.mapInArrow(invert, _SHARD_COLUMNS).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards")
     listed = index.shards().select(F.inline(F.arrays_zip("terms", "frequencies")))

@@ -28,7 +28,12 @@ MERGE_WIDTH = 1024
 
 
 def search(
-    index: SearchIndex, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, merge_width: int = MERGE_WIDTH
+    index: SearchIndex,
+    queries: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    merge_width: int = MERGE_WIDTH,
 ) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each row of ``query_id`` and ``text``.
 

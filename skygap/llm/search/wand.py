@@ -7,16 +7,18 @@ still reach it with the maxima of its own *block* in them. The score to beat ris
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from skygap.llm.support.arrays import offsets_of
+from skygap.llm.support.arrays import offsets_of, ranges, run_offsets
 
 BLOCK_DOCUMENTS = 8
 # A list is long if it holds this share of the shard, and is one of so many longest.
 _LONG_SHARE = 1 / 8
 _LONG_LISTS = 256
 _FIRST_EVALUATIONS = 64
+_POSTINGS_AT_ONCE = 2**17
 # Weights are multiples of this, so that their sums are exact in any order and equal documents tie exactly.
 _WEIGHT_STEP = 2.0**-30
 
@@ -62,34 +64,35 @@ class Shard:
         # A document's slot lies in the column of its block, so that one pass over the rows handles all blocks.
         self._documents = np.arange(self._blocks * BLOCK_DOCUMENTS).reshape(self._blocks, -1).T.ravel()
         self._tie_ranks = np.resize(tie_ranks, len(self._documents))[self._documents]
-        slots = np.argsort(self._documents).astype(np.uint16)[holders]
+        slot_of, damping = np.argsort(self._documents).astype(np.uint16), scoring.damping(lengths)
 
-        weights = scoring.damping(lengths)[holders]
-        weights += counts
-        np.divide(counts, weights, out=weights)
-        weights *= np.repeat(idf * (scoring.k1 + 1) / _WEIGHT_STEP, frequencies)
-        np.ceil(weights, out=weights)
-        weights *= _WEIGHT_STEP
-
-        offsets = offsets_of(frequencies)
         long_terms = np.flatnonzero((frequencies >= _LONG_SHARE * len(lengths)) & (idf > 0))
         long_terms = long_terms[np.argsort(-frequencies[long_terms])[:_LONG_LISTS]]
         self._long_numbers = np.full(len(idf), -1, np.int16)
         self._long_numbers[long_terms] = np.arange(len(long_terms))
         self._long_weights = np.zeros((len(self._documents), len(long_terms)))
-        for number, term in enumerate(long_terms):
-            own = slice(offsets[term], offsets[term + 1])
-            self._long_weights[slots[own], number] = weights[own]
+        # Hundreds of short lists are put end to end much faster as bytes than as arrays.
+        self._short_slots, self._short_weights = np.full((2, len(idf)), b"", object)
+
+        starts, wanted = offsets_of(frequencies), np.flatnonzero(idf > 0)
+        for first, end in pairwise(run_offsets(starts[wanted] // _POSTINGS_AT_ONCE)):
+            terms = wanted[first:end]
+            postings = ranges(starts[terms], frequencies[terms])
+            saturation = counts[postings] * (scoring.k1 + 1) / (counts[postings] + damping[holders[postings]])
+            weights = np.ceil(np.repeat(idf[terms], frequencies[terms]) * saturation / _WEIGHT_STEP) * _WEIGHT_STEP
+            self._add_lists(terms, frequencies[terms], slot_of[holders[postings]], weights)
+
         by_block = self._long_weights.reshape(BLOCK_DOCUMENTS, self._blocks, len(long_terms))
         self._block_maxima = np.ascontiguousarray(by_block.max(axis=0).T)
         self._list_maxima = self._block_maxima.max(axis=1)
 
-        # Hundreds of short lists are put end to end much faster as bytes than as arrays.
-        short_terms = np.flatnonzero((self._long_numbers < 0) & (idf > 0))
-        self._short_slots, self._short_weights = np.full((2, len(idf)), b"", object)
+    def _add_lists(self, terms: np.ndarray, frequencies: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> None:
+        numbers = np.repeat(self._long_numbers[terms], frequencies)
+        self._long_weights[slots[numbers >= 0], numbers[numbers >= 0]] = weights[numbers >= 0]
+        short, offsets = np.flatnonzero(self._long_numbers[terms] < 0), offsets_of(frequencies)
         for lists, values in ((self._short_slots, slots.data), (self._short_weights, weights.data)):
-            bounds = zip(offsets[short_terms].tolist(), offsets[short_terms + 1].tolist())
-            lists[short_terms] = np.fromiter((values[start:end].tobytes() for start, end in bounds), object)
+            bounds = zip(offsets[short].tolist(), offsets[short + 1].tolist())
+            lists[terms[short]] = np.fromiter((values[start:end].tobytes() for start, end in bounds), object)
 
     def top(self, queries: list[np.ndarray], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, given as distinct term numbers, the places and scores of its k best documents, in order."""
