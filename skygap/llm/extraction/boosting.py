@@ -42,7 +42,7 @@ class BoostedTrees:
 
 
 def boost(
-    features: np.ndarray, labels: np.ndarray, trees: int = 150, depth: int = 6, rate: float = 0.2
+    features: np.ndarray, labels: np.ndarray, trees: int = 200, depth: int = 6, rate: float = 0.2
 ) -> BoostedTrees:
     """Fit trees of up to 8 levels by Newton steps on histograms. The same input gives the same trees."""
     if not len(labels):

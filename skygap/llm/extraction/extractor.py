@@ -16,7 +16,7 @@ from skygap.llm.support.texts import decoded
 _SLICE_BYTES = 1024**2
 
 
-def train_extractor(annotated: DataFrame, max_pages: int = 2000, page_nodes: int = 64) -> BoostedTrees:
+def train_extractor(annotated: DataFrame, max_pages: int = 3000, page_nodes: int = 64) -> BoostedTrees:
     """Learn which nodes hold main text from pages whose ``html`` marks it with ``data-main`` attributes.
 
     The fit sees a bounded sample: of ``max_pages`` pages, chosen by a hash, ``page_nodes`` nodes each.

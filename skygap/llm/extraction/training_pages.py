@@ -31,7 +31,7 @@ def self_annotated_pages(pages: DataFrame, count: int = 200, max_bytes: int = 10
     return sample.where(is_plain).select(annotated.alias("html"))
 
 
-def composed_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 2500, first_seed: int = 0) -> DataFrame:
     """The ``html`` of so many pages with filler text in random layouts."""
 
     def compose(seeds: pa.Array) -> list[pa.Array]:
@@ -48,11 +48,15 @@ class PageComposer:
         self._random = Random(seed)
         self._semantic = self._random.choice((0.0, 0.0, 0.5, 1.0))
         self._named = self._random.choice((0.0, 0.5, 0.9, 1.0))
+        self._has_story = self._maybe(0.96)
         self._stop_chance = self._random.choice((0.0, 0.05, 0.1, 0.15, 0.2, 0.3))
 
     def page(self) -> str:
-        """The whole page."""
-        column = self._some(0.25, "menu", "advert", "notice") + self._story()
+        """The whole page, or now and then a fragment that is nothing but text."""
+        if self._maybe(0.03):
+            form = self._random.choice(("<p{}>{}</p>", "<div{}>{}</div>"))
+            return "".join(form.format(_MAIN, self._prose(60)) for _ in range(self._random.randint(1, 3)))
+        column = self._some(0.25, "menu", "advert", "notice") + self._story() * self._has_story
         column += self._some(0.3, "social", "side", "advert")
         column += self._some(0.45, "comments") + self._some(0.2, "signup")
         if self._maybe(0.6):
@@ -89,6 +93,12 @@ class PageComposer:
             blocks = [f"<{tag}>{''.join(blocks[at : at + step])}</{tag}>" for at in range(0, len(blocks), step)]
 
         body, tail = "".join(blocks), self._some(0.12, "social", "meta", "side", "comments", "bottom", inside=True)
+        if len(blocks) > 3 and self._named and self._maybe(0.12):
+            halves = head + "".join(blocks[: len(blocks) // 2]), "".join(blocks[len(blocks) // 2 :])
+            name = random.choice(ATTRIBUTE_WORDS["content"].split())
+            return self._part("advert", inside=True).join(f'<div class="{name}"{_MAIN}>{half}</div>' for half in halves)
+        if "<h1" in head and self._maybe(0.06):
+            return f'<article class="post {random.choice(_MISLEADING_NAMES)}"{_MAIN}>{head}{body}{tail}</article>'
         if self._maybe(0.15):
             return head + self._element("content", body + tail, "article", _MAIN)
         if self._maybe(0.35):
@@ -98,7 +108,7 @@ class PageComposer:
     def _feature(self) -> str:
         """A block of an article that is no ordinary paragraph."""
         count = range(self._random.randint(2, 5))
-        match self._random.randrange(7):
+        match self._random.randrange(10):
             case 0:
                 return "<ul>" + "".join(f"<li>{self._prose(25)}</li>" for _ in count) + "</ul>"
             case 1:
@@ -110,6 +120,13 @@ class PageComposer:
                 return f"<figure><img src=a.png><figcaption>{self._words(2, 20)}</figcaption></figure>"
             case 4:
                 return f"<pre>{self._words(3, 60)}</pre>"
+            case 5:
+                return f"<p>{self._words(1, 3) * self._maybe(0.6)} <a href=/x>{self._words(2, 12)}</a></p>"
+            case 6:
+                items = (f"<li><a href=/x>{self._words(1, 6)}</a> {self._words(1, 12)}" for _ in count)
+                return f"<ol>{''.join(items)}</ol>"
+            case 7:
+                return "<dl>" + "".join(f"<dt>{self._words(1, 3)}<dd>{self._prose(25)}" for _ in count) + "</dl>"
         return f"<h2>{self._words(1, 9)}</h2>"
 
     def _some(self, chance: float, *roles: str, inside: bool = False) -> str:
@@ -117,6 +134,10 @@ class PageComposer:
 
     def _part(self, role: str, inside: bool = False) -> str:
         """Boilerplate. Inside the article it is named unless it is mostly links, as nothing else tells it apart."""
+        if self._maybe(0.15 * self._named):
+            named = f' class="{self._random.choice(ATTRIBUTE_WORDS[role].split())}"{_OTHER}'
+            items = "".join(f"<li>{self._prose(40)}</li>" for _ in range(3))
+            return f"<p{named}>{self._prose(60)}</p>" if self._maybe(0.7) else f"<ul{named}>{items}</ul>"
         heading = f"<h3>{self._words(1, 4)}</h3>" if self._maybe(0.5) else ""
         text = self._random.choice(("{}", "<p>{}</p>")).format(self._prose(self._random.choice((15, 40, 80))))
         all_links = role in ("menu", "social") or role == "side" and self._maybe(0.5)
@@ -136,7 +157,8 @@ class PageComposer:
             content += self._some(0.3, "advert", "menu")
         else:
             content = text + self._links(3) * self._maybe(0.5 if role == "bottom" else 0.15)
-        return self._element(role, self._wrapped(content), label=_OTHER, telling=inside and not all_links)
+        telling = (inside or not self._has_story) and not all_links
+        return self._element(role, self._wrapped(content), label=_OTHER, telling=telling)
 
     def _comments(self) -> str:
         random = self._random

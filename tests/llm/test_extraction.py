@@ -38,6 +38,7 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class=has-sidebar><nav>{MENU}</nav><article>{HEAD}{BODY}</article></div></form>",
     "comments inside": f"<article>{HEAD}{BODY}<div id=comments>{CHATTER * 8}</div></article>",
     "loose": f"<nav>{MENU}</nav>{HEAD}{BODY}<footer>{CHATTER}</footer>",
+    "advert as a paragraph": f"<article>{HEAD}<p class=advert>Buy one, get one free, today only.</p>{BODY}</article>",
     "bare": HEAD + BODY,
 }
 
@@ -81,6 +82,20 @@ def test_the_article_is_found_in_hand_written_layouts(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == ["\n".join(STORY)]
 
 
+def test_nothing_of_an_article_is_dropped(model):
+    html = f"""<nav>{MENU}</nav><article>{HEAD}{BODY}<h2>Times</h2>
+        <table><tr><th>Day<th>Ferries<tr><td>Monday<td>12</table>
+        <ul><li>One<ul><li>Two</ul></ul><p>See <a href=/r>the full report of the harbour master</a>.</p>
+        <blockquote>No.</blockquote><pre>a  =  1</pre><p>It was quiet.</p></article><footer>{CHATTER}</footer>"""
+    rest = "Times|Day|Ferries|Monday|12|One|Two|See the full report of the harbour master.|No.|a = 1|It was quiet."
+    assert main_texts([html], model) == ["\n".join(STORY + rest.split("|"))]
+
+
+def test_a_page_without_an_article_has_no_text(model):
+    frame_only = f"<nav>{MENU}</nav><div class=ad>{CHATTER}</div><article></article><footer>{CHATTER}</footer>"
+    assert main_texts([frame_only, STORY[1], f"<p>{STORY[2]}"], model) == ["", STORY[1], STORY[2]]
+
+
 def test_held_out_layouts_are_extracted(model):
     pages = [PageComposer(seed).page() for seed in range(10**6, 10**6 + 200)]
     right = extra = missed = 0
