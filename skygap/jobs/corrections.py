@@ -14,7 +14,7 @@ from skygap.detection.encounters import detect, encounters_in_points
 from skygap.detection.positions import trail_points
 from skygap.functions.numbers import floor_div
 from skygap.functions.times import HOUR_S, day_bounds, parse_day
-from skygap.jobs.intake import open_days
+from skygap.jobs.intake import opened_days
 from skygap.operators.columns import computed_once
 from skygap.operators.lookup import lookup_join
 from skygap.operators.ranking import first_per_group
@@ -52,11 +52,11 @@ def merge_days(
     days, table = [parse_day(day) for day in days], warehouse.log()
     if not days:
         return
-    opened = open_days(files, warehouse, *days).withColumn("run_day", named_day())
-    found = detect(file_records(opened, "arrived_at", "run_day"), airports, ["file_id", "arrived_at", "run_day"], rules)
     with Scratch(files.sparkSession, "merge") as work:
         runs = Table(files.sparkSession, str(work.folder / "runs"), ["run_day"])
-        runs.append(found)
+        with opened_days(files, warehouse, *days) as opened:
+            records = file_records(opened, "arrived_at", named_day().alias("run_day"))
+            runs.append(detect(records, airports, ["file_id", "arrived_at", "run_day"], rules))
         for day in days:
             rows = by_day(runs.read([day]).drop("run_day"))
             touched = days_of(rows)

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 from skygap.functions.json_text import is_one_object, parse_json
 from skygap.functions.numbers import finite
 from skygap.functions.times import HOUR_S, MINUTE_S, day_from_text, midnight
-from skygap.schemas import REAL, RECORD, TEXT, struct_of
+from skygap.schemas import REAL, RECORD, TEXT, WHOLE, struct_of
 from skygap.storage.folders import SharedPath, measured
 
 OK, BAD_NAME, MALFORMED, NO_LIST = "ok", "bad_name", "malformed", "no_list"
@@ -147,6 +147,23 @@ def _record_list(record: StructType) -> Column:
     return F.coalesce(at_once, F.transform(record_texts(), lambda text: parse_json(text, record)))
 
 
+def _records(record: StructType) -> Column:
+    """Like ``_record_list``, but a whole value fits an integer field also as ``1200.0`` or ``1.2e3``."""
+    integers = [field.name for field in record if field.dataType == WHOLE]
+    if not integers:
+        return _record_list(record)
+
+    def mended(typed: Column, real: Column) -> Column:
+        for name in integers:
+            whole = F.when((real[name] % 1 == 0) & (F.abs(real[name]) <= 2**53), real[name].cast(WHOLE))
+            typed = typed.withField(name, F.coalesce(typed[name], whole))
+        return typed
+
+    as_reals = _record_list(struct_of(**dict.fromkeys(integers, REAL)))
+    has_such = F.col("body").rlike(rf'"(?:{"|".join(integers)})"\s*+:\s*+-?\d++[.eE]')
+    return F.when(has_such, F.zip_with(_record_list(record), as_reals, mended)).otherwise(_record_list(record))
+
+
 def is_readable() -> Column:
     """Whether a delivery has a valid name and a body that is one complete JSON object."""
     return named_day().isNotNull() & is_one_object("body")
@@ -172,7 +189,7 @@ def open_files(files: DataFrame, record: StructType = FEED_RECORD) -> DataFrame:
     )
     return (
         files.withColumns({"snapshot_ts": named_minute(), "readable": is_readable()})
-        .withColumn("aircraft", F.when(readable, _record_list(record)))
+        .withColumn("aircraft", F.when(readable, _records(record)))
         .withColumns({"status": status, "body": F.when(aircraft.isNull(), F.col("body"))})
         .drop("readable")
     )

@@ -68,6 +68,12 @@ def test_a_mistyped_field_spoils_neither_its_record_nor_the_next(spark, neighbou
     ]
 
 
+def test_a_whole_value_fits_an_integer_field_however_it_is_written(spark):
+    body = '{"acList": [{"Alt": 1200.0, "PosTime": 1.4832288e12}, 7, {"Alt": 0.5, "PosTime": 9007199254740993}]}'
+    found = snapshots.file_records(snapshots.open_files(frame(spark, SNAPSHOT_FILE, [delivery(1, NEW_YEAR, body)])))
+    assert values(found, "alt", "pos_time_ms") == [(1200, NEW_YEAR * 1000), (None, None), (None, 2**53 + 1)]
+
+
 def test_a_text_that_reads_like_a_record_is_none(spark):
     body = r'{"acList":["{\"Icao\":\"GHOST\",\"Alt\":5}", "{\u0022Alt\u0022:5}", {"Icao":"B\\\""}]}'
     files = frame(spark, SNAPSHOT_FILE, [delivery(1, NEW_YEAR, body)])
