@@ -1,24 +1,23 @@
 """Encode a column of texts to token ids, and decode it again. Neither needs a shuffle."""
 
-import re
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from skygap.llm.bpe.vocabulary import Vocabulary
+from skygap.llm.bpe.words import SPECIAL_MARK, WordCutter, bytes_of, chunks_of
 from skygap.llm.support.arrays import list_array, offsets_of
 from skygap.llm.support.frames import broadcast, text_or_empty, with_computed
-from skygap.llm.support.texts import SPACE, decoded, encoded
+from skygap.llm.support.texts import decoded, slices
 
-_SLICE_BYTES = 4 * 1024**2
-# The bound on the memory for remembered chunks, and what one costs beside its text and ids.
-_MEMORY_BYTES = 96 * 1024**2
-_ENTRY_BYTES = 140
+# The more text is encoded together, the more of it is repeats. Merging is fastest on what fits the processor's cache.
+_SLICE_BYTES = 12 * 1024**2
+_CUT_BYTES = 16 * 1024**2
+_MERGE_BYTES = 512 * 1024
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,62 +40,31 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder:
-    """Encodes batches of texts. They are cut into chunks at spaces, and each distinct chunk is merged only once.
-
-    The ``tokenizers`` package only normalises a chunk and cuts it into words, so that its Unicode tables apply.
-    """
+    """Encodes batches of texts. Each distinct chunk of a batch is cut once, and each distinct word merged once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        rules = Tokenizer.from_str(vocabulary.text_rules)
-        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._cut = rules.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cutter = WordCutter(vocabulary)
+        self._special_words = pa.array([SPECIAL_MARK + token.encode() for token in vocabulary.special], pa.binary())
+        self._special_ids = np.array(list(vocabulary.special.values()), np.int32)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        chunks, offsets = _chunks(encoded(texts))
-        numbered = chunks.dictionary_encode()
-        ids = self._chunk_ids(numbered.dictionary.to_pylist()).take(numbered.indices)
-        offsets = ids.offsets.to_numpy()[offsets]
-        return [list_array(ids.values, offsets), pa.array(np.diff(offsets), pa.int64())]
-
-    def _chunk_ids(self, chunks: list[bytes]) -> pa.ListArray:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        tokens, offsets = self._merge(new)
-        raw = tokens.tobytes()
-        self._known.update(zip(new, (raw[start:end] for start, end in pairwise((offsets * tokens.itemsize).tolist()))))
-        self._known_bytes += len(raw) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-
-        found = [self._known[chunk] for chunk in chunks]
-        byte_offsets = offsets_of(list(map(len, found)))
-        return list_array(np.frombuffer(b"".join(found), np.int32), byte_offsets // tokens.itemsize)
-
-    def _merge(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all chunks end to end, and the chunks' offsets."""
-        words, special_ids, chunk_offsets = [], {}, [0]
-        for chunk in chunks:
-            for place, part in enumerate(self._special.split(chunk.decode(errors="replace"))):
-                if place % 2:
-                    special_ids[len(words)] = self._vocabulary.special[part]
-                    words.append(part[0])
-                else:
-                    words += [word for word, _ in self._cut(self._normalise(part))]
-            chunk_offsets.append(len(words))
-
-        table = self._vocabulary.symbols
-        codes = np.minimum(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), table.shape[1] - 1)
-        offsets = offsets_of(list(map(len, words)))
-        symbols = table[0, codes]
-        symbols[offsets[1:] - 1] = table[1, codes[offsets[1:] - 1]]
-        symbols[offsets[list(special_ids)]] = list(special_ids.values())
+        ids = _ids_of_parts(chunks_of(texts), self._chunk_ids, _CUT_BYTES)
+        return [ids, ids.value_lengths().cast(pa.int64())]
+
+    def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:
+        return _ids_of_parts(self._cutter(chunks), self._word_ids, _MERGE_BYTES)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_of(words)
+        inside, at_end = self._vocabulary.symbols
+        symbols = inside[data]
+        symbols[offsets[1:] - 1] = at_end[data[offsets[1:] - 1]]
+        special = pc.index_in(words, self._special_words).fill_null(-1).to_numpy()
+        symbols[np.repeat(special >= 0, np.diff(offsets))] = -1
+        symbols[offsets[:-1][special >= 0]] = self._special_ids[special[special >= 0]]
         known = symbols >= 0
-        tokens, offsets = self._vocabulary.merges.apply(symbols[known], np.diff(offsets_of(known)[offsets]))
-        return tokens, offsets[chunk_offsets]
+        return list_array(*self._vocabulary.merges.apply(symbols[known], np.diff(offsets_of(known)[offsets])))
 
 
 class Decoder:
@@ -115,15 +83,10 @@ class Decoder:
         return [pa.array(decoded(pc.binary_join(spelled, self._separator)), pa.string())]
 
 
-def _chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a character which is certainly no white space."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    text_offsets = offsets_of(list(map(len, texts)))
-    spaces = np.flatnonzero(data[3:] == SPACE) + 3
-    # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.
-    doubtful = (data[spaces - 1] <= SPACE) | (data[spaces - 2] == 0xC2) | np.isin(data[spaces - 3], (0xE1, 0xE2, 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~doubtful]] = is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return chunks, np.searchsorted(cuts, text_offsets)
+def _ids_of_parts(rows: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray], portion_bytes: int) -> pa.ListArray:
+    """The ids of each row's parts, end to end. Only the distinct parts are encoded, a portion at a time."""
+    numbered = rows.flatten().dictionary_encode()
+    portions = [encode(numbered.dictionary[portion]) for portion in slices(numbered.dictionary, portion_bytes)]
+    ids = pa.chunked_array(portions, pa.list_(pa.int32())).combine_chunks().take(numbered.indices)
+    part_offsets = offsets_of(ids.value_lengths().to_numpy())
+    return list_array(ids.values, part_offsets[offsets_of(rows.value_lengths().to_numpy())])

@@ -1,4 +1,4 @@
-"""A BPE vocabulary, read from a file in the ``tokenizer.json`` format."""
+"""A byte-level BPE vocabulary, read from a file in the ``tokenizer.json`` format."""
 
 import json
 from dataclasses import dataclass
@@ -17,8 +17,7 @@ class Vocabulary:
     """All that tasks need in order to encode and decode.
 
     Attributes:
-        symbols: The id of each single character, by code point, inside a word (row 0) and at its end (row 1).
-            It is -1 for characters without an id, as in the last column.
+        symbols: The id of each byte inside a word (row 0) and at its end (row 1); -1 if it has none.
         special: The ids of the strings that are one token wherever they occur.
         spellings: What each id decodes to, and ``separator`` what is put between two of them.
         text_rules: The file without its model: how text is normalised and cut into words.
@@ -36,7 +35,7 @@ class Vocabulary:
         """Read a file on the submitting machine. No word of its rules may go on across the end of a run of non-space.
 
         Raises:
-            ValueError: If the file asks for more than plain BPE with an optional word-end mark.
+            ValueError: If the file asks for more than byte-level BPE with an optional word-end mark.
         """
         file = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_bpe(file)
@@ -45,12 +44,13 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64)
 
-        last = max((ord(token[0]) for token in ids if len(token.removesuffix(word_end)) == 1), default=0)
-        symbols = np.array([[ids.get(chr(code) + mark, -1) for code in range(last + 2)] for mark in ("", word_end)])
+        alphabet = byte_alphabet()
+        letters = sorted(alphabet, key=alphabet.get)
+        symbols = np.array([[ids.get(letter + mark, -1) for letter in letters] for mark in ("", word_end)], np.int32)
 
         special = {token["content"]: token["id"] for token in file["added_tokens"]}
-        alphabet = _byte_alphabet() if file["decoder"] else {}
-        spelled = {number: _spelling(token, alphabet) for token, number in (ids | special).items()}
+        to_bytes = alphabet if file["decoder"] else {}
+        spelled = {number: _spelling(token, to_bytes) for token, number in (ids | special).items()}
         rules = file | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
         return cls(
             merges=MergeTable(merges),
@@ -69,13 +69,15 @@ def _require_plain_bpe(file: dict) -> None:
         asked.append(file["model"]["type"])
     if file["decoder"] and file["decoder"]["type"] != "ByteLevel":
         asked.append(file["decoder"]["type"])
-    if not file["pre_tokenizer"]:
-        asked.append("merges across words")
+    cutter = file["pre_tokenizer"] or {}
+    last = cutter.get("pretokenizers", [cutter])[-1]
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
+        asked.append("symbols other than the text's own bytes")
     if asked:
         raise ValueError(f"unsupported tokenizer features: {', '.join(asked)}")
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """Byte-level vocabularies write a visible byte as itself, and the others as the characters from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]

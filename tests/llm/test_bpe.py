@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -17,6 +18,7 @@ from skygap.llm import queries
 from skygap.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from skygap.llm.bpe.codec import Decoder, Encoder
 from skygap.llm.bpe.merging import MergeTable
+from skygap.llm.bpe.words import PLAIN_CHARACTER
 from tests.builders import frame, values
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -49,6 +51,11 @@ def test_any_text_is_coded_as_the_library_does(codecs, texts):
     assert_codes_alike(codecs, texts)
 
 
+def test_every_plain_character_is_cut_as_the_library_does(codecs):
+    plain = re.findall(PLAIN_CHARACTER, "".join(map(chr, range(0xD800))))
+    assert_codes_alike(codecs, ["".join(f"a{c}{c}!{c}1 " for c in plain[at::100]) for at in range(100)])
+
+
 def test_long_words_and_overlapping_pairs(codecs):
     assert_codes_alike(codecs, ["a" * 100_001, "ab" * 5000, "!" * 777, prose(Random(1), 2000).replace(" ", "")])
 
