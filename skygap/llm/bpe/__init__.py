@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a published vocabulary, by batched merge rounds in NumPy."""
 
-from skygap.llm.bpe.codec import decode_tokens, encode_texts
+from skygap.llm.bpe.codec import decode_tokens, encode_and_decode, encode_texts
 from skygap.llm.bpe.vocabulary import Vocabulary
 
-__all__ = ["Vocabulary", "decode_tokens", "encode_texts"]
+__all__ = ["Vocabulary", "decode_tokens", "encode_and_decode", "encode_texts"]

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from skygap.llm.bpe.vocabulary import Vocabulary
 from skygap.llm.bpe.words import SPECIAL_MARK, WordCutter, bytes_of, chunks_of
 from skygap.llm.support.arrays import list_array, offsets_of
-from skygap.llm.support.frames import broadcast, text_or_empty, with_computed
+from skygap.llm.support.frames import Kernel, broadcast, text_or_empty, with_computed
 from skygap.llm.support.texts import decoded, slices
 
-# The more text is encoded together, the more of it is repeats. Merging is fastest on what fits the processor's cache.
-_SLICE_BYTES = 12 * 1024**2
-_CUT_BYTES = 16 * 1024**2
+# The more text is encoded together, the more of it is repeats, but a task needs some twenty times as much memory.
+_SLICE_BYTES = 3 * 1024**2
 _MERGE_BYTES = 512 * 1024
+_TOKEN_FIELDS = "token_ids array<int>, n_tokens long"
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -26,8 +26,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No token is added, and nothing is truncated or padded. A null or empty text has no tokens.
     """
     shared = broadcast(docs.sparkSession, vocabulary)
-    fields = "token_ids array<int>, n_tokens long"
-    return with_computed(docs, text_or_empty(), fields, lambda: Encoder(shared.value), _SLICE_BYTES)
+    return with_computed(docs, text_or_empty(), _TOKEN_FIELDS, lambda: Encoder(shared.value), _SLICE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -39,6 +38,22 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids"), "decoded string", lambda: Decoder(shared.value))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python process for each task instead of two."""
+    shared = broadcast(docs.sparkSession, vocabulary)
+
+    def prepare() -> Kernel:
+        encode, decode = Encoder(shared.value), Decoder(shared.value)
+
+        def round_trip(texts: pa.Array) -> list[pa.Array]:
+            ids, counts = encode(texts)
+            return [ids, counts, pa.concat_arrays([decode(ids[part])[0] for part in slices(ids)])]
+
+        return round_trip
+
+    return with_computed(docs, text_or_empty(), f"{_TOKEN_FIELDS}, decoded string", prepare, _SLICE_BYTES)
+
+
 class Encoder:
     """Encodes batches of texts. Each distinct chunk of a batch is cut once, and each distinct word merged once."""
 
@@ -49,7 +64,7 @@ class Encoder:
         self._special_ids = np.array(list(vocabulary.special.values()), np.int32)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        ids = _ids_of_parts(chunks_of(texts), self._chunk_ids, _CUT_BYTES)
+        ids = _ids_of_parts(chunks_of(texts), self._chunk_ids, _SLICE_BYTES)
         return [ids, ids.value_lengths().cast(pa.int64())]
 
     def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:

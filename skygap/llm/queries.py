@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygap.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from skygap.llm.bpe import Vocabulary, encode_and_decode
 from skygap.llm.exact_dedup import find_exact_copies
 from skygap.llm.extraction import composed_pages, extract_main_text, self_annotated_pages, train_extractor
 from skygap.llm.jaccard import Similarity, find_near_copies
@@ -80,8 +80,7 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of both by which another tokenizer can be compared."""
-    vocabulary = word_vocabulary()
-    coded = decode_tokens(encode_texts(read_table(spark, sf_dir, "documents"), vocabulary), vocabulary)
+    coded = encode_and_decode(read_table(spark, sf_dir, "documents"), word_vocabulary())
     return coded.select(
         "doc_id",
         "n_tokens",
