@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skygap.llm.bpe import decode_tokens, encode_texts
+from skygap.llm.bpe import encode_and_decode
 from skygap.llm.exact_dedup import drop_exact_copies
 from skygap.llm.jaccard import Similarity, drop_near_copies
 from skygap.llm.language import keep_identified, train_language_model
@@ -24,9 +24,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop documents that are in none of the corpus's languages for certain, such as null, empty and letterless ones.
 
     The languages are learned from the rows that have a ``lang``. Those without one are judged like the others,
-    and if no row has one, none stays. Repeated rows stay or go together.
+    and if no row has one, only texts without a letter go. Repeated rows stay or go together.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(docs["text"].rlike(r"\p{L}"))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text (null is empty) by ``token_ids``, ``n_tokens`` and a digest of what they decode to."""
-    vocabulary = word_vocabulary()
-    coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    coded = encode_and_decode(docs, word_vocabulary())
     return coded.selectExpr("doc_id", "lang", "source", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
