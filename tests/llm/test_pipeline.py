@@ -30,6 +30,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept[4] == kept[3] and docs.where("n_tokens = 0 OR n_tokens != size(token_ids)").isEmpty()
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, tmp_path):
+    docs = frame(spark, DOCUMENTS, [(1, "Текст"), (2, "12"), (3, None)])
+    assert values(corpus_pipeline.filter_languages(spark, docs, str(tmp_path)), "doc_id") == [1]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
