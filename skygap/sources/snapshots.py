@@ -40,8 +40,14 @@ FEED_FIELDS = {
 }
 FEED_RECORD = struct_of(**{field: RECORD[name].dataType for field, name in FEED_FIELDS.items()})
 _ADDRESS_ONLY = struct_of(Icao=TEXT)
-# Options for writing rows that each hold a file. Parquet would else gather a hundred before it looks at their size.
-FILE_SIZED_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+# Options for staging rows that each hold a file. Parquet would else gather a hundred before it looks at their size,
+# and spend a quarter of the time on dictionaries and statistics that the one reader has no use for.
+FILE_SIZED_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # yyyy-MM-dd/yyyy-MM-dd-HHmmZ.json, with the same date twice.
