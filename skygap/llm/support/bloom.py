@@ -4,6 +4,7 @@ The filter is a table of pages. A key has one page and one bit in each of that p
 is one lookup in a broadcast table and three bit tests.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -31,15 +32,21 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
         """The filter of all values of a column."""
-        page_count = _page_count(rows, max_bytes)
+        page_count = min(_pages_needed(rows), _pages_within(max_bytes))
         return cls(_pages(_cells(rows, key, page_count)), page_count)
 
     @classmethod
     def of_repeated(cls, rows: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
-        """The filter of the values that occur more than once: a bit is set where at least two rows hit it."""
-        page_count = _page_count(rows, max_bytes)
-        hit_twice = _cells(rows, key, page_count).groupBy("page", "bit").count().where("count > 1")
-        return cls(_pages(hit_twice), page_count)
+        """The filter of the values that occur more than once: a bit is set where at least two rows hit it.
+
+        Hits are counted on as many pages as keep chance meetings rare, which are then folded onto those that may
+        be broadcast. So it is the repeated values alone that fill the filter, however many others there are.
+        """
+        needed = _pages_needed(rows)
+        page_count = min(needed, _pages_within(max_bytes))
+        folds = math.ceil(needed / page_count) ** 2
+        hit_twice = _cells(rows, key, page_count * folds).groupBy("page", "bit").count().where("count > 1")
+        return cls(_pages(hit_twice.withColumn("page", F.col("page") % page_count)), page_count)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key certainly is not. Neither is shuffled."""
@@ -55,8 +62,12 @@ def sparse_left_join(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame
     return possible.join(matches, key, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
-def _page_count(rows: DataFrame, max_bytes: int) -> int:
-    return max(1, min(rows.count() * _BITS_PER_KEY, max_bytes * 8) // _PAGE_BITS)
+def _pages_needed(rows: DataFrame) -> int:
+    return max(1, rows.count() * _BITS_PER_KEY // _PAGE_BITS)
+
+
+def _pages_within(max_bytes: int) -> int:
+    return max(1, max_bytes * 8 // _PAGE_BITS)
 
 
 def _page(key: str, page_count: int) -> Column:

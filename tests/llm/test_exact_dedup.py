@@ -32,7 +32,7 @@ ROWS = [
 
 
 @pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 1])
-def test_every_row_learns_which_copy_stays_however_full_the_filter_is(spark, filter_bytes):
+def test_every_row_learns_which_copy_stays_however_small_the_filter_is(spark, filter_bytes):
     unique = [(number, f"unique {number}") for number in range(100, 6000)]
     found = find_exact_copies(with_clashing_columns(documents(spark, ROWS + unique), "kept"), filter_bytes)
     expected = [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 2, True), (5, 4, 2, False)]
@@ -68,6 +68,13 @@ def test_the_filter_holds_all_repeated_keys_and_few_others(spark):
     assert "hashpartitioning" not in executed_plan(alone)
 
 
+def test_unique_keys_do_not_fill_a_small_filter_and_a_full_one_loses_nothing(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 100, id DIV 2, id) AS few", "id DIV 2 AS all")
+    keys = values(BloomFilter.of_repeated(rows, "few", max_bytes=1000).split(rows, "few")[0], "few")
+    assert sum(key < 50 for key in keys) == 100 and len(keys) < 200
+    assert BloomFilter.of_repeated(rows, "all", max_bytes=1000).split(rows, "all")[1].isEmpty()
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS rank")
     with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
