@@ -32,6 +32,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert a number of thousands of digits, and it names no character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?(?:>|\Z)", re.IGNORECASE) for name in SKIPPED_ELEMENTS}
 
@@ -89,6 +91,7 @@ class _PageParser:
         self._never_closed: set[str] = set()
 
     def parse(self, html: str) -> None:
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
         place = int(html.startswith("\N{BYTE ORDER MARK}"))
         while tag := _MARKUP.search(html, place):
             if tag.start() > place:

@@ -56,6 +56,7 @@ def model(spark):
         ("<p title='a > b'>1 < 2 <3</p><a href=x", ["1 < 2 <3"]),
         ('<div hidden><p>a</div>b<span style="display: none"><span>c</span>d</span>e', ["be"]),
         ("</div></p>a<svg/>b<svg><text>c</text></svg><script>never closed", ["ab"]),
+        pytest.param(f"&#{'1' * 5000};", ["\N{REPLACEMENT CHARACTER}"], id="endless number"),
     ],
 )
 def test_blocks_are_parsed_from_any_markup(html, blocks):

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from skygap.llm.queries import read_table, similar_documents
 from skygap.llm.search import build_index, search
 from skygap.llm.search.wand import Bm25, Shard
 from tests.builders import frame, values
@@ -52,6 +53,13 @@ def test_results_equal_those_of_scoring_everything(spark, tmp_path, shard_docume
     assert {row[:3]: row[3] for row in values(found)} == pytest.approx({row[:3]: row[3] for row in expected})
 
 
+def test_the_query_ranks_all_documents_for_every_twentieth(spark, small_dir):
+    docs = values(read_table(spark, small_dir, "documents"), "doc_id", "text")
+    expected = ranked_by_brute_force(docs, [doc for doc in docs if doc[0] % 20 == 0], 10)
+    found = values(similar_documents(spark, small_dir))
+    assert {row[:3]: row[3] for row in found} == pytest.approx({row[:3]: row[3] for row in expected})
+
+
 def test_pruning_skips_most_documents_and_changes_nothing():
     random = np.random.default_rng(2)
     counts = random.poisson(np.outer(6 / np.arange(1, 1501), np.linspace(0.5, 2, 4000)))

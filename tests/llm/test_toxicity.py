@@ -52,6 +52,12 @@ def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_the_query_scores_every_document(spark, small_dir):
+    found = values(queries.toxicity_scores(spark, small_dir), "doc_id", "expected_severity")
+    assert sorted(dict(found)) == sorted(values(queries.read_table(spark, small_dir, "documents"), "doc_id"))
+    assert {round(severity) for _, severity in found} == {0, 1, 2, 3}
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     docs, labels = (queries.read_table(spark, large_dir, name) for name in ("documents", "labels"))
     fitted = collect_examples(docs, labels.where(~queries.is_held_out())).graded_by_intensity().fit()
