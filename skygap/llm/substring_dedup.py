@@ -3,7 +3,7 @@
 A text is cut where the gear hash of the last 16 characters is the least in a sliding window. Such cuts depend
 only on the text around them, so a passage is cut alike wherever it stands, and an insertion changes only the
 chunks next to it. Chunks vary less in size than with a test against a bit mask, so all of a repeated passage but
-some 40 characters at either end consists of repeated chunks. A run of one short word or sign is not cut at all.
+some 40 characters at either end consists of repeated chunks. A run of one short word or sign is cut into equal ones.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygap.llm.support.arrays import list_array, mix, row_numbers
+from skygap.llm.support.arrays import list_array, mix, row_numbers, run_offsets
 from skygap.llm.support.bloom import BloomFilter, sparse_left_join
 from skygap.llm.support.frames import document_identity, packed, text_or_empty, with_computed
 from skygap.llm.support.groups import with_group_totals
@@ -42,7 +42,7 @@ class Chunker:
         minima = np.flatnonzero(_sliding(np.maximum, least_ahead, self.window) == hashes) + 1
 
         is_cut = np.zeros(len(codes) + 1, bool)
-        is_cut[minima[np.diff(minima, prepend=0) >= self.min_chars]] = True
+        is_cut[self._spaced(minima, starts)] = True
         is_cut[offsets] = is_cut[starts] = is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
         rows = row_numbers(np.searchsorted(cuts, offsets))
@@ -52,6 +52,13 @@ class Chunker:
         places = (cuts[1:] - starts[rows]).astype(np.int32)
         return [list_array(digests[in_text], per_text), list_array(places[in_text], per_text)]
 
+    def _spaced(self, minima: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The minima that lie ``min_chars`` after the one before, and of evenly spaced nearer ones every n-th."""
+        gaps = np.minimum(np.diff(minima, prepend=0), self.min_chars)
+        even = run_offsets(np.searchsorted(starts, minima) * self.min_chars + gaps)
+        steps = np.arange(1, len(minima) + 1) - even[row_numbers(even)]
+        return minima[steps % -(-self.min_chars // gaps) == 0]
+
 
 def gear_hashes(codes: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + gear[character]`` in 16 bits after every character, computed by doubling."""

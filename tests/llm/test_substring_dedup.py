@@ -53,6 +53,20 @@ def test_later_occurrences_of_passages_go_and_all_else_stays(spark):
             assert (row.text, row.removed_chars, row.removed_spans) == (text, 0, [])
 
 
+def test_a_passage_of_one_short_word_again_and_again_is_found_whatever_precedes_it(spark):
+    random, runs = Random(5), ["a " * 120, "buy " * 60, "buy now " * 30, "=" * 240]
+    texts = [f"{prose(random, 20 + copy)} {run}{prose(random, 20)}" for run in runs for copy in range(10)]
+    for row in remove_repeated_passages(documents(spark, enumerate(texts))).collect():
+        assert row.repeated_chars >= 128 and row.removed_chars <= 246
+        assert (row.removed_chars >= 128) == (row.doc_id % 10 > 0)
+
+
+def test_cuts_in_a_run_do_not_depend_on_the_other_texts_of_a_batch():
+    texts = ["\0" * 300, "ab" * 151, "", "\0" * 77 + "x", "ab" * 150]
+    alone = [Chunker()(pa.array([text]))[1].to_pylist()[0] for text in texts]
+    assert Chunker()(pa.array(texts))[1].to_pylist() == alone
+
+
 def test_odd_rows(spark):
     random = Random(4)
     copied, twice = prose(random, 80), prose(random, 80)
