@@ -1,7 +1,8 @@
 """Exact deduplication by two-pass Bloom filtering, in DataFrame functions only.
 
 The first pass finds the hashes that may be repeated. In the second, only rows with such a hash are
-shuffled and compared by their whole SHA-256; all others pass straight through.
+shuffled and compared by their whole SHA-256; all others pass straight through. Normalising and hashing a text
+costs several times as much as reading it, so the first pass stores its hashes for the second.
 
 Texts are equal if they are identical without their ASCII white space, and null equals the empty text.
 Of equal texts the longest original stays, then the one with the least ``doc_id``, a null id last.
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygap.llm.support.bloom import MAX_FILTER_BYTES, BloomFilter
-from skygap.llm.support.frames import packed, text_or_empty
+from skygap.llm.support.frames import document_identity, packed, text_or_empty
 from skygap.llm.support.groups import elect
+from skygap.storage.folders import Scratch, measured
 
 
 def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -24,16 +26,21 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     Returns:
         ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the hash of the text without white space.
     """
-    judged = elect(docs.select("doc_id", _fingerprint(), _preference()), "text_sha256", "preference", max_filter_bytes)
+    hashed = measured(docs.select("doc_id", _fingerprint(), _preference()), "fingerprints")
+    judged = elect(hashed, "text_sha256", "preference", max_filter_bytes)
     return judged.selectExpr("doc_id", "winner.doc_id AS keep_id", "group_size", "won AS kept", "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns unchanged."""
-    rows = docs.select(packed(docs), _fingerprint(), _preference())
-    contested, alone = BloomFilter.of_repeated(rows, "text_sha256", max_filter_bytes).split(rows, "text_sha256")
+    with Scratch(docs.sparkSession, "exact-copies") as work:
+        hashed = work.table(docs.select(document_identity(), _fingerprint()), "fingerprints")
+        repeated, _ = BloomFilter.of_repeated(hashed, "text_sha256", max_filter_bytes).split(hashed, "text_sha256")
+        suspects = BloomFilter.of(repeated, "identity", max_filter_bytes)
+    contested, alone = suspects.split(docs.select(packed(docs), document_identity()), "identity")
+    ranked = contested.select("row", "row.doc_id", "row.text").select("row", _fingerprint(), _preference())
     # Each task sends on only its best row of a group, so the size of a group does not matter.
-    winners = contested.groupBy("text_sha256").agg(F.min_by("row", "preference").alias("row"))
+    winners = ranked.groupBy("text_sha256").agg(F.min_by("row", "preference").alias("row"))
     return alone.select("row.*").union(winners.select("row.*"))
 
 

@@ -51,6 +51,11 @@ def test_dropping_keeps_one_whole_row_of_each_text_without_python(spark):
     assert not re.search("Python|Pandas|InArrow", executed_plan(kept))
 
 
+def test_a_full_filter_drops_no_text_that_occurs_once(spark):
+    rows = [(number, f"text {number % 4000}") for number in range(6000)]
+    assert sorted(values(drop_exact_copies(documents(spark, rows), max_filter_bytes=1))) == rows[:4000]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).count() == drop_exact_copies(documents(spark, [])).count() == 0
 
