@@ -10,33 +10,26 @@
 4. Nodes that this did not connect to their centre are compared with all other blocks too, so no link is lost.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skygap.llm.jaccard.blocks import BLOCK_NODES, link_counts, spanning_links
 from skygap.llm.jaccard.shingles import commonness, token_sets
 from skygap.llm.jaccard.similarity import Similarity
 from skygap.llm.support.arrays import list_array, offsets_of
 from skygap.llm.support.bloom import BloomFilter, sparse_left_join
 from skygap.llm.support.frames import document_identity, packed, text_or_empty, with_computed
 from skygap.llm.support.groups import with_group_totals
-from skygap.llm.support.texts import slices
 from skygap.operators.components import connected_components
 from skygap.storage.folders import Scratch, measured
 
-BLOCK_NODES = 64
-_BLOCK_SHINGLES = 500_000
-# Blocks that are compared with each other are larger, as every further one copies the neighbourhood once more.
-_CROSS_BLOCK_FACTOR = 4
-
 
 def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES, count_links: bool = False
 ) -> DataFrame:
     """Give every row its group of near copies.
 
@@ -46,13 +39,16 @@ def find_near_copies(
 
     Args:
         block_nodes: About how many texts of a neighbourhood a task takes at once. It does not change the result.
+        count_links: Whether to add ``n_links``, the exact number of other rows that a row links with. Equal sets
+            cost nothing more, but all different ones of a group are then compared, spread over many tasks.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to, null only if all are null)
         and ``component_size`` in rows.
     """
-    return _components(docs, similarity, block_nodes).selectExpr(
-        "identity.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "component_size"
+    counted = ["n_links"] if count_links else []
+    return _components(docs, similarity, block_nodes, count_links).selectExpr(
+        "identity.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "component_size", *counted
     )
 
 
@@ -69,7 +65,7 @@ def drop_near_copies(
     return alone.select("row.*").union(judged.where("stays IS NULL").select("row.*")).union(winners.select("row.*"))
 
 
-def _components(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _components(docs: DataFrame, similarity: Similarity, block_nodes: int, count_links: bool = False) -> DataFrame:
     """Each row's ``identity`` and set ``size``, with the ``first`` identity and the ``component_size`` of its group."""
     spark = docs.sparkSession
     rows = docs.select(document_identity(), text_or_empty().alias("text"))
@@ -83,11 +79,14 @@ def _components(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
 
         members = work.table(_neighbourhoods(leaders, similarity, work), "members")
         texts = work.table(_texts(rows, work.table(_identities(profiles, members), "identities")), "texts")
-        links = work.table(_links(members, texts, _linker(similarity, levels), block_nodes, work), "links")
+        links = work.table(spanning_links(members, texts, similarity, levels, block_nodes, work), "links")
 
         roots = connected_components(links).withColumnRenamed("node", "leader")
-        nodes = profiles.join(copies, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-        rooted = nodes.join(roots, "leader", "left").selectExpr("identity", "node", "size", "nvl(root, leader) AS root")
+        nodes = profiles.select("identity", "node", "size").join(copies, "node", "left")
+        nodes = nodes.withColumn("leader", F.coalesce("leader", "node"))
+        if count_links:
+            nodes = _with_link_counts(nodes, members, texts, similarity, levels, block_nodes)
+        rooted = nodes.join(roots, "leader", "left").withColumn("root", F.coalesce("root", "leader")).drop("leader")
         rooted = measured(rooted, "near-copy-roots")
     return with_group_totals(rooted, "root", "node", first=F.min("identity"), component_size=F.count("*"))
 
@@ -139,53 +138,11 @@ def _texts(rows: DataFrame, identities: DataFrame) -> DataFrame:
     return wanted.dropDuplicates(["identity"]).join(identities, "identity").select("node", "text")
 
 
-def _linker(similarity: Similarity, levels: Broadcast) -> Callable[[pa.Table], pa.Table]:
-    """The function that gives each node of a block the ``root`` of its component there: the centre, if it can."""
-
-    def link(block: pa.Table) -> pa.Table:
-        block = block.take(np.argsort(block["node"].to_numpy() != block["centre"].to_numpy(), kind="stable"))
-        texts = block["text"].combine_chunks()
-        sets = [tokens for part in slices(texts) for tokens in token_sets(texts[part], similarity.words, levels.value)]
-        roots = block["node"].take(similarity.components(sets))
-        return block.select(["centre", "node", "size", "blocks"]).append_column("root", roots)
-
-    return link
-
-
-def _links(
-    members: DataFrame, texts: DataFrame, link: Callable[[pa.Table], pa.Table], block_nodes: int, work: Scratch
+def _with_link_counts(
+    nodes: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity, levels: Broadcast, block_nodes: int
 ) -> DataFrame:
-    """Edges ``src``, ``dst`` that connect exactly what the links connect."""
-
-    def compare(placed: DataFrame) -> DataFrame:
-        with_text = placed.select("centre", "node", "size", "blocks", "block").join(texts, "node")
-        blocks = with_text.groupBy("centre", "block")
-        return blocks.applyInArrow(link, "centre long, node long, size long, blocks long, root long")
-
-    sized = with_group_totals(members, "centre", "node", blocks=_block_count(F.lit(True), block_nodes))
-    own_blocks = "if(node = centre, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    within = work.table(compare(sized.withColumn("block", F.explode(F.expr(own_blocks)))), "within-blocks")
-
-    # The centre has met everyone. Strays are dealt to the first blocks, which meet all; the others meet only those.
-    stray = F.col("root") != F.col("centre")
-    stray_blocks = _block_count(stray, block_nodes * _CROSS_BLOCK_FACTOR)
-    divided = with_group_totals(
-        within.where("blocks > 1 AND node != centre").drop("blocks"),
-        "centre",
-        "node",
-        strays=stray_blocks,
-        blocks=stray_blocks + _block_count(~stray, block_nodes * _CROSS_BLOCK_FACTOR),
-    ).where("strays > 0")
-    own = "if(root != centre, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), blocks - strays))"
-    paired = (
-        divided.withColumn("own", F.expr(own))
-        .withColumn("other", F.explode(F.expr("sequence(0, if(root != centre, blocks, strays) - 1)")))
-        .withColumn("block", F.expr("least(own, other) * blocks + greatest(own, other)"))
-    )
-    return within.union(compare(paired)).where("node != root").selectExpr("node AS src", "root AS dst").distinct()
-
-
-def _block_count(included: Column, nodes: int) -> Column:
-    """How many blocks the included nodes of a neighbourhood need."""
-    shingles = F.sum(F.when(included, F.col("size")).otherwise(0))
-    return F.ceil(F.greatest(F.count_if(included) / nodes, shingles / _BLOCK_SHINGLES))
+    """Add ``n_links``: the other rows of the same ``leader``, and those of all leaders that it links with."""
+    weights = nodes.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("rows"))
+    counts = link_counts(members, texts.join(weights, "node"), similarity, levels, block_nodes)
+    n_links = F.count("*") - 1 + F.coalesce(F.max("linked_rows"), F.lit(0))
+    return with_group_totals(nodes.join(counts, "node", "left"), "leader", "node", n_links=n_links).drop("linked_rows")

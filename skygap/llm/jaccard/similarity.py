@@ -52,23 +52,27 @@ class Similarity:
         possible = np.triu(100 * np.minimum.outer(sizes, sizes) >= self.percent * np.maximum.outer(sizes, sizes), 1)
         for order in range(self.orders):
             if len(left := _involved(possible)):
-                possible[np.ix_(left, left)] &= _overlaps([self.prefix(sets[row], order) for row in left]) > 0
+                possible[np.ix_(left, left)] &= shared_tokens([self.prefix(sets[row], order) for row in left]) > 0
         return possible
 
+    def links(self, sets: list[np.ndarray]) -> np.ndarray:
+        """The matrix of the candidates that are similar indeed. Each pair stands once, above the diagonal."""
+        linked = self.candidates(sets)
+        if len(left := _involved(linked)):
+            sizes = np.array([len(sets[row]) for row in left])
+            shared = shared_tokens([sets[row] for row in left])
+            linked[np.ix_(left, left)] &= 100 * shared >= self.percent * (np.add.outer(sizes, sizes) - shared)
+        return linked
+
     def components(self, sets: list[np.ndarray]) -> np.ndarray:
         """For each set, the first of the sets that it is linked to directly or through others."""
-        possible = self.candidates(sets)
+        first, second = np.nonzero(self.links(sets))
         labels = np.arange(len(sets))
-        if len(left := _involved(possible)):
-            sizes = np.array([len(sets[row]) for row in left])
-            shared = _overlaps([sets[row] for row in left])
-            similar = 100 * shared >= self.percent * (np.add.outer(sizes, sizes) - shared)
-            first, second = (left[ends] for ends in np.nonzero(possible[np.ix_(left, left)] & similar))
-            while (labels[first] != labels[second]).any():
-                ends = labels[first], labels[second]
-                np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
-                while (labels != labels[labels]).any():
-                    labels = labels[labels]
+        while (labels[first] != labels[second]).any():
+            ends = labels[first], labels[second]
+            np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
+            while (labels != labels[labels]).any():
+                labels = labels[labels]
         return labels
 
 
@@ -76,7 +80,7 @@ def _involved(pairs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
     """How many tokens each two different sets share, from the incidence matrix of the tokens that several hold."""
     tokens = np.concatenate(sets)
     order = np.argsort(tokens)

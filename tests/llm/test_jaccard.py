@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -83,6 +84,13 @@ def test_components_equal_those_of_all_pairs_although_neighbourhoods_are_divided
     assert sorted(values(found)) == expected
 
 
+def test_each_link_is_counted_once_although_neighbourhoods_overlap_and_are_divided(spark):
+    texts = [*families(Random(6), 10, 60), None, "", "", "twice", "TWICE"]
+    expected = Counter(row for pair in links([shingles(text, 3) for text in texts], 80) for row in pair)
+    found = find_near_copies(documents(spark, enumerate(texts)), Similarity(3, 80), block_nodes=2, count_links=True)
+    assert sorted(values(found, "doc_id", "n_links")) == [(row, expected[row]) for row in range(len(texts))]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     first, second = prose(Random(4), 100), prose(Random(5), 100)
     stay = [(2, first + " more"), (5, None), (6, ""), (6, ""), (None, second), (7, "twice")]
@@ -91,5 +99,6 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(values(kept), values(with_clashing_columns(documents(spark, stay), "stays")))
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_near_copies(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_rows_give_no_rows(spark, count_links):
+    assert find_near_copies(documents(spark, []), count_links=count_links).count() == 0
