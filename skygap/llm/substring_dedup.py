@@ -4,6 +4,9 @@ A text is cut where the gear hash of the last 16 characters is the least in a sl
 only on the text around them, so a passage is cut alike wherever it stands, and an insertion changes only the
 chunks next to it. Chunks vary less in size than with a test against a bit mask, so all of a repeated passage but
 some 40 characters at either end consists of repeated chunks. A run of one short word or sign is cut into equal ones.
+
+Chunks need no spaces, but they leave out the ends of a passage and can miss one of short words altogether. So repeats
+are also traced word by word from seeds, of which every long enough passage has one.
 """
 
 from dataclasses import dataclass
@@ -13,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygap.llm.support.arrays import list_array, mix, row_numbers, run_offsets
+from skygap.llm.support.arrays import list_array, mix, row_numbers, run_offsets, sliding
 from skygap.llm.support.bloom import BloomFilter, sparse_left_join
-from skygap.llm.support.frames import document_identity, packed, text_or_empty, with_computed
+from skygap.llm.support.frames import Kernel, document_identity, packed, text_or_empty, with_computed
 from skygap.llm.support.groups import with_group_totals
 from skygap.llm.support.texts import Pieces, code_points
+from skygap.llm.word_windows import PIECES, WordWindows
 from skygap.storage.folders import Scratch, measured
 
 ADDED_COLUMNS = ("removed_chars", "removed_spans", "repeated_chars")
@@ -38,8 +42,8 @@ class Chunker:
         codes, offsets = code_points(texts, "\0" * margin)
         starts, ends = offsets[:-1] + margin, offsets[1:] - margin
         hashes = gear_hashes(codes)
-        least_ahead = _sliding(np.minimum, hashes[::-1], self.window)[::-1]
-        minima = np.flatnonzero(_sliding(np.maximum, least_ahead, self.window) == hashes) + 1
+        least_ahead = sliding(np.minimum, hashes[::-1], self.window)[::-1]
+        minima = np.flatnonzero(sliding(np.maximum, least_ahead, self.window) == hashes) + 1
 
         is_cut = np.zeros(len(codes) + 1, bool)
         is_cut[self._spaced(minima, starts)] = True
@@ -70,25 +74,21 @@ def gear_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    """The least or greatest of the ``window`` values up to each place."""
-    result, reach = values.copy(), 1
-    while reach < window:
-        step = min(reach, window - reach)
-        result[step:] = extreme(result[step:], result[:-step])
-        reach += step
-    return result
-
-
 def remove_repeated_passages(
-    docs: DataFrame, min_chars: int = 128, within_documents: bool = False, chunker: Chunker = Chunker()
+    docs: DataFrame,
+    min_chars: int = 128,
+    within_documents: bool = False,
+    chunker: Chunker = Chunker(),
+    min_words: int = 50,
 ) -> DataFrame:
-    """Cut out of each whole ``text`` the runs of at least ``min_chars`` characters whose chunks all occur earlier.
+    """Cut out of each whole ``text`` the passages that occur earlier.
+
+    Every repeat of at least ``min_words`` words, which white space separates, goes from its first word to its last.
+    So does a run of at least ``min_chars`` characters whose chunks all occur earlier, however few words it has.
 
     Earlier means in a document with a smaller ``doc_id`` (a null id last), and with ``within_documents`` also further
-    up in the same one. With the defaults a repeat of 50 words is found, and a shared sentence or a refrain is left
-    alone. Null and empty texts stay as they are. Rows with the same id and text are one document, and all get its
-    result. Every row gives one row.
+    up in the same one. With the defaults a shared sentence or a refrain is left alone. Null and empty texts stay as
+    they are. Rows with the same id and text are one document, and all get its result. Every row gives one row.
 
     Returns:
         The rows with the shortened ``text``, and with ``removed_chars``, ``removed_spans`` (``start`` and ``end`` in
@@ -96,10 +96,9 @@ def remove_repeated_passages(
     """
     rows = docs.select(document_identity(), packed(docs, ADDED_COLUMNS))
     with Scratch(docs.sparkSession, "passages") as work:
-        fields = "digests array<long>, ends array<int>"
-        chunked = with_computed(rows, text_or_empty("row.text"), fields, lambda: chunker)
-        repeats = _repeated_chunks(work.table(chunked.drop("row"), "chunks"), within_documents, work)
-        findings = measured(_passages(repeats, min_chars), "passages")
+        by_chunks = _repeated_chunks(rows, chunker, within_documents, work).where(f"end - start >= {min_chars}")
+        by_words = _repeated_windows(rows, WordWindows(min_words), within_documents, work)
+        findings = measured(_passages(by_chunks.unionByName(by_words)), "passages")
 
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
     shortened = F.when(F.size(spans) > 0, _without(F.col("row.text"), spans)).otherwise(F.col("row.text"))
@@ -112,33 +111,77 @@ def remove_repeated_passages(
     return judged.select("row.*", *ADDED_COLUMNS)
 
 
-def _repeated_chunks(chunked: DataFrame, within_documents: bool, work: Scratch) -> DataFrame:
-    """``identity``, ``start`` and ``end`` of the chunks whose digest occurs elsewhere too, and which come ``later``."""
-    chunks = chunked.select("identity", "ends", F.posexplode("digests").alias("number", "digest")).selectExpr(
-        "digest", "struct(identity, nvl(get(ends, number - 1), 0) AS start, ends[number] AS end) AS place"
-    )
-    repeated = work.table(chunks.groupBy("digest").count().where("count > 1").select("digest"), "digests")
-    possible, _ = BloomFilter.of(repeated, "digest").split(chunks, "digest")
+def _repeated_chunks(rows: DataFrame, chunker: Chunker, within_documents: bool, results: Scratch) -> DataFrame:
+    """The runs of chunks that occur elsewhere too."""
+    with Scratch(rows.sparkSession, "chunks") as work:
+        fields = "digests array<long>, ends array<int>"
+        chunked = with_computed(rows, text_or_empty("row.text"), fields, lambda: chunker)
+        place = "struct(identity, nvl(get(ends, number - 1), 0) AS start, ends[number] AS end) AS place"
+        chunks = (
+            work.table(chunked.drop("row"), "chunks")
+            .select("identity", "ends", F.posexplode("digests").alias("number", "digest"))
+            .selectExpr("digest", place)
+        )
+        return results.table(_runs(_repeats(chunks, within_documents, work)), "chunk-runs")
+
+
+def _repeated_windows(rows: DataFrame, cutter: WordWindows, within_documents: bool, results: Scratch) -> DataFrame:
+    """The runs of word windows that occur elsewhere too.
+
+    Where all stretches of a seed are equal, as inside a copy, they stand for their windows. Where they differ, as at
+    the ends of a passage, the texts are read again and each window is looked up by itself.
+    """
+
+    def cut(texts: DataFrame, kernel: Kernel) -> DataFrame:
+        return with_computed(texts, text_or_empty("row.text"), PIECES, lambda: kernel).drop("row")
+
+    each, placed = ("identity", "inline(pieces)"), ("digest", "struct(identity, start, end) AS place")
+    with Scratch(rows.sparkSession, "windows") as work:
+        with Scratch(rows.sparkSession, "seeds") as seeding:
+            stretches = seeding.table(cut(rows, cutter.stretches), "stretches").selectExpr(*each)
+            totals = F.count("*").alias("count"), F.expr("min(digest) != max(digest) AS varies")
+            seeds = stretches.groupBy("seed").agg(*totals).where("count > 1").select("seed", "varies")
+            seeds = seeding.table(seeds, "seeds")
+            varying = BloomFilter.of(seeds.where("varies"), "seed")
+            unequal, others = varying.split(stretches, "seed")
+            equal, _ = BloomFilter.of(seeds, "seed").split(others, "seed")
+            holders = seeding.table(unequal.select("identity").distinct(), "holders")
+            reread, _ = BloomFilter.of(holders, "identity").split(rows, "identity")
+            windows, _ = varying.split(cut(reread, cutter.windows).selectExpr(*each), "seed")
+            pieces = work.table(equal.unionByName(windows).selectExpr(*placed), "pieces")
+        return results.table(_runs(_repeats(pieces, within_documents, work)), "word-runs")
+
+
+def _repeats(pieces: DataFrame, within_documents: bool, work: Scratch) -> DataFrame:
+    """The places whose digest occurs elsewhere too, and once more, marked with ``goes``, those that come later."""
+    repeated = work.table(pieces.groupBy("digest").count().where("count > 1").select("digest"), "digests")
+    possible, _ = BloomFilter.of(repeated, "digest").split(pieces, "digest")
     holder = F.col("place" if within_documents else "place.identity")
     totals = {"first": F.min(holder), "several": F.min(holder) != F.max(holder)}
     placed = with_group_totals(work.table(possible, "places"), "digest", "place", **totals)
-    return placed.where("several").select("place.*", (holder != F.col("first")).alias("later")).distinct()
-
-
-def _passages(repeats: DataFrame, min_chars: int) -> DataFrame:
-    """Join neighbouring chunks to runs, once all repeated ones and once the later ones, and sum up the long runs."""
-    both = repeats.withColumn("goes", F.expr("explode(if(later, array(false, true), array(false)))"))
-    length = F.col("end") - F.col("start")
-    # What lies before a chunk's end and in no chunk is the same throughout a run.
-    skipped = F.col("end") - F.sum(length).over(Window.partitionBy("identity", "goes").orderBy("start"))
-    runs = (
-        both.repartition("identity")
-        .withColumn("run", skipped)
+    repeats = placed.where("several").select("place", (holder != F.col("first")).alias("later"))
+    return repeats.selectExpr("place.*", "explode(if(later, array(false, true), array(false))) AS goes")
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """Join the spans of a document that touch or overlap, apart for each value of ``goes``."""
+    in_order = Window.partitionBy("identity", "goes").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.repartition("identity")
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("identity", "goes", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .where(length >= min_chars)
+        .drop("run")
     )
-    return runs.groupBy("identity").agg(
+
+
+def _passages(runs: DataFrame) -> DataFrame:
+    """For each document the ``spans`` that go, their length, and the length of all that is repeated."""
+    length = F.col("end") - F.col("start")
+    joined = _runs(runs)
+    return joined.groupBy("identity").agg(
         F.sort_array(F.collect_list(F.when(F.col("goes"), F.struct("start", "end")))).alias("spans"),
         F.sum(F.when(F.col("goes"), length)).alias("removed"),
         F.sum(F.when(~F.col("goes"), length)).alias("repeated"),

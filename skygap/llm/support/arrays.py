@@ -1,5 +1,6 @@
 """NumPy routines on ragged rows, which are held as one flat array and the offsets at which the rows begin."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +58,16 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], runs[1:] - runs[:-1]
 
 
+def sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, window: int) -> np.ndarray:
+    """Combine the ``window`` values up to each place by doubling. The later and the earlier part may overlap."""
+    result, reach = values.copy(), 1
+    while reach < window:
+        step = min(reach, window - reach)
+        result[step:] = combine(result[step:], result[:-step])
+        reach += step
+    return result
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Ragged rows as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

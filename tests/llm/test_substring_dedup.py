@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skygap.llm.substring_dedup import Chunker, gear_hashes, remove_repeated_passages
 from tests.builders import values
@@ -53,6 +54,35 @@ def test_later_occurrences_of_passages_go_and_all_else_stays(spark):
             assert (row.text, row.removed_chars, row.removed_spans) == (text, 0, [])
 
 
+def test_a_passage_of_short_words_goes_from_its_first_word_to_its_last(spark):
+    random, texts, expected = Random(6), [], []
+    for letters, count in [(1, 49), (1, 50), (2, 51), (3, 51), (4, 50)] * 20:
+        passage = " ".join("".join(random.choices("abcdefghé", k=letters)) for _ in range(count))
+        for copy in range(2):
+            before = f"{prose(random, random.randrange(60))} {len(texts)}{'<>'[copy]}" + " \n"[copy]
+            texts.append(before + passage + " \n"[copy] + f"{len(texts)} {prose(random, random.randrange(60))}")
+            spans = [(len(before), len(before) + len(passage))] if count >= 50 else []
+            expected.append((len(passage) * len(spans), spans * copy))
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(row.repeated_chars, [tuple(span) for span in row.removed_spans]) for row in found] == expected
+
+
+@pytest.mark.parametrize("within_documents", [False, True])
+def test_overlapping_excerpts_lose_what_a_comparison_of_all_windows_finds(spark, within_documents):
+    random = Random(7)
+    source = random.choices("abcdefgh", k=3000)
+    starts = [random.sample(range(2900), 3) for _ in range(40)]
+    texts = [" ".join(word for at in own for word in source[at : at + random.randrange(30, 130)]) for own in starts]
+    docs, seen = documents(spark, enumerate(texts)), {}
+    for row in remove_repeated_passages(docs, 10**6, within_documents).orderBy("doc_id").collect():
+        text, expected = texts[row.doc_id], set()
+        for at in range(0, len(text) - 98, 2):
+            holder = row.doc_id, at * within_documents
+            if seen.setdefault(text[at : at + 99], holder) != holder:
+                expected.update(range(at, at + 99))
+        assert {at for start, end in row.removed_spans for at in range(start, end)} == expected
+
+
 def test_a_passage_of_one_short_word_again_and_again_is_found_whatever_precedes_it(spark):
     random, runs = Random(5), ["a " * 120, "buy " * 60, "buy now " * 30, "=" * 240]
     texts = [f"{prose(random, 20 + copy)} {run}{prose(random, 20)}" for run in runs for copy in range(10)]
