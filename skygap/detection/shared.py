@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from skygap.detection.encounters import detect
 from skygap.detection.positions import IS_COMPLETE_RECORD, airborne_positions
-from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, cartesian_km, on_globe, signed_turn
+from skygap.functions.geo import KM_PER_DEGREE, KM_PER_NAUTICAL_MILE, on_globe, signed_turn
 from skygap.functions.times import HOUR_S
 from skygap.operators.columns import computed_once
 from skygap.operators.components import sized_components
-from skygap.operators.grid import Axis, globe_axes, grid_join
+from skygap.operators.grid import SLACK, Axis, globe_axes, grid_join
 from skygap.operators.lookup import lookup_join
 from skygap.rules import MAX_KM_PER_S, STANDARD, Rules
 from skygap.schemas import PAIR
@@ -25,10 +25,21 @@ MAX_LINK_S = 200
 # How far a record may lie from where dead reckoning puts it: a fixed part, and a share of the way flown.
 POSITION_ERROR_KM = 1.0
 COURSE_ERROR = 0.5
-# Without a registration to vouch for it, a link needs the two records this near when both are flown to a common tick.
-UNNAMED_REACH_KM = 4.0
+_MAX_LINK_KM = MAX_LINK_S * MAX_KM_PER_S + POSITION_ERROR_KM
 _TICK_S = 40
-_RECKONED = ("reckoned_x", "reckoned_y", "reckoned_z")
+
+_PLAUSIBLE, _TOO_FAST = (f"(hypot(vx, vy) {sign} {MAX_KM_PER_S}D) IS TRUE" for sign in ("<=", ">"))
+# How two sightings are brought to one moment: the velocity of the first, that of the second, the share of the time
+# between them for which the first is flown, and the width in km of the cells in which they meet. One that is flown
+# all the way covers far more ground and meets mere points, so its cells are wider.
+_MEETINGS = (
+    (_PLAUSIBLE, _PLAUSIBLE, 0.5, 4),
+    (_PLAUSIBLE, "vx IS NULL", 1.0, 32),
+    ("vx IS NULL", "true", 0.0, 32),
+    (_PLAUSIBLE, _TOO_FAST, 0.0, 32),
+    (_TOO_FAST, "true", 1.0, 32),
+)
+_CELL = ("meeting", "share", "tick", "cell_y", "cell_x")
 
 _SIGHTING = ("icao", "reg", "pos_time_ms", "lat", "lon")
 _NODE = f"xxhash64({', '.join(_SIGHTING)})"
@@ -79,33 +90,79 @@ def _candidate_links(sightings: DataFrame) -> DataFrame:
     """Nearby sightings of one address: earlier ones with the same registration, and for one without, any with.
 
     A registration is part of the join key, so the many aircraft of a factory address are not compared. A sighting
-    without one meets only those that dead reckoning puts at its own place at some common moment.
+    without one meets those that can be at its own place at a common moment, given all the error that a link may
+    have. So no link is missed, though a pair may come several times.
     """
-    axes = [Axis("at_s", MAX_LINK_S, cell_reaches=4), *globe_axes(MAX_LINK_S * MAX_KM_PER_S + POSITION_ERROR_KM)]
+    axes = [Axis("at_s", MAX_LINK_S, cell_reaches=4), *globe_axes(_MAX_LINK_KM)]
     in_time, is_earlier = F.expr(f"abs(at_s - at_s2) <= {MAX_LINK_S}"), F.expr("(at_s2, node2) < (at_s, node)")
     named = sightings.where("reg != ''")
     alike = grid_join(named, named, ["icao", "reg"], axes, in_time & is_earlier).withColumn("reg2", F.col("reg"))
 
-    reckoned = _reckoned(sightings)
-    places = [Axis(name, UNNAMED_REACH_KM, cell_reaches=4) for name in _RECKONED]
-    apart_km = " + ".join(f"pow({name} - {name}2, 2)" for name in _RECKONED)
-    meets_halfway = F.expr(f"tick = round((at_s + at_s2) / {2 * _TICK_S}) AND sqrt({apart_km}) <= {UNNAMED_REACH_KM}D")
-    may_follow = in_time & meets_halfway & (is_earlier | (F.col("reg2") != ""))
-    unnamed = grid_join(reckoned.where("reg = ''"), reckoned, ["icao", "tick"], places, may_follow)
+    seeking = _in_reachable_cells(_reckoned(sightings.where("reg = ''"), first=True), sightings.columns)
+    sought = _in_reachable_cells(_reckoned(sightings, first=False), sightings.columns)
+    at_meeting = F.expr(f"tick = floor((at_s + share * (at_s2 - at_s)) / {_TICK_S})")
+    may_follow = in_time & at_meeting & (is_earlier | (F.col("reg2") != ""))
+    unnamed = grid_join(seeking, sought, ["icao", *_CELL], [Axis("at_s", MAX_LINK_S)], may_follow)
     return alike.unionByName(unnamed.select(*alike.columns))
 
 
-def _reckoned(sightings: DataFrame) -> DataFrame:
-    """Where, in Earth-centred km, each sighting's aircraft would be at each ``tick`` up to half a link away."""
-    first, last = (f"bigint(round((at_s {sign} {MAX_LINK_S / 2}D) / {_TICK_S}))" for sign in "-+")
-    east, north = (f"nvl({speed}, 0) * (tick * {_TICK_S} - at_s)" for speed in ("vx", "vy"))
-    moves = (
-        f"-{east} * sin(radians(lon)) - {north} * sin(radians(lat)) * cos(radians(lon))",
-        f"{east} * cos(radians(lon)) - {north} * sin(radians(lat)) * sin(radians(lon))",
-        f"{north} * cos(radians(lat))",
+def _reckoned(sightings: DataFrame, first: bool) -> DataFrame:
+    """For each kind of ``meeting`` and each ``tick``, the box in km from a sighting in which its aircraft can be.
+
+    The boxes of two sightings together allow for the error of a link. Without a plausible velocity the aircraft
+    may have gone any way at ``MAX_KM_PER_S``.
+    """
+    meetings = ", ".join(
+        f"struct({own if first else other} AS applies, {number} AS meeting, {share}D AS share, "
+        f"{MAX_LINK_S * (share if first else 1 - share)}D AS span_s, {cell_km / KM_PER_DEGREE}D AS cell_degrees)"
+        for number, (own, other, share, cell_km) in enumerate(_MEETINGS)
+    )
+    earliest, latest = (f"floor((at_s {sign} span_s) / {_TICK_S})" for sign in "-+")
+    ticks = computed_once(
+        sightings.selectExpr("*", f"inline(array({meetings}))")
+        .where("applies")
+        .selectExpr("*", f"explode(sequence({earliest}, {latest})) AS tick"),
+        from_s=f"greatest(tick * {_TICK_S} - at_s, -span_s)",
+        to_s=f"least((tick + 1) * {_TICK_S} - at_s, span_s)",
+        drift_x=f"if({_PLAUSIBLE}, vx, 0)",
+        drift_y=f"if({_PLAUSIBLE}, vy, 0)",
+        spread=f"if({_PLAUSIBLE}, {COURSE_ERROR}D * hypot(vx, vy), {MAX_KM_PER_S}D)",
+    )
+
+    def edge(extreme: str, sign: str, drift: str) -> str:
+        ends = ", ".join(f"{drift} * {seconds} {sign} spread * abs({seconds})" for seconds in ("from_s", "to_s"))
+        return f"{extreme}({ends}) {sign} {SLACK * POSITION_ERROR_KM / 2}D"
+
+    return computed_once(
+        ticks,
+        west=edge("least", "-", "drift_x"),
+        east=edge("greatest", "+", "drift_x"),
+        south=edge("least", "-", "drift_y"),
+        north=edge("greatest", "+", "drift_y"),
+    )
+
+
+def _in_reachable_cells(boxes: DataFrame, columns: list[str]) -> DataFrame:
+    """A row for each cell that a box touches. Rows of cells go round the globe, and have fewer towards the poles."""
+    # A link measures longitude at the mean latitude of its two sightings, which is at most this far from either.
+    leeway = _MAX_LINK_KM / 2 / KM_PER_DEGREE
+    latitudes = f"least(abs(lat) + {leeway}D, 90)", f"greatest(abs(lat) - {leeway}D, 0)"
+
+    def column(extreme: str, km: str) -> str:
+        degrees = ", ".join(f"{km} / ({KM_PER_DEGREE}D * cos(radians({lat})))" for lat in latitudes)
+        return f"floor((lon + {extreme}({degrees})) / 360 * around)"
+
+    lowest, highest = (f"floor((lat + {km} / {KM_PER_DEGREE}D) / cell_degrees)" for km in ("south", "north"))
+    rows = computed_once(
+        boxes.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS cell_y"),
+        around="greatest(floor(360 * cos(radians((cell_y + 0.5D) * cell_degrees)) / cell_degrees), 1)",
+    )
+    return (
+        computed_once(rows, from_x=column("least", "west"), to_x=column("greatest", "east"))
+        .selectExpr("*", "explode(sequence(from_x, least(to_x, from_x + around - 1))) AS unwrapped")
+        .withColumn("cell_x", F.expr("pmod(unwrapped, around)"))
+        .select(*columns, *_CELL)
     )
-    ticks = sightings.selectExpr("*", f"explode(sequence({first}, {last})) AS tick")
-    return computed_once(ticks, **{name: f"{at} + ({by})" for name, at, by in zip(_RECKONED, cartesian_km(), moves)})
 
 
 def track_positions(tracked: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -136,6 +137,32 @@ def test_tracks_are_pure_even_if_registrations_are_hidden(spark, large_dir):
     assert total / len(tracks) >= 5
 
 
+def test_links_equal_those_of_the_unfiltered_join(spark, monkeypatch):
+    # Made-up flights that swerve, with missing and absurd velocities, also at longitude 180 and at the poles.
+    random, rows = Random(1), []
+    for flight in range(300):
+        lat, lon = random.choice([(37.0, -122.0), (0.0, 179.9), (-75.0, -180.0), (89.7, 0.0), (-90.0, 10.0)])
+        at_s, speed, course = NEW_YEAR + random.uniform(0, 300), random.uniform(0, 0.39), random.uniform(0, 7)
+        for _ in range(6):
+            seconds, course = random.choice([0.5, 60, 120, 199.9]), course + random.uniform(-0.5, 0.5)
+            vx, vy, at_s = speed * math.sin(course), speed * math.cos(course), at_s + seconds
+            lat = max(-90.0, min(90.0, lat + vy * seconds / 111.2))
+            lon = (lon + vx * seconds / 111.2 / max(math.cos(math.radians(lat)), 0.001) + 180) % 360 - 180
+            told = random.choice([None, None, 0.7, 1, 1, 1, 1.9, 1e9])
+            velocity = (vx * told, vy * told) if told else (None, None)
+            rows.append((len(rows), f"A{flight % 100}", random.choice(["", "", "", "R"]), lat, lon, *velocity, at_s))
+    schema = "node long, icao string, reg string, lat double, lon double, vx double, vy double, at_s double"
+    sightings = frame(spark, schema, rows)
+    found = set(values(shared._best_links(sightings)))
+
+    pairs = sightings.crossJoin(sightings.toDF(*(f"{name}2" for name in sightings.columns))).where(
+        f"icao = icao2 AND abs(at_s - at_s2) <= {shared.MAX_LINK_S} "
+        "AND if(reg = reg2, (at_s2, node2) < (at_s, node), reg = '')"
+    )
+    monkeypatch.setattr(shared, "_candidate_links", lambda _: pairs)
+    assert found == set(values(shared._best_links(sightings))) and len(found) > 900
+
+
 def test_motion_is_measured_across_the_edge_of_a_block(spark):
     places = [(0.0, 0.0, 5000), (0.01, 0.0, 5000), (0.01, 0.01, 5200), (5.0, 0.01, 5200)]
     fixes = frame(spark, FIXES, [("A", BLOCK_S + 10 * (step - 2), *place) for step, place in enumerate(places)])
