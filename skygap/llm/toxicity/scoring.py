@@ -4,6 +4,7 @@ The features of a text are which words it has, and which beginnings of words: th
 that no label has shown. Spark keeps the features that go with the labels, and only these reach the fit.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygap.llm.support.arrays import SparseRows, list_array, offsets_of, tally
+from skygap.llm.support.arrays import SparseRows, list_array, offsets_of, row_numbers, tally
 from skygap.llm.support.frames import Kernel, broadcast, text_or_empty, with_computed
 from skygap.llm.support.texts import WordSplitter
 from skygap.llm.toxicity.ordinal import OrdinalModel, fit_ordinal
@@ -21,8 +22,10 @@ from skygap.storage.folders import Scratch
 
 # How much of a word each of its features covers; None is all of it.
 _WORD_PARTS = (4, 5, 7, None)
-# The G statistic that a feature needs. Chance reaches it for about one feature in a million.
-_MIN_EVIDENCE = 24.0
+# The G statistics that may be asked of a feature. Chance reaches the first for about one feature in a million, and the
+# last for one in twenty.
+EVIDENCE_CUTOFFS = (24.0, 20.0, 16.0, 12.0, 8.0, 4.0)
+_FOLDS = 3
 # A feature marks toxic texts if it is this many times as frequent in them.
 _MARKER_LIFT = 10.0
 
@@ -63,7 +66,12 @@ class Examples:
 
 
 def collect_examples(
-    docs: DataFrame, labels: DataFrame, grade: str = "toxic", max_examples: int = 20_000, max_features: int = 1024
+    docs: DataFrame,
+    labels: DataFrame,
+    grade: str = "toxic",
+    max_examples: int = 20_000,
+    max_features: int = 1024,
+    min_evidence: float | Sequence[float] = EVIDENCE_CUTOFFS,
 ) -> Examples:
     """Join documents with their labels, and bring a bounded sample to the submitting machine.
 
@@ -74,6 +82,8 @@ def collect_examples(
         grade: The column of ``labels`` with whole numbers from 0 up.
         max_examples: The most documents to learn from. They are chosen by a hash of their id and read whole.
         max_features: The most features to keep, by the evidence that their presence depends on the grade.
+        min_evidence: The G statistic that a feature needs. Of several, the one that predicts held-out labels best
+            is taken. If no feature reaches any, those with the most evidence are kept.
     """
     graded = labels.select("doc_id", F.col(grade).cast("long").alias("grade")).dropna()
     highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -82,7 +92,9 @@ def collect_examples(
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     with Scratch(docs.sparkSession, "toxicity") as work:
         bags = work.table(with_computed(texts, F.col("text"), "bag array<long>", _feature_sets).drop("text"), "bags")
-        features = _telling_features(bags, max_features)
+        bags = bags.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)))
+        evidence, *without_fold = _telling_features(bags, max_features, work)
+        features = pd.concat([evidence, *without_fold]).index.unique().to_numpy(np.int64)
 
         def narrow(lists: pa.Array) -> list[pa.Array]:
             found = _presence(pd.Index(features), lists.flatten().to_numpy(), offsets_of(lists.value_lengths()))
@@ -92,7 +104,10 @@ def collect_examples(
     kept = rows["bag"].combine_chunks()
     columns = kept.flatten().to_numpy()
     presence = SparseRows(offsets_of(kept.value_lengths()), columns, np.ones(len(columns), np.int8))
-    return Examples(features, presence, rows["grade"].to_numpy())
+    examples = Examples(features, presence, rows["grade"].to_numpy())
+    cutoffs = [cutoff for cutoff in np.atleast_1d(min_evidence) if cutoff <= evidence.max()] or [evidence.max()]
+    cutoff = _best_cutoff(examples, rows["fold"].to_numpy(), without_fold, cutoffs)
+    return _part(examples, np.ones(len(rows), bool), evidence.index[evidence >= cutoff])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,17 +160,54 @@ def _presence(known: pd.Index, hashes: np.ndarray, offsets: np.ndarray) -> Spars
     return replace(counts, values=np.ones_like(counts.values))
 
 
-def _telling_features(bags: DataFrame, limit: int) -> np.ndarray:
-    """The features with the highest G statistic of the table of presence against grade."""
-    sizes = bags.groupBy("grade").agg(F.count("*").alias("size"))
-    examples = bags.count()
-    counts = bags.select("grade", F.explode("bag").alias("feature")).groupBy("feature", "grade").count()
+def _part(examples: Examples, chosen: np.ndarray, features: pd.Index) -> Examples:
+    """The examples that a mask chooses, with only the given features."""
+    offsets = examples.presence.offsets
+    columns = features.get_indexer(examples.features)[examples.presence.columns]
+    kept = np.flatnonzero((columns >= 0) & chosen[row_numbers(offsets)])
+    lengths = np.diff(np.searchsorted(kept, offsets))[chosen]
+    presence = SparseRows(offsets_of(lengths), columns[kept], np.ones(len(kept), np.int8))
+    return Examples(features.to_numpy(np.int64), presence, examples.grades[chosen])
+
+
+def _best_cutoff(examples: Examples, folds: np.ndarray, without_fold: list[pd.Series], cutoffs: list[float]) -> float:
+    """The cut-off with the highest F1 of toxic against harmless; the strictest of those that tie.
+
+    Each fold is predicted from features and weights that were chosen without it.
+    """
+    binary = replace(examples, grades=np.minimum(examples.grades, 1))
+    toxic = binary.grades > 0
+
+    def held_out_f1(cutoff: float) -> float:
+        said = np.zeros(len(toxic), bool)
+        for fold, evidence in enumerate(without_fold):
+            held_out, features = folds == fold, evidence.index[evidence >= cutoff]
+            model = _part(binary, ~held_out, features).fit()
+            exceeding = model.ordinal.exceeding(_part(binary, held_out, features).presence)
+            said[held_out] = model.grades[(exceeding > 0.5).sum(axis=1)] > 0
+        return 2 * (said & toxic).sum() / max(said.sum() + toxic.sum(), 1)
+
+    return max(sorted(cutoffs, reverse=True), key=held_out_f1) if len(cutoffs) > 1 else cutoffs[0]
+
+
+def _telling_features(bags: DataFrame, limit: int, work: Scratch) -> list[pd.Series]:
+    """By feature, the highest G statistics of presence against grade: over all folds, and then without each one."""
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.array(*(F.count_if(F.col("fold") != n) for n in range(-1, _FOLDS))).alias("n"))
 
     def log_likelihood(hits: str, trials: str) -> str:
         return " + ".join(f"nvl({n} * ln({n} / {trials}), 0)" for n in (hits, f"({trials} - {hits})"))
 
-    evidence = f"2 * (sum({log_likelihood('count', 'size')}) - ({log_likelihood('sum(count)', str(examples or 1))}))"
-    by_feature = counts.join(F.broadcast(sizes), "grade").groupBy("feature")
-    scored = by_feature.agg(F.expr(f"round({evidence}, 6) AS evidence"))
-    best = scored.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    sizes = work.table(counted(bags, "grade").withColumnRenamed("n", "sizes"), "sizes")
+    counts = counted(bags.select("grade", "fold", F.explode("bag").alias("feature")), "feature", "grade")
+    counts = work.table(counts.join(F.broadcast(sizes), "grade"), "counts")
+    per_grade, found = sizes.collect(), []
+    for part in range(_FOLDS + 1):
+        examples = str(sum(row.sizes[part] for row in per_grade) or 1)
+        evidence = f"2 * (sum({log_likelihood('count', 'size')}) - ({log_likelihood('sum(count)', examples)}))"
+        seen = counts.selectExpr("feature", f"n[{part}] AS count", f"sizes[{part}] AS size").where("count > 0")
+        scored = seen.groupBy("feature").agg(F.expr(f"round({evidence}, 6) AS evidence"))
+        best = scored.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
+        found.append(pd.Series(best["evidence"].to_numpy(), best["feature"].to_numpy()))
+    return found

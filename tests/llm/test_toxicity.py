@@ -46,6 +46,15 @@ def test_an_unseen_form_of_a_word_counts(spark, model):
     assert values(score_toxicity(documents(spark, [(1, "vilewordiness")]), model), "toxic") == [True]
 
 
+@pytest.mark.parametrize("options", [{}, {"min_evidence": 1000.0}])
+def test_few_labels_still_teach_a_marker(spark, options):
+    random, labels = Random(2), [(number, int(number < 4)) for number in range(24)]
+    docs = documents(spark, [(number, f"{prose(random, 30)} {INSULTS[grade]}") for number, grade in labels])
+    fitted = collect_examples(docs, frame(spark, LABELS, labels), **options).fit()
+    unseen = documents(spark, [(1, f"{prose(random, 30)} grumble"), (2, prose(random, 30))])
+    assert values(score_toxicity(unseen, fitted), "toxic") == [True, False]
+
+
 def test_empty_tables(spark, model):
     ignorant = collect_examples(documents(spark, []), frame(spark, LABELS, [])).graded_by_intensity().fit()
     assert values(score_toxicity(documents(spark, [(1, "grumble")]), ignorant)) == [(1, "grumble", 0, 0, 0, False)]
