@@ -15,7 +15,6 @@ from skygap.functions.ordering import unordered_pair
 from skygap.learning.motion import steps
 from skygap.operators.components import sized_components
 from skygap.operators.lookup import lookup_join
-from skygap.operators.ranking import top_per_group
 from skygap.rules import LEG_GAP_S
 from skygap.schemas import FIX, POSITION_KEY, UNORDERED_PAIR, second
 from skygap.storage.folders import checkpoint
@@ -30,7 +29,6 @@ CONTRAST = 3
 _SQUARE_CELLS = 4
 # Fewer busy cells are a crossing or a holding point, not a route.
 MIN_CELLS = 3
-LISTED_PAIRS = 20
 
 # The neighbouring cell, as steps north and east, in each of the eight directions clockwise from north.
 _AHEAD = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
@@ -101,21 +99,18 @@ def _paths(used: DataFrame, corridors: DataFrame) -> DataFrame:
 
 
 def _pairs_met(involved_moves: DataFrame, encounters: DataFrame) -> DataFrame:
-    """How many pairs met while one of the two was in each corridor, and those that did so in most seconds."""
+    """How many pairs met while one of the two was in each corridor, and all that did so in several seconds."""
     sides = encounters.select(*unordered_pair(), "pos_time").withColumn("icao", F.explode(F.array(*UNORDERED_PAIR)))
     pairs = (
         involved_moves.join(sides, list(POSITION_KEY))
         .groupBy("corridor_id", *UNORDERED_PAIR)
         .agg(F.count_distinct("pos_time").alias("seconds"))
     )
-    order = ["seconds DESC", *UNORDERED_PAIR]
-    recurring = (
-        top_per_group(pairs.where("seconds > 1"), ["corridor_id"], order, LISTED_PAIRS, "place")
-        .groupBy("corridor_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, struct(icao_a, icao_b, seconds) AS pair))).pair"))
-        .toDF("corridor_id", "recurring_pairs")
+    ranked = "struct(-seconds AS place, struct(icao_a, icao_b, seconds) AS pair)"
+    return pairs.groupBy("corridor_id").agg(
+        F.count("*").alias("pairs"),
+        F.expr(f"sort_array(collect_list({ranked}) FILTER (WHERE seconds > 1)).pair AS recurring_pairs"),
     )
-    return pairs.groupBy("corridor_id").agg(F.count("*").alias("pairs")).join(recurring, "corridor_id", "left")
 
 
 def _flow_number(north: str = "0", east: str = "0", turn: str = "0") -> str:

@@ -211,6 +211,19 @@ def test_corridors_are_the_ways_that_many_aircraft_take(spark):
     assert route.path[0].lon > 179 and route.path[-1].lon < -179
 
 
+def test_a_busy_corridor_names_all_its_recurring_pairs(spark):
+    rows = [
+        (f"P{pair:02}{side}", pair * 1000 + step * 10, 10.0 + side / 1e4 + step / 100, 20.02, 35_000)
+        for pair in range(25)
+        for side in range(2)
+        for step in range(36 + pair % 2)
+    ]
+    fixes, airports = frame(spark, FIXES, rows), frame(spark, AIRPORT, [airport(1, 12.0, 20.02)])
+    (route,) = corridors.find_corridors(fixes, encounters_among(fixes, airports), airports).collect()
+    expected = [(f"P{pair:02}0", f"P{pair:02}1", 35 + pair % 2) for pair in [*range(1, 25, 2), *range(0, 25, 2)]]
+    assert (route.pairs, [tuple(pair) for pair in route.recurring_pairs]) == (25, expected)
+
+
 @pytest.mark.parametrize(
     ("name", "key"),
     [
