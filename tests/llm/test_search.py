@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from skygap.llm.queries import read_table, similar_documents
-from skygap.llm.search import build_index, search
+from skygap.llm.search import build_index, ranking, search
 from skygap.llm.search.wand import Bm25, Shard
 from tests.builders import frame, values
 from tests.llm.corpus import documents, with_clashing_columns, word
@@ -76,6 +76,23 @@ def test_pruning_skips_most_documents_and_changes_nothing():
     assert shard.evaluated < 0.4 * 4000 * len(queries)
 
 
+def test_later_shards_return_only_documents_that_can_be_among_the_best(spark, tmp_path, monkeypatch):
+    random, shards, merged, returned = Random(3), 4 * spark.sparkContext.defaultParallelism, ranking._merged, []
+    docs = [(number, zipf_text(random, 40) if number % 10 else "tied copy") for number in range(10 * shards, 0, -1)]
+    queries = [*docs[1::10], (0, "tied")]
+
+    def counting(found, *others):
+        returned.append(found.selectExpr("sum(size(doc_ids))").first()[0])
+        return merged(found, *others)
+
+    monkeypatch.setattr(ranking, "_merged", counting)
+    index = build_index(documents(spark, docs).coalesce(1), str(tmp_path / "index"), 10)
+    found = values(search(index, frame(spark, QUERIES, queries), k=3))
+    expected = ranked_by_brute_force(docs, queries, 3)
+    assert {row[:3]: row[3] for row in found} == pytest.approx({row[:3]: row[3] for row in expected})
+    assert returned[-1] < 0.5 * 3 * shards * len(queries)
+
+
 @pytest.mark.parametrize(("docs", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
 def test_nothing_is_found_in_or_for_nothing(spark, tmp_path, docs, queries):
     index = build_index(documents(spark, docs), str(tmp_path / "index"))
