@@ -1,63 +1,207 @@
-"""Aggregate the points that lie above and to the right of each of many corners, without pairing points with corners.
+"""Count the names in each of many equal squares and find its least point, without pairing points with squares.
 
-Both axes are divided into fine bins. The bins to the right of a corner are covered by a few strips of several
-widths, and each strip keeps running totals from its top. Only the points in a corner's own bins meet it directly.
+Squares are grouped by the *tile* that their centre lies in, and a point is sent to the four tiles or so whose squares
+can hold it. A tile is no wider than a square, so the centres of the squares that hold a point fill a *quadrant* of
+the tile. Running totals over quadrants then answer all its squares at once, however far a name's points are spread.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygap.operators.lookup import lookup_join
+from skygap.storage.folders import measured
 
-# Each of so many widths of strip is 2**_STRIP_BITS times the one before.
-_LEVELS = 5
-_STRIP_BITS = 3
-BINS = 2 ** (_LEVELS * _STRIP_BITS)
-_PLACE = ("x", "y", "bin_x", "bin_y")
+# A crowded tile is divided, so that a task holds about this many points and this many squares at most.
+GROUP_ROWS = 200_000
+_AXES = ("x", "y")
 
 
 def quadrant_totals(
-    points: DataFrame, corners: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
+    points: DataFrame,
+    squares: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    cost: str,
+    reach: float,
+    sparse_rows: int,
 ) -> DataFrame:
-    """For each corner, merge the values of the points with its keys whose ``x`` and ``y`` are at least its own.
+    """For each square, sum up the points with its keys that lie within ``reach`` of its centre on both axes.
 
-    Both inputs are read several times. They have ``x`` and ``y``, and ``bin_x`` and ``bin_y`` below ``BINS``, which
-    never fall as their coordinate rises. No window holds more than ``BINS`` rows, however many points a key has.
+    Both inputs are read several times. Points have finite ``x`` and ``y``. Squares are distinct and have finite
+    ``centre_x`` and ``centre_y``.
 
     Args:
-        merges: For each value column of the points, an aggregate that can be applied to its own results, as ``sum``.
+        reach: A power of two, so that no rounding can widen a tile.
+        sparse_rows: A tile with no more points is simply joined with its squares.
 
     Returns:
-        ``keys``, ``x``, ``y`` and the merged values of each distinct corner; nulls or no row if it has no point.
+        For each square with a point: ``keys``, its centre, the number of distinct ``names`` as ``found``, and the
+        ``least`` struct of ``cost`` and ``names``.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    points = points.groupBy(*keys, *_PLACE).agg(*merged)
-    corners = corners.select(*keys, *_PLACE).distinct()
-    found = [*keys, "x", "y", *merges]
-
-    def in_own_bin(axis: str) -> DataFrame:
-        renamed = (name if name == f"bin_{axis}" else f"{name} AS point_{name}" for name in _PLACE)
-        near = lookup_join(corners, points.selectExpr(*keys, *renamed, *merges), [*keys, f"bin_{axis}"])
-        return near.where("point_x >= x AND point_y >= y")
-
-    level, own_strip = f"explode(sequence(0, {_LEVELS - 1})) AS level", f"shiftright(bin_x, {_STRIP_BITS} * level)"
-    slot = [*keys, "level", "strip", "bin_y"]
-    lookups = (
-        corners.selectExpr("*", level)
-        .selectExpr("*", f"explode(sequence({own_strip}, {own_strip} | {2**_STRIP_BITS - 1})) AS strip")
-        .where(f"strip > {own_strip}")
+    if math.frexp(reach)[0] != 0.5:
+        raise ValueError(f"the reach must be a power of two, not {reach!r}")
+    square, tile = [*keys, "centre_x", "centre_y"], [*keys, "tile_x", "tile_y"]
+    squares = squares.selectExpr(*square, *(f"{_tile(f'centre_{axis}', reach)} AS tile_{axis}" for axis in _AXES))
+    points = _in_tiles(_with_crowd(points, names), reach)
+    sizes = points.groupBy(*tile, "crowd").agg(F.count("*").alias("points"))
+    tiles = sizes.join(squares.groupBy(*tile).agg(F.count("*").alias("squares")), tile).selectExpr(
+        *tile,
+        "crowd",
+        "monotonically_increasing_id() AS tile_no",
+        f"points <= {sparse_rows} AS is_sparse",
+        f"ceil(points / {GROUP_ROWS}) AS parts",
+        f"ceil(squares / {GROUP_ROWS}) AS blocks",
     )
-    above = Window.partitionBy(*slot[:-1]).orderBy(F.desc("bin_y")).rowsBetween(Window.unboundedPreceding, -1)
-    running = (
-        points.selectExpr("*", level)
-        .withColumn("strip", F.expr(own_strip))
-        .unionByName(lookups, allowMissingColumns=True)
-        .groupBy(*slot)
-        .agg(*merged)
-        .select(*slot, *(merge(name).over(above).alias(name) for name, merge in merges.items()))
+    tiles = measured(tiles, "tiles")
+
+    def in_tiles(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return lookup_join(points, chosen, [*tile, "crowd"]), lookup_join(squares, chosen, tile)
+
+    point, asking = [*_AXES, cost, *names], [*square, "crowd"]
+    few, their_squares = in_tiles(tiles.where("is_sparse"))
+    compared = (
+        lookup_join(their_squares.select("tile_no", *asking), few.select("tile_no", *point), ["tile_no"])
+        .where(" AND ".join(f"{axis} BETWEEN centre_{axis} - {reach}D AND centre_{axis} + {reach}D" for axis in _AXES))
+        .groupBy(*asking)
+        .agg(F.count_distinct(F.struct(*names)).alias("found"), F.min(F.struct(cost, *names)).alias("least"))
+        .select(*asking, "found", "least.*")
     )
-    parts = lookup_join(lookups, running, slot), in_own_bin("x"), in_own_bin("y").where("point_bin_x > bin_x")
-    first, second, third = (part.select(*found) for part in parts)
-    return first.union(second).union(third).groupBy(*keys, "x", "y").agg(*merged)
+
+    def sweep(own_points: pa.Table, own_squares: pa.Table) -> pa.Table:
+        found, least = _sweep(own_points, own_squares, names, cost, reach)
+        answers = own_squares.select(asking).append_column("found", pa.array(found)).filter(found > 0)
+        for name in (cost, *names):
+            answers = answers.append_column(name, own_points[name].take(least))
+        return answers
+
+    many, their_squares = in_tiles(tiles.where("NOT is_sparse"))
+    part = f"pmod(if(crowd = '', xxhash64({', '.join(names)}), xxhash64(x, y, {cost})), parts) AS part"
+    block = "pmod(xxhash64(centre_x, centre_y), blocks) AS block"
+    left = many.selectExpr("tile_no AS no", part, "explode(sequence(0, blocks - 1)) AS block", *point)
+    right = their_squares.selectExpr("tile_no AS no", "explode(sequence(0, parts - 1)) AS part", block, *asking)
+    groups = left.groupBy("no", "part", "block").cogroup(right.groupBy("no", "part", "block"))
+    found = "sum(if(crowd = '', found, 0)) + size(collect_set(nullif(crowd, ''))) AS found"
+    return (
+        compared.union(groups.applyInArrow(sweep, compared.schema.toNullable()))
+        .groupBy(*square)
+        .agg(F.expr(found), F.min(F.struct(cost, *names)).alias("least"))
+    )
+
+
+def _with_crowd(points: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``crowd``, which is empty unless a name has too many points for one task and must be counted apart."""
+    crowds = points.groupBy(*names).count().where(F.col("count") > GROUP_ROWS)
+    crowds = measured(crowds.select(*names, F.to_json(F.struct(*names)).alias("crowd")), "crowds")
+    return lookup_join(points, crowds, names, "left").fillna("", "crowd")
+
+
+def _tile(coordinate: str, reach: float, step: int = 0) -> str:
+    """SQL for a tile's number, as a double so that it fits any coordinate. The addition rids zero of its sign."""
+    return f"rint({coordinate} / {2 * reach}D) + {step}D"
+
+
+def _in_tiles(points: DataFrame, reach: float) -> DataFrame:
+    """One copy of a point for each tile whose outermost squares reach it."""
+    for axis in _AXES:
+        around, middle = ", ".join(_tile(axis, reach, step) for step in (-1, 0, 1)), f"tile_{axis} * {2 * reach}D"
+        points = points.selectExpr("*", f"explode(array_distinct(array({around}))) AS tile_{axis}").where(
+            f"{axis} BETWEEN {middle} - {reach}D - {reach}D AND {middle} + {reach}D + {reach}D"
+        )
+    return points
+
+
+def _sweep(
+    points: pa.Table, squares: pa.Table, names: Sequence[str], cost: str, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of names in each square of a tile, and the row of the least point for each that has any."""
+    count, name_nos = len(squares), np.zeros(len(points), np.int64)
+    for name in names:
+        ranks = pc.rank(points[name], null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+        name_nos = np.unique(name_nos * (len(points) + 1) + ranks, return_inverse=True)[1]
+    spans = (_spans(points[axis].to_numpy(), squares[f"centre_{axis}"].to_numpy(), reach) for axis in _AXES)
+    (x_ranks, x, from_left), (y_ranks, y, from_below) = spans
+    rows = np.lexsort((name_nos, points[cost].fill_null(-math.inf).to_numpy()))
+    rows = rows[(x[rows] > 0) & (y[rows] > 0)]
+    name_nos, x, y, from_left, from_below = (values[rows] for values in (name_nos, x, y, from_left, from_below))
+
+    least = np.full(count, len(rows))
+    for left, below in product((True, False), repeat=2):
+        own = np.flatnonzero((from_left == left) & (from_below == below))
+        turned = x_ranks if left else count - 1 - x_ranks, y_ranks if below else count - 1 - y_ranks
+        least = np.minimum(least, _running_totals(np.minimum, len(rows), *turned, x[own], y[own], own))
+    found = _running_totals(np.add, 0, x_ranks, y_ranks, *_signed(name_nos, x, y, from_left, from_below, count))
+    return found, rows[least[found > 0]]
+
+
+def _spans(places: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """On one axis: each square's rank, how many squares hold each place, and whether those are the first or not."""
+    order = np.argsort(centres)
+    first = np.searchsorted(centres[order] + reach, places, "left")
+    return np.argsort(order), np.searchsorted(centres[order] - reach, places, "right") - first, first == 0
+
+
+def _signed(
+    name_nos: np.ndarray, x: np.ndarray, y: np.ndarray, from_left: np.ndarray, from_below: np.ndarray, count: int
+) -> list[np.ndarray]:
+    """Width, height and sign of lower left quadrants that add up to 1 wherever any quadrant of a name lies.
+
+    From left to right, each quadrant ends or begins at its edge. Between two edges a name covers everything but
+    one gap, which lies between the highest quadrant from below and the lowest from above.
+    """
+    edges = np.where(from_left, x, count - x)
+    order = np.argsort(name_nos * (count + 1) + edges)
+    name_nos, edges, y, from_left, from_below = (part[order] for part in (name_nos, edges, y, from_left, from_below))
+    # Lifting each name above the one before restarts a running maximum there.
+    lift, is_last = name_nos * (count + 1), np.diff(name_nos, append=-1) != 0
+
+    def before_and_after(heights: np.ndarray) -> np.ndarray:
+        begun = np.maximum.accumulate(np.where(from_left, 0, heights) + lift) - lift
+        lasting = np.maximum.accumulate((np.where(from_left, heights, 0) - lift)[::-1])[::-1] + lift
+        earlier, later = np.roll(np.where(is_last, 0, begun), 1), np.where(is_last, 0, np.roll(lasting, -1))
+        return np.maximum([earlier, begun], [lasting, later])
+
+    gap_start = before_and_after(np.where(from_below, y, 0))
+    gap_end = np.maximum(gap_start, count - before_and_after(np.where(from_below, 0, y)))
+    whole = np.full(np.count_nonzero(is_last), count)
+    quadrants = [(whole, whole, 1)]
+    for (before, after), sign in ((gap_start, 1), (gap_end, -1)):
+        moves = before != after
+        quadrants += [(edges[moves], before[moves], sign), (edges[moves], after[moves], -sign)]
+        quadrants.append((whole, after[is_last], sign))
+    return [np.concatenate(parts) for parts in zip(*(np.broadcast_arrays(*quadrant) for quadrant in quadrants))]
+
+
+def _running_totals(
+    merge: np.ufunc,
+    empty: int,
+    x_ranks: np.ndarray,
+    y_ranks: np.ndarray,
+    widths: np.ndarray,
+    heights: np.ndarray,
+    values: np.ndarray,
+) -> np.ndarray:
+    """For each square, merge the values of the quadrants whose width and height exceed its ranks.
+
+    A quadrant consists of one strip for each bit of its width, and each strip keeps running totals from its top.
+    """
+    levels = len(x_ranks).bit_length()
+    size = 1 << levels
+    ranks, totals = np.arange(size), np.full(size, empty)
+    ranks[x_ranks] = y_ranks
+    for level in range(levels):
+        places = (np.arange(size) >> level) * size + ranks
+        order, own = np.argsort(places), np.flatnonzero((widths >> level) & (heights > 0))
+        strips = (widths[own] >> level) - 1
+        tops = np.searchsorted(places[order], strips * size + heights[own]) - 1
+        marks, inside = np.full(size, empty), tops >= strips << level
+        merge.at(marks, tops[inside], values[own[inside]])
+        running = merge.accumulate(marks.reshape(-1, 1 << level)[:, ::-1], axis=1)[:, ::-1]
+        totals[order] = merge(totals[order], running.ravel())
+    return totals[x_ranks]

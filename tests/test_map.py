@@ -95,6 +95,31 @@ def test_area_requests_equal_a_search_of_all_rows(spark, limit):
     assert sorted(values(found, "request_id", "pairs_found", "distance", "icao")) == list(map(answer, asked))
 
 
+@pytest.mark.parametrize("group_rows", [70, 200_000])
+def test_views_are_exact_at_their_edges_however_a_tile_is_divided(spark, monkeypatch, group_rows):
+    monkeypatch.setattr("skygap.operators.quadrants.GROUP_ROWS", group_rows)
+    random = Random(12)
+    edges = [-1.0, -1e-20, -0.0, 0.1, 1.0, 1.1, 2.0, 2.0 + 2**-51, 1 - 2**-53, 3.0, 2.0**53, 2.0**53 + 2, 1e300]
+
+    def place():
+        return {axis: random.choice([random.choice(edges), random.uniform(-1, 3)]) for axis in ("lat", "lon")}
+
+    names = [f"A{number % 60}" for number in range(200)] + ["Ä"] * 150
+    log = [encounter(name, "B", NEW_YEAR, random.randrange(20) / 20, **place()) for name in names]
+    asked = [{"request_id": number, "kind": "area", "day_text": "all"} | place() for number in range(500)]
+
+    def answer(view):
+        seen = [
+            (row["distance"], row["icao"])
+            for row in log
+            if all(view[axis] - 1 <= row[axis] <= view[axis] + 1 for axis in ("lat", "lon"))
+        ]
+        return view["request_id"], len({icao for _, icao in seen}), *min(seen, default=(None, None))
+
+    found = areas.answer_areas(frame(spark, MAP_REQUEST, asked), frame(spark, ENCOUNTER, log), sparse_rows=2)
+    assert sorted(values(found, "request_id", "pairs_found", "distance", "icao")) == list(map(answer, asked))
+
+
 def test_identity_periods_do_not_depend_on_blocks(spark, awkward_dir):
     history = identity_history(Inputs(spark, awkward_dir).aircraft_reports(), block_s=240)
     assert_matches_sql(history, plain_sql("aircraft_identity_history"), awkward_dir)

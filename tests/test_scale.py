@@ -112,6 +112,23 @@ def test_views_that_cut_one_crowded_cell_do_not_each_meet_its_pairs(spark, monke
     assert joined_rows(4000) < 20 * joined_rows(250)
 
 
+def test_views_do_not_each_meet_the_pairs_that_fly_far(spark, monkeypatch):
+    def counting(*sides, **options):
+        counts.append(lookup_join(*sides, **options).count())
+        return lookup_join(*sides, **options)
+
+    size, counts = 1000, []
+    for module in (areas, quadrants):
+        monkeypatch.setattr(module, "lookup_join", counting)
+    place = "3 * rand(1) AS lat", "3 * rand(2) AS lon", "rand(5) AS distance"
+    log = spark.range(3 * size).selectExpr("string(id DIV 3) AS icao", "'B' AS icao2", "0L AS pos_time", *place)
+    place = "3 * rand(3) AS lat", "3 * rand(4) AS lon"
+    requests = spark.range(size).selectExpr("id AS request_id", "'area' AS kind", "'all' AS day_text", *place)
+    answers = areas.answer_areas(checkpoint(requests), checkpoint(log))
+    assert answers.agg(F.sum("pairs_found")).first()[0] > size * size / 2
+    assert sum(counts) < 25 * size
+
+
 def test_sightings_without_a_registration_meet_only_their_neighbours(spark, monkeypatch):
     monkeypatch.setattr(shared, "grid_join", lambda *sides_and_axes: grid_join(*sides_and_axes[:-1], F.lit(True)))
 
