@@ -30,6 +30,8 @@ _REPLAY_BATCH_BYTES = 32 * 1024**3
 # Bytes of a replayed table per state partition, and the most for which the state stays on the heap.
 _STATE_PARTITION_BYTES = 512 * 1024
 _HEAP_STATE_BYTES = 256 * 1024**2
+# Beyond one state partition per core, n of them take a table of n * n times so many bytes.
+_STATE_REPORT_BYTES = 128 * 1024
 
 
 def follow(writers: Writers, warehouse: Warehouse, every: str) -> None:
@@ -112,7 +114,13 @@ def _cuts_below(value: Column, cuts: list[int]) -> Column:
 
 
 def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, str]:
-    """Spark cannot coalesce state partitions, and each costs files in every batch, so a small table gets few."""
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), table_bytes // _STATE_PARTITION_BYTES + 1)
+    """Spark cannot coalesce state partitions, and each costs files in every batch, so a small table gets few.
+
+    Each of their tasks also reports a metric for every partition to the driver. So that these reports grow no
+    faster than the table, partitions beyond the number of cores grow with the square root of its size.
+    """
+    affordable = max(spark.sparkContext.defaultParallelism, math.isqrt(table_bytes // _STATE_REPORT_BYTES))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, affordable, table_bytes // _STATE_PARTITION_BYTES + 1)
     store = STATE_ON_DISK if table_bytes > _HEAP_STATE_BYTES else {}
     return {"spark.sql.shuffle.partitions": str(partitions), **store}

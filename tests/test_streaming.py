@@ -197,3 +197,14 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse, batches
     runner.replay(job, frame(spark, "pos_time bigint", zip(seconds)), warehouse, "pos_time", batches)
     assert len(delivered) == batches
     assert [second for batch in delivered for second in batch] == sorted(seconds)
+
+
+def test_what_state_partitions_report_grows_no_faster_than_the_table(spark):
+    def partitions(table_bytes):
+        return int(runner._state_settings(spark, table_bytes)["spark.sql.shuffle.partitions"])
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "100000"}):
+        assert partitions(1000) == 1
+        assert partitions(2**40) > partitions(2**30) >= spark.sparkContext.defaultParallelism
+        for size in (2**23, 2**27, 2**31):
+            assert partitions(16 * size) ** 2 <= 16 * partitions(size) ** 2
