@@ -16,10 +16,12 @@ from skygap.functions.numbers import floor_div
 from skygap.functions.times import HOUR_S, day_bounds, parse_day
 from skygap.jobs.intake import opened_days
 from skygap.operators.columns import computed_once
+from skygap.operators.grid import SLACK
 from skygap.operators.lookup import lookup_join
 from skygap.operators.ranking import first_per_group
+from skygap.operators.sieve import Sieve
 from skygap.rules import STANDARD, Rules
-from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY
+from skygap.schemas import ENCOUNTER, ENCOUNTER_KEY, POSITION_KEY
 from skygap.sources.snapshots import file_records, named_day
 from skygap.storage.folders import Scratch, checkpoint, measured
 from skygap.storage.table import Table
@@ -27,6 +29,8 @@ from skygap.storage.warehouse import Warehouse, by_day, days_of
 
 # Among rows of one pair and second the latest file wins, and any file beats a row without one.
 _LATEST_FILE_FIRST = ("arrived_at DESC NULLS LAST", "file_id DESC NULLS LAST")
+# Neighbours of a late point are sought in cells that are so many degree boxes wide.
+_CELL_BOXES = 4
 
 
 def replace_day(
@@ -75,18 +79,24 @@ def apply_late_records(
 ) -> DataFrame:
     """Correct the log for ``late`` records. ``store_detected`` and earlier corrections made it from the ``known`` ones.
 
-    Seconds are independent of each other, so only those in which a late point lies are detected again. Only
-    their stored days are opened, and of the known records only the snapshots whose trails reach their hours.
+    A late point can change only the encounters of its own address and second, so only the aircraft that have
+    one, and their neighbours, are detected again in that second. Only those stored days are opened, and of the
+    known records only the snapshots whose trails reach those hours.
 
     Returns:
         One row per pair and second that was ``added``, ``removed`` or ``changed``, with both distances.
     """
     table, coverage = warehouse.log(), warehouse.table("trail_hours")
-    seconds = measured(trail_points(late).select("pos_time").dropna().distinct(), "late-seconds")
+    places = measured(trail_points(late).select(*POSITION_KEY, "lat", "lon").dropna(subset="pos_time"), "late-places")
+    seconds = measured(places.select("pos_time").distinct(), "late-seconds")
     covering = coverage.read().join(seconds.select(floor_div("pos_time", HOUR_S).alias("hour")), "hour", "left_semi")
     nearby = known.where(_in_hours(sorted(hour for (hour,) in covering.select("snapshot_hour").distinct().collect())))
-    points = lookup_join(trail_points(nearby.unionByName(late)), seconds, ["pos_time"], "left_semi")
-    before = lookup_join(table.read(days_of(seconds)), seconds, ["pos_time"], "left_semi")
+    points, stored = trail_points(nearby.unionByName(late)), table.read(days_of(seconds))
+    involved = _involved(places, points, stored, rules)
+    among_involved = involved.passing(involved.passing(stored, ["icao", "pos_time"]), ["icao2", "pos_time"])
+    # Spark would move semi joins below the sieve, and shuffle the rows that it is there to drop.
+    points = lookup_join(involved.passing(points, ["icao", "pos_time"]), seconds, ["pos_time"])
+    before = lookup_join(among_involved, seconds, ["pos_time"])
     changes = checkpoint(_differences(before, encounters_in_points(points, airports, rules)))
 
     days = days_of(changes)
@@ -96,6 +106,24 @@ def apply_late_records(
     return changes.selectExpr(*ENCOUNTER_KEY, "outcome", "old.distance AS old_distance", "new.distance AS new_distance")
 
 
+def _involved(late: DataFrame, points: DataFrame, stored: DataFrame, rules: Rules) -> Sieve:
+    """The addresses and seconds of late points, of their stored partners, and of all points near them.
+
+    Both sides of every encounter that can change are among these. Any others that pass the sieve do so with all
+    their points, so their encounters come out as they are stored.
+    """
+    count, reach, width = late.count(), rules.box_deg * SLACK, rules.box_deg * _CELL_BOXES
+    cells = late
+    for axis in ("lat", "lon"):
+        touched = f"sequence(floor(({axis} - {reach}D) / {width}D), floor(({axis} + {reach}D) / {width}D))"
+        cells = cells.withColumn(axis, F.explode(F.expr(touched)))
+    around = Sieve.of(cells.select("pos_time", "lat", "lon"), 2 * count)
+    near = around.passing(points, ["pos_time", f"floor(lat / {width}D)", f"floor(lon / {width}D)"])
+    both_ways = stored.selectExpr("pos_time", "stack(2, icao, icao2, icao2, icao) AS (icao, partner)")
+    partners = lookup_join(both_ways, late, POSITION_KEY, "left_semi").select("partner", "pos_time")
+    return Sieve.of(late.select("icao", "pos_time").union(near.select("icao", "pos_time")).union(partners), 2 * count)
+
+
 def _trail_hours(records: DataFrame) -> DataFrame:
     snapshot_hour = floor_div("unix_seconds(snapshot_ts)", HOUR_S).alias("snapshot_hour")
     points = trail_points(records, keep=["snapshot_ts"])

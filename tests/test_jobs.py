@@ -163,6 +163,27 @@ def test_a_correction_opens_only_the_affected_days_and_snapshots(spark, airports
     assert sorted(values(warehouse.read("encounters"), "pos_time")) == [NOON, NEW_YEAR + DAY]
 
 
+def test_a_correction_detects_again_only_around_the_late_points(spark, airports, warehouse, monkeypatch):
+    def record(icao, lat):
+        return report(icao, [lat, 10.0, NOON * 1000.0, 9000.0])
+
+    def counting(points, *others):
+        detected.append(points.count())
+        return encounters_in_points(points, *others)
+
+    pairs = [record(f"{side}{n}", 1 + n / 10 + north) for n in range(200) for side, north in (("S", 0), ("N", 0.002))]
+    # The point of "twin" that lies beside a late one is not the preferred one of its second.
+    known = frame(spark, REPORT, [*pairs, record("alone", 0.401), record("twin", 0.398), record("twin", 0.1)])
+    late = frame(spark, REPORT, [record("N0", 0.399), record("S1", 60.0), record("N2", 1.201)])
+    corrections.store_detected(known, airports, warehouse)
+    encounters_in_points, detected = corrections.encounters_in_points, []
+    monkeypatch.setattr(corrections, "encounters_in_points", counting)
+    changes = values(corrections.apply_late_records(known, late, airports, warehouse), "icao", "icao2", "outcome")
+    assert sorted(changes) == [("N0", "alone", "added"), ("S0", "N0", "removed"), ("S2", "N2", "changed")]
+    assert_same_rows(values(warehouse.read("encounters")), values(by_day(detect(known.union(late), airports))))
+    assert sum(detected) < 40
+
+
 def test_a_day_of_broken_files_is_not_merged(files):
     assert intake.days_with_good_files(files) == [FIRST, SECOND]
 
