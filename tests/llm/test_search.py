@@ -11,6 +11,8 @@ import pytest
 from skygap.llm.queries import read_table, similar_documents
 from skygap.llm.search import build_index, ranking, search
 from skygap.llm.search.wand import Bm25, Shard
+from skygap.llm.support.texts import small_batches
+from skygap.session import overridden
 from tests.builders import frame, values
 from tests.llm.corpus import documents, with_clashing_columns, word
 
@@ -93,6 +95,32 @@ def test_later_shards_return_only_documents_that_can_be_among_the_best(spark, tm
     assert returned[-1] < 0.5 * 3 * shards * len(queries)
 
 
+def test_texts_and_shards_pass_through_an_executor_in_small_pieces(spark, tmp_path, monkeypatch):
+    def only_small(batches):
+        for batch in batches:
+            if batch.nbytes > 2**21:
+                raise MemoryError(f"{batch.nbytes} bytes of text at once")
+            yield from small_batches([batch])
+
+    monkeypatch.setattr("skygap.llm.search.index.small_batches", only_small)
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "string(sequence(id, id + 499)) AS text")
+    shards = build_index(docs, str(tmp_path / "index")).shards()
+    sizes = values(shards, "length(holders) + length(counts)")
+    assert len(shards.inputFiles()) == 1 and sum(sizes) == 6 * 2000 * 500 and max(sizes) < 2**17
+
+
+@pytest.mark.parametrize("task_bytes", ["4k", "100g"])
+def test_shards_stay_whole_however_files_are_dealt_to_tasks(spark, tmp_path, task_bytes):
+    random = Random(4)
+    docs = [(number, zipf_text(random, 60)) for number in range(300)]
+    files = {"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.minPartitionNum": "1"}
+    with overridden(spark, files | {"parquet.block.size": "1024"}):
+        index = build_index(documents(spark, docs).coalesce(1), str(tmp_path / "index"), 110)
+        found = values(search(index, frame(spark, QUERIES, docs[::20])))
+    expected = ranked_by_brute_force(docs, docs[::20], 10)
+    assert {row[:3]: row[3] for row in found} == pytest.approx({row[:3]: row[3] for row in expected})
+
+
 @pytest.mark.parametrize(("docs", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
 def test_nothing_is_found_in_or_for_nothing(spark, tmp_path, docs, queries):
     index = build_index(documents(spark, docs), str(tmp_path / "index"))
