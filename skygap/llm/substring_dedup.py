@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skygap.llm.support.arrays import list_array, mix, row_numbers, run_offsets, sliding
 from skygap.llm.support.bloom import BloomFilter, sparse_left_join
 from skygap.llm.support.frames import Kernel, document_identity, packed, text_or_empty, with_computed
-from skygap.llm.support.groups import with_group_totals
 from skygap.llm.support.texts import Pieces, code_points
 from skygap.llm.word_windows import PIECES, WordWindows
 from skygap.storage.folders import Scratch, measured
@@ -94,7 +94,7 @@ def remove_repeated_passages(
         The rows with the shortened ``text``, and with ``removed_chars``, ``removed_spans`` (``start`` and ``end`` in
         code points of the original, from 0, the end excluded) and ``repeated_chars``, which includes first occurrences.
     """
-    rows = docs.select(document_identity(), packed(docs, ADDED_COLUMNS))
+    rows = _numbered(docs)
     with Scratch(docs.sparkSession, "passages") as work:
         by_chunks = _repeated_chunks(rows, chunker, within_documents, work).where(f"end - start >= {min_chars}")
         by_words = _repeated_windows(rows, WordWindows(min_words), within_documents, work)
@@ -102,7 +102,7 @@ def remove_repeated_passages(
 
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
     shortened = F.when(F.size(spans) > 0, _without(F.col("row.text"), spans)).otherwise(F.col("row.text"))
-    judged = sparse_left_join(rows, findings, "identity").select(
+    judged = sparse_left_join(rows, findings, "document").select(
         F.col("row").withField("text", shortened).alias("row"),
         F.coalesce("removed", F.lit(0)).alias("removed_chars"),
         spans.alias("removed_spans"),
@@ -111,16 +111,32 @@ def remove_repeated_passages(
     return judged.select("row.*", *ADDED_COLUMNS)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with the number of its ``document``, which is less for an earlier one.
+
+    Every piece of a text carries this number, and Spark compares and groups numbers far faster than structs. The ids
+    themselves serve unless one is null or repeated; only then are the rows shuffled to meet their ranks.
+    """
+    row, ids = packed(docs, ADDED_COLUMNS), docs.select("doc_id")
+    unclear = ids.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if isinstance(ids.schema[0].dataType, IntegralType) and unclear.isEmpty():
+        return docs.select(F.col("doc_id").alias("document"), row)
+    rows = docs.select(document_identity(), row)
+    with Scratch(docs.sparkSession, "ranks") as work:
+        in_order = rows.select("identity").distinct().orderBy("identity")
+        ranks = work.table(in_order.withColumn("document", F.monotonically_increasing_id()), "ranks")
+        return measured(rows.join(ranks, "identity").select("document", "row"), "numbered")
+
+
 def _repeated_chunks(rows: DataFrame, chunker: Chunker, within_documents: bool, results: Scratch) -> DataFrame:
     """The runs of chunks that occur elsewhere too."""
     with Scratch(rows.sparkSession, "chunks") as work:
         fields = "digests array<long>, ends array<int>"
         chunked = with_computed(rows, text_or_empty("row.text"), fields, lambda: chunker)
-        place = "struct(identity, nvl(get(ends, number - 1), 0) AS start, ends[number] AS end) AS place"
         chunks = (
             work.table(chunked.drop("row"), "chunks")
-            .select("identity", "ends", F.posexplode("digests").alias("number", "digest"))
-            .selectExpr("digest", place)
+            .select("document", "ends", F.posexplode("digests").alias("number", "digest"))
+            .selectExpr("digest", "document", "nvl(get(ends, number - 1), 0) AS start", "ends[number] AS end")
         )
         return results.table(_runs(_repeats(chunks, within_documents, work)), "chunk-runs")
 
@@ -135,7 +151,7 @@ def _repeated_windows(rows: DataFrame, cutter: WordWindows, within_documents: bo
     def cut(texts: DataFrame, kernel: Kernel) -> DataFrame:
         return with_computed(texts, text_or_empty("row.text"), PIECES, lambda: kernel).drop("row")
 
-    each, placed = ("identity", "inline(pieces)"), ("digest", "struct(identity, start, end) AS place")
+    each = "document", "inline(pieces)"
     with Scratch(rows.sparkSession, "windows") as work:
         with Scratch(rows.sparkSession, "seeds") as seeding:
             stretches = seeding.table(cut(rows, cutter.stretches), "stretches").selectExpr(*each)
@@ -145,43 +161,47 @@ def _repeated_windows(rows: DataFrame, cutter: WordWindows, within_documents: bo
             varying = BloomFilter.of(seeds.where("varies"), "seed")
             unequal, others = varying.split(stretches, "seed")
             equal, _ = BloomFilter.of(seeds, "seed").split(others, "seed")
-            holders = seeding.table(unequal.select("identity").distinct(), "holders")
-            reread, _ = BloomFilter.of(holders, "identity").split(rows, "identity")
+            holders = seeding.table(unequal.select("document").distinct(), "holders")
+            reread, _ = BloomFilter.of(holders, "document").split(rows, "document")
             windows, _ = varying.split(cut(reread, cutter.windows).selectExpr(*each), "seed")
-            pieces = work.table(equal.unionByName(windows).selectExpr(*placed), "pieces")
+            pieces = work.table(equal.unionByName(windows).drop("seed"), "pieces")
         return results.table(_runs(_repeats(pieces, within_documents, work)), "word-runs")
 
 
 def _repeats(pieces: DataFrame, within_documents: bool, work: Scratch) -> DataFrame:
-    """The places whose digest occurs elsewhere too, and once more, marked with ``goes``, those that come later."""
-    repeated = work.table(pieces.groupBy("digest").count().where("count > 1").select("digest"), "digests")
+    """The spans whose digest occurs elsewhere too. ``goes`` marks those that come later.
+
+    The pieces of a very common digest are combined before the shuffle, and Spark divides them again as a skewed join.
+    """
+    holder = F.struct("document", "start", "end") if within_documents else F.col("document")
+    extremes = pieces.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+    repeated = work.table(extremes.where("first != last").drop("last"), "digests")
     possible, _ = BloomFilter.of(repeated, "digest").split(pieces, "digest")
-    holder = F.col("place" if within_documents else "place.identity")
-    totals = {"first": F.min(holder), "several": F.min(holder) != F.max(holder)}
-    placed = with_group_totals(work.table(possible, "places"), "digest", "place", **totals)
-    repeats = placed.where("several").select("place", (holder != F.col("first")).alias("later"))
-    return repeats.selectExpr("place.*", "explode(if(later, array(false, true), array(false))) AS goes")
+    goes = (holder != F.col("first")).alias("goes")
+    return possible.join(repeated, "digest").select("document", goes, "start", "end")
 
 
 def _runs(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that touch or overlap, apart for each value of ``goes``."""
-    in_order = Window.partitionBy("identity", "goes").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.repartition("identity")
-        .withColumn("after_gap", F.col("start") > reached)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("identity", "goes", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("run")
-    )
+    """Join the spans of a document that touch or overlap: all of them, and once more, marked so, those that go."""
+    edges = {"starts": "start", "ends": "end", "cut_starts": "if(goes, start, NULL)", "cut_ends": "if(goes, end, NULL)"}
+    in_order = (F.sort_array(F.collect_list(F.expr(edge))).alias(name) for name, edge in edges.items())
+    runs = F.concat(_joined("starts", "ends", goes=False), _joined("cut_starts", "cut_ends", goes=True))
+    return spans.repartition("document").groupBy("document").agg(*in_order).select("document", F.inline(runs))
+
+
+def _joined(starts: str, ends: str, goes: bool) -> Column:
+    """The runs of spans whose starts and ends are sorted apart. There is a gap where an end precedes the next start."""
+    opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+    mark = F.lit(goes).alias("goes")
+    return F.zip_with(opening, closing, lambda start, end: F.struct(mark, start.alias("start"), end.alias("end")))
 
 
 def _passages(runs: DataFrame) -> DataFrame:
     """For each document the ``spans`` that go, their length, and the length of all that is repeated."""
     length = F.col("end") - F.col("start")
     joined = _runs(runs)
-    return joined.groupBy("identity").agg(
+    return joined.groupBy("document").agg(
         F.sort_array(F.collect_list(F.when(F.col("goes"), F.struct("start", "end")))).alias("spans"),
         F.sum(F.when(F.col("goes"), length)).alias("removed"),
         F.sum(F.when(~F.col("goes"), length)).alias("repeated"),

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from skygap.llm import substring_dedup
 from skygap.llm.substring_dedup import Chunker, gear_hashes, remove_repeated_passages
 from tests.builders import values
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -111,5 +112,29 @@ def test_odd_rows(spark):
     assert text.startswith(unspaced + long) and len(rows[-1][1]) - len(text) == removed > 450 and own == "mine"
 
 
+def test_a_repeated_chunk_is_shuffled_back_to_its_document_once_and_as_plain_values(spark, monkeypatch):
+    text, runs, shuffled = prose(Random(8), 400), substring_dedup._runs, []
+
+    def counting(spans):
+        shuffled.append((spans.count(), {kind for _, kind in spans.dtypes}))
+        return runs(spans)
+
+    monkeypatch.setattr(substring_dedup, "_runs", counting)
+    shortened = remove_repeated_passages(documents(spark, enumerate([text] * 10, -5)))
+    assert values(shortened.orderBy("doc_id"), "text") == [text] + [""] * 9
+    assert shuffled[0] == (10 * len(Chunker()(pa.array([text]))[0][0]), {"bigint", "int", "boolean"})
+
+
+def test_different_texts_with_one_id_or_none_are_different_documents(spark):
+    random = Random(9)
+    first, second = prose(random, 60), prose(random, 60)
+    rows = [(None, first), (2**63 - 1, first), (-7, first), (-7, first), (None, second), (None, second)]
+    docs = documents(spark, [(doc_id, f"{text} {own}") for own, (doc_id, text) in enumerate(rows)])
+    shortened = remove_repeated_passages(with_clashing_columns(docs, "document"), min_chars=10**6)
+    found = values(shortened.orderBy("doc_id"), "doc_id", "removed_chars", "repeated_chars", "document")
+    assert len(found) == 6 and all(repeated > 0 and own == "mine" for _, _, repeated, own in found)
+    assert [row[:3] for row in found if row[1] != row[2]] == [(None, 0, len(second)), (-7, 0, len(first))]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
