@@ -42,19 +42,21 @@ def encounters_across_snapshots(
     points = trail_points(source.rows(), keep=["arrived_at"])
     arrival = F.unix_seconds("arrived_at")
     is_timely = F.col("pos_time").between(arrival - LATE_AFTER_S, arrival + LATE_AFTER_S).eqNullSafe(True)
+    position = ", ".join(name if name in POSITION_KEY else f"point.{name}" for name in POSITION.names)
     settled = (
         source.watermarked(points.where(is_timely).withColumn("clock", event_clock()), "clock", SETTLED_AFTER_S)
         .groupBy(*POSITION_KEY, "clock")
         .agg(F.min(ordered_struct(POINT_PREFERENCE, nullable=POINT_PREFERENCE)).alias("point"))
-        .selectExpr(*(name if name in POSITION_KEY else f"point.{name}" for name in POSITION.names))
+        # A plain select would pass on the aggregate's sort order, and a self-join computes a sorted batch twice.
+        .selectExpr(f"inline(array(struct({position})))")
     )
 
     def pair(batch: DataFrame, label: str) -> None:
         with Scratch(batch.sparkSession, "settled") as work:
-            # A batch changes the state when it is computed, which must happen once although the join reads it twice.
-            found = encounters_among(work.table(airborne(batch, rules), "positions"), airports, rules=rules)
+            # A batch saves its state when it is computed, which must happen once, even if the log knows its label.
+            # Both sides of the pairing share one shuffle, so it is enough to store the few pairs.
+            found = work.table(encounters_among(airborne(batch, rules), airports, rules=rules), "found")
             if database:
-                found = work.table(found, "found")
                 database.append(found, f"{warehouse.root} {label}")
             warehouse.log().append(by_day(found), label)
 

@@ -9,8 +9,21 @@ from skygap.schemas import AIRPORT, ENCOUNTER, REPORT, SNAPSHOT_FILE
 from skygap.session import overridden
 from skygap.streaming import detection, meetings, monitors, runner
 from skygap.streaming.sources import CLOCK_RANGE_S, Inbox, MinuteFileFolder
-from tests.builders import NEW_YEAR, delivery, encounter, frame, instant, meeting, point, report, values, write_raw_file
+from tests.builders import (
+    NEW_YEAR,
+    airport,
+    delivery,
+    encounter,
+    frame,
+    instant,
+    meeting,
+    point,
+    report,
+    values,
+    write_raw_file,
+)
 from tests.faults import interrupted_after
+from tests.metrics import rows_read
 
 
 @pytest.fixture(autouse=True)
@@ -76,6 +89,38 @@ def test_a_second_is_paired_once_it_cannot_change(spark, warehouse, feeding):
     assert spark.read.format("statestore").load(warehouse.stream_path("cross_snapshot")).count() == 0
 
 
+def test_settled_points_are_computed_once_and_not_read_back(spark, warehouse, tmp_path):
+    trail = [number for second in range(500) for number in point(10.0, 20.0, NEW_YEAR + second)]
+    inbox = Inbox(spark, str(tmp_path / "inbox"), REPORT)
+    inbox.deliver(frame(spark, REPORT, [report("A", trail), meeting(NEW_YEAR)[1]]))
+    inbox.close()
+    airports, progress = frame(spark, AIRPORT, [airport(1, 50.0, 50.0)]), []
+    writer = detection.encounters_across_snapshots(inbox, warehouse, airports)["cross_snapshot"]
+
+    def run():
+        query = writer.trigger(availableNow=True).start(checkpointLocation=warehouse.stream_path("cross_snapshot"))
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    assert rows_read(spark, run) < 10
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in progress) == 501
+    assert values(warehouse.read("encounters"), "icao", "icao2", "pos_time") == [("A", "B", NEW_YEAR)]
+
+
+def test_repeated_and_incomplete_records_add_no_encounter(spark, warehouse, feeding):
+    feed = feeding(partial(detection.encounters_across_snapshots, airports=frame(spark, AIRPORT, [])), REPORT)
+    # Deliberately faulty records, made up for the test.
+    no_address, no_time = report(None, point(10.002, 20.0, NEW_YEAR)), report("C", [10.002, 20.0, None, 5000.0])
+    no_place = [report("D", [None, 20.0, NEW_YEAR * 1000.0, 5000.0]), report("E", point(float("nan"), 20.0, NEW_YEAR))]
+    grounded_twin = report("A", point(10.0, 20.0, NEW_YEAR + 1, alt=400))
+    feed(*meeting(NEW_YEAR) * 2, *meeting(NEW_YEAR + 1), no_address, no_time, no_time, *no_place, report("F", None))
+    feed(grounded_twin, report("G", []), close=True)
+    found = values(warehouse.read("encounters"), "icao", "icao2", "pos_time", "callsign")
+    assert found == [("A", "B", NEW_YEAR, None)]
+    untimely = warehouse.read("untimely_points").orderBy("icao")
+    assert values(untimely, "icao", "pos_time") == [("C", None), ("C", None), ("G", 0)]
+
+
 def test_the_points_held_stay_bounded_over_many_batches(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(detection, "each_batch", lambda name, rows, _write: {name: rows.writeStream.format("noop")})
     inbox, held = Inbox(spark, str(tmp_path / "inbox"), REPORT), []
