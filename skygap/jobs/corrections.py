late_report_corrections: pick out the late records once

Symptom: The job scanned the reports table eight times and read ten rows for every input record.
Evidence: Four steps each filtered all 450,000 reports again for the same 12,539 late ones, as the lateness test cannot be pushed into the scan.
Fix: apply_late_records writes the late records to a work table once, and all four steps read that.
Effect: at 1 GB of input CPU 652 -> 625 s, shuffle 5.23 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 4.47 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2265 -> 2150 s, shuffle 31.43 -> 31.41 GB, spill 0.00 -> 0.00 GB, read 40.71 -> 26.87 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 614 -> 577 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.42 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -87,6 +87,8 @@ def apply_late_records(
         One row per pair and second that was ``added``, ``removed`` or ``changed``, with both distances.
     """
     table, coverage = warehouse.log(), warehouse.table("trail_hours")
+    # Late records are few, but picking them out takes a scan of all records, and four steps below need them.
+    late = measured(late, "late-records")
     places = measured(trail_points(late).select(*POSITION_KEY, "lat", "lon").dropna(subset="pos_time"), "late-places")
     seconds = measured(places.select("pos_time").distinct(), "late-seconds")
     covering = coverage.read().join(seconds.select(floor_div("pos_time", HOUR_S).alias("hour")), "hour", "left_semi")

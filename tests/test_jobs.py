@@ -26,6 +26,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tests.faults import Interrupted, interrupted_before
+from tests.metrics import rows_read
 
 FIRST, SECOND, THIRD = (date(2017, 1, day) for day in (1, 2, 3))
 NOON = NEW_YEAR + DAY // 2
@@ -184,6 +185,34 @@ def test_a_correction_detects_again_only_around_the_late_points(spark, airports,
     assert sum(detected) < 40
 
 
+def test_a_correction_scans_for_the_late_records_once(spark, airports, warehouse, tmp_path):
+    first, partner = meeting(NOON)
+    known, landed = frame(spark, REPORT, [first]), [partner, *(report(f"X{n}", []) for n in range(1000))]
+    frame(spark, REPORT, landed).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    late = spark.read.parquet(str(tmp_path / "landed")).where("icao = 'B'")
+    corrections.store_detected(known, airports, warehouse)
+    read = rows_read(spark, lambda: corrections.apply_late_records(known, late, airports, warehouse))
+    assert len(landed) <= read < 2 * len(landed)
+    assert values(warehouse.read("encounters"), "icao", "icao2") == [("A", "B")]
+
+
+def test_repeated_and_incomplete_late_records_correct_the_store_once(spark, airports, warehouse):
+    known = frame(spark, REPORT, [*meeting(1) * 2, meeting(2)[0], *meeting(3)])
+    # Deliberately faulty records, made up for the test.
+    incomplete = [
+        report(None, point(10.002, 20.0, 1)),
+        report("C", None),
+        report("D", []),
+        report("E", [10.002, 20.0, None, 5000.0]),
+        report("A", point(float("nan"), 20.0, 3), callsign="PREFERRED"),
+    ]
+    late = frame(spark, REPORT, [*meeting(1), *[meeting(2)[1] | {"snapshot_ts": None}] * 2, *incomplete])
+    corrections.store_detected(known, airports, warehouse)
+    changes = corrections.apply_late_records(known, late, airports, warehouse)
+    assert sorted(values(changes, "pos_time", "outcome")) == [(2, "added"), (3, "removed")]
+    assert_same_rows(values(warehouse.read("encounters")), values(by_day(detect(known.union(late), airports))))
+
+
 def test_a_day_of_broken_files_is_not_merged(files):
     assert intake.days_with_good_files(files) == [FIRST, SECOND]
 
